@@ -1,0 +1,86 @@
+"""Reduce training rows of any number to a table of counts whose size does not depend on that number.
+
+Histogram trees see a row only through the bins of its features, so rows with equal bins are
+interchangeable: their count and their positives determine every split and leaf exactly. Spark therefore
+scans the rows twice, for the bin limits and for the counts, and not once per level of every tree.
+With four numeric features and the direction, a fold has at most ``2 * 17 ** 4``, about 167,000, cells.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratewake.functions.numbers import finite
+from ratewake.ml.folds import FEATURES, by_fold
+from ratewake.ml.trees import BINS, QUANTILE_BINS
+
+BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
+
+# Quantiles are read from a histogram whose buckets are about 1.6 % wide, down to values of 0.001.
+# It is exact to merge, so the limits do not depend on how the rows are partitioned.
+_BUCKETS_PER_LOG_UNIT = 64
+_SMALLEST_SCALE = 0.001
+
+
+def _bucket(value: Column) -> Column:
+    return F.rint(F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * _BUCKETS_PER_LOG_UNIT)
+
+
+def bin_limits(rows: DataFrame, folds: Sequence[int]) -> dict[int, np.ndarray]:
+    """Per fold, a ``[feature, BINS]`` array of ascending limits, taken from its training rows alone.
+
+    A value's bin is the number of limits below it. The first limit is minus infinity, which leaves
+    bin 0 to missing values, and unused limits are infinite.
+    """
+    values = F.array(*(finite(F.col(name).cast("double")) for name in FEATURES))
+    histogram = (
+        rows.select("test_fold", F.posexplode(values).alias("feature", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("test_fold", "feature", _bucket(F.col("value")).alias("bucket"))
+        .agg(F.count("*").alias("rows"), F.max("value").alias("top"))
+    )
+    feature = Window.partitionBy("fold", "feature")
+    middle = F.sum("rows").over(feature.orderBy("bucket")) - F.col("rows") / 2
+    quantiles = (
+        by_fold(histogram, folds)
+        .where(~F.col("is_test"))
+        .repartition("fold", "feature")
+        .groupBy("fold", "feature", "bucket")
+        .agg(F.sum("rows").alias("rows"), F.max("top").alias("top"))
+        .withColumn("quantile", F.floor(QUANTILE_BINS * middle / F.sum("rows").over(feature)))
+        .groupBy("fold", "feature", "quantile")
+        .agg(F.max("top").alias("top"))
+        .groupBy("fold", "feature")
+        .agg(F.sort_array(F.collect_list("top")))
+    )
+    limits = {fold: np.tile([-np.inf] + [np.inf] * QUANTILE_BINS, (len(FEATURES), 1)) for fold in folds}
+    for fold, index, tops in quantiles.collect():
+        limits[fold][index, 1 : len(tops)] = tops[:-1]
+    return limits
+
+
+def count_cells(rows: DataFrame, limits: dict[int, np.ndarray]) -> DataFrame:
+    """Per fold and combination of bins, the training and test rows and the positives among each."""
+    stacked = np.full((max(limits) + 1, len(FEATURES), BINS), np.inf)
+    for fold, fold_limits in limits.items():
+        stacked[fold] = fold_limits
+
+    def bin_of(index: int) -> Column:
+        own_limits = F.slice(F.lit(stacked[:, index].ravel()), F.col("fold") * BINS + 1, BINS)
+        value = finite(F.col(FEATURES[index]))
+        return F.array_size(F.filter(own_limits, lambda limit: limit < value)).alias(BIN_COLUMNS[index])
+
+    is_test, is_up = F.col("is_test"), F.col("label") == 1
+    return (
+        by_fold(rows, list(limits))
+        .select("fold", "is_test", "label", *map(bin_of, range(len(FEATURES))))
+        .groupBy("fold", *BIN_COLUMNS)
+        .agg(
+            F.count_if(~is_test).alias("train_rows"),
+            F.count_if(~is_test & is_up).alias("train_positives"),
+            F.count_if(is_test).alias("test_rows"),
+            F.count_if(is_test & is_up).alias("test_positives"),
+        )
+    )
