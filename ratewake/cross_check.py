@@ -1,7 +1,7 @@
 """DuckDB statements that say, independently of the Spark code, what the jobs return.
 
 Each ``sql/<name>.sql`` file beside the jobs is one query over the input tables. It may select from other
-such queries, which it lists in a ``-- uses:`` line.
+such queries, which it lists in a ``-- uses:`` line, and ``${name}`` stands for the whole of another file.
 """
 
 import re
@@ -24,7 +24,11 @@ def names() -> set[str]:
     return set(_queries())
 
 
+def _body(name: str) -> str:
+    return re.sub(r"\$\{(\w+)\}", lambda mention: statement(mention[1]), _queries()[name])
+
+
 def statement(name: str) -> str:
     """The named query as one statement, with those that it uses as common table expressions."""
-    parts = [f"{used} AS MATERIALIZED (\n{_queries()[used]})" for used in (*_needed_by(name), name)]
-    return f"WITH {', '.join(parts)}\nSELECT * FROM {name}"
+    parts = [f"{used} AS (\n{_body(used)})" for used in _needed_by(name)]
+    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{_body(name)})" if parts else _body(name)

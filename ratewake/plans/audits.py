@@ -18,7 +18,7 @@ from ratewake.operators.series import DAY, gaps
 from ratewake.plans.deliveries import BARS, RATES, Source, per_source
 from ratewake.plans.gold import event_features, read_events
 from ratewake.plans.silver import clean_bars, clean_rates
-from ratewake.session import concurrently, materialize
+from ratewake.session import concurrently, materialize, sql_over
 from ratewake.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -52,9 +52,8 @@ def bronze_coverage(spark: SparkSession, data_dir: str, today: date = TODAY) ->
 
     def coverage(source: Source) -> DataFrame:
         table, key = source.bronze.name, source.bronze.key
-        read_input(spark, data_dir, table).createOrReplaceTempView(table)
-        arguments = {"table": table, "key": key, "first_day": FIRST_OBSERVATION_DAY, "today": today}
-        return spark.sql(COVERAGE_SQL, arguments)
+        views = {table: read_input(spark, data_dir, table)}
+        return sql_over(spark, COVERAGE_SQL, views, table=table, key=key, first_day=FIRST_OBSERVATION_DAY, today=today)
 
     return per_source(spark, coverage)
 

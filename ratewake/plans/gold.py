@@ -17,6 +17,7 @@ from ratewake.operators.frames import fan_out
 from ratewake.operators.quality import GATE, with_gate
 from ratewake.operators.series import DAY, by_day, index_by_served_day
 from ratewake.plans.silver import clean_bars, clean_rates, clean_rates_by_kind, gated_bars, gated_rates
+from ratewake.session import sql_over
 from ratewake.sources.inputs import read_input
 from ratewake.sources.warehouse import Warehouse
 
@@ -137,8 +138,8 @@ def bar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which each feed's main rate changed. Leaves the rates in SQL as ``silver_rates``."""
-    clean_rates(read_input(spark, data_dir, "bronze_rates")).createOrReplaceTempView("silver_rates")
-    return rate_events(spark.table("silver_rates")).withColumn("direction", direction())
+    views = {"silver_rates": clean_rates(read_input(spark, data_dir, "bronze_rates"))}
+    return rate_events(sql_over(spark, "SELECT * FROM silver_rates", views)).withColumn("direction", direction())
 
 
 def match_trading_days(bars: DataFrame, rates: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_per_day(rows: DataFrame) -> DataFrame:
     """For rows read from a Bronze table: the number of ``files`` and ``small_files`` of each day."""
-    if rows.isLocal():
+    if not rows.inputFiles():
         return rows.select(_DAY, *(F.lit(0).cast("long").alias(name) for name in ("files", "small_files")))
     return (
         rows.select(_DAY, "_metadata.file_path", "_metadata.file_size")

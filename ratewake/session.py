@@ -1,7 +1,8 @@
 """Session settings, shared scratch space and ways of running Spark actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -26,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_VIEW_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -70,6 +73,14 @@ def small_frame(spark: SparkSession, records: Iterable[dict[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
+def sql_over(spark: SparkSession, statement: str, views: Mapping[str, DataFrame], /, **parameters: Any) -> DataFrame:
+    """Register temporary views and resolve a statement before another thread can replace them."""
+    with _VIEW_LOCK:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(statement, parameters or None)
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one independent Spark action per item side by side, and wait for all of them."""
     with ThreadPoolExecutor() as pool:

@@ -184,7 +184,7 @@ class VersionedTable:
         ]
         if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths, basePath=data.uri).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", data.uri).parquet(*paths).select(*schema.names)
 
     # Writing
 

@@ -1,6 +1,7 @@
 """The warehouse folder: three layers, six tables, and the operations and audit tables beside them."""
 
 import logging
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ratewake.datasets import BOOLEAN, DATE, Dataset
 from ratewake.functions.dates import utc_day
 from ratewake.operators.quality import GATE, require_schema
 from ratewake.operators.series import days_since_previous
-from ratewake.session import observed
+from ratewake.session import observed, sql_over
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import input_path
 from ratewake.sources.tables import Partitioning, StagedWrite, Version, VersionedTable
@@ -113,14 +114,14 @@ class Warehouse:
         """A table in which jobs keep their own records."""
         return VersionedTable(self.root / "operations" / name, schema)
 
-    def sql(self, statement: str) -> DataFrame:
-        """Answer a statement in which ``<layer>_<name>`` is the current version of each existing table."""
-        for layer, tables in self.layers.items():
-            for table in tables:
-                view = table.name if table.name.startswith(layer) else f"{layer}_{table.name}"
-                # Opening a table lists its files, which is worth avoiding for those the text never names.
-                if view in statement.lower() and table.latest():
-                    table.read().createOrReplaceTempView(view)
-                else:
-                    self.spark.catalog.dropTempView(view)
-        return self.spark.sql(statement)
+    def sql(self, statement: str, layers: Collection[str] = ("bronze", "silver", "gold")) -> DataFrame:
+        """Answer a statement in which ``<layer>_<name>`` is the current version of each table.
+
+        Opening a table lists its files, so leave out the layers that the statement does not need.
+        """
+        views = {
+            f"{layer}_{table.name.removeprefix(layer + '_')}": table.read()
+            for layer in layers
+            for table in self.layers[layer]
+        }
+        return sql_over(self.spark, statement, views)
