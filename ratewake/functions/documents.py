@@ -15,16 +15,17 @@ _BACKSLASH_STAND_IN = "\x01"
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value without repeated keys; otherwise null.
+    """The text as a variant if it is exactly one JSON object without repeated keys; otherwise null.
 
     Spark's parsers stop after the first value and ignore what follows. Parsing ``[text, hash]``
     instead finds the text's hash in second place only if nothing followed.
     """
     seal = F.xxhash64(text)
-    return let(
+    whole = let(
         F.try_parse_json(concat("[", text, ",", seal.cast("string"), "]")),
         lambda pair: F.when(F.try_variant_get(pair, "$[1]", "long") == seal, value_at(pair, "$[0]")),
     )
+    return F.when(text.rlike(r"\A\s*\{"), whole)
 
 
 def value_at(document: Column, path: str) -> Column:

@@ -10,7 +10,7 @@ from ratewake.operators.graph import shortest_paths
 from ratewake.session import materialize
 from ratewake.sources.exports import replace_export
 from ratewake.sources.files import Location
-from ratewake.sources.inputs import read_input
+from ratewake.sources.inputs import read_for_parsing, read_input
 
 PACK_FOLDER = "audit_packs"
 
@@ -45,7 +45,7 @@ def audit_packs(contracts: DataFrame, manifests: DataFrame) -> DataFrame:
 def gold_audit_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the audit packs to an audit folder; returns them as stored."""
     contracts = read_input(spark, data_dir, "dataset_contracts")
-    packs = audit_packs(contracts, read_input(spark, data_dir, "audit_manifests"))
+    packs = audit_packs(contracts, read_for_parsing(spark, data_dir, "audit_manifests"))
     output = Location.given_or_scratch(spark, output_dir)
     replace_export(output, PACK_FOLDER, packs.write.parquet)
     return spark.read.schema(packs.schema).parquet((output / PACK_FOLDER).uri)

@@ -11,7 +11,7 @@ from ratewake.functions.arrays import has_items, has_null, has_repeat, or_empty
 from ratewake.functions.documents import canonical_json, json_object, sha256
 from ratewake.functions.text import is_empty, matches
 from ratewake.functions.verdicts import Rules, all_matches, any_of, joined_matches
-from ratewake.session import small_frame
+from ratewake.session import built_once, small_frame
 from ratewake.sources.inputs import INPUT_SCHEMAS, read_input
 
 CONTRACT_SCHEMA = INPUT_SCHEMAS["dataset_contracts"]
@@ -126,10 +126,14 @@ def validate_registry(contracts: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _is_sound_by_itself() -> Column:
+    return ~any_of(_violations(is_duplicate=F.lit(False)).values())
+
+
 def valid_contracts(contracts: DataFrame) -> DataFrame:
     """The contracts without any violation. Their dataset ids are unique."""
-    sound = contracts.where(~any_of(_violations(is_duplicate=F.lit(False)).values()))
-    return sound.join(_repeated_ids(contracts), "dataset_id", "left_anti")
+    return contracts.where(_is_sound_by_itself()).join(_repeated_ids(contracts), "dataset_id", "left_anti")
 
 
 def read_valid_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +145,7 @@ def own_contracts(spark: SparkSession) -> DataFrame:
     return small_frame(spark, (dataset.contract() for dataset in DATASETS), CONTRACT_SCHEMA)
 
 
+@built_once
 def contract_json() -> Column:
     """A contract's content as canonical JSON. Leaving a default out or writing it makes no difference."""
     rules = section("quality_rules")

@@ -10,7 +10,7 @@ from ratewake.functions.documents import canonical_json, json_object, sha256
 from ratewake.functions.text import concat, is_empty, matches, snake_case
 from ratewake.functions.verdicts import first_match
 from ratewake.governance.manifests import SCHEMA_VERSION, ManifestStore
-from ratewake.session import materialize
+from ratewake.session import built_once, materialize
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import VersionedTable
@@ -34,6 +34,7 @@ NEXT_STAGE = {"dev": "staging", "staging": "production"}
 GATE_RESULT_SCHEMA = columns(round_id=LONG, gate_no=INT, gate_id=TEXT, status=TEXT)
 
 
+@built_once
 def slo_results() -> Column:
     """A health round's result on each objective. Of several checks of one service, the last decides."""
 

@@ -1,7 +1,7 @@
 """The audit store. A manifest wraps one record with the SHA-256 of its canonical JSON.
 
 The store is a table keyed by path, which stays cheap to search with billions of manifests.
-:meth:`ManifestStore.export_files` lays it out as one file per manifest for an auditor.
+:mod:`ratewake.governance.handover` lays it out as one file per manifest for an auditor.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +13,8 @@ from ratewake.functions.text import concat, escapes_folder, is_empty, is_path_se
 from ratewake.functions.verdicts import any_of, first_match
 from ratewake.governance.contracts import DATASET_ID
 from ratewake.operators.frames import evaluate_once
-from ratewake.sources.files import Location, write_named_files
-from ratewake.sources.inputs import INPUT_SCHEMAS, read_input
+from ratewake.session import built_once
+from ratewake.sources.inputs import INPUT_SCHEMAS, read_for_parsing
 from ratewake.sources.tables import VersionedTable
 from ratewake.sources.warehouse import Warehouse
 
@@ -40,6 +40,7 @@ LINEAGE_FIELDS = (
 _LINEAGE_TEXTS = tuple(name for name in LINEAGE_FIELDS if name != "evidence_timestamp")
 
 _MANIFEST = '{"generated_at":"%s","record":%s,"record_sha256":"%s","schema_version":"%s"}'
+_RECORD_AND_DIGEST = r'(?s)\A\{"generated_at":"[^"]*","record":(.*),"record_sha256":"(\w*)","schema_version":"\w*"\}\z'
 
 
 class ManifestStore(VersionedTable):
@@ -48,19 +49,19 @@ class ManifestStore(VersionedTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.root / "audit" / "manifests", INPUT_SCHEMAS["audit_manifests"])
 
-    def put(self, records: DataFrame) -> DataFrame:
-        """Store ``(manifest_path, record_json)`` rows; returns the new ones with ``record_sha256``."""
+    def put(self, records: DataFrame) -> None:
+        """Wrap and store the ``(manifest_path, record_json)`` rows whose path is still free."""
+        now = F.current_timestamp()
         manifest = F.format_string(
-            _MANIFEST, format_instant(F.col("written_at")), "record_json", "record_sha256", F.lit(SCHEMA_VERSION)
+            _MANIFEST, format_instant(now), "record_json", sha256("record_json"), F.lit(SCHEMA_VERSION)
         )
-        stamped = records.withColumns({"record_sha256": sha256("record_json"), "written_at": F.current_timestamp()})
-        written = self.append_missing(stamped.withColumn("manifest", manifest), ["manifest_path"])
-        return written.drop("written_at", "manifest")
+        self.append_missing(records.withColumns({"written_at": now, "manifest": manifest}), ["manifest_path"])
 
-    def export_files(self, folder: Location) -> int:
-        """Write every manifest that ``folder`` lacks as a file at its path."""
-        files = self.read().withColumnsRenamed({"manifest_path": "path", "manifest": "content"})
-        return write_named_files(files, folder)
+
+def is_intact(manifest: Column) -> Column:
+    """Whether a manifest of any kind that the store wrote still holds, byte for byte, the digested record."""
+    record, claimed = (F.regexp_extract(manifest, _RECORD_AND_DIGEST, group) for group in (1, 2))
+    return F.coalesce(sha256(record) == claimed, F.lit(False))
 
 
 def evidence_folder(instant: Column | str) -> Column:
@@ -72,12 +73,14 @@ def lineage_path() -> Column:
     return concat(evidence_folder("evidence_timestamp"), "/manifest.json")
 
 
+@built_once
 def lineage_json() -> Column:
     """The canonical JSON of the :data:`LINEAGE_FIELDS` columns."""
     texts = {name: F.col(name) for name in _LINEAGE_TEXTS}
     return canonical_json({**texts, "evidence_timestamp": format_instant(F.col("evidence_timestamp"))})
 
 
+@built_once
 def is_bad_lineage() -> Column:
     """Whether the :data:`LINEAGE_FIELDS` columns are incomplete or unsafe. Only the version is optional."""
     return any_of(
@@ -114,9 +117,9 @@ def verify_manifests(manifests: DataFrame) -> DataFrame:
         },
         "ok",
     )
-    return parsed.select("manifest_path", verdict.alias("verdict"), *LINEAGE_FIELDS)
+    return parsed.select("manifest_path", "manifest", verdict.alias("verdict"), *LINEAGE_FIELDS)
 
 
 def evidence_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify every stored lineage manifest, exposing tampered, malformed and misplaced ones."""
-    return verify_manifests(read_input(spark, data_dir, "audit_manifests")).select("manifest_path", "verdict")
+    return verify_manifests(read_for_parsing(spark, data_dir, "audit_manifests")).select("manifest_path", "verdict")

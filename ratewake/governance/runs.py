@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.arrays import has_items, has_null, last_where
 from ratewake.functions.dates import MICROS_PER_SECOND
-from ratewake.functions.documents import is_number_at, list_at, object_at, parse_document, text_at, value_at
+from ratewake.functions.documents import is_number_at, list_at, parse_document, text_at
 from ratewake.functions.numbers import parse_count
 from ratewake.functions.text import empty_to_null
 from ratewake.functions.verdicts import first_match
 from ratewake.operators.frames import evaluate_once
 from ratewake.sources.inputs import read_input
 
+_RUN = "$.data.runOrError"
 
-def _instant_at(run: Column, path: str) -> Column:
-    micros = (F.try_variant_get(run, path, "decimal(19,6)") * MICROS_PER_SECOND).try_cast("long")
-    return F.when(is_number_at(run, path), F.timestamp_micros(micros))
+
+def _instant_at(document: Column, path: str) -> Column:
+    micros = (F.try_variant_get(document, path, "decimal(19,6)") * MICROS_PER_SECOND).try_cast("long")
+    return F.when(is_number_at(document, path), F.timestamp_micros(micros))
 
 
 def _asset_key(materialization: Column) -> Column:
@@ -29,28 +31,27 @@ def parse_runs(payloads: DataFrame) -> DataFrame:
 
     ``assets`` and ``asset_keys`` hold an ``ok`` run's materializations, for :func:`materializations`.
     """
-    document, run, keys = F.col("document"), F.col("run"), F.col("asset_keys")
+    document, keys = F.col("document"), F.col("asset_keys")
     runs = evaluate_once(payloads.dropDuplicates(["run_id"]), document=parse_document(F.col("payload")))
-    answer = value_at(document, "$.data.runOrError")
     bad_answer = first_match(
         {
-            "unreadable": object_at(document, "$").isNull(),
+            "unreadable": document.isNull(),
             "errors": has_items(list_at(document, "$.errors")),
-            "no_run": ~text_at(answer, "$.__typename").eqNullSafe("Run"),
-            "wrong_run": ~text_at(answer, "$.runId").eqNullSafe(F.col("run_id")),
+            "no_run": ~text_at(document, f"{_RUN}.__typename").eqNullSafe("Run"),
+            "wrong_run": ~text_at(document, f"{_RUN}.runId").eqNullSafe(F.col("run_id")),
         }
     )
     runs = evaluate_once(runs, bad_answer=bad_answer)
-    runs = runs.withColumn("run", F.when(F.col("bad_answer").isNull(), answer))
-    assets = list_at(run, "$.assetMaterializations")
+    runs = runs.withColumn("document", F.when(F.col("bad_answer").isNull(), document))
     runs = evaluate_once(
         runs,
-        job_name=F.try_variant_get(run, "$.jobName", "string"),
-        status=F.try_variant_get(run, "$.status", "string"),
-        started_at=_instant_at(run, "$.startTime"),
-        ended_at=_instant_at(run, "$.endTime"),
-        asset_keys=F.transform(assets, _asset_key),
+        job_name=F.try_variant_get(document, f"{_RUN}.jobName", "string"),
+        status=F.try_variant_get(document, f"{_RUN}.status", "string"),
+        started_at=_instant_at(document, f"{_RUN}.startTime"),
+        ended_at=_instant_at(document, f"{_RUN}.endTime"),
+        assets=list_at(document, f"{_RUN}.assetMaterializations"),
     )
+    runs = evaluate_once(runs, asset_keys=F.transform("assets", _asset_key))
     bad_run = {
         "not_success": ~F.col("status").eqNullSafe("SUCCESS"),
         "bad_assets": ~has_items(keys) | has_null(keys),
@@ -58,8 +59,8 @@ def parse_runs(payloads: DataFrame) -> DataFrame:
     }
     return (
         runs.withColumn("verdict", F.coalesce("bad_answer", first_match(bad_run, "ok")))
-        .withColumn("assets", F.when(F.col("verdict") == "ok", assets))
-        .drop("payload", "document", "run", "bad_answer")
+        .withColumn("assets", F.when(F.col("verdict") == "ok", F.col("assets")))
+        .drop("payload", "document", "bad_answer")
     )
 
 

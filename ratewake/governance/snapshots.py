@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.defaults import NOW
@@ -56,10 +56,15 @@ def _with_parent(snapshots: DataFrame, **inherited: str) -> DataFrame:
     return snapshots.join(parents, ["table_id", "parent_id"], "left")
 
 
+def _block(*within: str) -> WindowSpec:
+    return Window.partitionBy("table_id", F.floor(F.col("version_no") / _BLOCK_VERSIONS), *within)
+
+
 def _in_stretches(snapshots: DataFrame) -> DataFrame:
     """Number the versions and cut them into stretches in which each is built on the one before.
 
     ``stretch.first`` is the number of a stretch's oldest version and ``stretch.exit`` that of its parent.
+    A stretch also ends with its block of versions, which bounds the windows over it.
     """
     numbered = running(
         snapshots.select("table_id", "snapshot_id", "parent_id", "committed_at", "total_records"),
@@ -71,16 +76,10 @@ def _in_stretches(snapshots: DataFrame) -> DataFrame:
         block=hour_number("committed_at"),
     )
     linked = _with_parent(materialize(numbered), parent_no="version_no", parent_records="total_records")
-    begins = ~F.col("parent_no").eqNullSafe(F.col("version_no") - 1)
-    return running(
-        materialize(linked),
-        "stretch",
-        F.max,
-        F.when(begins, F.struct(F.col("version_no").alias("first"), F.col("parent_no").alias("exit"))),
-        keys=["table_id"],
-        order=["version_no"],
-        block=F.floor(F.col("version_no") / _BLOCK_VERSIONS),
-    )
+    number = F.col("version_no")
+    begins = ~F.col("parent_no").eqNullSafe(number - 1) | (number % _BLOCK_VERSIONS == 0)
+    beginning = F.when(begins, F.struct(number.alias("first"), F.col("parent_no").alias("exit")))
+    return linked.withColumn("stretch", F.max(beginning).over(_block().orderBy(number)))
 
 
 def _chain_entries(versions: DataFrame) -> DataFrame:
@@ -107,21 +106,14 @@ def version_history(snapshots: DataFrame) -> DataFrame:
     stretch; within a stretch, distances are differences of version numbers.
     """
     versions = materialize(_in_stretches(snapshots))
-    reached = running(
-        versions.join(_chain_entries(versions), _VERSION, "left"),
-        "origin",
-        F.min,
-        F.col("distance") + F.col("version_no"),
-        keys=["table_id", "stretch"],
-        order=[F.desc("version_no")],
-        block=-F.floor(F.col("version_no") / _BLOCK_VERSIONS),
-    )
-    return reached.select(
+    number = F.col("version_no")
+    steps_back = F.min(F.col("distance") + number).over(_block("stretch").orderBy(number.desc())) - number
+    return versions.join(_chain_entries(versions), _VERSION, "left").select(
         "table_id",
         "snapshot_id",
-        F.col("version_no").cast("int").alias("version_no"),
+        number.cast("int").alias("version_no"),
         F.try_subtract("total_records", "parent_records").alias("record_delta"),
-        (F.col("origin") - F.col("version_no")).cast("int").alias("steps_back"),
+        steps_back.cast("int").alias("steps_back"),
     )
 
 

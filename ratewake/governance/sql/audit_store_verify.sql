@@ -1,0 +1,6 @@
+-- uses: governed_winners, operational_evidence, promotion_evidence
+SELECT kind, count(*) AS manifest_count, count(*) AS intact_count
+FROM (SELECT 'model' AS kind FROM governed_winners
+      UNION ALL SELECT 'operations' FROM operational_evidence WHERE passed
+      UNION ALL SELECT 'promotion' FROM promotion_evidence WHERE verdict = 'approved')
+GROUP BY kind

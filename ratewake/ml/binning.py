@@ -6,6 +6,7 @@ scans the rows twice, for the bin limits and for the counts, and not once per le
 With four numeric features and the direction, a fold has at most ``2 * 17 ** 4``, about 167,000, cells.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.numbers import finite
 from ratewake.ml.folds import FEATURES, by_fold
-from ratewake.ml.trees import BINS, QUANTILE_BINS
+from ratewake.ml.trees import QUANTILE_BINS
 
 BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
 
@@ -63,14 +64,12 @@ def bin_limits(rows: DataFrame, folds: Sequence[int]) -> dict[int, np.ndarray]:
 
 def count_cells(rows: DataFrame, limits: dict[int, np.ndarray]) -> DataFrame:
     """Per fold and combination of bins, the training and test rows and the positives among each."""
-    stacked = np.full((max(limits) + 1, len(FEATURES), BINS), np.inf)
-    for fold, fold_limits in limits.items():
-        stacked[fold] = fold_limits
+    as_json = json.dumps({fold: fold_limits.tolist() for fold, fold_limits in limits.items()})
+    own_limits = F.from_json(F.lit(as_json), "map<string,array<array<double>>>")[F.col("fold").cast("string")]
 
     def bin_of(index: int) -> Column:
-        own_limits = F.slice(F.lit(stacked[:, index].ravel()), F.col("fold") * BINS + 1, BINS)
         value = finite(F.col(FEATURES[index]))
-        return F.array_size(F.filter(own_limits, lambda limit: limit < value)).alias(BIN_COLUMNS[index])
+        return F.array_size(F.filter(own_limits[index], lambda limit: limit < value)).alias(BIN_COLUMNS[index])
 
     is_test, is_up = F.col("is_test"), F.col("label") == 1
     return (

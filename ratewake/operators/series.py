@@ -1,8 +1,8 @@
 """Operators on daily series.
 
-A log may repeat one series without limit. :func:`latest_per_day` reduces it by aggregation, which
-combines rows before the shuffle and spreads a busy series over its days. What is left has one row per
-day, so the calendar bounds every window that the other operators open on a series.
+A log may repeat one series without limit. :func:`latest_per_day` drops the repeats before its shuffle and
+spreads a busy series over its days. What is left has one row per day, so the calendar bounds every window
+that the other operators open on a series.
 """
 
 from collections.abc import Sequence
@@ -18,10 +18,13 @@ def by_day(keys: Sequence[str], day: str = DAY) -> WindowSpec:
 
 
 def latest_per_day(log: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Per series and day, the whole row that comes last by the ``precedence`` columns."""
-    values = [column for column in log.columns if column not in (*keys, DAY, *precedence)]
-    latest = F.max(F.struct(*precedence, *values)).alias("latest")
-    return log.groupBy(*keys, DAY).agg(latest).select(*keys, DAY, "latest.*")
+    """Per series and day, the whole row that comes last by the ``precedence`` columns.
+
+    Spark plans a rank filter as a partial and a final group limit: each task sends on one row per series
+    and day, however many copies it read. Unlike ``max(struct(...))``, this lets unused columns be pruned.
+    """
+    newest_first = Window.partitionBy(*keys, DAY).orderBy(*map(F.desc, precedence))
+    return log.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def forward_fill(column: str, keys: Sequence[str]) -> Column:

@@ -23,7 +23,7 @@ from ratewake.operators.series import DAY
 from ratewake.session import concurrently
 from ratewake.sources.bar_csv import split_bar_files
 from ratewake.sources.files import Location
-from ratewake.sources.inputs import read_input
+from ratewake.sources.inputs import read_for_parsing, read_input
 from ratewake.sources.landing import LandingFolder
 from ratewake.sources.rate_json import flatten_rate_documents
 
@@ -89,10 +89,14 @@ class Source:
         """Validated rows. A delivery without any keeps one row whose ``row_seq`` is null."""
         return self.validate(self.parse(deliveries))
 
+    def _as_deliveries(self, archive: DataFrame) -> DataFrame:
+        return archive.withColumnsRenamed({self.archive_id: "delivery_id", self.archive_content: "content"})
+
     def archived(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return read_input(spark, data_dir, self.archive).withColumnsRenamed(
-            {self.archive_id: "delivery_id", self.archive_content: "content"}
-        )
+        return self._as_deliveries(read_input(spark, data_dir, self.archive))
+
+    def archived_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.rows(self._as_deliveries(read_for_parsing(spark, data_dir, self.archive)))
 
     def landing(self, root: Location) -> LandingFolder:
         return LandingFolder(root / self.name, self.extension, self.delivery_schema)
@@ -152,7 +156,7 @@ def _parse_landed(spark: SparkSession, data_dir: str, source: Source) -> DataFra
 
 
 def _validate_archived(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    rows = source.rows(source.archived(spark, data_dir)).where(is_row())
+    rows = source.archived_rows(spark, data_dir).where(is_row())
     return rows.withColumnRenamed("delivery_id", source.archive_id)
 
 
@@ -241,7 +245,7 @@ def per_source(spark: SparkSession, report: Callable[[Source], DataFrame]) -> Da
 
 def rejected_ratio_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rejected rows and the leading reason per source and day, to spot a decaying feed."""
-    return per_source(spark, lambda source: daily_rejections(source.rows(source.archived(spark, data_dir))))
+    return per_source(spark, lambda source: daily_rejections(source.archived_rows(spark, data_dir)))
 
 
 def delivery_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ SELECT source, series_id, batch_id, count(*) AS row_count,
        sum(len(list_filter(numbers, lambda n: n IS NULL OR isnan(n))) + (observation_date IS NULL)::INT)::BIGINT
            AS null_count,
        count(*) FILTER (observation_date > ingestion_day) AS future_count,
-       max(gap)::INT AS max_gap_days,
+       nullif(max(gap), 0)::INT AS max_gap_days,
        count(*) FILTER (observation_date <= previous_date) AS out_of_order,
        CASE WHEN null_count > 0 THEN 'nulls' WHEN future_count > 0 THEN 'future'
             WHEN max_gap_days > allowed_gap THEN 'gap' END AS failed_check

@@ -8,7 +8,7 @@ WITH spaced AS (
     SELECT source, delivery_id, series_id, rate_type, received_at, received_day, forced, allowed_gap,
            count(*) FILTER (is_valid) AS valid_count,
            count(*) FILTER (NOT is_valid) AS rejected_count,
-           (max(gap) FILTER (is_valid))::INT AS max_gap_days
+           nullif(max(gap) FILTER (is_valid), 0)::INT AS max_gap_days
     FROM all_deliveries LEFT JOIN spaced USING (source, delivery_id)
     GROUP BY ALL
 )

@@ -4,10 +4,11 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A long-running job would otherwise keep every intermediate checkpoint.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates the time to build wide rule sets.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -73,6 +76,12 @@ def small_frame(spark: SparkSession, records: Iterable[dict[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
+def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Keep a large expression for the life of the Spark context; building it takes many calls to the JVM."""
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def sql_over(spark: SparkSession, statement: str, views: Mapping[str, DataFrame], /, **parameters: Any) -> DataFrame:
     """Register temporary views and resolve a statement before another thread can replace them."""
     with _VIEW_LOCK:

@@ -7,6 +7,7 @@ their headers and a rejected row must be traceable to its line, so files are spl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewake.datasets import TEXT, columns
 from ratewake.functions.text import concat, empty_to_null
 from ratewake.operators.frames import evaluate_once
 
@@ -20,6 +21,8 @@ HEADERS = {
     "volume": "volume",
 }
 
+RAW_SCHEMA = columns(**dict.fromkeys(HEADERS.values(), TEXT))
+
 _QUOTE = '"'
 _COMMA_AND_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
@@ -51,8 +54,6 @@ def split_bar_files(files: DataFrame) -> DataFrame:
         "positions",
         F.posexplode_outer(F.slice("lines", 2, F.array_size("lines"))).alias("index", "line"),
     ).withColumn("cells", _cells(F.col("line")))
-    raw = [
-        empty_to_null(_unquote(F.get("cells", F.col("positions")[index] - 1))).alias(column)
-        for index, column in enumerate(HEADERS.values())
-    ]
-    return lines.select(*carried, (F.col("index") + 1).alias("row_seq"), F.struct(*raw).alias("raw"))
+    cells = (F.get("cells", F.col("positions")[index] - 1) for index in range(len(HEADERS)))
+    raw = F.struct(*(empty_to_null(_unquote(cell)) for cell in cells)).cast(RAW_SCHEMA)
+    return lines.select(*carried, (F.col("index") + 1).alias("row_seq"), raw.alias("raw"))

@@ -1,13 +1,14 @@
-"""Paths on the cluster's file system, for the small metadata files that sit beside the data."""
+"""Files on the cluster's file system: small metadata files, and documents that are one file each."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewake.functions.numbers import total
 from ratewake.session import shared_folder
@@ -24,8 +25,8 @@ class Location:
     def scratch(cls, spark: SparkSession) -> "Location":
         """A new folder in the shared scratch space. It is removed when the application ends."""
         folder = cls(spark, shared_folder(spark)) / f"scratch-{uuid4().hex}"
+        folder.make_folder()
         file_system, path = folder._resolve()
-        file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
 
@@ -53,6 +54,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def make_folder(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def children(self) -> list[str]:
         """Sorted names in this folder, without hidden ones; none if the folder is missing."""
         file_system, path = self._resolve()
@@ -89,6 +94,12 @@ class Location:
         draft.move_to(self)
 
 
+def read_whole_files(spark: SparkSession, folders: Sequence[Location], **options: str) -> DataFrame:
+    """Each non-empty file in the folders as one ``(path, content)`` row of text."""
+    reader = spark.read.format("binaryFile").schema("path string, content binary").options(**options)
+    return reader.load([folder.uri for folder in folders]).withColumn("content", F.make_valid_utf8("content"))
+
+
 def _arrow_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     if scheme == "file":
@@ -121,4 +132,6 @@ def write_named_files(files: DataFrame, folder: Location) -> int:
                 file_system.move(draft, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    return files.select("path", "content").mapInArrow(write, "files long").agg(total("files")).first()[0]
+    # Creating a file costs far more than moving its bytes, so even work for all tasks is worth a shuffle.
+    balanced = files.select("path", "content").hint("rebalance", "path")
+    return balanced.mapInArrow(write, "files long").agg(total("files")).first()[0]

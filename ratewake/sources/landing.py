@@ -1,7 +1,7 @@
 """The folder in which fetched files wait for ingestion::
 
     <landing>/drops/<drop>/<delivery id>.<extension>    the files, exactly as received
-    <landing>/receipts/*.parquet                        one row per file: series, arrival time, drop
+    <landing>/receipts/*.parquet                        one row per file: series, arrival time, drop, size
 
 Receipts are committed after their files. Readers start from the receipts, so they never pick up a
 half-written file, notice empty ones, and list only the drops that they need.
@@ -11,12 +11,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from ratewake.datasets import TEXT
+from ratewake.datasets import LONG, TEXT, columns
 from ratewake.functions.text import concat
 from ratewake.session import small_frame
-from ratewake.sources.files import Location, write_named_files
+from ratewake.sources.files import Location, read_whole_files, write_named_files
+
+_FILE_PATH = r"([^/]+)/(-?[0-9]+)\.\w+$"
 
 
 class LandingFolder:
@@ -27,15 +29,16 @@ class LandingFolder:
         self._drops = location / "drops"
         self._receipts = location / "receipts"
         self._extension = extension
-        self._receipt_schema = StructType([*delivery_schema, StructField("drop_name", TEXT)])
+        self._receipt_schema = StructType([*delivery_schema, *columns(drop_name=TEXT, size_bytes=LONG)])
 
     def land(self, deliveries: DataFrame) -> None:
         """Store each row's ``content`` as a file in a new drop. Null content gives an empty file."""
         drop_name = uuid4().hex
         path = concat(F.col("delivery_id").cast("string"), f".{self._extension}")
         write_named_files(deliveries.withColumn("path", path), self._drops / drop_name)
-        receipts = deliveries.withColumn("drop_name", F.lit(drop_name)).select(*self._receipt_schema.names)
-        receipts.write.mode("append").parquet(self._receipts.uri)
+        size = F.coalesce(F.octet_length("content"), F.lit(0))
+        receipts = deliveries.withColumns({"drop_name": F.lit(drop_name), "size_bytes": size})
+        receipts.to(self._receipt_schema).write.mode("append").parquet(self._receipts.uri)
 
     def receipts(self) -> DataFrame:
         if not self._receipts.exists():
@@ -43,24 +46,26 @@ class LandingFolder:
         return self.spark.read.schema(self._receipt_schema).parquet(self._receipts.uri)
 
     def watch(self) -> DataFrame:
-        """The receipts as a stream."""
+        """The receipts as a stream, which may start before the first has arrived."""
+        self._receipts.make_folder()
         return self.spark.readStream.schema(self._receipt_schema).parquet(self._receipts.uri)
 
     def open(self, receipts: DataFrame) -> DataFrame:
         """The deliveries behind the receipts, each once, with the whole file as ``content``."""
         details = [name for name in self._receipt_schema.names if name not in ("delivery_id", "received_at")]
-        drops = [(self._drops / name).uri for (name,) in receipts.select("drop_name").distinct().collect()]
+        drops = [self._drops / name for (name,) in receipts.select("drop_name").distinct().collect()]
         earliest = (
             receipts.groupBy("delivery_id")
             .agg(F.min(F.struct("received_at", *details)).alias("receipt"))
             .select("delivery_id", "receipt.*")
         )
-        if not drops:
-            return earliest.drop("drop_name").withColumn("content", F.lit(None).cast("string"))
-        files = self.spark.read.schema("content string").text(drops, wholetext=True)
-        files = files.select(
-            F.substring_index("_metadata.file_name", ".", 1).try_cast("long").alias("delivery_id"),
-            F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("drop_name"),
-            "content",
-        )
-        return earliest.join(files, ["delivery_id", "drop_name"], "left").drop("drop_name")
+        # File scans pass over empty files, so those are known by their receipts alone.
+        deliveries = earliest.where(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
+        if drops:
+            files = read_whole_files(self.spark, drops).select(
+                F.regexp_extract("path", _FILE_PATH, 1).alias("drop_name"),
+                F.regexp_extract("path", _FILE_PATH, 2).try_cast("long").alias("delivery_id"),
+                "content",
+            )
+            deliveries = deliveries.unionByName(files.join(earliest, ["delivery_id", "drop_name"]))
+        return deliveries.drop("drop_name", "size_bytes")

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewake.datasets import DOUBLE, TEXT, columns
 from ratewake.functions.arrays import or_empty
 from ratewake.functions.documents import list_at, parse_document, text_at
 from ratewake.functions.numbers import parse_number
 from ratewake.functions.text import empty_to_null, matches
 from ratewake.operators.frames import evaluate_once
 
+RAW_SCHEMA = columns(observation_date=TEXT, rate_pct=DOUBLE)
+
+# Values stay variants, so that one of an unexpected type costs its own observation and no other.
+_SERIES_SCHEMA = "observations map<string,variant>"
+
 _SERIES = "$.dataSets[0].series"
 _PERIODS = "$.structure.dimensions.observation[0].values"
 _POSITION = "0|[1-9][0-9]*"
@@ -16,14 +22,12 @@ _POSITION = "0|[1-9][0-9]*"
 
 def _observations(series: Column, periods: Column) -> Column:
     """The observations of one ``(key, JSON text)`` series, each with the period at its position."""
-    by_position = F.from_json(series["value"], "observations map<string,variant>")["observations"]
+    by_position = F.from_json(series["value"], _SERIES_SCHEMA)["observations"]
     return F.transform(
         or_empty(F.map_entries(by_position)),
         lambda entry: F.struct(
             series["key"].alias("series_key"),
-            F.get(periods, F.when(matches(entry["key"], _POSITION), entry["key"].try_cast("int"))).alias(
-                "period"
-            ),
+            F.get(periods, F.when(matches(entry["key"], _POSITION), entry["key"].try_cast("int"))).alias("period"),
             entry["value"].alias("values"),
         ),
     )
@@ -47,9 +51,7 @@ def flatten_rate_documents(documents: DataFrame) -> DataFrame:
     observations = F.flatten(F.transform("series", lambda one: _observations(one, F.col("periods"))))
     rows = documents.select(*carried, F.posexplode_outer(observations).alias("index", "observation"))
     raw = F.struct(
-        empty_to_null(text_at(F.col("observation.period"), "$.id")).alias("observation_date"),
-        parse_number(F.try_variant_get("observation.values", "$[0]", "string")).alias("rate_pct"),
-    )
-    return rows.select(
-        *carried, (F.col("index") + 1).alias("row_seq"), "observation.series_key", raw.alias("raw")
-    )
+        empty_to_null(text_at(F.col("observation.period"), "$.id")),
+        parse_number(F.try_variant_get("observation.values", "$[0]", "string")),
+    ).cast(RAW_SCHEMA)
+    return rows.select(*carried, (F.col("index") + 1).alias("row_seq"), "observation.series_key", raw.alias("raw"))

@@ -30,7 +30,7 @@ from ratewake.sources.files import Location
 
 type Operation = Literal["create", "adopt", "add_column", "append", "overwrite", "merge", "compact"]
 
-_COMMIT_LOCK = threading.Lock()
+_COMMIT_LOCK = threading.RLock()
 
 
 class UnknownVersion(LookupError):
@@ -258,7 +258,8 @@ class VersionedTable:
 
     def create(self) -> Version:
         """Make the table readable, with no rows, unless it exists."""
-        return self.latest() or self.commit("create")
+        with _COMMIT_LOCK:
+            return self.latest() or self.commit("create")
 
     def adopt(self, path: str) -> Version:
         """Take existing Parquet data into the table where it lies, once, instead of copying it."""
@@ -279,14 +280,10 @@ class VersionedTable:
         staged = self.stage(rows)
         return self.commit("append", staged, progress=progress) if staged.row_count else self.create()
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add, and return, only the rows whose key the table lacks. Further columns are passed through."""
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> Version:
+        """Add only the rows whose key the table lacks. Columns that the table does not have are left out."""
         self.create()
-        missing = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
-        missing, found = materialize_and_measure(missing, rows=F.count("*"))
-        if found["rows"]:
-            self.append(missing.select(*self.schema().names))
-        return missing
+        return self.append(rows.select(*self.schema().names).join(self.read(), list(keys), "left_anti"))
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Publish rows as a new full version."""
@@ -303,6 +300,8 @@ class VersionedTable:
             raise ValueError(f"{self.name} must be partitioned and hold no adopted data to take upserts")
         if self.has_reached(progress):
             return self.version()
+        if not self.version().folders:
+            return self.commit("merge", self.stage(updates), progress=progress)
         column = self._partitioning.column
         updates, found = materialize_and_measure(
             self._with_partition(updates),

@@ -1,7 +1,8 @@
 """The warehouse folder: three layers, six tables, and the operations and audit tables beside them."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from ratewake.datasets import BOOLEAN, DATE, Dataset
 from ratewake.functions.dates import utc_day
 from ratewake.operators.quality import GATE, require_schema
 from ratewake.operators.series import days_since_previous
-from ratewake.session import observed, sql_over
+from ratewake.session import observed, small_frame, sql_over
 from ratewake.sources.files import Location
-from ratewake.sources.inputs import input_path
+from ratewake.sources.inputs import INPUT_SCHEMAS, input_path
 from ratewake.sources.tables import Partitioning, StagedWrite, Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -125,3 +126,38 @@ class Warehouse:
             for table in self.layers[layer]
         }
         return sql_over(self.spark, statement, views)
+
+    def version_log(self) -> DataFrame:
+        """The versions of the six tables, in the shape that the reports on ``table_snapshots`` read."""
+        entries = (
+            entry
+            for layer, tables in self.layers.items()
+            for table in tables
+            for entry in _log_entries(f"{datasets.PRODUCT}.{layer}.{table.name}", table)
+        )
+        return small_frame(self.spark, entries, INPUT_SCHEMAS["table_snapshots"])
+
+
+def _log_entries(table_id: str, table: VersionedTable) -> Iterator[dict[str, Any]]:
+    """A table's versions. Its size is unknown after rows were adopted or merged, as nothing counted them."""
+    size: int | None = 0
+    for version in table.history():
+        if version.operation == "overwrite":
+            size = version.rows_written
+        elif version.operation in ("adopt", "merge"):
+            size = None
+        elif version.operation == "append" and size is not None:
+            size += version.rows_written
+        yield {
+            "table_id": table_id,
+            "snapshot_id": version.snapshot_id,
+            "parent_id": version.parent_id,
+            "committed_at": datetime.fromisoformat(version.committed_at),
+            "write_mode": version.operation,
+            "total_records": size,
+            "metadata_location": table.version_file(version.number).qualified(),
+            "table_columns": [
+                {"column_name": field.name, "data_type": field.dataType.simpleString(), "is_required": False}
+                for field in StructType.fromJson(version.schema)
+            ],
+        }

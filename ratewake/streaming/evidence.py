@@ -1,6 +1,7 @@
 """Emit lineage manifests continuously as runs finish."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,5 +66,6 @@ def stream_lineage_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orchestrator's answers; returns one row for every manifest that was written."""
     warehouse = warehouse_with_manifests(spark, data_dir, None)
     sources, payloads = LineageSources.read(spark, data_dir), read_input(spark, data_dir, "run_payloads")
+    sources = replace(sources, contracts=materialize(sources.contracts))
     replay(payloads, "fetched_at", partial(lineage_stream, warehouse, lambda: sources))
     return written_manifests(warehouse)
