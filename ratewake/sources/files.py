@@ -96,8 +96,8 @@ class Location:
 
 def read_whole_files(spark: SparkSession, folders: Sequence[Location], **options: str) -> DataFrame:
     """Each non-empty file in the folders as one ``(path, content)`` row of text."""
-    reader = spark.read.format("binaryFile").schema("path string, content binary").options(**options)
-    return reader.load([folder.uri for folder in folders]).withColumn("content", F.make_valid_utf8("content"))
+    files = spark.read.format("binaryFile").options(**options).load([folder.uri for folder in folders])
+    return files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
 
 
 def _arrow_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:

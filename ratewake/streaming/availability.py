@@ -12,7 +12,7 @@ from ratewake.governance.health import slo_results
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import Partitioning, VersionedTable
-from ratewake.streaming.replay import each_batch, replay
+from ratewake.streaming.replay import replay, upsert_changes
 
 KEY = ["hour_start", "slo_id"]
 SCHEMA = columns(
@@ -42,8 +42,7 @@ def availability_table(location: Location) -> VersionedTable:
 
 def availability_stream(table: VersionedTable, health_rounds: DataFrame, checkpoint: Location) -> DataStreamWriter:
     """Upsert the hours that each micro-batch changes."""
-    hours = hourly_availability(health_rounds)
-    return each_batch(hours, checkpoint, lambda rows, at: table.upsert(rows, KEY, at)).outputMode("update")
+    return upsert_changes(hourly_availability(health_rounds), checkpoint, table, KEY)
 
 
 def stream_service_availability(spark: SparkSession, data_dir: str) -> DataFrame:

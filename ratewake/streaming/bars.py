@@ -17,7 +17,7 @@ from ratewake.plans.incremental import BAR_RULES, BY_QUARTER, MergedSilver
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import VersionedTable
-from ratewake.streaming.replay import each_batch, replay
+from ratewake.streaming.replay import each_batch, replay, upsert_changes
 
 DAILY_BAR_KEY = ["event_type", DAY]
 DAILY_BAR_SCHEMA = columns(
@@ -71,8 +71,7 @@ def daily_bar_table(location: Location) -> VersionedTable:
 
 def daily_bar_stream(table: VersionedTable, ticks: DataFrame, checkpoint: Location) -> DataStreamWriter:
     """Upsert the bars that each micro-batch of ticks changes."""
-    writer = each_batch(daily_bars(ticks), checkpoint, lambda bars, at: table.upsert(bars, DAILY_BAR_KEY, at))
-    return writer.outputMode("update")
+    return upsert_changes(daily_bars(ticks), checkpoint, table, DAILY_BAR_KEY)
 
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:

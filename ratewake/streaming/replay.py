@@ -1,6 +1,6 @@
 """Run a stream until it has caught up, and feed it a stored table in instalments, as for a backfill."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratewake.sources.files import Location
-from ratewake.sources.tables import Progress
+from ratewake.sources.tables import Progress, VersionedTable
 
 INSTALMENTS = 3
 
@@ -25,6 +25,21 @@ def each_batch(
     )
 
 
+def upsert_changes(
+    aggregated: DataFrame, checkpoint: Location, table: VersionedTable, keys: Sequence[str]
+) -> DataStreamWriter:
+    """Keep a table equal to a streaming aggregation by upserting the groups that each micro-batch changes."""
+
+    def write(groups: DataFrame, progress: Progress) -> None:
+        if table.has_reached(progress):
+            # The table has this batch already, but the stream's state only advances if it is computed.
+            groups.write.format("noop").mode("append").save()
+        else:
+            table.upsert(groups, keys, progress)
+
+    return each_batch(aggregated, checkpoint, write).outputMode("update")
+
+
 def catch_up(stream: DataStreamWriter) -> None:
     """Start from the checkpoint, process all that has arrived, and stop."""
     stream.trigger(availableNow=True).start().awaitTermination()
