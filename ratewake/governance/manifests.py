@@ -15,7 +15,7 @@ from ratewake.governance.contracts import DATASET_ID
 from ratewake.operators.frames import evaluate_once
 from ratewake.session import built_once
 from ratewake.sources.inputs import INPUT_SCHEMAS, read_for_parsing
-from ratewake.sources.tables import VersionedTable
+from ratewake.sources.tables import Version, VersionedTable
 from ratewake.sources.warehouse import Warehouse
 
 SCHEMA_VERSION = "v1"
@@ -49,13 +49,24 @@ class ManifestStore(VersionedTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.root / "audit" / "manifests", INPUT_SCHEMAS["audit_manifests"])
 
-    def put(self, records: DataFrame) -> None:
-        """Wrap and store the ``(manifest_path, record_json)`` rows whose path is still free."""
+    @staticmethod
+    def _wrap(records: DataFrame) -> DataFrame:
         now = F.current_timestamp()
         manifest = F.format_string(
             _MANIFEST, format_instant(now), "record_json", sha256("record_json"), F.lit(SCHEMA_VERSION)
         )
-        self.append_missing(records.withColumns({"written_at": now, "manifest": manifest}), ["manifest_path"])
+        return records.select("manifest_path", now.alias("written_at"), manifest.alias("manifest"))
+
+    def put(self, records: DataFrame, free_in: Version | None = None) -> None:
+        """Wrap and store the ``(manifest_path, record_json)`` rows whose path is still free.
+
+        If the caller found all paths free in version ``free_in``, and that is still the current one,
+        the store is not searched again.
+        """
+        if free_in is not None and free_in == self.latest():
+            self.append(self._wrap(records))
+        else:
+            self.append_missing(self._wrap(records), ["manifest_path"])
 
 
 def is_intact(manifest: Column) -> Column:

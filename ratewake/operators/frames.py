@@ -2,12 +2,19 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 SALTS = 256
 
+# The most that is ever sent to every executor.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+_WORD_BYTES = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -23,6 +30,38 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
+def size_in_bytes(rows: DataFrame, *names: str) -> Column:
+    """Aggregate: an upper bound on the size of these text or fixed-width columns over all rows."""
+    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
+    fixed = F.lit(_WORD_BYTES * (1 + len(names) + len(texts)))
+    return F.coalesce(F.sum(sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)), F.lit(0))
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Broadcast a join side whose measured size allows it; a larger one is shuffled as usual.
+
+    Spark cannot size a checkpoint in advance, and by the time it finds out, it has shuffled the other side.
+    """
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame, measured_bytes: int) -> DataFrame:
+    """Ahead of a join, drop the rows that few ``keys`` cannot match. With many keys the table stays whole."""
+    if measured_bytes > MAX_BROADCAST_BYTES:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def cut_evenly(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """All rows, in ``count`` consecutive ranges of a number and of about equal size. Nulls come first."""
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    if not cuts:
+        return [rows]
+    between = [(position >= start) & (position < end) for start, end in pairwise(cuts)]
+    return [rows.where(part) for part in (position.isNull() | (position < cuts[0]), *between, position >= cuts[-1])]
+
+
 def fan_out(members: DataFrame, shared: DataFrame, key: str, member_id: str) -> DataFrame:
     """Give every member all ``shared`` rows of its key, without one task producing a whole key.
 

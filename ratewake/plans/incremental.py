@@ -24,6 +24,7 @@ from ratewake.datasets import (
     columns,
 )
 from ratewake.defaults import HALF_YEAR_CLOSE, THIRD_QUARTER_CLOSE
+from ratewake.operators.frames import broadcast_if_small, size_in_bytes
 from ratewake.operators.series import DAY
 from ratewake.plans import silver
 from ratewake.plans.gold import event_features
@@ -38,6 +39,7 @@ BY_EVENT_YEAR = Partitioning("event_year", INT, lambda: F.year("event_date"))
 GOLD_KEY = ["instrument_id", "event_date"]
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
+_MICROSECOND = timedelta(microseconds=1)
 _BRONZE_READER = "bronze_merged_until_micros"
 
 
@@ -77,33 +79,43 @@ class MergedSilver:
         self._stored = rules.derive(no_rows).schema.toNullable()
         self.table = VersionedTable(location, self._stored, BY_QUARTER)
 
-    def _stored_context(self, starts: DataFrame, first_quarter: str) -> DataFrame:
-        """The stored rows that a recomputation from each series' ``start`` day may depend on.
+    def _stored_context(self, fresh: DataFrame) -> DataFrame:
+        """The stored rows on which a recomputation from each series' first fresh day, ``start``, depends.
 
-        Quarters before ``first_quarter`` are searched only for series that find no seed after it.
+        Quarters well before all fresh days are searched only for series that find no seed in the others.
         """
+        starts = fresh.groupBy(self.key).agg(F.min(DAY).alias("start"))
         quarters = self.table.partitions()
-        older = [quarter for quarter in quarters if quarter < first_quarter]
+        if not quarters:
+            return self.table.read_written().join(starts, self.key)
+        starts, found = materialize_and_measure(
+            starts,
+            first_quarter=F.trunc(F.add_months(F.min("start"), -1), "quarter").cast("string"),
+            size=size_in_bytes(starts, *starts.columns),
+        )
+
+        def stored_for(series: DataFrame, partitions: set[str]) -> DataFrame:
+            stored = self.table.read_written(partitions=partitions)
+            return stored.join(broadcast_if_small(series, found["size"]), self.key)
+
+        older = {quarter for quarter in quarters if quarter < (found["first_quarter"] or "")}
         is_seed = (F.col(DAY) < F.col("start")) & self.rules.is_seed()
-        recent = self.table.read_written(partitions=set(quarters) - set(older)).join(starts, self.key)
+        recent = stored_for(starts, set(quarters) - older)
         context = recent.where((F.col(DAY) >= F.col("start")) | is_seed)
         if not older:
             return context
-        unseeded = starts.join(recent.where(is_seed).select(self.key).distinct(), self.key, "left_anti")
-        distant = self.table.read_written(partitions=older).join(materialize(unseeded), self.key)
-        return context.unionByName(distant.where(is_seed))
+        unseeded, missing = materialize_and_measure(
+            starts.join(recent.where(is_seed).select(self.key).distinct(), self.key, "left_anti"), series=F.count("*")
+        )
+        return context.unionByName(stored_for(unseeded, older).where(is_seed)) if missing["series"] else context
 
     def changes(self, bronze: DataFrame) -> DataFrame:
         """The rows that merging ``bronze`` adds or alters, with the stored row, if any, in ``before``."""
         self.table.create()
         fresh = self.rules.readings(bronze)
-        starts, found = materialize_and_measure(
-            fresh.groupBy(self.key).agg(F.min(DAY).alias("start")),
-            first_quarter=F.trunc(F.add_months(F.min("start"), -1), "quarter").cast("string"),
-        )
         reading = F.struct(*self._reading).alias("reading")
         # All possible seeds of a series share the null slot, so the aggregation also picks the last seed.
-        known = self._stored_context(starts, found["first_quarter"] or "").select(
+        known = self._stored_context(fresh).select(
             self.key,
             F.when(F.col(DAY) >= F.col("start"), F.col(DAY)).alias("slot"),
             reading,
@@ -127,21 +139,22 @@ class MergedSilver:
         if not self.table.has_reached(progress):
             self.apply(self.changes(bronze), progress)
 
-    def catch_up(self, bronze: DataFrame, until: datetime | None = None) -> None:
+    def catch_up(self, bronze: DataFrame, until: datetime | None = None, overlap: timedelta = timedelta()) -> None:
         """Merge the rows ingested since the last call and before ``until``, or all that are there.
 
         How far Bronze has been merged is committed with the rows, so a stopped call is simply made again.
+        Where rows can reach Bronze some time after their ``ingested_at``, ``overlap`` reads that much again.
         """
         merged_until = self.table.position_of(_BRONZE_READER)
         if merged_until is not None:
-            bronze = bronze.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(merged_until)))
+            bronze = bronze.where(F.col("ingested_at") >= _EPOCH + merged_until * _MICROSECOND - overlap)
         if until is None:
             end = bronze.agg(F.unix_micros(F.max("ingested_at")) + 1).first()[0]
         else:
-            end = (until - _EPOCH) // timedelta(microseconds=1)
+            end = (until - _EPOCH) // _MICROSECOND
         self.table.create()
         if end is not None:
-            increment = bronze.where(F.col("ingested_at") < F.timestamp_micros(F.lit(end)))
+            increment = bronze.where(F.col("ingested_at") < _EPOCH + end * _MICROSECOND)
             self.merge(increment, Progress(_BRONZE_READER, end))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewake.datasets import GOLD_FEATURES, SILVER_BARS, SILVER_RATES, Dataset
 from ratewake.defaults import TODAY
 from ratewake.operators.compare import reconcile
-from ratewake.operators.frames import union_all
+from ratewake.operators.frames import cut_evenly, union_all
 from ratewake.operators.quality import GATE, require_schema
 from ratewake.plans.gold import gated_features
 from ratewake.plans.silver import gated_bars, gated_rates
@@ -23,19 +23,11 @@ from ratewake.sources.warehouse import BY_INGESTION_DAY, Warehouse
 SMALL_FILE_BYTES = 8 * 2**20
 
 _DAY = BY_INGESTION_DAY.column
-_IMPORTER = "history_import"
 
 
-def import_history(table: VersionedTable, history: DataFrame, appends: int = 1) -> None:
-    """Copy existing Bronze rows into a table, in several appends of whole batches.
-
-    Each append is committed with its number, so the same call made again adds only what is missing.
-    """
-    share = F.pmod(F.xxhash64("batch_id"), F.lit(appends))
-    missing = [number for number in range(appends) if not table.has_reached(Progress(_IMPORTER, number))]
-    staged = concurrently(table.spark, lambda number: table.stage(history.where(share == number)), missing)
-    for number, write in zip(missing, staged):
-        table.commit("append", write, progress=Progress(_IMPORTER, number))
+def import_history(table: VersionedTable, history: DataFrame) -> None:
+    """Copy existing Bronze rows into a table's day partitions. A second import is ignored."""
+    table.append(history, Progress("history_import", 0))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
@@ -95,9 +87,10 @@ def compact(table: VersionedTable) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Import the Bronze bars in several appends, compact them, and report each day's rows and files."""
+    """Append all Bronze batches as several loaders would, compact, and report each day's rows and files."""
     table = Warehouse.scratch(spark).bronze_bars
-    import_history(table, read_input(spark, data_dir, table.name), appends)
+    shares = cut_evenly(read_input(spark, data_dir, table.name), F.hash("batch_id"), appends)
+    concurrently(spark, table.append, shares)
     before = compact(table).select(_DAY, F.col("files").alias("files_before"))
     rows = table.read()
     after = files_per_day(rows).select(_DAY, F.col("files").alias("files_after"))

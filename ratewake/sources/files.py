@@ -107,6 +107,15 @@ def _arrow_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def can_name_files(folder: Location) -> bool:
+    """Whether :func:`write_named_files` can reach this folder."""
+    try:
+        _arrow_file_system(folder.qualified())
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def write_named_files(files: DataFrame, folder: Location) -> int:
     """Write each ``(path, content)`` row as a file of its own below ``folder``; returns how many are there.
 

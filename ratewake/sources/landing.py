@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 from ratewake.datasets import LONG, TEXT, columns
 from ratewake.functions.text import concat
 from ratewake.session import small_frame
-from ratewake.sources.files import Location, read_whole_files, write_named_files
+from ratewake.sources.files import Location, can_name_files, read_whole_files, write_named_files
 
-_FILE_PATH = r"([^/]+)/(-?[0-9]+)\.\w+$"
+# The drop and the delivery id at the end of a file's path.
+_FILE_PATH = r"([^/]+)/(?:delivery_id=)?(-?[0-9]+)(?:\.\w+|/part-[^/]+)$"
 
 
 class LandingFolder:
@@ -34,8 +35,13 @@ class LandingFolder:
     def land(self, deliveries: DataFrame) -> None:
         """Store each row's ``content`` as a file in a new drop. Null content gives an empty file."""
         drop_name = uuid4().hex
-        path = concat(F.col("delivery_id").cast("string"), f".{self._extension}")
-        write_named_files(deliveries.withColumn("path", path), self._drops / drop_name)
+        drop = self._drops / drop_name
+        if can_name_files(drop):
+            path = concat(F.col("delivery_id").cast("string"), f".{self._extension}")
+            write_named_files(deliveries.withColumn("path", path), drop)
+        else:
+            # Spark's own writer reaches any file system, at the price of a folder per file.
+            deliveries.select("delivery_id", "content").write.partitionBy("delivery_id").text(drop.uri)
         size = F.coalesce(F.octet_length("content"), F.lit(0))
         receipts = deliveries.withColumns({"drop_name": F.lit(drop_name), "size_bytes": size})
         receipts.to(self._receipt_schema).write.mode("append").parquet(self._receipts.uri)
@@ -62,7 +68,7 @@ class LandingFolder:
         # File scans pass over empty files, so those are known by their receipts alone.
         deliveries = earliest.where(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
         if drops:
-            files = read_whole_files(self.spark, drops).select(
+            files = read_whole_files(self.spark, drops, recursiveFileLookup="true").select(
                 F.regexp_extract("path", _FILE_PATH, 1).alias("drop_name"),
                 F.regexp_extract("path", _FILE_PATH, 2).try_cast("long").alias("delivery_id"),
                 "content",

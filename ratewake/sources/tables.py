@@ -13,7 +13,7 @@ One application writes to a table at a time.
 import json
 import posixpath
 import threading
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any, Literal
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from ratewake.operators.frames import union_all
+from ratewake.operators.frames import broadcast_if_small, size_in_bytes, union_all
 from ratewake.operators.quality import SchemaMismatch, require_schema
 from ratewake.session import materialize_and_measure, observed, small_frame
 from ratewake.sources.files import Location
@@ -114,9 +114,12 @@ class VersionedTable:
         self._last_seen = current
         return current
 
-    def history(self) -> list[Version]:
+    def newest_first(self) -> Iterator[Version]:
         current = self.latest()
-        return [self._load(number) for number in range(1, current.number + 1)] if current else []
+        return map(self._load, range(current.number if current else 0, 0, -1))
+
+    def history(self) -> list[Version]:
+        return list(self.newest_first())[::-1]
 
     def version(self, snapshot_id: str | None = None) -> Version:
         """The named version, or the current one."""
@@ -302,11 +305,11 @@ class VersionedTable:
             return self.version()
         if not self.version().folders:
             return self.commit("merge", self.stage(updates), progress=progress)
-        column = self._partitioning.column
         updates, found = materialize_and_measure(
             self._with_partition(updates),
-            touched=F.to_json(F.collect_set(F.col(column).cast("string"))),
+            touched=F.to_json(F.collect_set(self._partitioning.column).cast("array<string>")),
+            key_bytes=size_in_bytes(updates, *keys),
         )
         stored = self.read_written(partitions=json.loads(found["touched"]))
-        merged = stored.join(updates, list(keys), "left_anti").unionByName(updates)
-        return self.commit("merge", self.stage(merged), progress=progress)
+        kept = stored.join(broadcast_if_small(updates.select(*keys), found["key_bytes"]), list(keys), "left_anti")
+        return self.commit("merge", self.stage(kept.unionByName(updates)), progress=progress)

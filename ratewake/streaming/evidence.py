@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratewake.datasets import TEXT, columns
-from ratewake.governance.lineage import (
-    LineageSources,
-    emit_manifests,
-    governed_outputs,
-    reconcile_pending,
-    run_outcomes,
-    warehouse_with_manifests,
-)
+from ratewake.governance.lineage import LineageSources, emit_manifests, reconcile, run_outcomes, warehouse_with_manifests
 from ratewake.governance.manifests import ManifestStore
-from ratewake.governance.runs import materializations, parse_runs
+from ratewake.governance.runs import parse_runs
 from ratewake.session import materialize
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
@@ -45,12 +38,11 @@ def lineage_stream(
     store.create()
 
     def emit(batch: DataFrame) -> None:
-        sources, runs = read_sources(), materialize(parse_runs(batch))
-        outputs = materialize(governed_outputs(materializations(runs), sources.contracts, store.read()))
-        reconciled = materialize(reconcile_pending(outputs, sources))
-        skipped = run_outcomes(runs, outputs, reconciled).where(F.col("pending_count") == 0)
+        version, runs = store.version(), materialize(parse_runs(batch))
+        reconciled = materialize(reconcile(runs, read_sources(), store.read(version.snapshot_id)))
+        skipped = run_outcomes(runs, reconciled).where(F.col("pending_count") == 0)
         skip_log(warehouse).append_missing(skipped, SKIP_SCHEMA.names)
-        emit_manifests(warehouse, reconciled)
+        emit_manifests(warehouse, reconciled, version)
 
     return each_batch(payloads, checkpoint, lambda batch, _: emit(batch))
 

@@ -1,12 +1,12 @@
 """Run a stream until it has caught up, and feed it a stored table in instalments, as for a backfill."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ratewake.operators.frames import cut_evenly
 from ratewake.sources.files import Location
 from ratewake.sources.tables import Progress, VersionedTable
 
@@ -45,15 +45,9 @@ def catch_up(stream: DataStreamWriter) -> None:
     stream.trigger(availableNow=True).start().awaitTermination()
 
 
-def instalments(rows: DataFrame, time_column: str, count: int = INSTALMENTS) -> list[DataFrame]:
-    """Cut rows into ``count`` consecutive periods of about equal size. Rows without a time come first."""
-    shares = [number / count for number in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(F.unix_seconds(time_column), shares, 100)).first()[0] if shares else None
-    if not cuts:
-        return [rows]
-    time, limits = F.col(time_column), [F.timestamp_seconds(F.lit(cut)) for cut in cuts]
-    between = [(time >= start) & (time < end) for start, end in pairwise(limits)]
-    return [rows.where(period) for period in (time.isNull() | (time < limits[0]), *between, time >= limits[-1])]
+def instalments(rows: DataFrame, time_column: str) -> list[DataFrame]:
+    """All rows, in a few consecutive periods."""
+    return cut_evenly(rows, F.unix_seconds(time_column), INSTALMENTS)
 
 
 def replay(rows: DataFrame, time_column: str, stream: Callable[[DataFrame, Location], DataStreamWriter]) -> None:
