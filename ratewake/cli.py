@@ -20,6 +20,7 @@ from ratewake.plans import maintenance
 from ratewake.plans.daily_run import run_daily
 from ratewake.plans.deliveries import BARS, RATES, SOURCES, Source
 from ratewake.plans.freshness import sense
+from ratewake.plans.incremental import BAR_RULES, RATE_RULES, MergedSilver
 from ratewake.plans.ingest import ingest
 from ratewake.plans.journal import finished_steps, new_run_id
 from ratewake.plans.refresh import Refresh
@@ -155,6 +156,16 @@ def daily_run(spark, *, landing, warehouse, data, today=None, run_id=None, envir
     _show(run_daily(_run(spark, landing, warehouse, data, today, run_id), environment))
 
 
+@command
+def merge_silver(spark, *, warehouse):
+    """Merge what was appended to Bronze into ungated Silver tables, kept under incremental/."""
+    target = _open(spark, warehouse)
+    for rules in (BAR_RULES, RATE_RULES):
+        silver = MergedSilver(target.root / "incremental" / f"silver_{rules.bronze.subject}", rules)
+        silver.follow(target.tables[rules.bronze.name])
+        print(silver.table.name, silver.table.version().snapshot_id)
+
+
 @command
 def sweep(spark, *, warehouse, snapshot_id=None, run_id=None):
     """Evaluate the model grid on one Gold version."""

@@ -37,15 +37,14 @@ def list_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
-def object_at(document: Column, path: str) -> Column:
-    """The JSON object at ``path`` as a map of variants, null for any other type."""
-    return F.try_variant_get(document, path, "map<string,variant>")
+def spelling_at(document: Column, path: str) -> Column:
+    """The value at ``path``, of any type, as text. Cheaper than :func:`text_at` for comparing with a word."""
+    return F.try_variant_get(document, path, "string")
 
 
-def text_at(document: Column, path: str = "$") -> Column:
+def text_at(document: Column, path: str) -> Column:
     """The JSON text at ``path``, null for any other type."""
-    value = value_at(document, path)
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value_at(document, path)) == "STRING", spelling_at(document, path))
 
 
 def is_number_at(document: Column, path: str) -> Column:
@@ -58,22 +57,27 @@ def json_object(members: Mapping[str, Column | str | bool]) -> Column:
     return F.struct(*(F.lit(members[name]).alias(name) for name in sorted(members)))
 
 
+def _canonical_escapes(text: Column) -> Column:
+    """Spark writes its escapes in upper case and leaves the delete character as it is."""
+    text = F.replace(text, F.lit("\\\\"), F.lit(_BACKSLASH_STAND_IN))
+    text = F.replace(text, F.lit("\x7f"), F.lit("\\u007f"))
+    pieces = F.transform(
+        F.split(text, r"\\u"),
+        lambda piece, index: F.when(index == 0, piece).otherwise(F.overlay(piece, F.lower(piece.substr(1, 4)), 1)),
+    )
+    return F.replace(F.array_join(pieces, "\\u"), F.lit(_BACKSLASH_STAND_IN), F.lit("\\\\"))
+
+
 def canonical_json(members: Mapping[str, Column | str | bool]) -> Column:
     """ASCII JSON with sorted keys, no white space, nulls written out and lower-case escapes.
 
     Build nested objects with :func:`json_object`. The result equals Python's
     ``json.dumps(value, sort_keys=True, separators=(",", ":"))``, so anyone can recompute a digest.
     """
-    text = F.to_json(json_object(members), _WRITE_OPTIONS)
-    text = F.replace(text, F.lit("\\\\"), F.lit(_BACKSLASH_STAND_IN))
-    text = F.replace(text, F.lit("\x7f"), F.lit("\\u007f"))
-    pieces = F.transform(
-        F.split(text, r"\\u"),
-        lambda piece, position: F.when(position == 0, piece).otherwise(
-            F.overlay(piece, F.lower(F.substring(piece, 1, 4)), 1)
-        ),
+    return let(
+        F.to_json(json_object(members), _WRITE_OPTIONS),
+        lambda text: F.when(text.contains("\\u") | text.contains("\x7f"), _canonical_escapes(text)).otherwise(text),
     )
-    return F.replace(F.array_join(pieces, "\\u"), F.lit(_BACKSLASH_STAND_IN), F.lit("\\\\"))
 
 
 def sha256(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from ratewake.governance.manifests import ManifestStore, is_intact, verify_manif
 from ratewake.governance.model_evidence import model_evidence_emit
 from ratewake.session import concurrently, materialize
 from ratewake.sources.files import Location, read_whole_files, write_named_files
-from ratewake.sources.inputs import read_for_parsing
+from ratewake.sources.inputs import read_input
 from ratewake.sources.warehouse import Warehouse
 
 # A name that every file system takes as it is, and that Spark does not treat as hidden.
@@ -53,7 +53,7 @@ def store_integrity(manifests: DataFrame) -> DataFrame:
 
 def evidence_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the verified lineage manifests out as files that an auditor can read without Spark."""
-    manifests = read_for_parsing(spark, data_dir, "audit_manifests")
+    manifests = read_input(spark, data_dir, "audit_manifests")
     return export_verified(manifests, Location.given_or_scratch(spark, output_dir))
 
 

@@ -10,6 +10,7 @@ from ratewake.functions.documents import canonical_json, json_object, sha256
 from ratewake.functions.text import concat, is_empty, matches, snake_case
 from ratewake.functions.verdicts import first_match
 from ratewake.governance.manifests import SCHEMA_VERSION, ManifestStore
+from ratewake.operators.frames import spread_if_compact
 from ratewake.session import built_once, materialize
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
@@ -163,7 +164,7 @@ def decide_promotions(warehouse: Warehouse, health_rounds: DataFrame) -> DataFra
 
 def read_health_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health rounds of a data folder, each once."""
-    return read_input(spark, data_dir, "health_rounds").dropDuplicates(["round_id"])
+    return spread_if_compact(read_input(spark, data_dir, "health_rounds").dropDuplicates(["round_id"]), "round_id")
 
 
 def slo_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ The store is a table keyed by path, which stays cheap to search with billions of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewake.datasets import TEXT, columns
 from ratewake.functions.dates import format_instant, parse_instant, utc_day
-from ratewake.functions.documents import canonical_json, object_at, parse_document, sha256, text_at
+from ratewake.functions.documents import canonical_json, parse_document, sha256, spelling_at, value_at
 from ratewake.functions.text import concat, escapes_folder, is_empty, is_path_segment, matches
 from ratewake.functions.verdicts import any_of, first_match
 from ratewake.governance.contracts import DATASET_ID
-from ratewake.operators.frames import evaluate_once
+from ratewake.operators.frames import evaluate_once, spread_if_compact
 from ratewake.session import built_once
-from ratewake.sources.inputs import INPUT_SCHEMAS, read_for_parsing
+from ratewake.sources.inputs import INPUT_SCHEMAS, read_input
 from ratewake.sources.tables import Version, VersionedTable
 from ratewake.sources.warehouse import Warehouse
 
@@ -38,6 +39,7 @@ LINEAGE_FIELDS = (
     "evidence_timestamp",
 )
 _LINEAGE_TEXTS = tuple(name for name in LINEAGE_FIELDS if name != "evidence_timestamp")
+_RECORD_AS_TEXT = columns(**dict.fromkeys(sorted(LINEAGE_FIELDS), TEXT))
 
 _MANIFEST = '{"generated_at":"%s","record":%s,"record_sha256":"%s","schema_version":"%s"}'
 _RECORD_AND_DIGEST = r'(?s)\A\{"generated_at":"[^"]*","record":(.*),"record_sha256":"(\w*)","schema_version":"\w*"\}\z'
@@ -107,22 +109,22 @@ def is_bad_lineage() -> Column:
 
 def verify_manifests(manifests: DataFrame) -> DataFrame:
     """Each stored lineage manifest with its ``verdict`` and its record's fields as columns."""
-    document = F.col("document")
-    parsed = evaluate_once(manifests, document=parse_document(F.col("manifest")))
+    document, text = F.col("document"), F.col("record_text")
+    parsed = evaluate_once(spread_if_compact(manifests, "manifest_path"), document=parse_document(F.col("manifest")))
     parsed = evaluate_once(
         parsed,
-        keys=F.sort_array(F.map_keys(object_at(document, "$.record"))),
-        claimed_sha256=text_at(document, "$.record_sha256"),
-        has_snapshot=F.try_variant_get(document, "$.record.snapshot_id", "string").isNotNull(),
-        evidence_timestamp=parse_instant(text_at(document, "$.record.evidence_timestamp")),
-        **{name: text_at(document, f"$.record.{name}") for name in _LINEAGE_TEXTS},
+        record_text=F.to_json(value_at(document, "$.record")),
+        claimed_sha256=spelling_at(document, "$.record_sha256"),
     )
-    has_other_keys = F.col("keys") != F.lit(sorted(LINEAGE_FIELDS))
-    has_mistyped_snapshot = F.col("has_snapshot") & F.col("snapshot_id").isNull()
+    parsed = evaluate_once(parsed, record=F.from_json(text, _RECORD_AS_TEXT))
+    parsed = evaluate_once(parsed, evidence_timestamp=parse_instant(F.col("record.evidence_timestamp")))
+    parsed = parsed.select("*", *(f"record.{name}" for name in _LINEAGE_TEXTS))
+    # Both sides list their keys in order, so only a record of exactly these texts is written back unchanged.
+    has_other_shape = F.to_json("record", {"ignoreNullFields": "false"}) != text
     verdict = first_match(
         {
-            "unreadable": F.col("keys").isNull(),
-            "bad_record": has_other_keys | has_mistyped_snapshot | is_bad_lineage(),
+            "unreadable": text.isNull() | ~text.startswith("{"),
+            "bad_record": has_other_shape | is_bad_lineage(),
             "digest_mismatch": ~sha256(lineage_json()).eqNullSafe(F.col("claimed_sha256")),
             "misplaced": F.col("manifest_path") != lineage_path(),
         },
@@ -133,4 +135,4 @@ def verify_manifests(manifests: DataFrame) -> DataFrame:
 
 def evidence_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify every stored lineage manifest, exposing tampered, malformed and misplaced ones."""
-    return verify_manifests(read_for_parsing(spark, data_dir, "audit_manifests")).select("manifest_path", "verdict")
+    return verify_manifests(read_input(spark, data_dir, "audit_manifests")).select("manifest_path", "verdict")

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewake.functions.arrays import has_items, has_null, last_where
+from ratewake.functions.arrays import has_items, has_null, last_where, let
 from ratewake.functions.dates import MICROS_PER_SECOND
-from ratewake.functions.documents import is_number_at, list_at, parse_document, text_at
+from ratewake.functions.documents import is_number_at, list_at, parse_document, spelling_at, text_at
 from ratewake.functions.numbers import parse_count
-from ratewake.functions.text import empty_to_null
+from ratewake.functions.text import empty_to_null, matches
 from ratewake.functions.verdicts import first_match
-from ratewake.operators.frames import evaluate_once
+from ratewake.operators.frames import evaluate_once, spread_if_compact
 from ratewake.sources.inputs import read_input
 
 _RUN = "$.data.runOrError"
+_LIST_OF_TEXTS = r'\[(?:"(?:[^"\\]++|\\.)*+",?+)++\]'
 
 
 def _instant_at(document: Column, path: str) -> Column:
@@ -22,8 +23,9 @@ def _instant_at(document: Column, path: str) -> Column:
 
 def _asset_key(materialization: Column) -> Column:
     """The asset's path joined by slashes; null unless the path is a non-empty list of texts."""
-    path = F.transform(list_at(materialization, "$.assetKey.path"), lambda part: text_at(part))
-    return F.when(has_items(path) & ~has_null(path), F.array_join(path, "/"))
+    path = "$.assetKey.path"
+    is_sound = matches(spelling_at(materialization, path), _LIST_OF_TEXTS)
+    return F.when(is_sound, F.array_join(F.try_variant_get(materialization, path, "array<string>"), "/"))
 
 
 def parse_runs(payloads: DataFrame) -> DataFrame:
@@ -32,12 +34,13 @@ def parse_runs(payloads: DataFrame) -> DataFrame:
     ``assets`` and ``asset_keys`` hold an ``ok`` run's materializations, for :func:`materializations`.
     """
     document, keys = F.col("document"), F.col("asset_keys")
-    runs = evaluate_once(payloads.dropDuplicates(["run_id"]), document=parse_document(F.col("payload")))
+    runs = spread_if_compact(payloads.dropDuplicates(["run_id"]), "run_id")
+    runs = evaluate_once(runs, document=parse_document(F.col("payload")))
     bad_answer = first_match(
         {
             "unreadable": document.isNull(),
             "errors": has_items(list_at(document, "$.errors")),
-            "no_run": ~text_at(document, f"{_RUN}.__typename").eqNullSafe("Run"),
+            "no_run": ~spelling_at(document, f"{_RUN}.__typename").eqNullSafe("Run"),
             "wrong_run": ~text_at(document, f"{_RUN}.runId").eqNullSafe(F.col("run_id")),
         }
     )
@@ -45,8 +48,8 @@ def parse_runs(payloads: DataFrame) -> DataFrame:
     runs = runs.withColumn("document", F.when(F.col("bad_answer").isNull(), document))
     runs = evaluate_once(
         runs,
-        job_name=F.try_variant_get(document, f"{_RUN}.jobName", "string"),
-        status=F.try_variant_get(document, f"{_RUN}.status", "string"),
+        job_name=spelling_at(document, f"{_RUN}.jobName"),
+        status=spelling_at(document, f"{_RUN}.status"),
         started_at=_instant_at(document, f"{_RUN}.startTime"),
         ended_at=_instant_at(document, f"{_RUN}.endTime"),
         assets=list_at(document, f"{_RUN}.assetMaterializations"),
@@ -65,7 +68,9 @@ def parse_runs(payloads: DataFrame) -> DataFrame:
 
 
 def _label(name: str) -> Column:
-    return last_where(F.col("labels"), lambda entry: (entry["label"] == name) & entry["text"].isNotNull())["text"]
+    """The last text among a step's ``entries`` whose label, in ``labels``, is ``name``."""
+    texts = F.zip_with("labels", "entries", lambda label, entry: F.when(label == name, text_at(entry, "$.text")))
+    return last_where(texts, lambda text: text.isNotNull())
 
 
 def materializations(runs: DataFrame, keep_all_runs: bool = False) -> DataFrame:
@@ -79,23 +84,16 @@ def materializations(runs: DataFrame, keep_all_runs: bool = False) -> DataFrame:
         .withColumns({"asset_key": F.get("asset_keys", "index"), "step_no": F.col("index") + 1})
         .where(F.array_position("asset_keys", F.col("asset_key")).eqNullSafe(F.col("step_no")))
     )
-    labels = F.transform(
-        list_at(F.col("asset"), "$.metadataEntries"),
-        lambda entry: F.struct(text_at(entry, "$.label").alias("label"), text_at(entry, "$.text").alias("text")),
-    )
-    check = _label("check_passed")
-    return (
-        evaluate_once(steps, labels=labels)
-        .withColumns(
-            {
-                "snapshot_id": empty_to_null(_label("snapshot_id")),
-                "row_count": parse_count(_label("row_count")),
-                "duration_ms": parse_count(_label("duration_ms")),
-                "check_passed": F.when(check.isin("true", "false"), check == "true"),
-            }
-        )
-        .drop("assets", "asset_keys", "index", "asset", "labels")
-    )
+    steps = evaluate_once(steps, entries=list_at(F.col("asset"), "$.metadataEntries"))
+    steps = evaluate_once(steps, labels=F.transform("entries", lambda entry: spelling_at(entry, "$.label")))
+    reported = {
+        "snapshot_id": empty_to_null,
+        "row_count": parse_count,
+        "duration_ms": parse_count,
+        "check_passed": lambda text: F.when(text.isin("true", "false"), text == "true"),
+    }
+    steps = steps.withColumns({name: let(_label(name), parse) for name, parse in reported.items()})
+    return steps.drop("assets", "asset_keys", "index", "asset", "entries", "labels")
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
+def spread_if_compact(documents: DataFrame, unique_id: str) -> DataFrame:
+    """Deal rows out to all cores ahead of costly parsing, if they come from fewer files than there are cores.
+
+    A few compressed files would keep only a few cores busy. A large table has files enough and is left alone.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores, F.xxhash64(unique_id)) if 0 < len(documents.inputFiles()) < cores else documents
+
+
 def size_in_bytes(rows: DataFrame, *names: str) -> Column:
     """Aggregate: an upper bound on the size of these text or fixed-width columns over all rows."""
     texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]

@@ -17,13 +17,13 @@ from ratewake.functions.documents import sha256
 from ratewake.functions.numbers import parse_number
 from ratewake.functions.text import empty_to_null
 from ratewake.functions.verdicts import first_match, joined_matches
-from ratewake.operators.frames import evaluate_once, union_all
+from ratewake.operators.frames import evaluate_once, spread_if_compact, union_all
 from ratewake.operators.ordered import running
 from ratewake.operators.series import DAY
 from ratewake.session import concurrently
 from ratewake.sources.bar_csv import split_bar_files
 from ratewake.sources.files import Location
-from ratewake.sources.inputs import read_for_parsing, read_input
+from ratewake.sources.inputs import read_input
 from ratewake.sources.landing import LandingFolder
 from ratewake.sources.rate_json import flatten_rate_documents
 
@@ -89,14 +89,12 @@ class Source:
         """Validated rows. A delivery without any keeps one row whose ``row_seq`` is null."""
         return self.validate(self.parse(deliveries))
 
-    def _as_deliveries(self, archive: DataFrame) -> DataFrame:
-        return archive.withColumnsRenamed({self.archive_id: "delivery_id", self.archive_content: "content"})
-
     def archived(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self._as_deliveries(read_input(spark, data_dir, self.archive))
+        names = {self.archive_id: "delivery_id", self.archive_content: "content"}
+        return read_input(spark, data_dir, self.archive).withColumnsRenamed(names)
 
     def archived_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.rows(self._as_deliveries(read_for_parsing(spark, data_dir, self.archive)))
+        return self.rows(spread_if_compact(self.archived(spark, data_dir), "delivery_id"))
 
     def landing(self, root: Location) -> LandingFolder:
         return LandingFolder(root / self.name, self.extension, self.delivery_schema)

@@ -28,7 +28,7 @@ from ratewake.operators.frames import broadcast_if_small, size_in_bytes
 from ratewake.operators.series import DAY
 from ratewake.plans import silver
 from ratewake.plans.gold import event_features
-from ratewake.session import materialize, materialize_and_measure, small_frame
+from ratewake.session import materialize_and_measure, small_frame
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import Partitioning, Progress, VersionedTable
@@ -40,7 +40,8 @@ GOLD_KEY = ["instrument_id", "event_date"]
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _MICROSECOND = timedelta(microseconds=1)
-_BRONZE_READER = "bronze_merged_until_micros"
+_MERGED_UNTIL = "bronze_merged_until_micros"
+_MERGED_VERSION = "bronze_merged_version"
 
 
 @dataclass(frozen=True)
@@ -139,15 +140,21 @@ class MergedSilver:
         if not self.table.has_reached(progress):
             self.apply(self.changes(bronze), progress)
 
-    def catch_up(self, bronze: DataFrame, until: datetime | None = None, overlap: timedelta = timedelta()) -> None:
+    def follow(self, bronze: VersionedTable) -> None:
+        """Merge the rows that a Bronze table has gained since the version that was merged last."""
+        version = bronze.version()
+        gained = bronze.read_appended(self.table.position_of(_MERGED_VERSION) or 0, version.number)
+        self.merge(gained, Progress(_MERGED_VERSION, version.number))
+
+    def catch_up(self, bronze: DataFrame, until: datetime | None = None) -> None:
         """Merge the rows ingested since the last call and before ``until``, or all that are there.
 
         How far Bronze has been merged is committed with the rows, so a stopped call is simply made again.
-        Where rows can reach Bronze some time after their ``ingested_at``, ``overlap`` reads that much again.
+        Rows must not reach Bronze after their period was merged; :meth:`follow` has no such condition.
         """
-        merged_until = self.table.position_of(_BRONZE_READER)
+        merged_until = self.table.position_of(_MERGED_UNTIL)
         if merged_until is not None:
-            bronze = bronze.where(F.col("ingested_at") >= _EPOCH + merged_until * _MICROSECOND - overlap)
+            bronze = bronze.where(F.col("ingested_at") >= _EPOCH + merged_until * _MICROSECOND)
         if until is None:
             end = bronze.agg(F.unix_micros(F.max("ingested_at")) + 1).first()[0]
         else:
@@ -155,7 +162,7 @@ class MergedSilver:
         self.table.create()
         if end is not None:
             increment = bronze.where(F.col("ingested_at") < _EPOCH + end * _MICROSECOND)
-            self.merge(increment, Progress(_BRONZE_READER, end))
+            self.merge(increment, Progress(_MERGED_UNTIL, end))
 
 
 def _merge_by_period(

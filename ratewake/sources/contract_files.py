@@ -56,8 +56,11 @@ def read_contract_files(folder: Location) -> DataFrame:
     parsed = F.from_json(document, StructType([*_CONTENT]).add("_corrupt_record", TEXT))
     is_unreadable = contract.isNull() | contract["_corrupt_record"].isNotNull()
     return (
-        files.select(F.substring_index("path", "/", -1).alias("file_name"), as_json("path", "content").alias("document"))
+        files.withColumn("document", as_json("path", "content"))
         .withColumn("contract", parsed)
-        .withColumn("extra_keys", F.when(is_unreadable, F.lit([UNREADABLE])).otherwise(_unknown_keys(document, _CONTENT)))
-        .select("file_name", *(contract[name].alias(name) for name in _CONTENT.names), "extra_keys")
+        .select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            *(contract[name].alias(name) for name in _CONTENT.names),
+            F.when(is_unreadable, F.lit([UNREADABLE])).otherwise(_unknown_keys(document, _CONTENT)).alias("extra_keys"),
+        )
     )

@@ -116,14 +116,3 @@ def input_path(data_dir: str, table: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema, so that no job is spent on inferring one."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of whole documents. If it has fewer files than there are cores, its rows are dealt out first.
-
-    Parsing costs far more than reading, and a few compressed files would keep only a few cores busy.
-    A large table has files enough and is not shuffled.
-    """
-    documents = read_input(spark, data_dir, table)
-    is_compact = len(documents.inputFiles()) < spark.sparkContext.defaultParallelism
-    return documents.hint("rebalance", documents.columns[0]) if is_compact else documents

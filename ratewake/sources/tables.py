@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from ratewake.operators.frames import broadcast_if_small, size_in_bytes, union_all
+from ratewake.operators.frames import broadcast_if_small, size_in_bytes
 from ratewake.operators.quality import SchemaMismatch, require_schema
 from ratewake.session import materialize_and_measure, observed, small_frame
 from ratewake.sources.files import Location
@@ -157,37 +157,52 @@ class VersionedTable:
         spec = self._partitioning
         return rows.withColumn(spec.column, spec.value().cast(spec.data_type)) if spec else rows
 
+    def _read_adopted(self, version: Version, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+        return self._with_partition(rows)
+
+    def _read_folders(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema, data = StructType.fromJson(version.schema), self.location / "data"
+        if spec := self._partitioning:
+            schema.add(spec.column, spec.data_type)
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", data.uri)
+        return reader.parquet(*((data / folder).uri for folder in folders)).select(*schema.names)
+
+    def _read(self, version: Version, adopted: Sequence[str], folders: Sequence[str]) -> DataFrame:
+        written = self._read_folders(version, folders)
+        return self._read_adopted(version, adopted).unionByName(written) if adopted else written
+
     def read(self, snapshot_id: str | None = None) -> DataFrame:
         """All rows of the named version, or of the current one."""
         version = self.version(snapshot_id)
-        written = self.read_written(version.snapshot_id)
-        return union_all([self.read_adopted(version.snapshot_id), written]) if version.adopted else written
+        return self._read(version, version.adopted, version.folders)
 
     def read_adopted(self, snapshot_id: str | None = None) -> DataFrame:
         """Only the rows that came in through :meth:`adopt`."""
         version = self.version(snapshot_id)
-        schema = StructType.fromJson(version.schema)
-        if not version.adopted:
-            return self._with_partition(small_frame(self.spark, [], schema))
-        return self._with_partition(self.spark.read.schema(schema).parquet(*version.adopted))
+        return self._read_adopted(version, version.adopted)
 
-    def read_written(
-        self, snapshot_id: str | None = None, partitions: Collection[str] | None = None
-    ) -> DataFrame:
+    def read_written(self, snapshot_id: str | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """Only the rows written through this table. Folders outside ``partitions`` are not even listed."""
         version = self.version(snapshot_id)
-        schema = StructType.fromJson(version.schema)
-        if spec := self._partitioning:
-            schema.add(spec.column, spec.data_type)
-        data = self.location / "data"
-        paths = [
-            (data / folder).uri
-            for folder in version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", data.uri).parquet(*paths).select(*schema.names)
+        wanted = [folder for folder in version.folders if partitions is None or _partition_of(folder) in partitions]
+        return self._read_folders(version, wanted)
+
+    def read_appended(self, after: int, until: int) -> DataFrame:
+        """The rows appended or adopted between two version numbers, whatever compaction came in between."""
+        adopted, folders, parent = [], [], self._load(after)
+        for version in map(self._load, range(after + 1, until + 1)):
+            if version.operation in ("overwrite", "merge"):
+                raise ValueError(f"version {version.snapshot_id} of {self.name} did more than append")
+            if version.operation != "compact":
+                known = {*parent.adopted, *parent.folders} if parent else set()
+                adopted += [path for path in version.adopted if path not in known]
+                folders += [folder for folder in version.folders if folder not in known]
+            parent = version
+        return self._read(parent, adopted, folders)
 
     # Writing
 

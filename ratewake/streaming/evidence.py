@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratewake.datasets import TEXT, columns
-from ratewake.governance.lineage import LineageSources, emit_manifests, reconcile, run_outcomes, warehouse_with_manifests
+from ratewake.governance.lineage import (
+    LineageSources,
+    emit_manifests,
+    reconcile,
+    run_outcomes,
+    warehouse_with_manifests,
+)
 from ratewake.governance.manifests import ManifestStore
 from ratewake.governance.runs import parse_runs
 from ratewake.session import materialize

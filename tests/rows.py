@@ -33,15 +33,19 @@ def at(hours: float) -> datetime:
     return datetime(2024, 12, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def _loaded(on: date | None, load: int, series: int) -> Record:
+    """Load number ``load`` happens at that hour and has one batch per series."""
+    return {"ingested_at": at(load), "batch_id": load * 1000 + series, "row_seq": on.toordinal() if on else 0}
+
+
 def bar(on: date | None, close: float | None, load: int = 0, instrument_id: int = 1, **changes: Any) -> Record:
-    position = {"ingested_at": at(load), "batch_id": load * 1000 + instrument_id, "row_seq": on.toordinal() if on else 0}
-    values = dict.fromkeys(BAR_VALUES, 1.0) | {"close_price": close}
-    return {"instrument_id": instrument_id, "observation_date": on} | values | position | changes
+    values = dict.fromkeys(BAR_VALUES, 1.0) | {"instrument_id": instrument_id, "observation_date": on}
+    return values | {"close_price": close} | _loaded(on, load, instrument_id) | changes
 
 
 def rate(on: date | None, value: float | None, load: int = 0, feed_id: int = 7, **changes: Any) -> Record:
-    position = {"ingested_at": at(load), "batch_id": load * 1000 + feed_id, "row_seq": on.toordinal() if on else 0}
-    return {"feed_id": feed_id, "rate_type": "MRO", "observation_date": on, "rate_pct": value} | position | changes
+    values = {"feed_id": feed_id, "rate_type": "MRO", "observation_date": on, "rate_pct": value}
+    return values | _loaded(on, load, feed_id) | changes
 
 
 def price_file(*days: date | str, close: float = 10.0) -> str:
@@ -61,10 +65,8 @@ def rate_document(periods: list[Any], *series: Any) -> str:
 def deliveries(spark: SparkSession, source, *records: Record | str | None) -> DataFrame:
     """Deliveries of one series, numbered from 1 and an hour apart. A bare text is a delivery's content."""
     series = {"instrument_id": 1, "feed_id": 7, "rate_type": "MRO"}
-    complete = [
-        series | {"delivery_id": number, "received_at": at(number)} | (one if isinstance(one, dict) else {"content": one})
-        for number, one in enumerate(records, 1)
-    ]
+    given = (one if isinstance(one, dict) else {"content": one} for one in records)
+    complete = [series | {"delivery_id": n, "received_at": at(n)} | one for n, one in enumerate(given, 1)]
     return small_frame(spark, complete, source.delivery_schema.add("content", "string"))
 
 

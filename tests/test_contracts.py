@@ -68,7 +68,7 @@ def test_contract_files_are_read_strictly_and_one_by_one(spark, folder):
     yaml = pytest.importorskip("yaml")
 
     def content(name, **changes):
-        return {key: value for key, value in contract(name, **changes).items() if key not in ("file_name", "extra_keys")}
+        return {key: value for key, value in contract(name, **changes).items() if key in contracts.CONTENT_FIELDS}
 
     files = {
         "a.yaml": yaml.safe_dump(content("shop.a")),

@@ -33,7 +33,8 @@ def test_cells_equal_those_of_the_csv_module(spark):
 def test_only_empty_lines_and_the_byte_order_mark_are_dropped(spark):
     text = "\ufeff\r\n\ndate,close\r\n\n# comment\n \ndate,close\n2024-01-02,5"
     rows = parsed(spark, BARS, text, None, "", CSV_HEADER)
-    assert tuples(rows, "row_seq", "raw.observation_date") == [(1, "# comment"), (2, " "), (3, "date"), (4, "2024-01-02")]
+    first_cells = tuples(rows, "row_seq", "raw.observation_date")
+    assert first_cells == [(1, "# comment"), (2, " "), (3, "date"), (4, "2024-01-02")]
 
 
 def test_price_rows_list_every_reason(spark):
@@ -87,4 +88,5 @@ def test_daily_rejections_count_empty_deliveries_and_break_ties_alphabetically(s
 def test_fingerprints_compare_with_the_delivery_just_before(spark):
     same_instant, next_day = {"content": "a", "received_at": at(3)}, {"content": "a", "received_at": at(24)}
     found = fingerprints(deliveries(spark, BARS, None, "", "a", same_instant, "", next_day), BARS.series)
-    assert list(lookup(found, "delivery_id", "decision").values()) == ["first", "skip", "changed", "skip", "changed", "first"]
+    decisions = list(lookup(found, "delivery_id", "decision").values())
+    assert decisions == ["first", "skip", "changed", "skip", "changed", "first"]

@@ -35,7 +35,8 @@ def test_rounding_agrees_with_numpy(spark):
 
 def test_days_are_real_and_exactly_iso(spark):
     accepted = {"2024-02-29": date(2024, 2, 29), "2024-01-05T00:00:00": date(2024, 1, 5)}
-    refused = [None, "2023-02-29", "2024-1-5", "2024", " 2024-01-05", "2024-01-05\n", "2024-01-05T00:00:01", "0000-01-01"]
+    refused = [None, "2023-02-29", "2024-1-5", "2024", " 2024-01-05", "2024-01-05\n"]
+    refused += ["2024-01-05T00:00:01", "0000-01-01"]
     assert_maps(spark, dates.parse_day, accepted | dict.fromkeys(refused))
 
 

@@ -6,6 +6,7 @@ import pytest
 from ratewake.datasets import GOLD_FEATURES
 from ratewake.plans import silver
 from ratewake.plans.incremental import BAR_RULES, RATE_RULES, MergedSilver, merge_gold, merged_gold_table
+from ratewake.plans.maintenance import compact
 from ratewake.session import small_frame
 from tests.rows import at, bar, day, rate, table
 from tests.support import assert_same_rows, tuples
@@ -52,6 +53,20 @@ def test_catching_up_resumes_from_the_stored_position(spark, folder):
     assert tuples(restarted.table.read(), "daily_return") == [(None,), (-45.0,), (100.0,)]
 
 
+def test_following_a_table_reads_each_append_once_even_if_it_is_backdated(spark, folder, warehouse):
+    bronze, merged = warehouse.bronze_bars, MergedSilver(folder / "silver", BAR_RULES)
+    first = bronze.append(table(spark, "bronze_bars", [bar(day(1), 110.0, load=9)]))
+    merged.follow(bronze)
+    bronze.append(table(spark, "bronze_bars", [bar(day(0), 100.0, load=1)]))
+    compact(bronze)
+    assert tuples(bronze.read_appended(first.number, bronze.version().number), "close_price") == [(100.0,)]
+    merged.follow(bronze)
+    version = merged.table.version()
+    merged.follow(bronze)
+    assert merged.table.version() == version
+    assert tuples(merged.table.read(), "daily_return") == [(None,), (10.0,)]
+
+
 def test_a_gold_merge_takes_nulls_and_deletes_nothing(spark, folder):
     def events(closes, schema, **extra):
         records = [{"instrument_id": 1, "event_date": day(n), "pre_close": v, **extra} for n, v in closes.items()]

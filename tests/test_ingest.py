@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewake.plans.deliveries import BARS, RATES
 from ratewake.plans.ingest import LoadSummary, delivery_log, ingest, judge, quarantine_rows
+from ratewake.sources.files import Location, can_name_files
 from ratewake.sources.tables import VersionedTable
 from ratewake.sources.warehouse import Warehouse
 from tests.rows import at, bar, day, deliveries, price_file, rate, rate_document, table
@@ -81,6 +82,16 @@ def test_a_stop_before_any_commit_neither_loses_nor_repeats_rows(spark, warehous
     assert tuples(delivery_log(restarted, BARS).read(), "status") == [("ok",)]
 
 
+def test_a_file_system_that_only_spark_can_reach(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./mounted", tmp_path.as_uri())
+    root = Location(spark, "viewfs://lake/mounted")
+    assert not can_name_files(root)
+    landing = BARS.landing(root / "landing")
+    landing.land(deliveries(spark, BARS, None, "", {"content": GOOD, "delivery_id": -4}))
+    summary = ingest(Warehouse(root / "warehouse"), BARS, landing)
+    assert summary == LoadSummary(deliveries=3, appended_rows=2, rejected_rows=1)
+
+
 def test_a_blank_reason_is_refused(spark, warehouse):
     rows, verdicts = judge(BARS.rows(deliveries(spark, BARS, GOOD)), BARS, None)
     with pytest.raises(Exception, match="needs a rejection reason"):

@@ -129,7 +129,8 @@ def test_manifests_are_verified_whatever_their_spelling(spark):
 
 
 def test_an_audit_pack_uses_only_verified_manifests(spark):
-    registry = [contract("shop.a"), contract("shop.b"), contract("shop.x", "shop.a", "shop.x"), contract("shop.y", "shop.b")]
+    registry = [contract("shop.a"), contract("shop.b")]
+    registry += [contract("shop.x", "shop.a", "shop.x"), contract("shop.y", "shop.b")]
     stored = [
         manifest("r9", evidence_timestamp="2024-12-01T01:00:00Z"),
         manifest("r1"),

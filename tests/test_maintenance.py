@@ -68,7 +68,7 @@ def test_a_restore_refuses_another_schema_and_an_existing_table(spark, folder, w
 def test_a_stale_series_is_requested_once_for_its_latest_day(spark, warehouse):
     warehouse.bronze_bars.append(table(spark, "bronze_bars", [bar(None, None, 23), bar(day(0), 1.0, 72, 2)]))
     instruments = table(spark, "instruments", [{"instrument_id": 1, "feed_id": 7}])
-    decisions = sense(warehouse, instruments, at(48).date())
-    assert tuples(decisions, "series_id", "lag_hours", "decision") == [(1, 48, "stale"), (2, -24, "fresh"), (7, None, "init")]
+    decisions = tuples(sense(warehouse, instruments, at(48).date()), "series_id", "lag_hours", "decision")
+    assert decisions == [(1, 48, "stale"), (2, -24, "fresh"), (7, None, "init")]
     sense(warehouse, instruments, at(72).date())
     assert tuples(reload_requests(warehouse).read(), "series_id") == [(1,), (7,), (7,)]

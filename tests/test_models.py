@@ -3,6 +3,8 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from ratewake.datasets import GOLD_FEATURES
@@ -11,7 +13,7 @@ from ratewake.ml import sweep, trees
 from ratewake.ml.baselines import score_baselines
 from ratewake.ml.binning import bin_limits, count_cells
 from ratewake.ml.ensembles import ModelStore, Setting, fit_ensembles
-from ratewake.ml.folds import FINAL_FOLD, TEST_FOLDS, walk_forward
+from ratewake.ml.folds import FEATURES, FINAL_FOLD, TEST_FOLDS, read_walk_forward, walk_forward
 from ratewake.ml.per_instrument import evaluate_each_instrument, per_instrument_models
 from ratewake.ml.scoring import BACKTEST_SETTING, backtest, final_model_scoring, fit_and_score, walk_forward_predictions
 from ratewake.session import small_frame
@@ -151,6 +153,16 @@ def test_models_keep_up_with_the_direction_rule_on_the_given_tables(spark, large
     assert [row for row in settings if row.is_best] == [best] and best.accuracy >= expected["rule"] - 0.05
 
 
+def test_boosting_on_counts_is_as_accurate_as_mllib_on_rows(spark, large_dir):
+    rows, is_tested = read_walk_forward(spark, large_dir).rows, F.col("test_fold").eqNullSafe(5)
+    accuracy = F.avg((F.col("prediction") == F.col("label")).cast("int"))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.fillna(-1, FEATURES))
+    by_mllib = GBTClassifier(maxIter=20, maxDepth=3, seed=42).fit(vectors.where(~is_tested)).transform(vectors)
+    by_counts = backtest(rows, Setting("primary", 20, 3))
+    own, theirs = (scored.where(is_tested).agg(accuracy).first()[0] for scored in (by_counts, by_mllib))
+    assert own >= theirs - 0.02
+
+
 def test_the_final_model_scores_every_given_event(spark, small_dir):
     expected = stated(small_dir, "build_gold_features").to_pandas()
     scored = final_model_scoring(spark, small_dir).toPandas().merge(expected, on=["instrument_id", "event_date"])

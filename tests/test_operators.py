@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewake.datasets import BOOLEAN, DATE, DOUBLE, INSTANT, INT, columns
-from ratewake.operators import graph, ordered
+from ratewake.operators import frames, graph, ordered
 from ratewake.operators.compare import keyed_changes, reconcile
-from ratewake.operators.frames import fan_out
 from ratewake.operators.quality import profile
 from ratewake.session import small_frame
 from tests.rows import at, day
@@ -79,7 +78,17 @@ def test_percentiles_are_exact(spark):
 def test_fan_out_equals_a_plain_join(spark):
     members = frame(spark, [(n, KEYS[n % len(KEYS)]) for n in range(900)], n=INT, k=INT)
     shared = frame(spark, [(1, 10), (1, 10), (1, 11), (2, 20), (4, 40), (None, 0)], k=INT, v=INT)
-    assert tuples(fan_out(members, shared, "k", "n"), "n", "v") == tuples(members.join(shared, "k"), "n", "v")
+    assert tuples(frames.fan_out(members, shared, "k", "n"), "n", "v") == tuples(members.join(shared, "k"), "n", "v")
+
+
+def test_only_a_side_of_measured_size_is_broadcast(spark, capsys):
+    keys = spark.range(3).select(F.repeat(F.lit("é"), 500).alias("k"))
+    size = keys.agg(frames.size_in_bytes(keys, "k")).first()[0]
+    assert 3000 < size < 3200
+    frames.broadcast_if_small(keys, size).explain(extended=True)
+    assert "broadcast" in capsys.readouterr().out
+    too_large = frames.MAX_BROADCAST_BYTES + 1
+    assert frames.broadcast_if_small(keys, too_large) is frames.narrowed_to(keys, keys, too_large) is keys
 
 
 def tangled_graph():

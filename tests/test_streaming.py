@@ -124,7 +124,8 @@ def test_a_run_that_arrives_again_adds_no_manifest(spark, warehouse, feed):
         table(spark, "catalog_entries", [{"table_fqn": "warehouse.lake.shop.a", "owners": [{"owner_name": "ops"}]}]),
         table(spark, "table_snapshots", [snapshot("s1", None, 0)]),
     )
-    stream, good = partial(evidence.lineage_stream, warehouse, lambda: sources), run("good", asset("a", snapshot_id="s1"))
+    stream = partial(evidence.lineage_stream, warehouse, lambda: sources)
+    good = run("good", asset("a", snapshot_id="s1"))
     feed(stream, "run_payloads", good, run("failed", status="FAILURE"))
     feed(stream, "run_payloads", good, run("stale", asset("a", snapshot_id="s0")))
     assert tuples(evidence.written_manifests(warehouse), "run_id") == [("good",)]

@@ -51,7 +51,7 @@ def test_unknown_versions_are_errors(table):
 def test_staged_and_failed_writes_are_invisible(table, rows, spark):
     table.append(rows((1, "a")))
     table.stage(rows((2, "b")))
-    failing = spark.range(100).select(F.col("id").cast("int").alias("k"), F.assert_true(F.col("id") < 99).cast("string").alias("v"))
+    failing = spark.range(100).selectExpr("int(id) AS k", "string(assert_true(id < 99)) AS v")
     with pytest.raises(Exception, match="is not true"):
         table.overwrite(failing)
     assert tuples(table.read(), "v") == [("a",)]
