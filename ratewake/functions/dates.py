@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratewake.functions.arrays import let
 from ratewake.functions.text import concat, matches
 
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000

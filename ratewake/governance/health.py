@@ -12,7 +12,6 @@ from ratewake.functions.verdicts import first_match
 from ratewake.governance.manifests import SCHEMA_VERSION, ManifestStore
 from ratewake.operators.frames import spread_if_compact
 from ratewake.session import built_once, materialize
-from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import VersionedTable
 from ratewake.sources.warehouse import Warehouse
@@ -35,16 +34,25 @@ NEXT_STAGE = {"dev": "staging", "staging": "production"}
 GATE_RESULT_SCHEMA = columns(round_id=LONG, gate_no=INT, gate_id=TEXT, status=TEXT)
 
 
+def _slo_id(service: Column) -> Column:
+    return concat("platform.", snake_case(service), ".availability")
+
+
+def slo_ids() -> Column:
+    """The objectives, in the order of :func:`slo_results`."""
+    return F.array(*(_slo_id(F.lit(service)) for service in SERVICES))
+
+
 @built_once
 def slo_results() -> Column:
     """A health round's result on each objective. Of several checks of one service, the last decides."""
 
-    def result(service: Column) -> Column:
+    def result(service: Column, slo_id: Column) -> Column:
         return let(
             last_where(F.col("checks"), lambda check: check["service_name"] == service),
             lambda check: json_object(
                 {
-                    "slo_id": concat("platform.", snake_case(service), ".availability"),
+                    "slo_id": slo_id,
                     "service_name": service,
                     "status": first_match({"missing": check.isNull(), "pass": check["status"] == "PASS"}, "fail"),
                     "detail": F.when(check.isNull(), MISSING_DETAIL).otherwise(check["detail"]),
@@ -52,7 +60,7 @@ def slo_results() -> Column:
             ),
         )
 
-    return F.transform(F.lit(list(SERVICES)), result)
+    return F.zip_with(F.lit(list(SERVICES)), slo_ids(), result)
 
 
 def _record(members: dict[str, Column]) -> Column:
@@ -177,11 +185,11 @@ def operational_evidence(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, record_failing: bool = False
 ) -> DataFrame:
     """Gate every health round on its objectives and bind the passing ones to a digest."""
-    warehouse = Warehouse(Location.given_or_scratch(spark, warehouse_dir))
+    warehouse = Warehouse.given_or_scratch(spark, warehouse_dir)
     return gate_availability(warehouse, read_health_rounds(spark, data_dir), record_failing)
 
 
 def promotion_evidence(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decide every promotion request along dev, staging and production."""
-    warehouse = Warehouse(Location.given_or_scratch(spark, warehouse_dir))
+    warehouse = Warehouse.given_or_scratch(spark, warehouse_dir)
     return decide_promotions(warehouse, read_health_rounds(spark, data_dir))

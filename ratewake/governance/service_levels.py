@@ -62,9 +62,9 @@ def run_slo_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_service_levels(read_runs(spark, data_dir))
 
 
-def step_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_duration_stats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store all step durations and summarise them per step and day, with exact percentiles."""
-    durations = record_step_durations(Warehouse.scratch(spark), read_runs(spark, data_dir))
+    durations = record_step_durations(Warehouse.given_or_scratch(spark, warehouse_dir), read_runs(spark, data_dir))
     stats = exact_percentiles(durations, ["step_name", "run_day"], "duration_ms", {"p50_ms": 50, "p95_ms": 95})
     return stats.withColumnsRenamed({"count": "step_count", "mean": "mean_ms", "max": "max_ms"}).select(
         "step_name", "run_day", "step_count", "mean_ms", "p50_ms", "p95_ms", "max_ms"

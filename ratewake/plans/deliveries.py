@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewake.datasets import BAR_VALUES, BOOLEAN, BRONZE_BARS, BRONZE_RATES, INSTANT, LONG, Dataset, columns
-from ratewake.functions.dates import parse_day, utc_day
+from ratewake.functions.dates import SECONDS_PER_MINUTE, parse_day, utc_day
 from ratewake.functions.documents import sha256
 from ratewake.functions.numbers import parse_number
 from ratewake.functions.text import empty_to_null
@@ -224,7 +224,7 @@ def fingerprints(deliveries: DataFrame, series: tuple[str, ...]) -> DataFrame:
         F.struct("received_at", "delivery_id", "content_sha256"),
         keys=[*series, "received_day"],
         order=["received_at", "delivery_id"],
-        block=F.unix_seconds("received_at"),
+        block=F.floor(F.unix_seconds("received_at") / SECONDS_PER_MINUTE),
         inclusive=False,
     )
     previous = F.col("previous.content_sha256")

@@ -114,9 +114,11 @@ def read_gated_features(spark: SparkSession, data_dir: str, today: date = TODAY)
     )
 
 
-def build_gold_features(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def build_gold_features(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Build, gate and publish Gold; returns the published and the held rows as stored."""
-    table = Warehouse.scratch(spark).gold_features
+    table = Warehouse.given_or_scratch(spark, warehouse_dir).gold_features
     table.publish(read_gated_features(spark, data_dir, today))
     return table.read_written()
 

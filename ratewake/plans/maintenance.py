@@ -1,5 +1,6 @@
 """Setting up and looking after a warehouse: import, compaction, backup and restore, and exports."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import Progress, VersionedTable
 from ratewake.sources.warehouse import BY_INGESTION_DAY, Warehouse
 
-# A file below this size is worth merging with others of its day.
-SMALL_FILE_BYTES = 8 * 2**20
+# What compaction aims for: about 100 MB of bars.
+ROWS_PER_FILE = 4_000_000
 
 _DAY = BY_INGESTION_DAY.column
 
@@ -60,29 +61,29 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_per_day(rows: DataFrame) -> DataFrame:
-    """For rows read from a Bronze table: the number of ``files`` and ``small_files`` of each day."""
-    if not rows.inputFiles():
-        return rows.select(_DAY, *(F.lit(0).cast("long").alias(name) for name in ("files", "small_files")))
-    return (
-        rows.select(_DAY, "_metadata.file_path", "_metadata.file_size")
-        .distinct()
-        .groupBy(_DAY)
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(F.col("file_size") < SMALL_FILE_BYTES).alias("small_files"),
-        )
+    """For rows read from a Bronze table: the ``files`` that each day has, and the ``files_needed``."""
+    file = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+    return rows.groupBy(_DAY).agg(
+        F.count_distinct(file).alias("files"), F.ceil(F.count("*") / ROWS_PER_FILE).alias("files_needed")
     )
 
 
 def compact(table: VersionedTable) -> DataFrame:
-    """Rewrite the days of a Bronze table that have several small files; returns the files there were.
+    """Rewrite the days of a Bronze table that have more files than they need; returns the files there were.
 
-    The new files replace the old ones in one commit, and earlier versions stay readable.
+    The new files replace the old ones in one commit, and earlier versions stay readable. A large day is
+    dealt out over as many tasks as it needs files, by position, so that even equal rows are spread.
     """
-    before = materialize(files_per_day(table.read_written()))
-    scattered = before.where(F.col("small_files") > 1).select(F.col(_DAY).cast("string"))
-    if days := {day for (day,) in scattered.collect()}:
-        table.commit("compact", table.stage(table.read_written(partitions=days)))
+    base = table.version()
+    before = materialize(files_per_day(table.read_written(base.snapshot_id)))
+    scattered = before.where(F.col("files") > F.col("files_needed"))
+    if needed := dict(scattered.select(F.col(_DAY).cast("string"), "files_needed").collect()):
+        large_days = F.from_json(F.lit(json.dumps({day: n for day, n in needed.items() if n > 1})), "map<string,int>")
+        files = F.coalesce(large_days[F.col(_DAY).cast("string")], F.lit(1))
+        file_no = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files)
+        rows = table.read_written(base.snapshot_id, needed).withColumn("file_no", file_no)
+        staged = table.stage(rows.repartition(_DAY, "file_no").drop("file_no"), rebalance=False)
+        table.commit("compact", staged, replaces=base.folders_of(needed))
     return before
 
 

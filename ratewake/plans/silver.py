@@ -107,17 +107,21 @@ def gated_rates(bronze: DataFrame, today: date = TODAY, order: Sequence[str] = L
     return with_gate(clean_rates(bronze, order), [SILVER_RATES.key], SILVER_RATES.rules, today)
 
 
-def build_silver_bars(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def build_silver_bars(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Clean, gate and publish the bars; returns the published and the held rows as stored."""
     bronze = require_rows(read_input(spark, data_dir, "bronze_bars"), "bronze_bars")
-    table = Warehouse.scratch(spark).silver_bars
+    table = Warehouse.given_or_scratch(spark, warehouse_dir).silver_bars
     table.publish(gated_bars(bronze, today))
     return table.read_written()
 
 
-def build_silver_rates(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def build_silver_rates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Clean, gate and publish the main rates; returns the published and the held rows as stored."""
     bronze = require_rows(read_input(spark, data_dir, "bronze_rates"), "bronze_rates")
-    table = Warehouse.scratch(spark).silver_rates
+    table = Warehouse.given_or_scratch(spark, warehouse_dir).silver_rates
     table.publish(gated_rates(bronze, today))
     return table.read_written()

@@ -37,6 +37,10 @@ class UnknownVersion(LookupError):
     """A table has no version, or not the one that was asked for."""
 
 
+class ConcurrentChange(RuntimeError):
+    """A rewrite was overtaken by another one and has to be made again."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column that the table derives from each row."""
@@ -79,6 +83,9 @@ class Version:
     progress: dict[str, int]
     notes: dict[str, Any]
 
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
+
 
 def _partition_of(folder: str) -> str:
     return posixpath.basename(folder).partition("=")[2]
@@ -188,8 +195,7 @@ class VersionedTable:
     def read_written(self, snapshot_id: str | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """Only the rows written through this table. Folders outside ``partitions`` are not even listed."""
         version = self.version(snapshot_id)
-        wanted = [folder for folder in version.folders if partitions is None or _partition_of(folder) in partitions]
-        return self._read_folders(version, wanted)
+        return self._read_folders(version, version.folders if partitions is None else version.folders_of(partitions))
 
     def read_appended(self, after: int, until: int) -> DataFrame:
         """The rows appended or adopted between two version numbers, whatever compaction came in between."""
@@ -215,13 +221,15 @@ class VersionedTable:
         rows.write.partitionBy(self._partitioning.column).parquet(target.uri)
         return [f"{name}/{child}" for child in target.children()]
 
-    def stage(self, rows: DataFrame) -> StagedWrite:
-        """Store rows out of readers' sight. They must have exactly the table's columns and types."""
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> StagedWrite:
+        """Store rows out of readers' sight. They must have exactly the table's columns and types.
+
+        Rebalancing gathers a small partition in few files and splits a large one over many tasks.
+        """
         schema, spec = self.schema(), self._partitioning
         require_schema(schema, (rows.drop(spec.column) if spec else rows).schema, f"a write to {self.name}")
-        rows = self._with_partition(rows.select(*schema.names))
-        if spec:
-            # Gathers a small partition in one file and splits a large one over many tasks.
+        rows = self._with_partition(rows).select(*schema.names, *([spec.column] if spec else []))
+        if spec and rebalance:
             rows = rows.hint("rebalance", spec.column)
         rows, observation = observed(rows, {"rows": F.count("*")})
         folders = self._write(rows)
@@ -237,11 +245,12 @@ class VersionedTable:
         notes: dict[str, Any] | None = None,
         schema: StructType | None = None,
         adopt: Sequence[str] = (),
+        replaces: Collection[str] = (),
     ) -> Version:
         """Make a staged write visible, unless its ``progress`` has been committed before.
 
-        ``overwrite`` replaces all rows, ``merge`` and ``compact`` replace the partitions that were
-        staged, and the other operations keep all rows.
+        ``overwrite`` replaces all rows. The other operations drop only the folders named in ``replaces``,
+        so rows that were appended while those were being rewritten are kept.
         """
         with _COMMIT_LOCK:
             parent = self.latest()
@@ -250,9 +259,9 @@ class VersionedTable:
             kept, adopted = (parent.folders, parent.adopted) if parent else ([], [])
             if operation == "overwrite":
                 kept, adopted = [], []
-            elif operation in ("merge", "compact"):
-                replaced = {_partition_of(folder) for folder in staged.folders}
-                kept = [folder for folder in kept if _partition_of(folder) not in replaced]
+            if not (replaced := set(replaces)).issubset(kept):
+                raise ConcurrentChange(f"another write has replaced rows of {self.name} that this one was based on")
+            kept = [folder for folder in kept if folder not in replaced]
             positions = dict(parent.progress) if parent else {}
             if progress:
                 positions[progress.writer] = progress.position
@@ -303,28 +312,38 @@ class VersionedTable:
         self.create()
         return self.append(rows.select(*self.schema().names).join(self.read(), list(keys), "left_anti"))
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> Version:
+    def overwrite(self, rows: DataFrame) -> Version:
         """Publish rows as a new full version."""
-        if self.has_reached(progress):
-            return self.version()
-        return self.commit("overwrite", self.stage(rows), progress=progress)
+        return self.commit("overwrite", self.stage(rows))
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> Version:
+    def upsert(
+        self,
+        updates: DataFrame,
+        keys: Sequence[str],
+        progress: Progress | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Version:
         """Replace or insert rows by key, rewriting only the partitions that they fall in.
 
-        The keys must be unique among the updates, not null, and determine the partition.
+        The keys must be unique among the updates, not null, and determine the partition. An update replaces
+        the stored row, unless ``combine`` is given to reduce both to one row per key.
         """
         if not self._partitioning or self.create().adopted:
             raise ValueError(f"{self.name} must be partitioned and hold no adopted data to take upserts")
         if self.has_reached(progress):
             return self.version()
-        if not self.version().folders:
+        if not (base := self.version()).folders:
             return self.commit("merge", self.stage(updates), progress=progress)
         updates, found = materialize_and_measure(
             self._with_partition(updates),
             touched=F.to_json(F.collect_set(self._partitioning.column).cast("array<string>")),
             key_bytes=size_in_bytes(updates, *keys),
         )
-        stored = self.read_written(partitions=json.loads(found["touched"]))
-        kept = stored.join(broadcast_if_small(updates.select(*keys), found["key_bytes"]), list(keys), "left_anti")
-        return self.commit("merge", self.stage(kept.unionByName(updates)), progress=progress)
+        touched = base.folders_of(json.loads(found["touched"]))
+        stored = self._read_folders(base, touched)
+        if combine:
+            merged = combine(stored.unionByName(updates))
+        else:
+            updated_keys = broadcast_if_small(updates.select(*keys), found["key_bytes"])
+            merged = stored.join(updated_keys, list(keys), "left_anti").unionByName(updates)
+        return self.commit("merge", self.stage(merged), progress=progress, replaces=touched)

@@ -101,6 +101,10 @@ class Warehouse:
             warehouse.adopt_history(history_dir)
         return warehouse
 
+    @classmethod
+    def given_or_scratch(cls, spark: SparkSession, warehouse_dir: str | None) -> "Warehouse":
+        return cls(Location.given_or_scratch(spark, warehouse_dir))
+
     def adopt_history(self, data_dir: str) -> None:
         """Continue the Bronze tables of a data folder without copying them."""
         for table in (self.bronze_bars, self.bronze_rates):

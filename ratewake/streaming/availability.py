@@ -8,32 +8,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ratewake.datasets import DATE, DOUBLE, INSTANT, LONG, TEXT, columns
 from ratewake.functions.dates import utc_day, utc_hour
-from ratewake.governance.health import slo_results
+from ratewake.governance.health import slo_ids, slo_results
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
-from ratewake.sources.tables import Partitioning, VersionedTable
-from ratewake.streaming.replay import replay, upsert_changes
+from ratewake.sources.tables import Partitioning, Progress, VersionedTable
+from ratewake.streaming.replay import replay
+from ratewake.streaming.sinks import each_change, first_arrivals
 
 KEY = ["hour_start", "slo_id"]
-SCHEMA = columns(
-    hour_start=INSTANT, slo_id=TEXT, pass_count=LONG, fail_count=LONG, missing_count=LONG, availability=DOUBLE
-)
+COUNTS = {"pass": "pass_count", "fail": "fail_count", "missing": "missing_count"}
+SCHEMA = columns(hour_start=INSTANT, slo_id=TEXT, **dict.fromkeys(COUNTS.values(), LONG), availability=DOUBLE)
 BY_MONTH = Partitioning("month", DATE, lambda: F.trunc(utc_day("hour_start"), "month"))
 
 
-def hourly_availability(health_rounds: DataFrame) -> DataFrame:
-    """Per UTC hour and objective, the health rounds by status. Each counts once, however late it comes."""
-    counts = {status: F.count_if(F.col("status") == status) for status in ("pass", "fail", "missing")}
-    return (
-        health_rounds.select("round_id", "checked_at", "checks")
-        .dropDuplicates(["round_id"])
-        .select(utc_hour("checked_at").alias("hour_start"), F.inline(slo_results()))
-        .groupBy(*KEY)
-        .agg(
-            *(count.alias(f"{status}_count") for status, count in counts.items()),
-            (counts["pass"] / F.count("*")).alias("availability"),
-        )
-    )
+def _sum_hours(counts: DataFrame) -> DataFrame:
+    totals = {name: F.sum(name) for name in COUNTS.values()}
+    availability = totals["pass_count"] / sum(totals.values())
+    return counts.groupBy(*KEY).agg(*(n.alias(name) for name, n in totals.items()), availability.alias("availability"))
+
+
+def _count_statuses(judged: DataFrame) -> DataFrame:
+    results = judged.select("hour_start", F.explode(F.map_from_arrays(slo_ids(), "statuses")).alias("slo_id", "status"))
+    return _sum_hours(results.withColumns({COUNTS[one]: (F.col("status") == one).cast("int") for one in COUNTS}))
 
 
 def availability_table(location: Location) -> VersionedTable:
@@ -41,8 +37,15 @@ def availability_table(location: Location) -> VersionedTable:
 
 
 def availability_stream(table: VersionedTable, health_rounds: DataFrame, checkpoint: Location) -> DataStreamWriter:
-    """Upsert the hours that each micro-batch changes."""
-    return upsert_changes(hourly_availability(health_rounds), checkpoint, table, KEY)
+    """Add each health round to the figures of its UTC hour once, however late or often it comes."""
+    judged = health_rounds.select(
+        "round_id", utc_hour("checked_at").alias("hour_start"), slo_results()["status"].alias("statuses")
+    )
+
+    def add(new: DataFrame, progress: Progress) -> None:
+        table.upsert(_count_statuses(new), KEY, progress, combine=_sum_hours)
+
+    return each_change(first_arrivals(judged), checkpoint, table, add)
 
 
 def stream_service_availability(spark: SparkSession, data_dir: str) -> DataFrame:

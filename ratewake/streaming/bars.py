@@ -17,7 +17,10 @@ from ratewake.plans.incremental import BAR_RULES, BY_QUARTER, MergedSilver
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import VersionedTable
-from ratewake.streaming.replay import each_batch, replay, upsert_changes
+from ratewake.streaming.replay import replay
+from ratewake.streaming.sinks import each_batch, each_change, first_arrivals
+
+DISTINCT_BAR_SCHEMA = columns(instrument_id=LONG, observation_date=DATE, **dict.fromkeys(BAR_VALUES, DOUBLE))
 
 DAILY_BAR_KEY = ["event_type", DAY]
 DAILY_BAR_SCHEMA = columns(
@@ -31,16 +34,10 @@ DAILY_BAR_SCHEMA = columns(
 )
 
 
-def distinct_bars(bronze: DataFrame) -> DataFrame:
-    """Each bar once, whatever load it came with. A bar that differs in any number is another bar."""
+def distinct_bar_stream(table: VersionedTable, bronze: DataFrame, checkpoint: Location) -> DataStreamWriter:
+    """Append each bar the first time that it is seen, in any load. One that differs in a number is another bar."""
     values = (unsigned_zero(finite(F.col(name))).alias(name) for name in BAR_VALUES)
-    return bronze.select("instrument_id", DAY, *values).dropDuplicates()
-
-
-def distinct_bar_stream(output: Location, bronze: DataFrame, checkpoint: Location) -> DataStreamWriter:
-    """Append each bar to a Parquet folder the first time that it is seen."""
-    writer = distinct_bars(bronze).writeStream.format("parquet")
-    return writer.options(path=output.uri, checkpointLocation=checkpoint.uri)
+    return each_change(first_arrivals(bronze.select("instrument_id", DAY, *values)), checkpoint, table, table.append)
 
 
 def silver_stream(silver: MergedSilver, bronze: DataFrame, checkpoint: Location) -> DataStreamWriter:
@@ -71,14 +68,14 @@ def daily_bar_table(location: Location) -> VersionedTable:
 
 def daily_bar_stream(table: VersionedTable, ticks: DataFrame, checkpoint: Location) -> DataStreamWriter:
     """Upsert the bars that each micro-batch of ticks changes."""
-    return upsert_changes(daily_bars(ticks), checkpoint, table, DAILY_BAR_KEY)
+    return each_change(daily_bars(ticks), checkpoint, table, lambda bars, at: table.upsert(bars, DAILY_BAR_KEY, at))
 
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the Bronze bars so that re-delivered history adds nothing while corrections get through."""
-    output, bronze = Location.scratch(spark), read_input(spark, data_dir, "bronze_bars")
-    replay(bronze, "ingested_at", partial(distinct_bar_stream, output))
-    return spark.read.schema(distinct_bars(bronze).schema).parquet(output.uri)
+    table = VersionedTable(Location.scratch(spark) / "distinct_bars", DISTINCT_BAR_SCHEMA)
+    replay(read_input(spark, data_dir, "bronze_bars"), "ingested_at", partial(distinct_bar_stream, table))
+    return table.read()
 
 
 def stream_silver_bars(spark: SparkSession, data_dir: str) -> DataFrame:

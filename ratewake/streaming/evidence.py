@@ -23,7 +23,8 @@ from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import VersionedTable
 from ratewake.sources.warehouse import Warehouse
-from ratewake.streaming.replay import each_batch, replay
+from ratewake.streaming.replay import replay
+from ratewake.streaming.sinks import each_batch
 
 SKIP_SCHEMA = columns(run_id=TEXT, outcome=TEXT)
 

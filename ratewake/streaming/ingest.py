@@ -8,7 +8,8 @@ from ratewake.plans.ingest import ingest, loaded_rows
 from ratewake.sources.files import Location
 from ratewake.sources.landing import LandingFolder
 from ratewake.sources.warehouse import Warehouse
-from ratewake.streaming.replay import catch_up, each_batch, instalments
+from ratewake.streaming.replay import catch_up, instalments
+from ratewake.streaming.sinks import each_batch
 
 
 def ingest_stream(

@@ -13,7 +13,8 @@ from ratewake.session import materialize
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import Progress, VersionedTable
-from ratewake.streaming.replay import each_batch, replay
+from ratewake.streaming.replay import replay
+from ratewake.streaming.sinks import each_batch
 
 ANNOUNCEMENT_SCHEMA = columns(
     sequence_no=LONG, action=TEXT, feed_id=LONG, event_date=DATE, rate_pct=DOUBLE, rate_change_bps=DOUBLE

@@ -34,6 +34,22 @@ def test_compaction_rewrites_only_scattered_days(spark, warehouse):
     assert bronze.version() == after
 
 
+def test_compaction_splits_a_large_day_and_keeps_rows_that_arrive_meanwhile(spark, warehouse, monkeypatch):
+    bronze, copies = warehouse.bronze_bars, table(spark, "bronze_bars", [bar(day(0), 1.0)] * 50)
+    for _ in range(4):
+        bronze.append(copies)
+    stage = bronze.stage
+
+    def stage_while_another_appends(rows, **options):
+        Warehouse(warehouse.root).bronze_bars.append(copies)
+        return stage(rows, **options)
+
+    monkeypatch.setattr(maintenance, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(bronze, "stage", stage_while_another_appends)
+    assert tuples(maintenance.compact(bronze), "files", "files_needed") == [(4, 2)]
+    assert bronze.read().count() == 250 and len(bronze.read().inputFiles()) <= 3
+
+
 def test_compacted_bronze_holds_what_was_given(spark, tiny_dir):
     days = maintenance.bronze_compaction(spark, tiny_dir).toArrow()
     statement = """

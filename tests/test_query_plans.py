@@ -5,17 +5,20 @@ import re
 import pytest
 
 from ratewake.governance import lineage, manifests, runs, service_levels, snapshots, tracking
-from ratewake.plans import audits, deliveries, gold, study
+from ratewake.operators import frames
+from ratewake.plans import audits, deliveries, gold, incremental, study
+from tests.support import assert_same_rows, stated
 
 
 @pytest.fixture
-def plan(spark, tiny_dir, capsys):
+def plan(spark, tiny_dir, capsys, monkeypatch):
     """A job's plan as it would be if no table were small enough to broadcast."""
 
     def explain(job):
         job(spark, tiny_dir).explain()
         return capsys.readouterr().out
 
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -43,6 +46,12 @@ def test_nothing_is_gathered_crossed_or_sent_through_python(plan, job):
     assert not re.findall("SinglePartition|Cartesian|Broadcast|Python", plan(job))
 
 
+@pytest.mark.usefixtures("plan")
+@pytest.mark.parametrize("job", [lineage.lineage_join, incremental.silver_bars_incremental], ids=["lineage", "merge"])
+def test_results_are_the_same_beyond_the_broadcast_limit(spark, tiny_dir, job):
+    assert_same_rows(job(spark, tiny_dir), stated(tiny_dir, job.__name__))
+
+
 def test_gold_reads_only_closes_and_drops_repeats_before_the_shuffle(plan):
     text = plan(gold.gold_features_by_rate_kind)
     assert "close_price" in text and "open_price" not in text

@@ -53,11 +53,14 @@ def test_instalments_hold_every_row_once(spark):
     assert all(parts) and sum(parts, []) == [(n,) for n in range(30)]
 
 
-def test_repeats_are_dropped_however_late_and_corrections_pass(spark, folder, feed):
-    stream = partial(bars.distinct_bar_stream, folder / "bars")
-    feed(stream, "bronze_bars", bar(day(0), 0.0), bar(day(0), 0.0), bar(None, math.nan))
+def test_repeats_are_dropped_however_late_and_corrections_pass(folder, feed, stop_after_next_write):
+    distinct = VersionedTable(folder / "bars", bars.DISTINCT_BAR_SCHEMA)
+    stream = partial(bars.distinct_bar_stream, distinct)
+    stop_after_next_write()
+    with pytest.raises(StreamingQueryException):
+        feed(stream, "bronze_bars", bar(day(0), 0.0), bar(day(0), 0.0), bar(None, math.nan))
     feed(stream, "bronze_bars", bar(day(0), -0.0, load=9000), bar(None, None), bar(day(0), 2.0))
-    found = tuples(spark.read.parquet((folder / "bars").uri), "observation_date", "close_price")
+    found = tuples(distinct.read(), "observation_date", "close_price")
     assert found == [(None, None), (day(0), 0.0), (day(0), 2.0)]
 
 

@@ -8,7 +8,7 @@ from ratewake.operators.quality import SchemaMismatch
 from ratewake.plans.evolution import append_widening
 from ratewake.session import small_frame
 from ratewake.sources.exports import asset_path, export_asset, load_asset
-from ratewake.sources.tables import Partitioning, Progress, UnknownVersion, VersionedTable
+from ratewake.sources.tables import ConcurrentChange, Partitioning, Progress, UnknownVersion, VersionedTable
 from tests.support import tuples
 
 SCHEMA = columns(k=INT, v=TEXT)
@@ -72,6 +72,15 @@ def test_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     assert [Path(folder).name for folder in set(before.folders) & set(after.folders)] == ["tens=1"]
 
 
+def test_a_rewrite_that_was_overtaken_is_refused(table, rows):
+    base = table.overwrite(rows((1, "a")))
+    slow = table.stage(rows((1, "slow")))
+    table.upsert(rows((1, "fast")), ["k"])
+    with pytest.raises(ConcurrentChange):
+        table.commit("merge", slow, replaces=base.folders)
+    assert tuples(table.read(), "v") == [("fast",)]
+
+
 def test_adopted_data_is_read_in_place_and_only_once(table, rows, folder):
     rows((15, "old")).write.parquet((folder / "history").uri)
     for _ in range(2):
