@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ratewake.functions.numbers import total
+
 SALTS = 256
 
 # The most that is ever sent to every executor.
@@ -39,11 +41,12 @@ def spread_if_compact(documents: DataFrame, unique_id: str) -> DataFrame:
     return documents.repartition(cores, F.xxhash64(unique_id)) if 0 < len(documents.inputFiles()) < cores else documents
 
 
-def size_in_bytes(rows: DataFrame, *names: str) -> Column:
-    """Aggregate: an upper bound on the size of these text or fixed-width columns over all rows."""
+def size_in_bytes(rows: DataFrame, *names: str, where: Column | bool = True) -> Column:
+    """Aggregate: an upper bound on the size of these text or fixed-width columns."""
     texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
     fixed = F.lit(_WORD_BYTES * (1 + len(names) + len(texts)))
-    return F.coalesce(F.sum(sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)), F.lit(0))
+    per_row = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return total(F.when(F.lit(where), per_row))
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

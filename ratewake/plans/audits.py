@@ -18,7 +18,7 @@ from ratewake.operators.series import DAY, gaps
 from ratewake.plans.deliveries import BARS, RATES, Source, per_source
 from ratewake.plans.gold import event_features, read_events
 from ratewake.plans.silver import clean_bars, clean_rates
-from ratewake.session import concurrently, materialize, sql_over
+from ratewake.session import materialize, sql_over
 from ratewake.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def bronze_batch_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls per column, duplicates and date range of all five tables, before any gate."""
     bars, rates = read_input(spark, data_dir, "bronze_bars"), read_input(spark, data_dir, "bronze_rates")
-    silver = concurrently(spark, materialize, [clean_bars(bars), clean_rates(rates)])
+    silver = [clean_bars(bars), clean_rates(rates)]
     gold = event_features(*silver, read_input(spark, data_dir, "instruments"))
     return union_all(
         profile(rows, dataset.rules.date_column).select(F.lit(dataset.name).alias("table_name"), "*")

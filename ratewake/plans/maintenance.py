@@ -20,8 +20,8 @@ from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import Progress, VersionedTable
 from ratewake.sources.warehouse import BY_INGESTION_DAY, Warehouse
 
-# What compaction aims for: about 100 MB of bars.
-ROWS_PER_FILE = 4_000_000
+# What compaction aims for: about 60 MB of bars.
+ROWS_PER_FILE = 2_000_000
 
 _DAY = BY_INGESTION_DAY.column
 

@@ -57,7 +57,10 @@ class LandingFolder:
         return self.spark.readStream.schema(self._receipt_schema).parquet(self._receipts.uri)
 
     def open(self, receipts: DataFrame) -> DataFrame:
-        """The deliveries behind the receipts, each once, with the whole file as ``content``."""
+        """The deliveries behind the receipts, each once, with the whole file as ``content``.
+
+        A receipt whose file has vanished gives no row, so it stays pending until the file is back.
+        """
         details = [name for name in self._receipt_schema.names if name not in ("delivery_id", "received_at")]
         drops = [self._drops / name for (name,) in receipts.select("drop_name").distinct().collect()]
         earliest = (

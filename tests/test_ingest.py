@@ -1,12 +1,13 @@
 """Loading into Bronze. The malformed files here are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratewake.plans.deliveries import BARS, RATES
-from ratewake.plans.ingest import LoadSummary, delivery_log, ingest, judge, quarantine_rows
+from ratewake.plans.ingest import LoadSummary, delivery_log, ingest, judge
 from ratewake.sources.files import Location, can_name_files
 from ratewake.sources.tables import VersionedTable
 from ratewake.sources.warehouse import Warehouse
@@ -34,15 +35,15 @@ def test_the_guard_skips_only_after_a_load_or_a_passing_delivery(spark):
         ({"content": GOOD, "instrument_id": 2}, "skipped"),
     ]
     bronze = table(spark, "bronze_bars", [bar(day(0), 1.0, load=23, instrument_id=2)])
-    _, verdicts = judge(BARS.rows(deliveries(spark, BARS, *(one for one, _ in cases))), BARS, bronze)
-    assert list(lookup(verdicts, "delivery_id", "status").values()) == [status for _, status in cases]
+    judged = judge(BARS.rows(deliveries(spark, BARS, *(one for one, _ in cases))), BARS, bronze)
+    assert list(lookup(judged.verdicts, "delivery_id", "status").values()) == [status for _, status in cases]
 
 
 def test_the_guard_tells_rate_types_apart_exactly(spark):
     document = rate_document([day(0), day(180)], {"0": [1], "1": [2]})
     rows = RATES.rows(deliveries(spark, RATES, document, {"content": document, "rate_type": "mro"}))
-    _, verdicts = judge(rows, RATES, table(spark, "bronze_rates", [rate(day(0), 1.0)]))
-    assert lookup(verdicts, "delivery_id", "status") == {1: "skipped", 2: "ok"}
+    judged = judge(rows, RATES, table(spark, "bronze_rates", [rate(day(0), 1.0)]))
+    assert lookup(judged.verdicts, "delivery_id", "status") == {1: "skipped", 2: "ok"}
 
 
 def test_a_load_quarantines_failed_batches_too_and_is_safe_to_repeat(spark, warehouse, landing):
@@ -93,7 +94,8 @@ def test_a_file_system_that_only_spark_can_reach(spark, tmp_path):
 
 
 def test_a_blank_reason_is_refused(spark, warehouse):
-    rows, verdicts = judge(BARS.rows(deliveries(spark, BARS, GOOD)), BARS, None)
+    judged = judge(BARS.rows(deliveries(spark, BARS, GOOD)), BARS, None)
+    blank = replace(judged, rows=judged.rows.withColumn("rejection_reason", F.lit(" ")))
     with pytest.raises(Exception, match="needs a rejection reason"):
-        warehouse.quarantine.append(quarantine_rows(rows.withColumn("rejection_reason", F.lit(" ")), verdicts, BARS))
+        warehouse.quarantine.append(blank.for_quarantine())
     assert warehouse.quarantine.latest() is None
