@@ -19,6 +19,9 @@ from ratewake.ml.trees import QUANTILE_BINS
 
 BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
 
+# A fold's cells are fitted in one task. Adding features must not take them past this number.
+MAX_CELLS = 1_000_000
+
 # Quantiles are read from a histogram whose buckets are about 1.6 % wide, down to values of 0.001.
 # It is exact to merge, so the limits do not depend on how the rows are partitioned.
 _BUCKETS_PER_LOG_UNIT = 64
@@ -64,6 +67,9 @@ def bin_limits(rows: DataFrame, folds: Sequence[int]) -> dict[int, np.ndarray]:
 
 def count_cells(rows: DataFrame, limits: dict[int, np.ndarray]) -> DataFrame:
     """Per fold and combination of bins, the training and test rows and the positives among each."""
+    for fold_limits in limits.values():
+        if (possible := np.prod((fold_limits < np.inf).sum(axis=1) + 1.0)) > MAX_CELLS:
+            raise ValueError(f"these features allow {possible:.0f} cells per fold; use fewer bins")
     as_json = json.dumps({fold: fold_limits.tolist() for fold, fold_limits in limits.items()})
     own_limits = F.from_json(F.lit(as_json), "map<string,array<array<double>>>")[F.col("fold").cast("string")]
 

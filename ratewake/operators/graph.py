@@ -1,13 +1,15 @@
 """Walks over directed graphs given as ``(src, dst)`` edges.
 
-Every pass doubles the distance covered, so a chain of a thousand edges takes ten passes. Each pass is
-checkpointed, and the number that decides whether to go on is measured while it is written.
+Every pass doubles the distance covered and is checkpointed, so a chain of a thousand edges takes ten passes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewake.session import materialize_and_measure
+from ratewake.session import materialize, materialize_and_measure
+
+# A node with more open links than this is a hub.
+HUB_LINKS = 32
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -33,38 +35,44 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         paths, reach = known.unionByName(longer), reach * 2
 
 
+def _jump(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Replace each link by all that is known of the node it leads to, including that node's own links."""
+    return (
+        links.select("node", F.col("ahead").alias("via"), F.col("length").alias("lead"))
+        .join(state.withColumnRenamed("node", "via"), "via")
+        .select("node", "ahead", "flag", F.try_add("lead", "length").alias("length"))
+    )
+
+
 def longest_walks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For ``(node, flag)`` rows: ``height``, the edges on the longest walk, and whether it reaches a flag.
 
     ``height`` is null for a node that lies on a cycle or reaches one; its ``flag`` may be incomplete.
     Both ends of every edge must be among the nodes.
 
-    The state has one row per node and ``ahead``, a node exactly ``reach`` edges on, and one row with
-    null there that holds what is known of the node itself.
+    The state holds a node's open links, each to a node ``ahead``, and one row without a link for the longest
+    walk found so far. A node is settled once its links are used up. Links do not jump over a hub, which would
+    pair all its dependents with all its upstreams; they wait until few of the hub's own links are left.
     """
-    own = nodes.select("node", "flag", F.lit(0).alias("height"))
-    links = edges.select(F.col("src").alias("node"), F.col("dst").alias("ahead"))
-    state, reach = own.unionByName(links, allowMissingColumns=True), 1
-    is_link = F.col("ahead").isNotNull()
+    own = nodes.select("node", "flag", F.lit(0).alias("length"))
+    links = edges.select(F.col("src").alias("node"), F.col("dst").alias("ahead"), F.lit(1).alias("length"))
+    state, unsettled_before = own.unionByName(links, allowMissingColumns=True), None
+    is_link, is_hub = F.col("ahead").isNotNull(), F.col("count") > HUB_LINKS
     while True:
-        # Heights below reach - 1 are final. Finite heights leave no number out, so once the greatest
-        # of those is unused, every node that still has a link walks on for ever.
-        state, found = materialize_and_measure(
-            state.groupBy("node", "ahead").agg(F.max("flag").alias("flag"), F.max("height").alias("height")),
-            links=F.count_if(is_link),
-            highest=F.count_if(F.col("height") == reach - 2),
-        )
-        own, links = state.where(~is_link), state.where(is_link).select("node", "ahead")
-        if not found["links"] or (reach > 1 and not found["highest"]):
-            return state.groupBy("node").agg(
-                F.max("flag").alias("flag"), F.when(~F.bool_or(is_link), F.max("height")).alias("height")
-            )
-        onward = (
-            links.withColumnRenamed("ahead", "via")
-            .join(state.withColumnRenamed("node", "via"), "via")
-            .select("node", "ahead", "flag", (F.col("height") + reach).alias("height"))
-        )
-        state, reach = own.unionByName(onward), reach * 2
+        longest = state.groupBy("node", "ahead").agg(F.max("flag").alias("flag"), F.max("length").alias("length"))
+        state = materialize(longest)
+        own, links = state.where(~is_link), state.where(is_link)
+        open_nodes = links.groupBy("node").count()
+        unsettled, hubs = open_nodes.agg(F.count("*"), F.count_if(is_hub)).first()
+        # While a node with only finite walks is open, the lowest such node settles in the next pass.
+        if unsettled in (0, unsettled_before):
+            height = F.when(~F.bool_or(is_link), F.max("length"))
+            return state.groupBy("node").agg(F.max("flag").alias("flag"), height.alias("height"))
+        if hubs:
+            to_hub = open_nodes.where(is_hub).select(F.col("node").alias("ahead"))
+            own = own.unionByName(links.join(to_hub, "ahead", "left_semi"))
+            links = links.join(to_hub, "ahead", "left_anti")
+        state, unsettled_before = own.unionByName(_jump(links, state)), unsettled
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

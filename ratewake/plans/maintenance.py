@@ -1,19 +1,18 @@
 """Setting up and looking after a warehouse: import, compaction, backup and restore, and exports."""
 
-import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.datasets import GOLD_FEATURES, SILVER_BARS, SILVER_RATES, Dataset
 from ratewake.defaults import TODAY
 from ratewake.operators.compare import reconcile
-from ratewake.operators.frames import cut_evenly, union_all
+from ratewake.operators.frames import broadcast_if_small, cut_evenly, size_in_bytes, union_all
 from ratewake.operators.quality import GATE, require_schema
 from ratewake.plans.gold import gated_features
 from ratewake.plans.silver import gated_bars, gated_rates
-from ratewake.session import concurrently, materialize
+from ratewake.session import concurrently, materialize_and_measure
 from ratewake.sources.exports import asset_path, export_asset
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
@@ -60,31 +59,33 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_tables(warehouse)
 
 
-def files_per_day(rows: DataFrame) -> DataFrame:
-    """For rows read from a Bronze table: the ``files`` that each day has, and the ``files_needed``."""
-    file = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
-    return rows.groupBy(_DAY).agg(
-        F.count_distinct(file).alias("files"), F.ceil(F.count("*") / ROWS_PER_FILE).alias("files_needed")
-    )
+def _file_of(rows: DataFrame) -> Column:
+    return F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
 
 
 def compact(table: VersionedTable) -> DataFrame:
-    """Rewrite the days of a Bronze table that have more files than they need; returns the files there were.
+    """Rewrite the days of a Bronze table that have more ``files`` than ``files_needed``; returns both per day.
 
     The new files replace the old ones in one commit, and earlier versions stay readable. A large day is
     dealt out over as many tasks as it needs files, by position, so that even equal rows are spread.
     """
     base = table.version()
-    before = materialize(files_per_day(table.read_written(base.snapshot_id)))
-    scattered = before.where(F.col("files") > F.col("files_needed"))
-    if needed := dict(scattered.select(F.col(_DAY).cast("string"), "files_needed").collect()):
-        large_days = F.from_json(F.lit(json.dumps({day: n for day, n in needed.items() if n > 1})), "map<string,int>")
-        files = F.coalesce(large_days[F.col(_DAY).cast("string")], F.lit(1))
-        file_no = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files)
-        rows = table.read_written(base.snapshot_id, needed).withColumn("file_no", file_no)
-        staged = table.stage(rows.repartition(_DAY, "file_no").drop("file_no"), rebalance=False)
-        table.commit("compact", staged, replaces=base.folders_of(needed))
-    return before
+    stored = table.read_written(base.snapshot_id)
+    days = stored.groupBy(_DAY).agg(
+        F.count_distinct(_file_of(stored)).alias("files"), F.ceil(F.count("*") / ROWS_PER_FILE).alias("files_needed")
+    )
+    days, found = materialize_and_measure(days, size=size_in_bytes(days, *days.columns))
+    scattered = days.where(F.col("files") > F.col("files_needed"))
+    if names := {name for (name,) in scattered.select(F.col(_DAY).cast("string")).collect()}:
+        # The join is on the partition column, so the days that need no rewrite are pruned from the scan.
+        rows = (
+            stored.withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+            .join(broadcast_if_small(scattered, found["size"]), _DAY)
+            .repartition(_DAY, F.pmod("position", "files_needed"))
+            .select(*stored.columns)
+        )
+        table.commit("compact", table.stage(rows, rebalance=False), replaces=base.folders_of(names))
+    return days
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
@@ -94,18 +95,18 @@ def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> D
     concurrently(spark, table.append, shares)
     before = compact(table).select(_DAY, F.col("files").alias("files_before"))
     rows = table.read()
-    after = files_per_day(rows).select(_DAY, F.col("files").alias("files_after"))
-    contents = (
-        rows.groupBy(_DAY, "batch_id", "instrument_id")
+    after = (
+        rows.groupBy(_DAY, "batch_id", "instrument_id", _file_of(rows).alias("file"))
         .count()
         .groupBy(_DAY)
         .agg(
             F.sum("count").alias("row_count"),
             F.count_distinct("batch_id").alias("batch_count"),
             F.count_distinct("instrument_id").alias("instrument_count"),
+            F.count_distinct("file").alias("files_after"),
         )
     )
-    return contents.join(before, _DAY).join(after, _DAY)
+    return after.join(before, _DAY).select(*after.columns[:-1], "files_before", "files_after")
 
 
 def back_up(table: VersionedTable, backup: Location, snapshot_id: str | None = None) -> None:

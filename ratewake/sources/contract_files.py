@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ratewake.datasets import TEXT
 from ratewake.functions.arrays import or_empty
+from ratewake.session import materialize
 from ratewake.sources.files import Location, read_whole_files
 from ratewake.sources.inputs import INPUT_SCHEMAS
 
@@ -55,8 +56,9 @@ def read_contract_files(folder: Location) -> DataFrame:
     document, contract = F.col("document"), F.col("contract")
     parsed = F.from_json(document, StructType([*_CONTENT]).add("_corrupt_record", TEXT))
     is_unreadable = contract.isNull() | contract["_corrupt_record"].isNotNull()
-    return (
-        files.withColumn("document", as_json("path", "content"))
+    return materialize(
+        files.coalesce(folder.spark.sparkContext.defaultParallelism)
+        .withColumn("document", as_json("path", "content"))
         .withColumn("contract", parsed)
         .select(
             F.substring_index("path", "/", -1).alias("file_name"),

@@ -21,6 +21,8 @@ from ratewake.sources.files import Location, can_name_files, read_whole_files, w
 # The drop and the delivery id at the end of a file's path.
 _FILE_PATH = r"([^/]+)/(?:delivery_id=)?(-?[0-9]+)(?:\.\w+|/part-[^/]+)$"
 
+_BYTES_PER_TASK = 16 * 2**20
+
 
 class LandingFolder:
     """The landed files of one source. ``delivery_schema`` is what is known of a file besides its content."""
@@ -56,13 +58,23 @@ class LandingFolder:
         self._receipts.make_folder()
         return self.spark.readStream.schema(self._receipt_schema).parquet(self._receipts.uri)
 
+    def _files(self, drop_bytes: dict[str, int]) -> DataFrame:
+        """The files of these drops. Spark would start a task for every few dozen; here their size decides."""
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(drop_bytes.values()) // _BYTES_PER_TASK)
+        files = read_whole_files(self.spark, [self._drops / name for name in drop_bytes], recursiveFileLookup="true")
+        return files.coalesce(tasks).select(
+            F.regexp_extract("path", _FILE_PATH, 1).alias("drop_name"),
+            F.regexp_extract("path", _FILE_PATH, 2).try_cast("long").alias("delivery_id"),
+            "content",
+        )
+
     def open(self, receipts: DataFrame) -> DataFrame:
         """The deliveries behind the receipts, each once, with the whole file as ``content``.
 
         A receipt whose file has vanished gives no row, so it stays pending until the file is back.
         """
         details = [name for name in self._receipt_schema.names if name not in ("delivery_id", "received_at")]
-        drops = [self._drops / name for (name,) in receipts.select("drop_name").distinct().collect()]
+        drop_bytes = dict(receipts.groupBy("drop_name").sum("size_bytes").collect())
         earliest = (
             receipts.groupBy("delivery_id")
             .agg(F.min(F.struct("received_at", *details)).alias("receipt"))
@@ -70,11 +82,6 @@ class LandingFolder:
         )
         # File scans pass over empty files, so those are known by their receipts alone.
         deliveries = earliest.where(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
-        if drops:
-            files = read_whole_files(self.spark, drops, recursiveFileLookup="true").select(
-                F.regexp_extract("path", _FILE_PATH, 1).alias("drop_name"),
-                F.regexp_extract("path", _FILE_PATH, 2).try_cast("long").alias("delivery_id"),
-                "content",
-            )
-            deliveries = deliveries.unionByName(files.join(earliest, ["delivery_id", "drop_name"]))
+        if drop_bytes:
+            deliveries = deliveries.unionByName(self._files(drop_bytes).join(earliest, ["delivery_id", "drop_name"]))
         return deliveries.drop("drop_name", "size_bytes")

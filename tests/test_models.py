@@ -67,6 +67,11 @@ def test_more_rows_do_not_mean_more_cells(spark):
     assert tuples(many_cells, "train_rows") == [(500 * count,) for (count,) in tuples(few_cells, "train_rows")]
 
 
+def test_features_that_allow_too_many_cells_are_refused(spark):
+    with pytest.raises(ValueError, match="cells per fold"):
+        count_cells(gold(spark, []), {FINAL_FOLD: np.zeros((len(FEATURES), trees.BINS))})
+
+
 def test_the_remainder_only_trains_and_the_majority_rule_says_no_on_a_tie(spark):
     split = walk_forward(gold(spark, events(14, rises=lambda n: n >= 2)))
     assert list(lookup(split.rows, "row_no", "test_fold").values()) == [None] * 4 + [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]

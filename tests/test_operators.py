@@ -116,7 +116,9 @@ def test_shortest_paths(spark):
     assert tuples(found) == sorted((*pair, depth) for pair, depth in expected.items())
 
 
-def test_longest_walks(spark):
+@pytest.mark.parametrize("hub_links", [graph.HUB_LINKS, 1])
+def test_longest_walks(spark, monkeypatch, hub_links):
+    monkeypatch.setattr(graph, "HUB_LINKS", hub_links)
     edges, flagged = tangled_graph(), {20, 37}
     nodes = frame(spark, [(n, n in flagged) for n in range(70)], node=INT, flag=BOOLEAN)
     found = tuples(graph.longest_walks(nodes, frame(spark, edges, src=INT, dst=INT)))
@@ -127,6 +129,13 @@ def test_longest_walks(spark):
         assert height is None or flag == bool(flagged & {node}.union(*levels))
 
 
+def test_a_hub_does_not_pair_its_dependents_with_its_upstreams(spark):
+    # Pairing the two sides would take 2.5 billion rows.
+    nodes = spark.range(-50_000, 50_001).select(F.col("id").alias("node"), F.lit(False).alias("flag"))
+    edges = nodes.where("node != 0").selectExpr("greatest(node, 0) AS src", "least(node, 0) AS dst")
+    assert tuples(graph.longest_walks(nodes, edges).groupBy("height").count()) == [(0, 50_000), (1, 1), (2, 50_000)]
+
+
 def test_pointers_are_followed_to_the_first_visit(spark):
     into_a_loop = [(n, n + 1 if n < 10 else 4, 2, 0 if n == 0 else None) for n in range(11)]
     never_reached = [(20, 5, 1, None)]
