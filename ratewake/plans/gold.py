@@ -1,8 +1,8 @@
 """The event study: how an instrument's price behaved around each change of its policy rate.
 
-Features are computed once per bar, in the partitioning that cleaning left. Each bar is then keyed by
-the days for which it is the next trading day and meets the events in an equi-join on feed and day.
-That key spreads even the most popular feed over the whole calendar.
+Features are computed once per bar, in the partitioning by instrument that cleaning left. The bars then
+stay where they are: each instrument brings its feed's calendar of events, and a bar looks up the days
+for which it is the next trading day.
 """
 
 from datetime import date
@@ -62,13 +62,26 @@ def _anchors(bars: DataFrame) -> DataFrame:
     return index_by_served_day(with_window_features(bars), _INSTRUMENT, ANCHOR_TOLERANCE_DAYS, "event_date")
 
 
+def _event_calendars(rates: DataFrame) -> DataFrame:
+    """Per feed, a map from day to that day's events. It has at most one entry per calendar day."""
+    events = rate_events(rates)
+    details = F.struct(*events.drop("feed_id", "event_date").columns)
+    return (
+        events.groupBy("feed_id", "event_date")
+        .agg(F.collect_list(details).alias("events"))
+        .groupBy("feed_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("event_date", "events"))).alias("calendar"))
+    )
+
+
 def anchor_events(bars: DataFrame, rates: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per instrument and event with a full window: the features and all columns of the inputs."""
     return (
         _anchors(bars)
         .where(F.col("has_before") & F.col("has_after"))
-        .join(instruments, "instrument_id")
-        .join(rate_events(rates), ["feed_id", "event_date"])
+        .join(fan_out(instruments, _event_calendars(rates), "feed_id", "instrument_id"), "instrument_id")
+        .select("*", F.inline(F.try_element_at("calendar", F.col("event_date"))))
+        .drop("calendar")
         .withColumns(
             {
                 "rate_level_pct": F.col("rate_pct"),

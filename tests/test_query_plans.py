@@ -58,9 +58,10 @@ def test_gold_reads_only_closes_and_drops_repeats_before_the_shuffle(plan):
     assert len(re.findall(r"WindowGroupLimit .* Partial", text)) == 2
 
 
-def test_gating_and_window_features_share_one_shuffle_by_instrument(plan):
+def test_features_events_and_gates_share_one_shuffle_by_instrument(plan):
     assert plan(gold.bar_window_features).count("Exchange") == 2
-    assert plan(gold.read_gated_features).count("Exchange") == plan(gold.read_events).count("Exchange") + 1
+    from_result_down_to_bars = plan(gold.read_gated_features).partition("bronze_bars")[0]
+    assert from_result_down_to_bars.count("Exchange") == 2
 
 
 @pytest.mark.parametrize(
