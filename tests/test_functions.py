@@ -79,7 +79,7 @@ def test_a_document_is_exactly_one_object(spark):
 AWKWARD = ["\\", '"', "u", "\\u00C9", "É", "\x7f", "\x01", "\x1f", "\n", "\b", "/", "😀", "\u2028", "AB"]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=20))
 def test_canonical_json_equals_pythons(spark, texts):
     def in_spark(value):

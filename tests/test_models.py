@@ -134,6 +134,7 @@ def test_a_sweep_trains_on_the_pinned_version_and_ties_go_to_the_first_setting(s
     assert tuples(ModelStore(warehouse).read(), "model_id") == tuples(runs, "tracking_id")
     [(path,)] = tuples(ManifestStore(warehouse).read(), "manifest_path")
     assert path.endswith("/r1/model-evidence/r1-001-secondary-9-2.json")
+    assert pinned.snapshot_id in sweep.model_card_file(warehouse, "r1").read_text()
 
 
 def test_training_is_refused_without_permission_or_sound_tags(spark, warehouse):
