@@ -15,6 +15,7 @@ SALTS = 256
 # The most that is ever sent to every executor.
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_ROW_GROUP_BYTES = 128 * 2**20
 _WORD_BYTES = 8
 
 
@@ -32,13 +33,21 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """Counted in the JVM: ``DataFrame.inputFiles`` would fetch every file name with a call of its own."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread_if_compact(documents: DataFrame, unique_id: str) -> DataFrame:
-    """Deal rows out to all cores ahead of costly parsing, if they come from fewer files than there are cores.
+    """Deal rows out to all cores ahead of costly parsing, if they come from a few small files.
 
-    A few compressed files would keep only a few cores busy. A large table has files enough and is left alone.
+    Those would keep only a few cores busy. A large table has row groups enough and is left alone.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores, F.xxhash64(unique_id)) if 0 < len(documents.inputFiles()) < cores else documents
+    if not 0 < input_file_count(documents) < cores:
+        return documents
+    stored_bytes = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return documents.repartition(cores, F.xxhash64(unique_id)) if stored_bytes < cores * _ROW_GROUP_BYTES else documents
 
 
 def size_in_bytes(rows: DataFrame, *names: str, where: Column | bool = True) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewake.datasets import GOLD_FEATURES, SILVER_BARS, SILVER_RATES, Dataset
 from ratewake.defaults import TODAY
 from ratewake.operators.compare import reconcile
-from ratewake.operators.frames import broadcast_if_small, cut_evenly, size_in_bytes, union_all
+from ratewake.operators.frames import broadcast_if_small, cut_evenly, input_file_count, size_in_bytes, union_all
 from ratewake.operators.quality import GATE, require_schema
 from ratewake.plans.gold import gated_features
 from ratewake.plans.silver import gated_bars, gated_rates
@@ -60,7 +60,8 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_of(rows: DataFrame) -> Column:
-    return F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+    """The file that a row was read from. A table without files has no such column."""
+    return F.col("_metadata.file_path") if input_file_count(rows) else F.lit("")
 
 
 def compact(table: VersionedTable) -> DataFrame:

@@ -91,6 +91,14 @@ def test_only_a_side_of_measured_size_is_broadcast(spark, capsys):
     assert frames.broadcast_if_small(keys, too_large) is frames.narrowed_to(keys, keys, too_large) is keys
 
 
+def test_only_a_few_small_files_are_spread(spark, folder, monkeypatch):
+    spark.range(100).coalesce(1).write.parquet((folder / "one").uri)
+    rows = spark.read.parquet((folder / "one").uri)
+    assert frames.spread_if_compact(rows, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(frames, "_ROW_GROUP_BYTES", 1)
+    assert frames.spread_if_compact(rows, "id") is rows
+
+
 def tangled_graph():
     """A long chain with a shortcut, a cycle, a self-edge, and random edges that lead into them."""
     source = random.Random(4)
