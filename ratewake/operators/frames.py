@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ratewake.functions.numbers import total
 
@@ -23,6 +23,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as a parsed document, so that each is computed once per row.
 
@@ -50,11 +64,26 @@ def spread_if_compact(documents: DataFrame, unique_id: str) -> DataFrame:
     return documents.repartition(cores, F.xxhash64(unique_id)) if stored_bytes < cores * _ROW_GROUP_BYTES else documents
 
 
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound on what a value takes in one of Spark's rows."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value).cast("long")
+    elif isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("long")
+        content = F.aggregate(value, nothing, lambda size, item: size + _stored_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _stored_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _stored_bytes(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, StructType):
+        content = sum((_stored_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    else:
+        return F.lit(_WORD_BYTES)
+    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
+
+
 def size_in_bytes(rows: DataFrame, *names: str, where: Column | bool = True) -> Column:
-    """Aggregate: an upper bound on the size of these text or fixed-width columns."""
-    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
-    fixed = F.lit(_WORD_BYTES * (1 + len(names) + len(texts)))
-    per_row = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    """Aggregate: an upper bound on the size of these columns."""
+    per_row = sum((_stored_bytes(named(name), rows.schema[name].dataType) for name in names), F.lit(_WORD_BYTES))
     return total(F.when(F.lit(where), per_row))
 
 
