@@ -16,7 +16,7 @@ from ratewake.operators.lookup import Lookup
 ACTIONS = ("allow", "block")
 
 # Optional scheme and user, host (group 1), optional port, path (group 2).
-_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?)?(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(/[^?#]*?)?(?:[?#]|\s*$)"
+_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?)?+(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(/[^?#]*?)?(?:[?#]|\s*$)"
 _IP_ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 
