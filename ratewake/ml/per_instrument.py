@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratewake.functions.numbers import finite
 from ratewake.ml.folds import FEATURES, FINAL_FOLD, TEST_FOLDS, first_test_row, with_model_inputs
 from ratewake.ml.metrics import TALLY_SCHEMA, mean_scores
-from ratewake.ml.trees import QUANTILE_BINS, boost
+from ratewake.ml.trees import boost
 from ratewake.operators.quality import GATE
 from ratewake.plans.gold import read_gated_features
 
@@ -24,18 +24,23 @@ TREES, DEPTH = 50, 3
 _INSTRUMENTS_AT_ONCE = 32
 
 
-def _binned_fold(events: np.ndarray, fold: int) -> tuple[np.ndarray, np.ndarray]:
-    """A fold's training and test events, their features binned by the training quantiles; label last."""
+def _ranked_fold(events: np.ndarray, fold: int) -> tuple[np.ndarray, np.ndarray]:
+    """A fold's training and test events, label last. Features become ranks among the distinct training values.
+
+    Rank 0 is for missing values, and a test value takes the rank of the nearest training value.
+    """
     start, end = first_test_row(len(events), fold), first_test_row(len(events), fold + 1)
-    features, labels = events[:end, :-1], events[:end, -1]
-    limits = np.sort(features[:start], axis=0)[np.arange(QUANTILE_BINS) * (start - 1) // QUANTILE_BINS]
-    limits[0] = -np.inf
-    binned = np.column_stack([(features[:, None] > limits).sum(axis=1), labels.astype(int)])
-    return binned[:start], binned[start:]
+
+    def ranks(values: np.ndarray) -> np.ndarray:
+        known = np.unique(values[:start][~np.isnan(values[:start])])
+        return np.where(np.isnan(values), 0, 1 + np.searchsorted(known[:-1] / 2 + known[1:] / 2, values))
+
+    ranked = np.column_stack([*map(ranks, events[:end, :-1].T), events[:end, -1].astype(int)])
+    return ranked[:start], ranked[start:]
 
 
 def _stack(parts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bins, problem numbers and labels of several problems' samples."""
+    """The ranks, problem numbers and labels of several problems' samples."""
     samples = np.concatenate(parts)
     return samples[:, :-1], np.repeat(np.arange(len(parts)), [len(part) for part in parts]), samples[:, -1]
 
@@ -43,11 +48,10 @@ def _stack(parts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
 def _tally_folds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for group in batched(zip(batch.instrument_id, map(np.stack, batch.events)), _INSTRUMENTS_AT_ONCE):
-            training, testing = zip(*(_binned_fold(events, fold) for _, events in group for fold in TEST_FOLDS))
-            bins, problem, labels = _stack(training)
-            trees = islice(boost(bins, problem, np.ones(len(bins)), labels, DEPTH), TREES)
-            test_bins, test_problem, actual = _stack(testing)
-            predicted = sum(tree.predict(test_bins, test_problem) for tree in trees) > 0
+            training, testing = zip(*(_ranked_fold(events, fold) for _, events in group for fold in TEST_FOLDS))
+            trees = islice(boost(*_stack(training), DEPTH), TREES)
+            test_ranks, test_problem, actual = _stack(testing)
+            predicted = sum(tree.predict(test_ranks, test_problem) for tree in trees) > 0
             yield pd.DataFrame(
                 {
                     "instrument_id": np.repeat([instrument for instrument, _ in group], len(TEST_FOLDS)),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewake.ml.ensembles import BOOSTED_TREES, Ensemble, ModelStore, Setting, fit_ensembles, with_predictions
+from ratewake.ml.ensembles import BOOSTED_TREES, ModelStore, Setting, fit_ensembles
 from ratewake.ml.folds import FINAL_FOLD, TEST_FOLDS, fold_size, read_walk_forward, with_model_inputs
+from ratewake.operators.frames import union_all
 from ratewake.operators.quality import GATE
 from ratewake.plans.gold import read_gated_features
 from ratewake.session import materialize_and_measure
@@ -14,10 +15,17 @@ BACKTEST_SETTING = Setting(BOOSTED_TREES, n_estimators=50, max_depth=3)
 FINAL_SETTING = Setting(BOOSTED_TREES, n_estimators=100, max_depth=3)
 
 
+def _none_scored(rows: DataFrame) -> DataFrame:
+    return rows.where(F.lit(False)).withColumns({"probability": F.lit(0.0), "prediction": F.lit(0)})
+
+
 def backtest(rows: DataFrame, setting: Setting = BACKTEST_SETTING) -> DataFrame:
     """Predict each tested walk-forward row with a model that saw only the rows before its fold."""
-    models = {row.fold: Ensemble.from_row(row) for row in fit_ensembles(rows, [setting], TEST_FOLDS).collect()}
-    scored = with_predictions(rows.where(F.col("test_fold").isNotNull()), models, F.col("test_fold"))
+    if rows.isEmpty():
+        scored = _none_scored(rows)
+    else:
+        fitted = fit_ensembles(rows, [setting], TEST_FOLDS)
+        scored = union_all(fitted[fold, setting].score(rows.where(F.col("test_fold") == fold)) for fold in TEST_FOLDS)
     return scored.select("instrument_id", "event_date", "test_fold", "label", "probability", "prediction")
 
 
@@ -27,13 +35,11 @@ def fit_and_score(gated: DataFrame, store: ModelStore, model_id: str, setting: S
     if fold_size(found["training"]):
         # All rows train the final model, so they need not be put in order first.
         training = rows.where(GATE).withColumn("test_fold", F.lit(None).cast("int"))
-        store.save(fit_ensembles(training, [setting], [FINAL_FOLD]), F.lit(model_id))
-        models = {FINAL_FOLD: store.load(model_id)}
+        store.save({model_id: fit_ensembles(training, [setting], [FINAL_FOLD])[FINAL_FOLD, setting]})
+        scored = store.load(model_id).score(rows)
     else:
-        rows, models = rows.where(F.lit(False)), {}
-    return with_predictions(rows, models, F.lit(FINAL_FOLD)).select(
-        "instrument_id", "event_date", F.col(GATE).alias("in_training"), "probability", "prediction"
-    )
+        scored = _none_scored(rows)
+    return scored.select("instrument_id", "event_date", F.col(GATE).alias("in_training"), "probability", "prediction")
 
 
 def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

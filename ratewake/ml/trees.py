@@ -1,7 +1,6 @@
-"""Grow small decision trees from counts of binned features. This is the part that runs inside a task.
+"""Boosted trees for many tiny, independent problems at once, inside one task.
 
-A sample stands for ``rows`` training rows with the same bins, of which ``positives`` have label 1.
-Samples may belong to several independent problems, which are then grown in the same array operations.
+A sample's features are ranks among the training values of its problem, so a split can fall between any two of them.
 """
 
 from collections.abc import Iterator
@@ -9,12 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Bin 0 holds missing values; the others hold equal shares of a feature's training values.
-QUANTILE_BINS = 16
-BINS = QUANTILE_BINS + 1
+from ratewake.ml.ensembles import LEARNING_RATE, SEED
 
-SEED = 42
-LEARNING_RATE = 0.1
 L2_PENALTY = 1.0
 MIN_LEAF_WEIGHT = 1.0
 
@@ -22,40 +17,40 @@ MIN_LEAF_WEIGHT = 1.0
 class Tree(NamedTuple):
     """One complete binary tree per problem. Node 1 is the root, and node ``n`` splits in ``2n``, ``2n + 1``.
 
-    A value above the threshold goes right; all others, missing ones included, go left.
+    A rank above the threshold goes right, and all others go left.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     leaf: np.ndarray
 
-    def descend(self, values: np.ndarray, problem: np.ndarray | int, node: np.ndarray) -> np.ndarray:
-        value = values[np.arange(len(values)), self.feature[problem, node]]
-        return 2 * node + (value > self.threshold[problem, node])
+    def descend(self, ranks: np.ndarray, problem: np.ndarray, node: np.ndarray) -> np.ndarray:
+        rank = ranks[np.arange(len(ranks)), self.feature[problem, node]]
+        return 2 * node + (rank > self.threshold[problem, node])
 
-    def predict(self, values: np.ndarray, problem: np.ndarray | int = 0) -> np.ndarray:
+    def predict(self, ranks: np.ndarray, problem: np.ndarray) -> np.ndarray:
         leaves = self.leaf.shape[1]
-        node = np.ones(len(values), dtype=np.intp)
+        node = np.ones(len(ranks), dtype=np.intp)
         for _ in range(leaves.bit_length() - 1):
-            node = self.descend(values, problem, node)
+            node = self.descend(ranks, problem, node)
         return self.leaf[problem, node - leaves]
 
 
 def _grow(
-    bins: np.ndarray, problem: np.ndarray, residual: np.ndarray, weight: np.ndarray, candidates: list[np.ndarray]
-) -> tuple[Tree, np.ndarray]:
-    """The trees that best fit the residuals, given each level's candidate features, and their outputs."""
-    problems, leaves = problem.max() + 1, 2 ** len(candidates)
+    ranks: np.ndarray, problem: np.ndarray, residual: np.ndarray, weight: np.ndarray, candidates: list[np.ndarray]
+) -> Tree:
+    """The trees that best fit the residuals, given each level's candidate features."""
+    problems, leaves, values = problem.max() + 1, 2 ** len(candidates), ranks.max() + 1
     shape = (problems, leaves)
-    tree = Tree(np.zeros(shape, np.intp), np.zeros(shape, np.intp), np.zeros(shape))
-    node = np.ones(len(bins), dtype=np.intp)
+    tree = Tree(np.zeros(shape, np.intp), np.zeros(shape), np.zeros(shape))
+    node = np.ones(len(ranks), dtype=np.intp)
     for level, features in enumerate(candidates):
         width, count = 2**level, len(features)
         group = problem * width + node - width
-        slot = ((group[:, None] * count + np.arange(count)) * BINS + bins[:, features]).ravel()
+        slot = ((group[:, None] * count + np.arange(count)) * values + ranks[:, features]).ravel()
         left_sum, left_weight = (
-            np.bincount(slot, np.repeat(column, count), problems * width * count * BINS)
-            .reshape(problems, width, count, BINS)
+            np.bincount(slot, np.repeat(column, count), problems * width * count * values)
+            .reshape(problems, width, count, values)
             .cumsum(axis=-1)
             for column in (residual, weight)
         )
@@ -67,37 +62,23 @@ def _grow(
             - all_sum**2 / (all_weight + L2_PENALTY)
         )
         gain = (gain * (np.minimum(left_weight, right_weight) >= MIN_LEAF_WEIGHT)).reshape(problems, width, -1)
-        best_feature, best_bin = np.divmod(gain.argmax(axis=-1), BINS)
+        best_feature, best_rank = np.divmod(gain.argmax(axis=-1), values)
         tree.feature[:, width : 2 * width] = features[best_feature]
-        # No bin lies above the last, so a node that is not worth splitting sends all its samples left.
-        tree.threshold[:, width : 2 * width] = np.where(gain.max(axis=-1) > 0, best_bin, BINS - 1)
-        node = tree.descend(bins, problem, node)
+        # A node that is not worth splitting sends all its samples left.
+        tree.threshold[:, width : 2 * width] = np.where(gain.max(axis=-1) > 0, best_rank, np.inf)
+        node = tree.descend(ranks, problem, node)
     slot = problem * leaves + node - leaves
     leaf_sum, leaf_weight = (np.bincount(slot, column, tree.leaf.size) for column in (residual, weight))
-    value = leaf_sum / (leaf_weight + L2_PENALTY)
-    return tree._replace(leaf=value.reshape(shape)), value[slot]
+    return tree._replace(leaf=(LEARNING_RATE * leaf_sum / (leaf_weight + L2_PENALTY)).reshape(shape))
 
 
-def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-margin))
-
-
-def boost(bins: np.ndarray, problem: np.ndarray, rows: np.ndarray, positives: np.ndarray, depth: int) -> Iterator[Tree]:
+def boost(ranks: np.ndarray, problem: np.ndarray, labels: np.ndarray, depth: int) -> Iterator[Tree]:
     """Gradient-boosted trees for the logistic loss. Their outputs add up to the log odds of label 1."""
-    random, margin = np.random.default_rng(SEED), np.zeros(len(bins))
+    random, margin = np.random.default_rng(SEED), np.zeros(len(ranks))
     while True:
-        chance = sigmoid(margin)
+        chance = 1 / (1 + np.exp(-margin))
         # Every feature is tried; their order only decides between equally good splits.
-        candidates = [random.permutation(bins.shape[1]) for _ in range(depth)]
-        tree, step = _grow(bins, problem, positives - rows * chance, rows * chance * (1 - chance), candidates)
-        margin += LEARNING_RATE * step
-        yield tree._replace(leaf=LEARNING_RATE * tree.leaf)
-
-
-def bag(bins: np.ndarray, problem: np.ndarray, rows: np.ndarray, positives: np.ndarray, depth: int) -> Iterator[Tree]:
-    """Random-forest trees on Poisson bootstraps. Each estimates the chance of label 1, less one half."""
-    random, features = np.random.default_rng(SEED), bins.shape[1]
-    while True:
-        ups, downs = random.poisson(positives), random.poisson(rows - positives)
-        candidates = [random.permutation(features)[: int(np.ceil(np.sqrt(features)))] for _ in range(depth)]
-        yield _grow(bins, problem, (ups - downs) / 2, ups + downs, candidates)[0]
+        candidates = [random.permutation(ranks.shape[1]) for _ in range(depth)]
+        tree = _grow(ranks, problem, labels - chance, chance * (1 - chance), candidates)
+        margin += tree.predict(ranks, problem)
+        yield tree

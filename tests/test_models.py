@@ -3,19 +3,16 @@ from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from ratewake.datasets import GOLD_FEATURES
 from ratewake.governance.manifests import ManifestStore
-from ratewake.ml import sweep, trees
+from ratewake.ml import ensembles, sweep, trees
 from ratewake.ml.baselines import score_baselines
-from ratewake.ml.binning import bin_limits, count_cells
 from ratewake.ml.ensembles import ModelStore, Setting, fit_ensembles
-from ratewake.ml.folds import FEATURES, FINAL_FOLD, TEST_FOLDS, read_walk_forward, walk_forward
+from ratewake.ml.folds import FEATURES, FINAL_FOLD, TEST_FOLDS, walk_forward
 from ratewake.ml.per_instrument import evaluate_each_instrument, per_instrument_models
-from ratewake.ml.scoring import BACKTEST_SETTING, backtest, final_model_scoring, fit_and_score, walk_forward_predictions
+from ratewake.ml.scoring import backtest, final_model_scoring, fit_and_score, walk_forward_predictions
 from ratewake.session import small_frame
 from tests.rows import contract, day, table
 from tests.support import assert_same_rows, lookup, stated, tuples
@@ -37,39 +34,39 @@ def gold(spark, records):
     return small_frame(spark, records, GOLD_FEATURES.schema)
 
 
-def test_counted_cells_grow_the_same_trees_as_their_rows():
-    source = np.random.default_rng(0)
-    bins = source.integers(0, 4, (500, 3))
-    labels = (source.random(500) < (bins[:, 0] + bins[:, 1]) / 6).astype(int)
-    cells, cell_of = np.unique(bins, axis=0, return_inverse=True)
-    by_row = trees.boost(bins, np.zeros(500, int), np.ones(500), labels, 3)
-    by_cell = trees.boost(cells, np.zeros(len(cells), int), np.bincount(cell_of), np.bincount(cell_of, labels), 3)
-    margins = [sum(tree.predict(bins) for tree in islice(grown, 20)) for grown in (by_row, by_cell)]
-    np.testing.assert_allclose(*margins)
-
-
 def test_the_first_split_is_the_best_of_all():
     source = np.random.default_rng(1)
-    bins, labels = source.integers(0, trees.BINS, (300, 4)), source.integers(0, 2, 300)
+    ranks, labels = source.integers(0, 200, (300, 4)), source.integers(0, 2, 300)
 
     def merit(split):
-        right = bins[:, split[0]] > split[1]
+        right = ranks[:, split[0]] > split[1]
         return sum((labels[side] - 0.5).sum() ** 2 / (side.sum() / 4 + trees.L2_PENALTY) for side in (right, ~right))
 
-    stump = next(trees.boost(bins, np.zeros(300, int), np.ones(300), labels, 1))
-    assert (stump.feature[0, 1], stump.threshold[0, 1]) == max(np.ndindex(4, trees.BINS), key=merit)
+    stump = next(trees.boost(ranks, np.zeros(300, int), labels, 1))
+    assert (stump.feature[0, 1], stump.threshold[0, 1]) == max(np.ndindex(4, 200), key=merit)
+
+
+def test_a_label_in_the_top_fortieth_of_a_feature_is_learned_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 2_000)
+    records = [one | {"return_1d": 1.0 if one["pre_close"] > 200.95 else -1.0} for one in events(6_000)]
+    predicted = backtest(walk_forward(gold(spark, records)).rows, Setting("primary", 5, 3)).toPandas()
+    assert predicted.prediction[predicted.label == 1].mean() > 0.85
+    assert predicted.label[predicted.prediction == 1].mean() > 0.85
 
 
-def test_more_rows_do_not_mean_more_cells(spark):
-    rows = walk_forward(gold(spark, events(60))).rows
-    many = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500))))
-    few_cells, many_cells = (count_cells(one, bin_limits(one, [FINAL_FOLD])) for one in (rows, many))
-    assert tuples(many_cells, "train_rows") == [(500 * count,) for (count,) in tuples(few_cells, "train_rows")]
+def test_a_seventh_feature_trains_and_first_trees_equal_a_shorter_fit(spark):
+    rows = walk_forward(gold(spark, events(120, rises=lambda n: n % 7 < 3))).rows
+    rows, features = rows.withColumn("weekday", F.weekday("event_date")), [*FEATURES, "weekday"]
+    short, long, forest = Setting("primary", 2, 2), Setting("primary", 6, 2), Setting("secondary", 30, 4)
+    together = fit_ensembles(rows, [short, long, forest], [FINAL_FOLD], features=features, max_bins=500)
+    alone = fit_ensembles(rows, [short], [FINAL_FOLD], features=features, max_bins=500)
+    assert all(ensemble.score(rows).where("prediction != label").isEmpty() for ensemble in together.values())
+    assert_same_rows(together[FINAL_FOLD, short].score(rows), alone[FINAL_FOLD, short].score(rows))
 
 
-def test_features_that_allow_too_many_cells_are_refused(spark):
-    with pytest.raises(ValueError, match="cells per fold"):
-        count_cells(gold(spark, []), {FINAL_FOLD: np.zeros((len(FEATURES), trees.BINS))})
+def test_an_instruments_trees_split_between_any_two_values(spark):
+    records = [one | {"return_1d": 1.0 if one["pre_close"] > 200.95 else -1.0} for one in events(3_000)]
+    assert evaluate_each_instrument(gold(spark, records)).first().f1 > 0.9
 
 
 def test_the_remainder_only_trains_and_the_majority_rule_says_no_on_a_tie(spark):
@@ -93,10 +90,6 @@ def test_the_backtest_learns_an_interaction_without_seeing_later_labels(spark):
     predicted = backtest(rows).toPandas()
     assert len(predicted) == 500 and (predicted.prediction == predicted.label).mean() > 0.95
 
-    # Scoring binned cells and scoring the rows themselves must agree.
-    tallies = lookup(fit_ensembles(rows, [BACKTEST_SETTING], TEST_FOLDS), "fold", "predicted_positives")
-    assert tallies == predicted.groupby("test_fold").prediction.sum().to_dict()
-
     flipped = records[:300] + [one | {"return_1d": -one["return_1d"]} for one in records[300:]]
     again = backtest(walk_forward(gold(spark, flipped).repartition(3)).rows).toPandas()
     both = predicted.merge(again, on=["event_date", "test_fold"])
@@ -109,7 +102,7 @@ def test_a_saved_model_scores_held_rows_too(spark, warehouse):
     scored = fit_and_score(rows, ModelStore(warehouse), "m1").join(rows, ["instrument_id", "event_date"])
     held = scored.where(~F.col("in_training")).toPandas()
     assert len(held) == 100 and (held.prediction == (held.return_1d > 0)).mean() > 0.95
-    assert len(ModelStore(warehouse).load("m1").trees) == 100
+    assert ModelStore(warehouse).load("m1").model.getNumTrees == 100
     with pytest.raises(LookupError):
         ModelStore(warehouse).load("other")
 
@@ -159,16 +152,6 @@ def test_models_keep_up_with_the_direction_rule_on_the_given_tables(spark, large
     assert [row for row in settings if row.is_best] == [best] and best.accuracy >= expected["rule"] - 0.05
 
 
-def test_boosting_on_counts_is_as_accurate_as_mllib_on_rows(spark, large_dir):
-    rows, is_tested = read_walk_forward(spark, large_dir).rows, F.col("test_fold").eqNullSafe(5)
-    accuracy = F.avg((F.col("prediction") == F.col("label")).cast("int"))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.fillna(-1, FEATURES))
-    by_mllib = GBTClassifier(maxIter=20, maxDepth=3, seed=42).fit(vectors.where(~is_tested)).transform(vectors)
-    by_counts = backtest(rows, Setting("primary", 20, 3))
-    own, theirs = (scored.where(is_tested).agg(accuracy).first()[0] for scored in (by_counts, by_mllib))
-    assert own >= theirs - 0.02
-
-
 def test_the_final_model_scores_every_given_event(spark, small_dir):
     expected = stated(small_dir, "build_gold_features").to_pandas()
     scored = final_model_scoring(spark, small_dir).toPandas().merge(expected, on=["instrument_id", "event_date"])
