@@ -2,32 +2,50 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.functions.arrays import let
 from ratewake.functions.text import concat
+from ratewake.operators.frames import evaluate_once
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
 # JSON text never holds a raw control character, so one can stand in for an escaped backslash.
 _BACKSLASH_STAND_IN = "\x01"
 
+# Spark's parser gives up on a single text of 20 million characters, and on a document of 128 MiB once parsed.
+# A document below this length can reach neither limit.
+_ALWAYS_PARSABLE_CHARS = 2**24
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object without repeated keys; otherwise null.
 
-    Spark's parsers stop after the first value and ignore what follows. Parsing ``[text, hash]``
-    instead finds the text's hash in second place only if nothing followed.
+def _parse_document(text: Column) -> Column:
+    """Spark's parsers stop after the first value and ignore what follows.
+
+    Parsing ``[text, hash]`` instead finds the text's hash in second place only if nothing followed.
     """
     seal = F.xxhash64(text)
-    whole = let(
-        F.try_parse_json(concat("[", text, ",", seal.cast("string"), "]")),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "long") == seal, value_at(pair, "$[0]")),
-    )
+
+    def first_of(pair: Column) -> Column:
+        is_too_large = pair.isNull() & (F.length(text) > _ALWAYS_PARSABLE_CHARS) & F.json_object_keys(text).isNotNull()
+        refusal = F.raise_error(concat("a JSON document is too large to be parsed; its SHA-256 is ", sha256(text)))
+        is_whole = F.try_variant_get(pair, "$[1]", "long") == seal
+        return F.when(is_too_large, refusal).when(is_whole, value_at(pair, "$[0]"))
+
+    whole = let(F.try_parse_json(concat("[", text, ",", seal.cast("string"), "]")), first_of)
     return F.when(text.rlike(r"\A\s*\{"), whole)
 
 
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``document``: column ``text`` as a variant if it is exactly one JSON object, and otherwise null.
+
+    Of a repeated key the last value counts; Spark has only a session setting for that, which is switched on here.
+    A document that is too large for the parser fails the job, rather than passing for a malformed one.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return evaluate_once(rows, document=_parse_document(F.col(text)))
+
+
 def value_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "variant")
 
@@ -37,6 +55,11 @@ def list_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
+def members_at(document: Column, path: str) -> Column:
+    """The JSON object at ``path`` as a map of variants, null for any other type."""
+    return F.try_variant_get(document, path, "map<string,variant>")
+
+
 def spelling_at(document: Column, path: str) -> Column:
     """The value at ``path``, of any type, as text. Cheaper than :func:`text_at` for comparing with a word."""
     return F.try_variant_get(document, path, "string")

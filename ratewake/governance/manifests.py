@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewake.datasets import TEXT, columns
 from ratewake.functions.dates import format_instant, parse_instant, utc_day
-from ratewake.functions.documents import canonical_json, parse_document, sha256, spelling_at, value_at
+from ratewake.functions.documents import canonical_json, sha256, spelling_at, value_at, with_document
 from ratewake.functions.text import concat, escapes_folder, is_empty, is_path_segment, matches
 from ratewake.functions.verdicts import any_of, first_match
 from ratewake.governance.contracts import DATASET_ID
@@ -110,9 +110,8 @@ def is_bad_lineage() -> Column:
 def verify_manifests(manifests: DataFrame) -> DataFrame:
     """Each stored lineage manifest with its ``verdict`` and its record's fields as columns."""
     document, text = F.col("document"), F.col("record_text")
-    parsed = evaluate_once(spread_if_compact(manifests, "manifest_path"), document=parse_document(F.col("manifest")))
     parsed = evaluate_once(
-        parsed,
+        with_document(spread_if_compact(manifests, "manifest_path"), "manifest"),
         record_text=F.to_json(value_at(document, "$.record")),
         claimed_sha256=spelling_at(document, "$.record_sha256"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.arrays import has_items, has_null, last_where, let
 from ratewake.functions.dates import MICROS_PER_SECOND
-from ratewake.functions.documents import is_number_at, list_at, parse_document, spelling_at, text_at
+from ratewake.functions.documents import is_number_at, list_at, spelling_at, text_at, with_document
 from ratewake.functions.numbers import parse_count
 from ratewake.functions.text import empty_to_null, matches
 from ratewake.functions.verdicts import first_match
@@ -15,10 +15,13 @@ from ratewake.sources.inputs import read_input
 _RUN = "$.data.runOrError"
 _LIST_OF_TEXTS = r'\[(?:"(?:[^"\\]++|\\.)*+",?+)++\]'
 
+# The first and the last microsecond of the years 1 to 9999, counted from 1970.
+_POSSIBLE_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
+
 
 def _instant_at(document: Column, path: str) -> Column:
     micros = (F.try_variant_get(document, path, "decimal(19,6)") * MICROS_PER_SECOND).try_cast("long")
-    return F.when(is_number_at(document, path), F.timestamp_micros(micros))
+    return F.when(is_number_at(document, path) & micros.between(*_POSSIBLE_MICROS), F.timestamp_micros(micros))
 
 
 def _asset_key(materialization: Column) -> Column:
@@ -34,8 +37,7 @@ def parse_runs(payloads: DataFrame) -> DataFrame:
     ``assets`` and ``asset_keys`` hold an ``ok`` run's materializations, for :func:`materializations`.
     """
     document, keys = F.col("document"), F.col("asset_keys")
-    runs = spread_if_compact(payloads.dropDuplicates(["run_id"]), "run_id")
-    runs = evaluate_once(runs, document=parse_document(F.col("payload")))
+    runs = with_document(spread_if_compact(payloads.dropDuplicates(["run_id"]), "run_id"), "payload")
     bad_answer = first_match(
         {
             "unreadable": document.isNull(),

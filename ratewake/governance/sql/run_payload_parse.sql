@@ -11,6 +11,7 @@ WITH answers AS (
     SELECT *, found ->> '$.jobName' AS job_name, found ->> '$.status' AS status,
            list_transform([found -> '$.startTime', found -> '$.endTime'],
                lambda seconds: CASE WHEN json_type(seconds) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                                     AND floor(TRY_CAST(seconds AS DOUBLE)) BETWEEN -62135596800 AND 253402300799
                                     THEN make_timestamptz((seconds::VARCHAR::DECIMAL(24, 6) * 1000000)::BIGINT)
                                END) AS times
     FROM answers

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.datasets import DOUBLE, TEXT, columns
-from ratewake.functions.arrays import or_empty
-from ratewake.functions.documents import list_at, parse_document, text_at
+from ratewake.functions.arrays import has_repeat, let, or_empty
+from ratewake.functions.documents import list_at, members_at, text_at, with_document
 from ratewake.functions.numbers import parse_number
 from ratewake.functions.text import empty_to_null, matches
 from ratewake.operators.frames import evaluate_once
@@ -20,11 +20,24 @@ _PERIODS = "$.structure.dimensions.observation[0].values"
 _POSITION = "0|[1-9][0-9]*"
 
 
+def _members(parsed: Column) -> Column:
+    """The entries of a map that was read from JSON. A repeated key keeps its first place and its last value."""
+
+    def without_repeats(entries: Column) -> Column:
+        def last_of(key: Column) -> Column:
+            return F.element_at(entries, -F.array_position(F.reverse(entries["key"]), key).cast("int"))
+
+        resolved = F.transform(F.array_distinct(entries["key"]), last_of)
+        return F.when(has_repeat(entries["key"]), resolved).otherwise(entries)
+
+    return let(or_empty(F.map_entries(parsed)), without_repeats)
+
+
 def _observations(series: Column, periods: Column) -> Column:
     """The observations of one ``(key, JSON text)`` series, each with the period at its position."""
-    by_position = F.from_json(series["value"], _SERIES_SCHEMA)["observations"]
+    is_object = members_at(F.try_element_at("typed_series", series["key"]), "$.observations").isNotNull()
     return F.transform(
-        or_empty(F.map_entries(by_position)),
+        _members(F.when(is_object, F.from_json(series["value"], _SERIES_SCHEMA)["observations"])),
         lambda entry: F.struct(
             series["key"].alias("series_key"),
             F.get(periods, F.when(matches(entry["key"], _POSITION), entry["key"].try_cast("int"))).alias("period"),
@@ -40,12 +53,12 @@ def flatten_rate_documents(documents: DataFrame) -> DataFrame:
     Dates are looked up before the explode, which keeps the list of periods out of the exploded rows.
     """
     carried = [column for column in documents.columns if column != "content"]
-    documents = evaluate_once(documents, document=parse_document(F.col("content")))
-    # Variants sort their keys; maps read by from_json keep the order of the document.
-    series = F.from_json(F.get_json_object("content", _SERIES), "map<string,string>")
+    # Variants know each value's type but sort their keys; maps read by from_json keep the order of the document.
+    data_set = F.get(F.from_json("content", "dataSets array<string>")["dataSets"], 0)
     documents = evaluate_once(
-        documents,
-        series=F.when(F.col("document").isNotNull(), F.map_entries(series)),
+        with_document(documents, "content"),
+        series=_members(F.from_json(data_set, "series map<string,string>")["series"]),
+        typed_series=members_at(F.col("document"), _SERIES),
         periods=list_at(F.col("document"), _PERIODS),
     )
     observations = F.flatten(F.transform("series", lambda one: _observations(one, F.col("periods"))))

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 
 from ratewake.plans.deliveries import BARS, RATES, daily_rejections, fingerprints, is_row
@@ -73,6 +74,23 @@ def test_a_malformed_document_gives_no_rows_and_stops_no_other(spark):
     assert tuples(rows, "delivery_id") == [(1,)]
 
 
+def test_a_repeated_key_keeps_its_first_place_and_its_last_value(spark):
+    document = """{"header": {"a": 1, "a": 2}, "dataSets": [], "dataSets": [{"series": {"x": {}}, "series": {
+        "b": {"observations": {"0": [9]}}, "a": {"observations": {"0": [9]}, "observations": {"0": [3]}},
+        "c": {"observations": {"0": [9]}, "observations": 7}, "b": {"observations": {"1": [9], "0": [2], "1": [1]}}
+        }}, 5], "structure": {"dimensions": {"observation": [{"values": [{"id": "old", "id": "new"}]}]}}}"""
+    found = tuples(parsed(spark, RATES, document), "row_seq", "series_key", "raw.*")
+    assert found == [(1, "b", None, 1.0), (2, "b", "new", 2.0), (3, "a", "new", 3.0)]
+
+
+def test_series_given_as_text_hold_no_observations(spark):
+    one = {"observations": {"0": [1]}}
+    variants = [{"s": one}, json.dumps({"s": one}), {"s": json.dumps(one)}, {"s": {"observations": '{"0": [1]}'}}]
+    documents = [json.dumps({"dataSets": [{"series": series}]}) for series in variants]
+    documents.append(json.dumps({"dataSets": [json.dumps({"series": {"s": one}})]}))
+    assert tuples(parsed(spark, RATES, *documents), "delivery_id") == [(1,)]
+
+
 def test_rate_limits_are_inclusive(spark):
     document = rate_document([day(0), day(0), "3024-01-01", "2024"], {"0": [-5], "1": [20], "2": [20.01], "3": [None]})
     reasons = lookup(RATES.rows(deliveries(spark, RATES, document)), "row_seq", "rejection_reason")

@@ -2,6 +2,7 @@ import json
 from datetime import UTC, date, datetime
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -69,11 +70,29 @@ def test_object_locations(spark):
     assert_maps(spark, lambda x: F.concat_ws("|", *text.object_location(x).values()), cases)
 
 
+def parsed(spark, texts, result):
+    rows = small_frame(spark, [{"n": n, "x": x} for n, x in enumerate(texts)], columns(n=INT, x=TEXT))
+    return list(lookup(documents.with_document(rows, "x").withColumn("y", result), "n", "y").values())
+
+
 def test_a_document_is_exactly_one_object(spark):
     # Made-up JSON, corrupted on purpose.
     broken = [None, "", "[]", "null", '{"a":1', '{"a":1} x', '{"a":1}]', '{"a":1},{}', "{'a':1}", '{"a":NaN}']
     cases = {'{"a":1}': True, ' \n{"a": [1, {}]}\n': True} | dict.fromkeys(broken, False)
-    assert_maps(spark, lambda x: documents.parse_document(x).isNotNull(), cases)
+    assert parsed(spark, cases, F.col("document").isNotNull()) == list(cases.values())
+
+
+def test_the_last_value_of_a_repeated_key_counts_in_any_session(spark):
+    texts = ['{"a": 1, "b": {"c": 2, "c": [3]}, "a": 4}']
+    assert parsed(spark.newSession(), texts, F.to_json("document")) == ['{"a":4,"b":{"c":[3]}}']
+
+
+def test_a_document_too_large_for_the_parser_is_not_called_malformed(spark):
+    oversized = F.concat(F.lit('{"a": 1, "note": "'), F.repeat(F.col("id").cast("string"), 21_000_000))
+    cut_off, whole = (spark.range(1).select(F.concat(oversized, F.lit(end)).alias("x")) for end in ('"', '"}'))
+    assert documents.with_document(cut_off, "x").where("document IS NULL").count() == 1
+    with pytest.raises(Exception, match="too large"):
+        documents.with_document(whole, "x").where("document IS NULL").count()
 
 
 AWKWARD = ["\\", '"', "u", "\\u00C9", "É", "\x7f", "\x01", "\x1f", "\n", "\b", "/", "😀", "\u2028", "AB"]

@@ -34,6 +34,9 @@ def test_a_run_gets_the_first_verdict_that_applies(spark):
         run("bad_assets.number", asset("a"), {"assetKey": {"path": ["shop", 1]}}),
         run("bad_assets.null", None),
         run("no_start", asset("a"), startTime="1733000000"),
+        run("no_start.year_10000", asset("a"), startTime=253402300800),
+        run("ok.year_9999", asset("a"), startTime=253402300799),
+        run("ok.repeated") | {"payload": '{"data":{"a":1,"a":2},' + run("ok.repeated", asset("a"))["payload"][1:]},
     ]
     expected = sorted({(case["run_id"], case["run_id"].partition(".")[0]) for case in cases})
     assert tuples(runs(spark, *cases), "run_id", "verdict") == expected
@@ -112,6 +115,7 @@ def manifest(run_id, dataset_id="shop.a", folder_day="2024-12-01", edits=None, *
 def test_manifests_are_verified_whatever_their_spelling(spark):
     stored = [
         manifest("ok.plain"),
+        manifest("ok.repeated") | {"manifest": '{"record":1,"x":1,"x":2,' + manifest("ok.repeated")["manifest"][1:]},
         manifest("ok.no_version", snapshot_id=None),
         manifest("ok.offset", edits={"evidence_timestamp": "2024-12-02T01:00:00.0+02:00"}),
         manifest("unreadable.null") | {"manifest": None},
