@@ -2,7 +2,9 @@
 
 import posixpath
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,7 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.functions.numbers import total
-from ratewake.session import shared_folder
+from ratewake.session import materialize_and_measure, shared_folder
+
+_BYTES_PER_TASK = 16 * 2**20
+
+# Opening a file costs about as much as reading so many bytes.
+_OPENING_BYTES = 16 * 2**10
+
+# Arrow's names for Hadoop's fs.s3a.* settings.
+_S3_SETTINGS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+}
 
 
 @dataclass(frozen=True)
@@ -58,13 +75,13 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def children(self) -> list[str]:
-        """Sorted names in this folder, without hidden ones; none if the folder is missing."""
+    def children(self, hidden: bool = False) -> list[str]:
+        """Sorted names in this folder, with or without the hidden ones; none if the folder is missing."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if hidden or not name.startswith((".", "_")))
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -93,39 +110,127 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def concatenate(self, parts: Sequence["Location | str"]) -> tuple[int, str]:
+        """Create this file by streaming files and literal texts into it; returns its length and its SHA-256."""
+        security, (file_system, path) = self.spark._jvm.java.security, self._resolve()
+        digest = security.MessageDigest.getInstance("SHA-256")
+        with closing(security.DigestOutputStream(file_system.create(path, False), digest)) as target:
+            for part in parts:
+                if isinstance(part, str):
+                    target.write(part.encode())
+                    continue
+                part_system, part_path = part._resolve()
+                with closing(part_system.open(part_path)) as source:
+                    source.transferTo(target)
+        return file_system.getFileStatus(path).getLen(), bytes(digest.digest()).hex()
+
 
 def read_whole_files(spark: SparkSession, folders: Sequence[Location], **options: str) -> DataFrame:
-    """Each non-empty file in the folders as one ``(path, content)`` row of text."""
+    """Each file in the folders that is neither empty nor hidden, as one ``(path, content)`` row of text."""
     files = spark.read.format("binaryFile").options(**options).load([folder.uri for folder in folders])
     return files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
 
 
-def _arrow_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The session's endpoint and credentials for a bucket, as Arrow takes them."""
+    hadoop = spark._jsc.hadoopConfiguration()
+
+    def setting(name: str) -> str | None:
+        return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}")
+
+    scheme = "http" if setting("connection.ssl.enabled") == "false" else "https"
+    return {"scheme": scheme} | {option: value for name, option in _S3_SETTINGS.items() if (value := setting(name))}
+
+
+def _arrow_file_system(folder: Location) -> tuple[arrow_fs.FileSystem, str]:
+    """How tasks reach an existing folder. Raises unless Arrow finds it too, and so addresses the same store."""
+    uri = folder.qualified()
     scheme, rest = uri.split(":", 1)
     if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+        file_system, root = arrow_fs.LocalFileSystem(), rest
+    elif scheme == "s3a":
+        file_system, root = arrow_fs.S3FileSystem(**s3_options(folder.spark, urlsplit(uri).netloc)), rest.lstrip("/")
+    else:
+        file_system, root = arrow_fs.FileSystem.from_uri(uri)
+    if file_system.get_file_info(root).type != arrow_fs.FileType.Directory:
+        raise FileNotFoundError(uri)
+    return file_system, root
 
 
 def can_name_files(folder: Location) -> bool:
-    """Whether :func:`write_named_files` can reach this folder."""
+    """Whether :func:`write_named_files` and :func:`read_named_files` can reach this existing folder."""
     try:
-        _arrow_file_system(folder.qualified())
+        _arrow_file_system(folder)
     except (pa.ArrowException, OSError):
         return False
     return True
 
 
+def tasks_for(spark: SparkSession, files: int, size: int) -> int:
+    """How many tasks should read so many files of this total size."""
+    return max(spark.sparkContext.defaultParallelism, (size + files * _OPENING_BYTES) // _BYTES_PER_TASK)
+
+
+def read_named_files(files: DataFrame, folder: Location) -> DataFrame:
+    """Add ``content``, the text of the file at each row's ``path`` below ``folder``; null if there is none.
+
+    The task that holds a row opens its file, so nothing is listed and no content is shuffled.
+    """
+    file_system, root = _arrow_file_system(folder)
+
+    def content_of(path: str) -> bytes | None:
+        try:
+            with file_system.open_input_file(posixpath.join(root, path)) as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), start=1):
+                contents.append(content_of(path))
+                size += len(contents[-1] or b"")
+                if size >= _BYTES_PER_TASK or end == batch.num_rows:
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    opened = files.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+    return opened.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def read_every_file(folder: Location, endings: tuple[str, ...]) -> DataFrame:
+    """``(path, content)`` of each file directly in a folder that has one of the endings, even if empty or hidden.
+
+    Where only Spark reaches the folder, empty and hidden files cannot be read, and their content is null.
+    """
+    spark = folder.spark
+    if not can_name_files(folder):
+        names = pa.array([name for name in folder.children(hidden=True) if name.endswith(endings)], pa.string())
+        readable = read_whole_files(spark, [folder]).withColumn("path", F.substring_index("path", "/", -1))
+        return spark.createDataFrame(pa.table({"path": names})).join(readable, "path", "left")
+    file_system, root = _arrow_file_system(folder)
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = file_system.get_file_info(arrow_fs.FileSelector(root))
+        if found := [entry for entry in entries if entry.is_file and entry.base_name.endswith(endings)]:
+            yield pa.RecordBatch.from_pylist([{"path": entry.base_name, "size": entry.size} for entry in found])
+
+    listing = spark.range(0, 1, numPartitions=1).mapInArrow(list_files, "path string, size long")
+    listing, totals = materialize_and_measure(listing, files=F.count("*"), size=total("size"))
+    return read_named_files(listing.select("path").repartition(tasks_for(spark, **totals), "path"), folder)
+
+
 def write_named_files(files: DataFrame, folder: Location) -> int:
     """Write each ``(path, content)`` row as a file of its own below ``folder``; returns how many are there.
 
     Spark's writers choose file names themselves, so executors write these through Arrow. A file
     appears whole and an existing one is left alone, which makes repeated tasks harmless.
     """
-    root_uri = folder.qualified()
+    folder.make_folder()
+    file_system, root = _arrow_file_system(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _arrow_file_system(root_uri)
         for batch in batches:
             for path, content in zip(*(column.to_pylist() for column in batch.columns)):
                 if path.startswith("/") or ".." in path.split("/"):

@@ -4,25 +4,33 @@
     <landing>/receipts/*.parquet                        one row per file: series, arrival time, drop, size
 
 Receipts are committed after their files. Readers start from the receipts, so they never pick up a
-half-written file, notice empty ones, and list only the drops that they need.
+half-written file, notice empty ones, and open only the files that they need.
 """
 
+import json
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewake.datasets import LONG, TEXT, columns
+from ratewake.functions.numbers import total
 from ratewake.functions.text import concat
+from ratewake.operators.lookup import Lookup
 from ratewake.session import small_frame
-from ratewake.sources.files import Location, can_name_files, read_whole_files, write_named_files
+from ratewake.sources.files import (
+    Location,
+    can_name_files,
+    read_named_files,
+    read_whole_files,
+    tasks_for,
+    write_named_files,
+)
 
 # The drop and the delivery id at the end of a file's path.
 _FILE_PATH = r"([^/]+)/(?:delivery_id=)?(-?[0-9]+)(?:\.\w+|/part-[^/]+)$"
 
-_BYTES_PER_TASK = 16 * 2**20
-
 
 class LandingFolder:
     """The landed files of one source. ``delivery_schema`` is what is known of a file besides its content."""
@@ -34,13 +42,16 @@ class LandingFolder:
         self._extension = extension
         self._receipt_schema = StructType([*delivery_schema, *columns(drop_name=TEXT, size_bytes=LONG)])
 
+    def _file_name(self) -> Column:
+        return concat(F.col("delivery_id").cast("string"), f".{self._extension}")
+
     def land(self, deliveries: DataFrame) -> None:
         """Store each row's ``content`` as a file in a new drop. Null content gives an empty file."""
         drop_name = uuid4().hex
         drop = self._drops / drop_name
-        if can_name_files(drop):
-            path = concat(F.col("delivery_id").cast("string"), f".{self._extension}")
-            write_named_files(deliveries.withColumn("path", path), drop)
+        self._drops.make_folder()
+        if can_name_files(self._drops):
+            write_named_files(deliveries.withColumn("path", self._file_name()), drop)
         else:
             # Spark's own writer reaches any file system, at the price of a folder per file.
             deliveries.select("delivery_id", "content").write.partitionBy("delivery_id").text(drop.uri)
@@ -58,30 +69,39 @@ class LandingFolder:
         self._receipts.make_folder()
         return self.spark.readStream.schema(self._receipt_schema).parquet(self._receipts.uri)
 
-    def _files(self, drop_bytes: dict[str, int]) -> DataFrame:
-        """The files of these drops. Spark would start a task for every few dozen; here their size decides."""
-        tasks = max(self.spark.sparkContext.defaultParallelism, sum(drop_bytes.values()) // _BYTES_PER_TASK)
-        files = read_whole_files(self.spark, [self._drops / name for name in drop_bytes], recursiveFileLookup="true")
-        return files.coalesce(tasks).select(
+    def _scan(self, receipts: DataFrame, tasks: int) -> DataFrame:
+        """Where only Spark reaches the files, their drops are scanned whole and joined with the receipts."""
+        wanted = Lookup.of(receipts, drops=F.to_json(F.collect_set("drop_name")))
+        # File scans pass over empty files, so those are known by their receipts alone.
+        deliveries = wanted.rows.where(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
+        if not wanted.count:
+            return deliveries
+        drops = [self._drops / name for name in json.loads(wanted.measured["drops"])]
+        files = read_whole_files(self.spark, drops, recursiveFileLookup="true").select(
             F.regexp_extract("path", _FILE_PATH, 1).alias("drop_name"),
             F.regexp_extract("path", _FILE_PATH, 2).try_cast("long").alias("delivery_id"),
             "content",
         )
+        opened = wanted.join(files.coalesce(tasks), ["delivery_id", "drop_name"], "inner", spread_by="delivery_id")
+        return deliveries.unionByName(opened)
 
     def open(self, receipts: DataFrame) -> DataFrame:
         """The deliveries behind the receipts, each once, with the whole file as ``content``.
 
-        A receipt whose file has vanished gives no row, so it stays pending until the file is back.
+        The receipts are dealt out to tasks, which open exactly their files. A receipt whose file has
+        vanished gives no row, so it stays pending until the file is back.
         """
         details = [name for name in self._receipt_schema.names if name not in ("delivery_id", "received_at")]
-        drop_bytes = dict(receipts.groupBy("drop_name").sum("size_bytes").collect())
+        tasks = tasks_for(self.spark, *receipts.agg(F.count("*"), total("size_bytes")).first())
         earliest = (
-            receipts.groupBy("delivery_id")
+            receipts.repartition(tasks, "delivery_id")
+            .groupBy("delivery_id")
             .agg(F.min(F.struct("received_at", *details)).alias("receipt"))
             .select("delivery_id", "receipt.*")
         )
-        # File scans pass over empty files, so those are known by their receipts alone.
-        deliveries = earliest.where(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
-        if drop_bytes:
-            deliveries = deliveries.unionByName(self._files(drop_bytes).join(earliest, ["delivery_id", "drop_name"]))
-        return deliveries.drop("drop_name", "size_bytes")
+        if can_name_files(self._drops):
+            named = earliest.withColumn("path", concat(F.col("drop_name"), "/", self._file_name()))
+            deliveries = read_named_files(named, self._drops).where(F.col("content").isNotNull())
+        else:
+            deliveries = self._scan(earliest, tasks)
+        return deliveries.drop("drop_name", "size_bytes", "path")

@@ -43,11 +43,12 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column that the table derives from each row."""
+    """A partition column that the table derives from each row, and the columns by which each file is sorted."""
 
     column: str
     data_type: DataType
     value: Callable[[], Column]
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,13 @@ class Version:
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         return [folder for folder in self.folders if _partition_of(folder) in partitions]
 
+    def layers(self) -> dict[str, list[str]]:
+        """The folders of each partition, oldest first. A table without partitions counts as one."""
+        grouped: dict[str, list[str]] = {}
+        for folder in self.folders:
+            grouped.setdefault(_partition_of(folder) if self.partition_column else "", []).append(folder)
+        return grouped
+
 
 def _partition_of(folder: str) -> str:
     return posixpath.basename(folder).partition("=")[2]
@@ -197,6 +205,14 @@ class VersionedTable:
         version = self.version(snapshot_id)
         return self._read_folders(version, version.folders if partitions is None else version.folders_of(partitions))
 
+    def read_near(self, keys: DataFrame, snapshot_id: str | None = None) -> DataFrame:
+        """The adopted rows, and those of the partitions that these keys fall in. The keys must determine them."""
+        version = self.version(snapshot_id)
+        if not self._partitioning or not version.folders:
+            return self.read(version.snapshot_id)
+        values = self._with_partition(keys).select(F.col(self._partitioning.column).cast("string")).distinct()
+        return self._read(version, version.adopted, version.folders_of({value for (value,) in values.collect()}))
+
     def read_appended(self, after: int, until: int) -> DataFrame:
         """The rows appended or adopted between two version numbers, whatever compaction came in between."""
         adopted, folders, parent = [], [], self._load(after)
@@ -232,7 +248,7 @@ class VersionedTable:
         if spec and rebalance:
             rows = rows.hint("rebalance", spec.column)
         rows, observation = observed(rows, {"rows": F.count("*")})
-        folders = self._write(rows)
+        folders = self._write(rows.sortWithinPartitions(spec.column, *spec.order) if spec and spec.order else rows)
         row_count = observation.get["rows"]
         return StagedWrite(folders if row_count else [], row_count)
 
@@ -308,9 +324,20 @@ class VersionedTable:
         return self.commit("append", staged, progress=progress) if staged.row_count else self.create()
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> Version:
-        """Add only the rows whose key the table lacks. Columns that the table does not have are left out."""
+        """Add only the rows whose key the table lacks. Columns that the table does not have are left out.
+
+        The keys must determine the partition, as only the partitions that they fall in are searched.
+        """
         self.create()
-        return self.append(rows.select(*self.schema().names).join(self.read(), list(keys), "left_anti"))
+        stored = self.read_near(rows.select(*keys))
+        return self.append(rows.select(*self.schema().names).join(stored, list(keys), "left_anti"))
+
+    def rewrite(self, folders: Sequence[str], reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Version:
+        """Replace some folders of the current version by one per partition, with what ``reduce`` leaves of them."""
+        if not folders:
+            return self.version()
+        rows = reduce(self._read_folders(self.version(), folders))
+        return self.commit("compact", self.stage(rows), replaces=folders)
 
     def overwrite(self, rows: DataFrame) -> Version:
         """Publish rows as a new full version."""

@@ -115,9 +115,9 @@ class Warehouse:
         for table in self.tables.values():
             table.create()
 
-    def operations(self, name: str, schema: StructType) -> VersionedTable:
+    def operations(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> VersionedTable:
         """A table in which jobs keep their own records."""
-        return VersionedTable(self.root / "operations" / name, schema)
+        return VersionedTable(self.root / "operations" / name, schema, partitioning)
 
     def sql(self, statement: str, layers: Collection[str] = ("bronze", "silver", "gold")) -> DataFrame:
         """Answer a statement in which ``<layer>_<name>`` is the current version of each table.

@@ -2,13 +2,14 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratewake.plans.deliveries import BARS, RATES
 from ratewake.plans.ingest import LoadSummary, delivery_log, ingest, judge
-from ratewake.sources.files import Location, can_name_files
+from ratewake.sources.files import Location, can_name_files, s3_options
 from ratewake.sources.tables import VersionedTable
 from ratewake.sources.warehouse import Warehouse
 from tests.rows import at, bar, day, deliveries, price_file, rate, rate_document, table
@@ -83,6 +84,38 @@ def test_a_stop_before_any_commit_neither_loses_nor_repeats_rows(spark, warehous
     assert tuples(delivery_log(restarted, BARS).read(), "status") == [("ok",)]
 
 
+def test_no_shuffle_carries_content_and_a_rerun_opens_only_pending_files(spark, folder, warehouse, landing):
+    landing.land(deliveries(spark, BARS, GOOD, {"content": GOOD, "delivery_id": 2**16, "instrument_id": 2}))
+    plan = landing.open(landing.receipts())._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan[plan.index("Exchange") :]
+
+    ingest(warehouse, BARS, landing, receipts=landing.receipts().where("delivery_id = 1"))
+    assert delivery_log(warehouse, BARS).read_near(landing.receipts().where("delivery_id > 1")).inputFiles() == []
+    # Opening the loaded file again would now fail.
+    [loaded] = Path(folder.uri).rglob("1.csv")
+    loaded.rename(loaded.with_suffix(".loaded"))
+    loaded.mkdir()
+    assert ingest(warehouse, BARS, landing) == LoadSummary(deliveries=1, appended_rows=2, rejected_rows=1)
+
+
+def test_a_vanished_file_stays_pending_until_it_is_back(spark, folder, warehouse, landing):
+    landing.land(deliveries(spark, BARS, GOOD))
+    [file] = Path(folder.uri).rglob("1.csv")
+    away = file.rename(file.with_suffix(".away"))
+    assert ingest(warehouse, BARS, landing) == LoadSummary()
+    away.rename(file)
+    assert ingest(warehouse, BARS, landing).deliveries == 1
+
+
+def test_tasks_get_the_sessions_object_store_settings(spark):
+    # The endpoint and the keys are made up.
+    settings = {"endpoint": "store.example", "access.key": "a", "secret.key": "b", "connection.ssl.enabled": "false"}
+    for name, value in settings.items():
+        spark._jsc.hadoopConfiguration().set(f"fs.s3a.bucket.private.{name}", value)
+    expected = {"scheme": "http", "endpoint_override": "store.example", "access_key": "a", "secret_key": "b"}
+    assert s3_options(spark, "private") == expected and s3_options(spark, "other") == {"scheme": "https"}
+
+
 def test_a_file_system_that_only_spark_can_reach(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./mounted", tmp_path.as_uri())
     root = Location(spark, "viewfs://lake/mounted")
