@@ -2,14 +2,16 @@
 
 A merged Silver table keeps, beside each day's values, the load order of the Bronze row that they came
 from. That makes merging independent of the order in which rows arrive and of how often they do.
+A merge stores only the rows that it adds or alters, as a new revision, and readers take the last one of each day.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewake.datasets import (
     BRONZE_BARS,
@@ -17,6 +19,7 @@ from ratewake.datasets import (
     DATE,
     GOLD_FEATURES,
     INT,
+    LONG,
     SILVER_BARS,
     SILVER_RATES,
     TEXT,
@@ -25,19 +28,24 @@ from ratewake.datasets import (
 )
 from ratewake.defaults import HALF_YEAR_CLOSE, THIRD_QUARTER_CLOSE
 from ratewake.operators.frames import broadcast_if_small, size_in_bytes
-from ratewake.operators.series import DAY
+from ratewake.operators.quality import with_gate
+from ratewake.operators.series import DAY, latest_per_day
 from ratewake.plans import silver
-from ratewake.plans.gold import event_features
-from ratewake.session import materialize_and_measure, small_frame
+from ratewake.plans.gold import event_features, gated_features
+from ratewake.session import concurrently, materialize_and_measure, small_frame
 from ratewake.sources.files import Location
 from ratewake.sources.inputs import read_input
-from ratewake.sources.tables import Partitioning, Progress, VersionedTable
+from ratewake.sources.tables import Partitioning, Progress, Version, VersionedTable
+from ratewake.sources.warehouse import Warehouse
 
 BY_QUARTER = Partitioning("observation_quarter", DATE, lambda: F.trunc(DAY, "quarter"))
 BY_EVENT_YEAR = Partitioning("event_year", INT, lambda: F.year("event_date"))
 
 GOLD_KEY = ["instrument_id", "event_date"]
 
+# Once a quarter has more layers of changes than this, they are folded into one. Its first layer is left alone.
+MOST_LAYERS = 16
+
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _MICROSECOND = timedelta(microseconds=1)
 _MERGED_UNTIL = "bronze_merged_until_micros"
@@ -78,7 +86,28 @@ class MergedSilver:
         no_rows = rules.readings(small_frame(location.spark, [], rules.bronze.schema))
         self._reading = no_rows.drop(self.key).columns
         self._stored = rules.derive(no_rows).schema.toNullable()
-        self.table = VersionedTable(location, self._stored, BY_QUARTER)
+        revised = StructType([*self._stored]).add("revision", LONG)
+        self.table = VersionedTable(location, revised, replace(BY_QUARTER, order=(self.key, DAY)))
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, rules: SeriesRules) -> "MergedSilver":
+        return cls(warehouse.root / "silver" / f"merged_{rules.bronze.subject}", rules)
+
+    def _last_revisions(self, rows: DataFrame) -> DataFrame:
+        return latest_per_day(rows, [self.key], ["revision"])
+
+    def read(self) -> DataFrame:
+        """One row per series and day. Quarters that have a single layer are read as they are."""
+        version = self.table.version()
+        layered = {quarter for quarter, folders in version.layers().items() if len(folders) > 1}
+        plain = self.table.read_written(version.snapshot_id, version.layers().keys() - layered)
+        resolved = self._last_revisions(self.table.read_written(version.snapshot_id, layered))
+        return plain.unionByName(resolved).select(*self._stored.names)
+
+    def compact(self) -> None:
+        """Fold every quarter into a single layer."""
+        layers = self.table.version().layers().values()
+        self.table.rewrite([folder for own in layers if len(own) > 1 for folder in own], self._last_revisions)
 
     def _stored_context(self, fresh: DataFrame) -> DataFrame:
         """The stored rows on which a recomputation from each series' first fresh day, ``start``, depends.
@@ -93,10 +122,14 @@ class MergedSilver:
             starts,
             first_quarter=F.trunc(F.add_months(F.min("start"), -1), "quarter").cast("string"),
             size=size_in_bytes(starts, *starts.columns),
+            first_key=F.min(self.key),
+            last_key=F.max(self.key),
         )
 
         def stored_for(series: DataFrame, partitions: set[str]) -> DataFrame:
-            stored = self.table.read_written(partitions=partitions)
+            # Files are sorted by series, so the range lets the scan skip row groups.
+            in_range = F.col(self.key).between(found["first_key"], found["last_key"])
+            stored = self.table.read_written(partitions=partitions).where(in_range)
             return stored.join(broadcast_if_small(series, found["size"]), self.key)
 
         older = {quarter for quarter in quarters if quarter < (found["first_quarter"] or "")}
@@ -121,22 +154,28 @@ class MergedSilver:
             F.when(F.col(DAY) >= F.col("start"), F.col(DAY)).alias("slot"),
             reading,
             F.struct(*self._stored.names).alias("before"),
+            "revision",
         )
         winners = (
             fresh.select(self.key, F.col(DAY).alias("slot"), reading)
             .unionByName(known, allowMissingColumns=True)
             .groupBy(self.key, "slot")
-            .agg(F.max("reading").alias("reading"), F.max("before").alias("before"))
+            .agg(F.max("reading").alias("reading"), F.max_by("before", "revision").alias("before"))
             .select(self.key, "reading.*", "slot", "before")
         )
         is_changed = ~F.struct(*self._stored.names).eqNullSafe(F.col("before"))
         return self.rules.derive(winners).where(F.col("slot").isNotNull() & is_changed).drop("slot")
 
     def apply(self, changes: DataFrame, progress: Progress | None = None) -> None:
-        self.table.upsert(changes.drop("before"), [self.key, DAY], progress)
+        if self.table.has_reached(progress):
+            return
+        revised = changes.drop("before").withColumn("revision", F.lit(self.table.create().number).cast(LONG))
+        layers = self.table.commit("merge", self.table.stage(revised), progress=progress).layers().values()
+        piled_up = [folder for _, *later in layers if len(later) > MOST_LAYERS for folder in later]
+        self.table.rewrite(piled_up, self._last_revisions)
 
     def merge(self, bronze: DataFrame, progress: Progress | None = None) -> None:
-        """Merge Bronze rows, rewriting only the quarters in which a row changes."""
+        """Merge Bronze rows. What is written follows the rows that change, not the size of the table."""
         if not self.table.has_reached(progress):
             self.apply(self.changes(bronze), progress)
 
@@ -165,6 +204,19 @@ class MergedSilver:
             self.merge(increment, Progress(_MERGED_UNTIL, end))
 
 
+def refresh_by_merging(warehouse: Warehouse, instruments: DataFrame, today: date) -> Version:
+    """Merge what Bronze has gained, and publish Gold from the merged Silver tables, through the usual gates."""
+
+    def merged(layer: tuple[SeriesRules, Dataset]) -> DataFrame:
+        rules, dataset = layer
+        table = MergedSilver.of(warehouse, rules)
+        table.follow(warehouse.tables[rules.bronze.name])
+        return with_gate(table.read().select(*dataset.schema.names), [dataset.key], dataset.rules, today)
+
+    bars, rates = concurrently(warehouse.spark, merged, [(BAR_RULES, SILVER_BARS), (RATE_RULES, SILVER_RATES)])
+    return warehouse.gold_features.publish(gated_features(bars, rates, instruments, today))
+
+
 def _merge_by_period(
     spark: SparkSession, data_dir: str, rules: SeriesRules, cutoffs: Sequence[datetime]
 ) -> DataFrame:
@@ -172,7 +224,7 @@ def _merge_by_period(
     merged = MergedSilver(location, rules)
     for until in (*cutoffs, None):
         merged.catch_up(read_input(spark, data_dir, rules.bronze.name), until)
-    return merged.table.read()
+    return merged.read()
 
 
 def silver_bars_incremental(

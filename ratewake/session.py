@@ -1,5 +1,6 @@
 """Session settings, shared scratch space and ways of running Spark actions."""
 
+import logging
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping
@@ -13,6 +14,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
+# No row is ever too late for the streams, so their state has to live outside the heap.
+STREAM_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,15 +32,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # List the day folders of a table in a moderate number of tasks instead of one task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
-    # No row is ever too late for the streams, so their state has to live outside the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A long-running job would otherwise keep every intermediate checkpoint.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates the time to build wide rule sets.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STREAM_STATE_SETTINGS,
 }
 
 _VIEW_LOCK = threading.Lock()
@@ -41,6 +48,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@lru_cache
+def _warn_if_machine_local(master: str, folder: str) -> None:
+    if folder.startswith("file:") and not master.startswith("local"):
+        log.warning("%s is a local path; results are only right if every executor mounts the same folder", folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -52,6 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ratewake-"))
+    _warn_if_machine_local(context.master, context.getCheckpointDir())
     return context.getCheckpointDir()
 
 

@@ -82,7 +82,7 @@ def stream_silver_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain Silver bars and their returns from the stream of Bronze appends; returns the final table."""
     silver = MergedSilver(Location.scratch(spark) / SILVER_BARS.name, BAR_RULES)
     replay(read_input(spark, data_dir, "bronze_bars"), "ingested_at", partial(silver_stream, silver))
-    return silver.table.read().select(*SILVER_BARS.schema.names)
+    return silver.read().select(*SILVER_BARS.schema.names)
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

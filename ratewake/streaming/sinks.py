@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ratewake.session import STREAM_STATE_SETTINGS
 from ratewake.sources.files import Location
 from ratewake.sources.tables import Progress, VersionedTable
 
@@ -26,7 +27,13 @@ def each_batch(rows: DataFrame, checkpoint: Location, write: BatchWriter) -> Dat
 def each_change(
     aggregated: DataFrame, checkpoint: Location, table: VersionedTable, write: BatchWriter
 ) -> DataStreamWriter:
-    """Hand ``write`` the groups of a streaming aggregation that each micro-batch changes, for ``table``."""
+    """Hand ``write`` the groups of a streaming aggregation that each micro-batch changes, for ``table``.
+
+    The state is kept in RocksDB, unless the session has chosen a state store itself.
+    """
+    settings = aggregated.sparkSession.conf
+    for name, value in STREAM_STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
 
     def write_once(groups: DataFrame, progress: Progress) -> None:
         if table.has_reached(progress):

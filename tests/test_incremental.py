@@ -4,10 +4,13 @@ import random
 import pytest
 
 from ratewake.datasets import GOLD_FEATURES
-from ratewake.plans import silver
+from ratewake.defaults import TODAY
+from ratewake.plans import incremental, silver
+from ratewake.plans.gold import read_gated_features
 from ratewake.plans.incremental import BAR_RULES, RATE_RULES, MergedSilver, merge_gold, merged_gold_table
 from ratewake.plans.maintenance import compact
 from ratewake.session import small_frame
+from ratewake.sources.inputs import read_input
 from tests.rows import at, bar, day, rate, table
 from tests.support import assert_same_rows, tuples
 
@@ -27,7 +30,7 @@ def test_merging_in_any_order_equals_a_rebuild(spark, folder, rules, row, clean)
     for part in (older[1::2], older[::2] + older[:9], newest):
         merged.merge(table(spark, rules.bronze.name, part))
     rebuilt = clean(table(spark, rules.bronze.name, log))
-    assert_same_rows(merged.table.read().select(*rebuilt.columns), rebuilt)
+    assert_same_rows(merged.read().select(*rebuilt.columns), rebuilt)
     assert merged.changes(table(spark, rules.bronze.name, log)).isEmpty()
 
 
@@ -36,21 +39,46 @@ def test_a_rate_is_filled_from_a_distant_quarter_that_is_not_rewritten(spark, fo
     merged.merge(table(spark, "bronze_rates", [rate(day(0), 1.0), rate(day(1), 2.0), rate(day(399), None)]))
     old_quarter = merged.table.version().folders[0]
     merged.merge(table(spark, "bronze_rates", [rate(day(400), None, load=1), rate(day(401), 2.5, load=1)]))
-    latest = tuples(merged.table.read(), "observation_date", "rate_pct", "rate_change_bps")[-2:]
+    latest = tuples(merged.read(), "observation_date", "rate_pct", "rate_change_bps")[-2:]
     assert latest == [(day(400), 2.0, 0.0), (day(401), 2.5, 50.0)]
     assert old_quarter in merged.table.version().folders
 
 
+def test_restating_one_history_writes_only_its_rows_and_equals_a_rebuild(spark, folder, monkeypatch):
+    def history(instrument_id, load):
+        return [bar(day(week * 7), 10.0 + week + load, load, instrument_id) for week in range(30)]
+
+    monkeypatch.setattr(incremental, "MOST_LAYERS", 1)
+    merged, log = MergedSilver(folder, BAR_RULES), [one for key in range(10) for one in history(key, 0)]
+    merged.merge(table(spark, "bronze_bars", log))
+    untouched = set(merged.table.version().folders)
+    for load in (1, 2):
+        merged.merge(table(spark, "bronze_bars", history(4, load)))
+    written = [(version.operation, version.rows_written) for version in merged.table.history()[2:]]
+    assert written == [("merge", 30), ("merge", 30), ("compact", 30)]
+    assert untouched < set(merged.table.version().folders)
+    rebuilt = silver.clean_bars(table(spark, "bronze_bars", log + history(4, 2)))
+    assert_same_rows(merged.read().select(*rebuilt.columns), rebuilt)
+    merged.compact()
+    assert_same_rows(merged.table.read().select(*rebuilt.columns), rebuilt)
+
+
+def test_gold_from_merged_silver_equals_gold_from_a_rebuild(spark, warehouse, tiny_dir):
+    warehouse.adopt_history(tiny_dir)
+    incremental.refresh_by_merging(warehouse, read_input(spark, tiny_dir, "instruments"), TODAY)
+    assert_same_rows(warehouse.gold_features.read_written(), read_gated_features(spark, tiny_dir))
+
+
 def test_catching_up_resumes_from_the_stored_position(spark, folder):
     bronze = table(spark, "bronze_bars", [bar(day(0), 100.0), bar(day(2), 110.0), bar(day(1), 55.0, load=5)])
     MergedSilver(folder, BAR_RULES).catch_up(bronze, until=at(5))
     restarted = MergedSilver(folder, BAR_RULES)
-    assert tuples(restarted.table.read(), "daily_return") == [(None,), (10.0,)]
+    assert tuples(restarted.read(), "daily_return") == [(None,), (10.0,)]
     restarted.catch_up(bronze)
     version = restarted.table.version()
     restarted.catch_up(bronze)
     assert restarted.table.version() == version
-    assert tuples(restarted.table.read(), "daily_return") == [(None,), (-45.0,), (100.0,)]
+    assert tuples(restarted.read(), "daily_return") == [(None,), (-45.0,), (100.0,)]
 
 
 def test_following_a_table_reads_each_append_once_even_if_it_is_backdated(spark, folder, warehouse):
@@ -64,7 +92,7 @@ def test_following_a_table_reads_each_append_once_even_if_it_is_backdated(spark,
     version = merged.table.version()
     merged.follow(bronze)
     assert merged.table.version() == version
-    assert tuples(merged.table.read(), "daily_return") == [(None,), (10.0,)]
+    assert tuples(merged.read(), "daily_return") == [(None,), (10.0,)]
 
 
 def test_a_gold_merge_takes_nulls_and_deletes_nothing(spark, folder):
