@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratewake.governance.contracts import valid_contracts
 from ratewake.governance.dependencies import dependency_edges
 from ratewake.governance.manifests import verify_manifests
-from ratewake.operators.graph import shortest_paths
+from ratewake.operators.graph import spread_marks
+from ratewake.operators.lookup import Lookup
 from ratewake.session import materialize
 from ratewake.sources.exports import replace_export
 from ratewake.sources.files import Location
@@ -29,17 +30,14 @@ def latest_evidence(manifests: DataFrame) -> DataFrame:
 
 def audit_packs(contracts: DataFrame, manifests: DataFrame) -> DataFrame:
     """For each valid Gold contract, itself and all that is upstream of it, with their latest evidence."""
-    gold = valid_contracts(contracts).where(F.col("layer") == "gold").select(F.col("dataset_id").alias("src"))
-    itself = contracts.select(F.col("dataset_id").alias("src"), F.col("dataset_id").alias("dst"), F.lit(0))
-    paths = shortest_paths(dependency_edges(contracts)).where(F.col("src") != F.col("dst")).union(itself)
-    members = materialize(
-        paths.join(gold, "src")
-        .withColumnsRenamed({"src": "gold_id", "dst": "member_id"})
-        .join(latest_evidence(manifests).withColumnRenamed("dataset_id", "member_id"), "member_id", "left")
-        .fillna(0, "manifest_count")
-    )
+    gold = valid_contracts(contracts).where(F.col("layer") == "gold")
+    starts = materialize(gold.select("dataset_id", "dataset_id", F.lit(1)).toDF("node", "group", "bits"))
+    paths = spread_marks(starts, dependency_edges(contracts)).unionByName(starts.withColumn("depth", F.lit(0)))
+    evidence = Lookup.of(latest_evidence(manifests)).renamed(dataset_id="member_id")
+    members = paths.select(F.col("group").alias("gold_id"), F.col("node").alias("member_id"), "depth")
+    members = materialize(evidence.join(members, "member_id", spread_by="gold_id").fillna(0, "manifest_count"))
     completeness = members.groupBy("gold_id").agg((F.min("manifest_count") > 0).alias("pack_complete"))
-    return members.join(completeness, "gold_id")
+    return Lookup.of(completeness).join(members, "gold_id", spread_by="member_id")
 
 
 def gold_audit_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,15 @@
 """The dependency graph that contracts declare. Invalid contracts count too: their tables still exist."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.functions.text import empty_to_null
 from ratewake.functions.verdicts import first_match
-from ratewake.operators.graph import longest_walks, shortest_paths
+from ratewake.operators.graph import longest_walks, shortest_paths, spread_marks
+from ratewake.operators.lookup import Lookup
+from ratewake.operators.ordered import number_rows
 from ratewake.sources.inputs import read_input
 
 
@@ -42,32 +46,41 @@ def upstreams(contracts: DataFrame) -> DataFrame:
 
 
 def impact(contracts: DataFrame) -> DataFrame:
-    """Per dataset: how many others, Gold tables and teams depend on it, and from how far away."""
-    dependents = shortest_paths(dependency_edges(contracts)).where(F.col("src") != F.col("dst"))
-    declared = _named(contracts).select(
-        F.col("dataset_id").alias("src"), "layer", empty_to_null(F.col("owner_team")).alias("team")
-    )
-    gold = declared.where(F.col("layer") == "gold").select("src", "layer").distinct()
-    datasets = (
-        dependents.join(gold, "src", "left")
-        .groupBy(F.col("dst").alias("dataset_id"))
+    """Per dataset: how many others, Gold tables and teams depend on it, and from how far away.
+
+    Dependents are counted as bits instead of being listed. Sixty-four datasets with neighbouring ids, which
+    mostly belong to the same products, share one row at each dataset that any of them depends on.
+    """
+    edges = dependency_edges(contracts).where(F.col("src") != F.col("dst"))
+    numbered, _ = number_rows(edges.select(F.col("src").alias("node")).distinct(), ["node"], "number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    marks = numbered.select("node", F.shiftright("number", 6).alias("group"), bit.alias("bits"))
+    dependents = spread_marks(marks, edges)
+
+    team = empty_to_null(F.col("owner_team")).alias("team")
+    declared = contracts.select(F.col("dataset_id").alias("node"), "layer", team).distinct().join(marks, "node")
+    gold = declared.where(F.col("layer") == "gold").groupBy("group").agg(F.bit_or("bits").alias("members"))
+    teams = declared.groupBy("group", "team").agg(F.bit_or("bits").alias("members"))
+    among_members = F.bit_count(F.col("bits").bitwiseAND(F.col("members")))
+    figures = [
+        Lookup.of(gold)
+        .join(dependents, "group", spread_by="node")
+        .groupBy("node")
         .agg(
-            F.count("*").alias("dependent_count"),
-            F.count_if(F.col("depth") == 1).alias("direct_count"),
-            F.count("layer").alias("gold_count"),
+            F.sum(F.bit_count("bits")).alias("dependent_count"),
+            F.sum(among_members).alias("gold_count"),
             F.max("depth").alias("max_depth"),
-        )
-    )
-    teams = (
-        dependents.join(declared.select("src", "team").distinct(), "src")
-        .groupBy(F.col("dst").alias("dataset_id"))
-        .agg(F.count_distinct("team").alias("team_count"))
-    )
+        ),
+        Lookup.of(teams)
+        .join(dependents, "group", "inner", spread_by="node")
+        .where(among_members > 0)
+        .groupBy("node")
+        .agg(F.count_distinct("team").alias("team_count")),
+        edges.groupBy(F.col("dst").alias("node")).agg(F.count_distinct("src").alias("direct_count")),
+    ]
     return (
-        _nodes(contracts)
-        .select(F.col("node").alias("dataset_id"))
-        .join(datasets, "dataset_id", "left")
-        .join(teams, "dataset_id", "left")
+        reduce(lambda known, more: known.join(more, "node", "left"), figures, _nodes(contracts))
+        .withColumnRenamed("node", "dataset_id")
         .select("dataset_id", "dependent_count", "direct_count", "gold_count", "team_count", "max_depth")
         .fillna(0)
     )

@@ -1,6 +1,6 @@
 """The audit store. A manifest wraps one record with the SHA-256 of its canonical JSON.
 
-The store is a table keyed by path, which stays cheap to search with billions of manifests.
+The store is a table keyed by path and partitioned by the day in it, so a search reads only the days that it asks for.
 :mod:`ratewake.governance.handover` lays it out as one file per manifest for an auditor.
 """
 
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ratewake.datasets import TEXT, columns
 from ratewake.functions.dates import format_instant, parse_instant, utc_day
 from ratewake.functions.documents import canonical_json, sha256, spelling_at, value_at, with_document
-from ratewake.functions.text import concat, escapes_folder, is_empty, is_path_segment, matches
+from ratewake.functions.text import concat, empty_to_null, escapes_folder, is_empty, is_path_segment, matches
 from ratewake.functions.verdicts import any_of, first_match
 from ratewake.governance.contracts import DATASET_ID
 from ratewake.operators.frames import evaluate_once, spread_if_compact
 from ratewake.session import built_once
 from ratewake.sources.inputs import INPUT_SCHEMAS, read_input
-from ratewake.sources.tables import Version, VersionedTable
+from ratewake.sources.tables import Partitioning, Version, VersionedTable
 from ratewake.sources.warehouse import Warehouse
 
 SCHEMA_VERSION = "v1"
@@ -45,11 +45,17 @@ _MANIFEST = '{"generated_at":"%s","record":%s,"record_sha256":"%s","schema_versi
 _RECORD_AND_DIGEST = r'(?s)\A\{"generated_at":"[^"]*","record":(.*),"record_sha256":"(\w*)","schema_version":"\w*"\}\z'
 
 
+def _day_in_path() -> Column:
+    day = F.regexp_extract("manifest_path", "/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    return F.coalesce(empty_to_null(day), F.lit("undated"))
+
+
 class ManifestStore(VersionedTable):
     """A warehouse's manifests. A path that has one is never written again."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.root / "audit" / "manifests", INPUT_SCHEMAS["audit_manifests"])
+        by_day = Partitioning("manifest_day", TEXT, _day_in_path)
+        super().__init__(warehouse.root / "audit" / "manifests", INPUT_SCHEMAS["audit_manifests"], by_day)
 
     @staticmethod
     def _wrap(records: DataFrame) -> DataFrame:

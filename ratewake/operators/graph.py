@@ -1,16 +1,23 @@
 """Walks over directed graphs given as ``(src, dst)`` edges.
 
-Every pass doubles the distance covered and is checkpointed, so a chain of a thousand edges takes ten passes.
+Every pass is checkpointed, and the distance that one covers doubles, so a long chain takes few passes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import repeat
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewake.operators.lookup import Lookup
 from ratewake.session import materialize, materialize_and_measure
 
 # A node with more open links than this is a hub.
 HUB_LINKS = 32
 
+# A walk follows single edges for so many passes. Only deeper graphs have their longer paths stored.
+SINGLE_STEPS = 6
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(src, dst, depth)`` for every pair joined by one or more edges, with the shortest length.
@@ -35,6 +42,48 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         paths, reach = known.unionByName(longer), reach * 2
 
 
+def _hops(edges: DataFrame) -> Iterator[tuple[Lookup, int]]:
+    """For each pass of a walk, all shortest ``(node, next, length)`` paths up to some length, and that length."""
+    paths = edges.select(F.col("src").alias("node"), F.col("dst").alias("next"), F.lit(1).alias("length"))
+    longest, passes = 1, SINGLE_STEPS
+    while True:
+        hops = Lookup.of(paths.groupBy("node", "next").agg(F.min("length").alias("length")))
+        yield from repeat((hops, longest), passes)
+        full = hops.rows.where(F.col("length") == longest).select("node", "next").toDF("origin", "node")
+        longer = hops.join(full, "node", "inner", spread_by="origin")
+        paths = hops.rows.union(longer.select("origin", "next", F.col("length") + longest))
+        longest, passes = longest * 2, 2
+
+
+def spread_marks(marks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Carry marks along the edges. A ``(node, group, bits)`` row puts up to 64 marks of one group on a node.
+
+    Returns ``(node, group, bits, depth)``: the marks that reach the node from elsewhere, and the longest of their
+    shortest paths. Only what the marks reach is ever stored, and the marks of a group share one row per node.
+    """
+    state, reached = marks.select("node", "group", F.col("bits").cast("long"), F.lit(0).alias("depth")), 0
+    depth, together = F.col("depth"), [F.bit_or("bits").alias("bits"), F.max("depth").alias("depth")]
+    nearer = Window.partitionBy("node", "group").orderBy(depth).rowsBetween(Window.unboundedPreceding, -1)
+    arrived_before = F.coalesce(F.bit_or("bits").over(nearer), F.lit(0))
+    for hops, longest in _hops(edges):
+        onward = hops.join(state.where(depth == reached), "node", "inner", spread_by="group")
+        reached += longest
+        state, found = materialize_and_measure(
+            state.union(onward.select("next", "group", "bits", depth + F.col("length")))
+            .groupBy("node", "group", "depth")
+            .agg(F.bit_or("bits").alias("bits"))
+            .withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(arrived_before)))
+            .where(F.col("bits") != 0)
+            .groupBy("node", "group", depth == 0, depth == reached)
+            .agg(*together)
+            .select(*state.columns),
+            moving=F.count_if(depth == reached),
+        )
+        if not found["moving"]:
+            break
+    return state.where(depth > 0)
+
+
 def _jump(links: DataFrame, state: DataFrame) -> DataFrame:
     """Replace each link by all that is known of the node it leads to, including that node's own links."""
     return (

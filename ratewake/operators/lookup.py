@@ -29,6 +29,10 @@ class Lookup:
         )
         return cls(stored, found["_count"], found["_size"], {name: found[name] for name in metrics})
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= frames.MAX_BROADCAST_BYTES
+
     def renamed(self, **names: str) -> "Lookup":
         return replace(self, rows=self.rows.toDF(*(names.get(name, name) for name in self.rows.columns)))
 
@@ -45,7 +49,7 @@ class Lookup:
 
         A small table is broadcast, and the facts stay where they are. Otherwise the facts are salted by
         ``spread_by``, which should vary within a key, and each row of the table is copied to the salts
-        that its key really uses.
+        that its key really uses; finding those computes the facts' keys a second time.
         """
         keys = [on] if isinstance(on, str) else list(on)
         added = [name for name in self.rows.columns if name not in keys]
@@ -57,7 +61,7 @@ class Lookup:
             renamed = right.select(*(named(name).alias(twin) for name, twin in twins.items()), *map(named, added))
             return left.join(renamed, equal, kind).drop(*twins.values())
 
-        if self.size <= frames.MAX_BROADCAST_BYTES:
+        if self.is_small:
             return joined(facts, F.broadcast(self.rows), keys, how)
         salt = unused_name("salt", facts, self.rows)
         salted = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(frames.SALTS)))

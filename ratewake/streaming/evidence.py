@@ -46,7 +46,8 @@ def lineage_stream(
 
     def emit(batch: DataFrame) -> None:
         version, runs = store.version(), materialize(parse_runs(batch))
-        reconciled = materialize(reconcile(runs, read_sources(), store.read(version.snapshot_id)))
+        search = partial(store.read_near, snapshot_id=version.snapshot_id)
+        reconciled = materialize(reconcile(runs, read_sources(), search))
         skipped = run_outcomes(runs, reconciled).where(F.col("pending_count") == 0)
         skip_log(warehouse).append_missing(skipped, SKIP_SCHEMA.names)
         emit_manifests(warehouse, reconciled, version)

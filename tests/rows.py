@@ -1,5 +1,6 @@
 """Builders of small input tables. Everything in them is made up for the tests."""
 
+import hashlib
 import json
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
@@ -7,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewake.datasets import BAR_VALUES, GOLD_FEATURES
+from ratewake.governance.manifests import LINEAGE_FIELDS
 from ratewake.session import small_frame
 from ratewake.sources.inputs import INPUT_SCHEMAS
 
@@ -121,3 +123,15 @@ def tracked(tracking_id: str, accuracy: float | None, **changes: Any) -> Record:
         "code_commit": "abc1234",
         "data_contract_hash": "0" * 64,
     } | changes
+
+
+def digest(record: Record) -> str:
+    return hashlib.sha256(json.dumps(record, sort_keys=True, separators=(",", ":")).encode()).hexdigest()
+
+
+def manifest(run_id, dataset_id="shop.a", folder_day="2024-12-01", edits=None, **fields):
+    """A stored manifest whose digest was taken before ``edits`` were made."""
+    record = dict.fromkeys(LINEAGE_FIELDS, "é") | {"dataset_id": dataset_id, "run_id": run_id}
+    record |= {"evidence_timestamp": "2024-12-01T23:00:00Z"} | fields
+    text = json.dumps({"record_sha256": digest(record), "record": record | (edits or {})}, indent=1, ensure_ascii=False)
+    return {"manifest_path": f"lineage/{dataset_id}/{folder_day}/{run_id}/manifest.json", "manifest": text}

@@ -1,16 +1,14 @@
 """Runs, lineage and manifests. The corrupted answers and tampered manifests here are made up for the tests."""
 
-import hashlib
-import json
 from pathlib import Path
 
 from ratewake.governance import lineage
 from ratewake.governance.audit_pack import audit_packs
 from ratewake.governance.handover import export_verified, store_integrity
-from ratewake.governance.manifests import LINEAGE_FIELDS, ManifestStore, verify_manifests
+from ratewake.governance.manifests import ManifestStore, verify_manifests
 from ratewake.governance.runs import materializations, parse_runs
 from ratewake.governance.service_levels import daily_service_levels
-from tests.rows import asset, at, contract, run, snapshot, table
+from tests.rows import asset, at, contract, manifest, run, snapshot, table
 from tests.support import lookup, tuples
 
 
@@ -103,15 +101,6 @@ def test_only_outputs_on_which_all_sources_agree_get_a_manifest_and_only_one(spa
     assert tuples(store_integrity(table(spark, "audit_manifests", edited))) == [("lineage", 3, 1)]
 
 
-def manifest(run_id, dataset_id="shop.a", folder_day="2024-12-01", edits=None, **fields):
-    """A stored manifest whose digest was taken before ``edits`` were made."""
-    record = dict.fromkeys(LINEAGE_FIELDS, "é") | {"dataset_id": dataset_id, "run_id": run_id}
-    record |= {"evidence_timestamp": "2024-12-01T23:00:00Z"} | fields
-    digest = hashlib.sha256(json.dumps(record, sort_keys=True, separators=(",", ":")).encode()).hexdigest()
-    text = json.dumps({"record_sha256": digest, "record": record | (edits or {})}, indent=1, ensure_ascii=False)
-    return {"manifest_path": f"lineage/{dataset_id}/{folder_day}/{run_id}/manifest.json", "manifest": text}
-
-
 def test_manifests_are_verified_whatever_their_spelling(spark):
     stored = [
         manifest("ok.plain"),

@@ -66,8 +66,14 @@ def test_features_events_and_gates_share_one_shuffle_by_instrument(plan):
 
 @pytest.mark.parametrize(
     "job",
-    [deliveries.rate_row_validation, runs.run_materializations, lineage.pending_evidence, manifests.evidence_verify],
+    [deliveries.rate_row_validation, runs.run_materializations, manifests.evidence_verify],
     ids=lambda job: job.__name__,
 )
 def test_a_document_is_parsed_once(plan, job):
     assert plan(job).count("parseJson") == 1
+
+
+def test_runs_are_parsed_once_whether_contracts_are_broadcast_or_salted(plan, monkeypatch):
+    assert "parseJson" not in plan(lineage.pending_evidence), "a salted join reads the parsed runs from a checkpoint"
+    monkeypatch.undo()
+    assert plan(lineage.pending_evidence).count("parseJson") == 1
