@@ -9,18 +9,33 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewake.governance import contracts, health, lineage, model_evidence, policy, snapshots
+from ratewake.datasets import PRODUCT, TEXT, columns
+from ratewake.governance import (
+    contracts,
+    handover,
+    health,
+    lineage,
+    lineage_requests,
+    model_evidence,
+    policy,
+    releases,
+    snapshots,
+    tampering,
+)
+from ratewake.governance.manifests import ManifestStore
 from ratewake.ml.sweep import run_sweep
 from ratewake.plans import maintenance
 from ratewake.plans.daily_run import run_daily
 from ratewake.plans.deliveries import BARS, RATES, SOURCES, Source
 from ratewake.plans.freshness import sense
-from ratewake.plans.incremental import BAR_RULES, RATE_RULES, MergedSilver
+from ratewake.plans.gates import contract_gates, write_verdicts
+from ratewake.plans.incremental import BAR_RULES, RATE_RULES, MergedSilver, refresh_by_merging
 from ratewake.plans.ingest import ingest
 from ratewake.plans.journal import finished_steps, new_run_id
 from ratewake.plans.refresh import Refresh
@@ -41,11 +56,15 @@ OPTIONS = {
     "landing": {"help": "the landing folder"},
     "data": {"help": "a folder of input tables, each named <table>.parquet"},
     "files": {"help": "a folder of YAML or JSON contract files"},
+    "registry": {"help": "a Parquet table of contracts"},
+    "namespace": {"help": "the part before the dot in the ids of the contracts that gate the tables"},
     "file": {"help": "the delivered file"},
-    "output": {"help": "the folder to write to"},
+    "output": {"help": "the folder to write to; for a result, all of its rows as Parquet"},
     "backup": {"help": "a new folder for the backup"},
     "today": {"type": date.fromisoformat, "help": "the reporting day; the current UTC day if left out"},
-    "run_id": {"help": "name an earlier run to resume it"},
+    "run_id": {"help": "an earlier run, to resume it or to give evidence on it"},
+    "dataset_id": {"help": "the dataset to give evidence on"},
+    "requests": {"help": "a Parquet table of run_id and dataset_id to give evidence on"},
     "snapshot_id": {"help": "a table version; the current one if left out"},
     "environment": {"help": "the environment that the evidence names"},
     "delivery_id": {"type": int, "help": "a number that no other delivery of this source has"},
@@ -55,7 +74,7 @@ OPTIONS = {
     "forced": {"action": "store_true", "help": "load it even if its series was loaded today"},
     "follow": {"action": "store_true", "help": "keep running instead of stopping once caught up"},
     "record_failing": {"action": "store_true", "help": "store manifests for failing health rounds too"},
-    "statement": {"help": "Spark SQL over bronze_*, silver_* and gold_features"},
+    "statement": {"help": "Spark SQL over bronze_*, silver_*, merged_* and gold_features"},
     "job": {"help": "module and function, such as plans.study:event_impact_summary"},
 }
 
@@ -69,8 +88,25 @@ def _open(spark: SparkSession, warehouse: str) -> Warehouse:
     return Warehouse(Location(spark, warehouse))
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows to ``output``, or without it print the first ones."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _gate(verdicts: DataFrame, is_failure: Column, failure: str, output: str | None) -> int:
+    """Write all verdicts or show failing ones, and count those. Returns exit status 1 if there is any."""
+    verdicts, found = materialize_and_measure(verdicts, total=F.count("*"), failed=F.count_if(is_failure))
+    _show(verdicts if output else verdicts.where(is_failure).orderBy(verdicts.columns[0]), output)
+    print(f"{found['failed']} of {found['total']} {failure}")
+    return int(found["failed"] > 0)
+
+
+def _merged_tables(warehouse: Warehouse) -> list[MergedSilver]:
+    merged = (MergedSilver.of(warehouse, rules) for rules in (BAR_RULES, RATE_RULES))
+    return [silver for silver in merged if silver.table.latest()]
 
 
 def _day(today: date | None) -> date:
@@ -143,9 +179,12 @@ def _run(spark: SparkSession, landing: str, warehouse: str, data: str, today: da
 
 
 @command
-def refresh(spark, *, landing, warehouse, data, today=None, run_id=None):
-    """Run the data flow from landed files to Gold. The instruments are read from --data."""
+def refresh(spark, *, landing, warehouse, data, today=None, run_id=None, registry=None, files=None, namespace=PRODUCT):
+    """Run the data flow to Gold, for the instruments in --data. Contracts in --registry or --files gate its writes."""
     run = _run(spark, landing, warehouse, data, today, run_id)
+    if registry or files:
+        governing = spark.read.parquet(registry) if registry else _registry(spark, None, files)
+        run = replace(run, gates=contract_gates(governing, run.today, namespace))
     run.run()
     _show(finished_steps(run.warehouse).where(F.col("run_id") == run.run_id).orderBy("started_at"))
 
@@ -157,13 +196,10 @@ def daily_run(spark, *, landing, warehouse, data, today=None, run_id=None, envir
 
 
 @command
-def merge_silver(spark, *, warehouse):
-    """Merge what was appended to Bronze into ungated Silver tables, kept under incremental/."""
-    target = _open(spark, warehouse)
-    for rules in (BAR_RULES, RATE_RULES):
-        silver = MergedSilver(target.root / "incremental" / f"silver_{rules.bronze.subject}", rules)
-        silver.follow(target.tables[rules.bronze.name])
-        print(silver.table.name, silver.table.version().snapshot_id)
+def merge(spark, *, warehouse, data, today=None):
+    """Merge what was appended to Bronze into merged_bars and merged_rates, and publish Gold from those."""
+    instruments = read_input(spark, data, "instruments")
+    print("gold_features", refresh_by_merging(_open(spark, warehouse), instruments, _day(today)).snapshot_id)
 
 
 @command
@@ -175,15 +211,18 @@ def sweep(spark, *, warehouse, snapshot_id=None, run_id=None):
 
 
 @command
-def sql(spark, *, warehouse, statement):
+def sql(spark, *, warehouse, statement, output=None):
     """Answer a SQL statement over the current version of every table."""
-    _show(_open(spark, warehouse).sql(statement))
+    target = _open(spark, warehouse)
+    for silver in _merged_tables(target):
+        silver.read().createOrReplaceTempView(silver.table.name)
+    _show(target.sql(statement), output)
 
 
 @command
-def versions(spark, *, warehouse):
+def versions(spark, *, warehouse, output=None):
     """List the versions of the warehouse's tables, newest first."""
-    _show(snapshots.version_history(_open(spark, warehouse).version_log()).orderBy("steps_back", "table_id"))
+    _show(snapshots.version_history(_open(spark, warehouse).version_log()).orderBy("steps_back", "table_id"), output)
 
 
 @command
@@ -195,10 +234,15 @@ def freshness(spark, *, warehouse, data, today=None):
 
 @command
 def compact(spark, *, warehouse):
-    """Merge the small files of each Bronze day."""
+    """Merge the small files of Bronze, of merged Silver, of the audit store and of the logs that only grow."""
     target = _open(spark, warehouse)
     for table in (target.bronze_bars, target.bronze_rates):
         maintenance.compact(table)
+    for silver in _merged_tables(target):
+        silver.compact()
+    for table in (target.quarantine, ManifestStore(target), lineage.failure_log(target), write_verdicts(target)):
+        if table.latest():
+            maintenance.consolidate(table)
 
 
 @command
@@ -217,55 +261,96 @@ def _registry(spark: SparkSession, data: str | None, files: str | None) -> DataF
 
 
 @command
-def validate_contracts(spark, *, data=None, files=None):
+def validate_contracts(spark, *, data=None, files=None, output=None):
     """Validate a registry, by default the warehouse's own. Fails if it is empty or a contract is invalid."""
-    is_invalid = ~F.col("is_valid")
-    verdicts, found = materialize_and_measure(
-        contracts.validate_registry(_registry(spark, data, files)), total=F.count("*"), invalid=F.count_if(is_invalid)
-    )
-    _show(verdicts.where(is_invalid).orderBy("file_name"))
-    print(f"{found['invalid']} of {found['total']} contracts are invalid")
-    return int(found["invalid"] > 0 or found["total"] == 0)
+    registry = _registry(spark, data, files)
+    status = _gate(contracts.validate_registry(registry), ~F.col("is_valid"), "contracts are invalid", output)
+    return status or int(registry.isEmpty())
 
 
 @command
 def export_policies(spark, *, output, data=None, files=None):
-    """Export the policy document of every valid contract."""
-    policy.export_hooks(contracts.valid_contracts(_registry(spark, data, files)), Location(spark, output))
+    """Export every valid contract's policy, and the sealed catalog. Fails, and changes nothing, if none is valid."""
+    registry, folder = _registry(spark, data, files), Location(spark, output)
+    policy.export_hooks(contracts.valid_contracts(registry), folder)
+    seal = policy.seal_catalog(registry, folder).first()
+    print(seal.asDict() if seal else "no contract is valid")
+    return int(seal is None)
 
 
 @command
-def lineage_evidence(spark, *, data, warehouse):
+def lineage_evidence(spark, *, data, warehouse, output=None):
     """Write the lineage manifests that are missing."""
-    _show(lineage.lineage_evidence_emit(spark, data, warehouse).select("manifest_path", "record_sha256"))
+    _show(lineage.lineage_evidence_emit(spark, data, warehouse).select("manifest_path", "record_sha256"), output)
+
+
+@command
+def request_evidence(spark, *, data, warehouse, run_id=None, dataset_id=None, requests=None, output=None):
+    """Give lineage evidence on one run and dataset, or on a table of --requests. Fails if a request gets none."""
+    if requests:
+        asked = spark.read.parquet(requests)
+    elif run_id and dataset_id:
+        asked = small_frame(spark, [{"run_id": run_id, "dataset_id": dataset_id}], columns(run_id=TEXT, dataset_id=TEXT))
+    else:
+        raise SystemExit("give --requests, or both --run-id and --dataset-id")
+    answers = lineage_requests.requested_lineage_evidence(spark, data, warehouse, asked)
+    _show(answers, output)
+    return int(not answers.where(~F.col("outcome").isin(*lineage_requests.ANSWERED)).isEmpty())
 
 
 @command
-def sweep_evidence(spark, *, data, warehouse):
+def sweep_evidence(spark, *, data, warehouse, output=None):
     """Write a model card and a manifest for the best run of every governed sweep."""
-    _show(model_evidence.model_evidence_emit(spark, data, warehouse).select("manifest_path", "evidence_sha256"))
+    _show(model_evidence.model_evidence_emit(spark, data, warehouse).select("manifest_path", "evidence_sha256"), output)
 
 
 @command
-def operational_evidence(spark, *, data, warehouse, record_failing=False):
-    """Gate the health rounds on their availability objectives."""
-    _show(health.operational_evidence(spark, data, warehouse, record_failing).groupBy("passed").count())
+def operational_evidence(spark, *, data, warehouse, record_failing=False, output=None):
+    """Gate the health rounds on their availability objectives. Fails if one misses them and is not recorded."""
+    judged = health.operational_evidence(spark, data, warehouse, record_failing)
+    status = _gate(judged, ~F.col("passed"), "health rounds miss an objective", output)
+    return 0 if record_failing else status
 
 
 @command
-def promotion_evidence(spark, *, data, warehouse):
-    """Decide the promotion requests."""
-    _show(health.promotion_evidence(spark, data, warehouse).groupBy("verdict").count())
+def promotion_evidence(spark, *, data, warehouse, output=None):
+    """Decide the promotion requests. Fails if one is not approved."""
+    decided = health.promotion_evidence(spark, data, warehouse)
+    return _gate(decided, F.col("verdict") != "approved", "promotions are not approved", output)
+
+
+@command
+def rollback_evidence(spark, *, data, warehouse, output=None):
+    """Judge the rollback drills. Fails if one gets no manifest."""
+    judged = releases.rollback_drill_evidence(spark, data, warehouse)
+    return _gate(judged, F.col("record_sha256").isNull(), "drills got no manifest", output)
+
+
+@command
+def release_gate(spark, *, data, warehouse, output=None):
+    """Decide which promotion requests may be released. Fails if one is held back."""
+    decided = releases.release_readiness_gate(spark, data, warehouse)
+    return _gate(decided, ~F.col("releasable"), "releases are held back", output)
+
+
+@command
+def tamper_report(spark, *, data, output):
+    """Check the evidence_manifests table and write a report on those that are not ok. Fails if there is one."""
+    verdicts = tampering.evidence_tamper_report(spark, data, output)
+    return _gate(verdicts, F.col("verdict") != "ok", "manifests do not verify", None)
+
+
+@command
+def verify_store(spark, *, warehouse, output=None):
+    """Check every manifest in the warehouse's audit store. Fails if one is not ok."""
+    verdicts = handover.verify_store(ManifestStore(_open(spark, warehouse)).read())
+    return _gate(verdicts, F.col("verdict") != "ok", "manifests do not verify", output)
 
 
 @command
 def report(spark, *, job, data, output=None):
     """Run any job that takes a data folder; show its first rows, or write all of them as Parquet."""
-    rows = pkgutil.resolve_name(f"{__package__}.{job}")(spark, data)
-    if output:
-        rows.write.parquet(output)
-    else:
-        _show(rows)
+    _show(pkgutil.resolve_name(f"{__package__}.{job}")(spark, data), output)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ratewake.datasets import DATASETS
 from ratewake.functions.arrays import has_items, has_null, has_repeat, or_empty
 from ratewake.functions.documents import canonical_json, json_object, sha256
-from ratewake.functions.text import is_empty, matches
+from ratewake.functions.text import empty_to_null, is_empty, matches
 from ratewake.functions.verdicts import Rules, all_matches, any_of, joined_matches
 from ratewake.session import built_once, small_frame
+from ratewake.sources.contract_files import FILE_FAULT, UNREADABLE
 from ratewake.sources.inputs import INPUT_SCHEMAS, read_input
 
 CONTRACT_SCHEMA = INPUT_SCHEMAS["dataset_contracts"]
@@ -116,9 +117,15 @@ def _repeated_ids(contracts: DataFrame) -> DataFrame:
     return contracts.groupBy("dataset_id").agg(F.count("*").alias("claims")).where(F.col("claims") > 1)
 
 
+def _file_fault(contracts: DataFrame) -> Column:
+    """Only a registry that was read from files knows of such faults."""
+    return F.col(FILE_FAULT) if FILE_FAULT in contracts.columns else F.lit(None).cast("string")
+
+
 def validate_registry(contracts: DataFrame) -> DataFrame:
-    """Each contract file with all of its ``violations`` and ``is_valid``."""
-    violations = joined_matches(_violations(F.col("claims").isNotNull()))
+    """Each contract file with all of its ``violations`` and ``is_valid``. An unreadable file has only that one."""
+    fault, broken = _file_fault(contracts), joined_matches(_violations(F.col("claims").isNotNull()))
+    violations = F.when(fault == UNREADABLE, fault).otherwise(F.concat_ws(";", fault, empty_to_null(broken)))
     return (
         contracts.join(_repeated_ids(contracts), "dataset_id", "left")
         .withColumn("violations", violations)
@@ -133,7 +140,8 @@ def _is_sound_by_itself() -> Column:
 
 def valid_contracts(contracts: DataFrame) -> DataFrame:
     """The contracts without any violation. Their dataset ids are unique."""
-    return contracts.where(_is_sound_by_itself()).join(_repeated_ids(contracts), "dataset_id", "left_anti")
+    sound = contracts.where(_is_sound_by_itself() & _file_fault(contracts).isNull())
+    return sound.join(_repeated_ids(contracts), "dataset_id", "left_anti")
 
 
 def read_valid_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,61 @@
 """Check the audit store as a whole, and hand its evidence to an auditor as plain files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.functions.documents import sha256
-from ratewake.functions.text import matches
 from ratewake.functions.verdicts import first_match
 from ratewake.governance.health import operational_evidence, promotion_evidence
-from ratewake.governance.manifests import ManifestStore, is_intact, verify_manifests
+from ratewake.governance.manifests import LINEAGE, ManifestStore, kind_of_path, verify_manifests
 from ratewake.governance.model_evidence import model_evidence_emit
+from ratewake.governance.releases import rollback_drill_evidence
+from ratewake.governance.tampering import verify_records
 from ratewake.session import concurrently, materialize
-from ratewake.sources.files import Location, read_whole_files, write_named_files
-from ratewake.sources.inputs import read_input
+from ratewake.sources.files import Location, read_named_files, write_named_files
+from ratewake.sources.inputs import input_path, read_input
 from ratewake.sources.warehouse import Warehouse
 
-# A name that every file system takes as it is, and that Spark does not treat as hidden.
-_PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,254}"
+_LONGEST_NAME = 200
+
+
+def portable_path(path: Column) -> Column:
+    """A path that every file system takes, that stays inside its folder, and from which the original follows.
+
+    Names are percent-encoded, as is a dot or an underscore at their start. One that is too long continues in a
+    subfolder, after a plus sign. Removing every ``+/`` and decoding the rest gives the original.
+    """
+    encoded = F.url_encode(path)
+    escapes = {"%2F": "/", r"\+": "%20", r"\*": "%2A", r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F"}
+    for pattern, replacement in escapes.items():
+        encoded = F.regexp_replace(encoded, pattern, replacement)
+    return F.regexp_replace(encoded, f"[^/]{{{_LONGEST_NAME}}}(?=[^/])", "$0+/")
 
 
 def export_verified(manifests: DataFrame, folder: Location) -> DataFrame:
-    """Write each lineage manifest that verifies as a file at its path, then compare what the folder holds.
+    """Write each lineage manifest that verifies as a file at its :func:`portable_path`, then read the files back.
 
-    Every manifest gets a ``status``: its verdict if that is not ``ok``; ``unportable_path``; ``conflict``
-    if the path was taken by another file, which is left alone; or ``exported``.
+    Every manifest gets a ``status``: its verdict if that is not ``ok``; ``conflict`` if the path was taken by
+    another file, which is left alone; or ``exported``.
     """
-    refusal = F.when(F.col("verdict") != "ok", F.col("verdict")).when(
-        ~matches(F.col("manifest_path"), f"{_PORTABLE_NAME}(?:/{_PORTABLE_NAME})*"), "unportable_path"
-    )
-    judged = materialize(verify_manifests(manifests).select("manifest_path", "manifest", refusal.alias("refusal")))
-    files = judged.where(F.col("refusal").isNull()).withColumnsRenamed({"manifest_path": "path", "manifest": "content"})
-    if write_named_files(files, folder):
-        relative = F.substr("path", F.lit(len(folder.qualified()) + 2))
-        files = read_whole_files(folder.spark, [folder], recursiveFileLookup="true").withColumn("path", relative)
-    found = files.select(F.col("path").alias("manifest_path"), sha256("content").alias("file_sha256"))
-    outcome = first_match({"exported": F.col("file_sha256") == F.col("expected_sha256")}, "conflict")
-    return (
-        judged.withColumn("expected_sha256", sha256("manifest"))
-        .join(found, "manifest_path", "left")
-        .select("manifest_path", F.coalesce("refusal", outcome).alias("status"), "file_sha256")
+    judged = materialize(verify_manifests(manifests).select("manifest_path", "manifest", "verdict"))
+    is_ok = F.col("verdict") == "ok"
+    files = judged.where(is_ok).withColumn("path", portable_path(F.col("manifest_path")))
+    write_named_files(files.withColumnRenamed("manifest", "content"), folder)
+    found = read_named_files(files.select("manifest_path", "path", sha256("manifest").alias("expected")), folder)
+    exported = found.select(
+        "manifest_path",
+        first_match({"exported": sha256("content") == F.col("expected")}, "conflict").alias("status"),
+        sha256("content").alias("file_sha256"),
     )
+    refused = judged.where(~is_ok).select("manifest_path", F.col("verdict").alias("status"))
+    return exported.unionByName(refused, allowMissingColumns=True)
 
 
-def store_integrity(manifests: DataFrame) -> DataFrame:
-    """Per kind of evidence that the store wrote: its manifests, and how many still match their digest."""
-    path = F.col("manifest_path")
-    is_model = F.split_part(path, F.lit("/"), F.lit(5)) == "model-evidence"
-    kind = F.when(is_model, "model").otherwise(F.substring_index(path, "/", 1))
-    return manifests.groupBy(kind.alias("kind")).agg(
-        F.count("*").alias("manifest_count"), F.count_if(is_intact(F.col("manifest"))).alias("intact_count")
-    )
+def verify_store(manifests: DataFrame) -> DataFrame:
+    """``(manifest_path, kind, verdict)`` for manifests of every kind. The kind follows from the path."""
+    stored, is_lineage = manifests.withColumn("kind", kind_of_path()), F.col("kind") == LINEAGE
+    lineage = verify_manifests(stored.where(is_lineage)).select("manifest_path", F.lit(LINEAGE).alias("kind"), "verdict")
+    return lineage.unionByName(verify_records(stored.where(~is_lineage)).select(*lineage.columns))
 
 
 def evidence_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,8 +65,11 @@ def evidence_file_export(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def audit_store_verify(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring the model, operational and promotion evidence up to date, then recompute every stored digest."""
+    """Continue a folder's manifests with the evidence that is due, then give every stored manifest a verdict."""
     root = Location.given_or_scratch(spark, warehouse_dir)
-    emitters = [model_evidence_emit, operational_evidence, promotion_evidence]
+    store = ManifestStore(Warehouse(root))
+    for table in ("audit_manifests", "evidence_manifests"):
+        store.adopt(input_path(data_dir, table))
+    emitters = [model_evidence_emit, operational_evidence, promotion_evidence, rollback_drill_evidence]
     concurrently(spark, lambda emit: emit(spark, data_dir, root.uri), emitters)
-    return store_integrity(ManifestStore(Warehouse(root)).read_written())
+    return verify_store(store.read())

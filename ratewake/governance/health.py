@@ -29,6 +29,8 @@ SERVICES = (
 )
 MISSING_DETAIL = "Service check was not executed"
 
+DEPLOYMENT = ("product_id", "runtime_version", "environment")
+COMMIT = "[0-9a-fA-F]{40}"
 NEXT_STAGE = {"dev": "staging", "staging": "production"}
 
 GATE_RESULT_SCHEMA = columns(round_id=LONG, gate_no=INT, gate_id=TEXT, status=TEXT)
@@ -63,24 +65,26 @@ def slo_results() -> Column:
     return F.zip_with(F.lit(list(SERVICES)), slo_ids(), result)
 
 
-def _record(members: dict[str, Column]) -> Column:
-    deployment = {name: F.col(name) for name in ("product_id", "runtime_version", "environment")}
-    header = {"schema_version": SCHEMA_VERSION, "generated_at": format_instant(F.col("checked_at"))}
-    return canonical_json(header | deployment | members)
+def deployment_record(members: dict[str, Column], instant: str = "checked_at") -> Column:
+    """The canonical JSON of these members, together with the deployment and the time that they describe."""
+    header = {"schema_version": SCHEMA_VERSION, "generated_at": format_instant(F.col(instant))}
+    return canonical_json(header | {name: F.col(name) for name in DEPLOYMENT} | members)
 
 
-def _manifest_path(kind: str) -> Column:
-    return F.concat_ws("/", F.lit(kind), utc_day("checked_at"), "round_id", F.lit("manifest.json"))
+def manifest_path(kind: str, key: str = "round_id", instant: str = "checked_at") -> Column:
+    return F.concat_ws("/", F.lit(kind), utc_day(instant), key, F.lit("manifest.json"))
 
 
-def _store_records(warehouse: Warehouse, judged: DataFrame) -> None:
+def store_records(warehouse: Warehouse, judged: DataFrame) -> None:
+    """Store a manifest for each row that has a ``record_json``."""
     ManifestStore(warehouse).put(judged.select("manifest_path", "record_json").dropna())
 
 
 def gate_availability(warehouse: Warehouse, health_rounds: DataFrame, record_failing: bool = False) -> DataFrame:
     """Pass the health rounds that meet all objectives, and store a manifest for each of those.
 
-    ``record_failing`` stores manifests for the other health rounds too, for an incident review.
+    ``record_failing`` stores manifests for the other health rounds too, for an incident review. Their
+    digests are only in the store: in the result, a digest always means that the objectives were met.
     """
     unmet = F.filter("slo_results", lambda result: result["status"] != "pass")
     is_recorded = F.col("passed") | F.lit(record_failing)
@@ -93,12 +97,18 @@ def gate_availability(warehouse: Warehouse, health_rounds: DataFrame, record_fai
             "product_id",
             "passed",
             "failing_slos",
-            _manifest_path("operations").alias("manifest_path"),
-            F.when(is_recorded, _record({"slo_results": F.col("slo_results")})).alias("record_json"),
+            manifest_path("operational").alias("manifest_path"),
+            F.when(is_recorded, deployment_record({"slo_results": F.col("slo_results")})).alias("record_json"),
         )
     )
-    _store_records(warehouse, judged)
-    return judged.withColumn("record_sha256", sha256("record_json")).drop("manifest_path", "record_json")
+    store_records(warehouse, judged)
+    digest = F.when(F.col("passed"), sha256("record_json"))
+    return judged.withColumn("record_sha256", digest).drop("manifest_path", "record_json")
+
+
+def runtime_gate_id(check: Column) -> Column:
+    """The name under which a service check counts as a gate."""
+    return concat("runtime.", snake_case(check["service_name"]))
 
 
 def _promotion_gates() -> Column:
@@ -107,7 +117,7 @@ def _promotion_gates() -> Column:
         or_empty(F.col("checks")),
         lambda check: json_object(
             {
-                "gate_id": concat("runtime.", snake_case(check["service_name"])),
+                "gate_id": runtime_gate_id(check),
                 "status": F.when(check["status"] == "PASS", "pass").otherwise("fail"),
             }
         ),
@@ -131,7 +141,7 @@ def judge_promotions(health_rounds: DataFrame) -> DataFrame:
         {"production": environment.isin("production", "prod"), "staging": environment == "staging"}, "dev"
     )
     next_stage = first_match({after: F.col("source_stage") == stage for stage, after in NEXT_STAGE.items()})
-    is_traceable = matches(F.col("git_commit"), "[0-9a-fA-F]{40}") & ~is_empty(F.col("rollback_tag"))
+    is_traceable = matches(F.col("git_commit"), COMMIT) & ~is_empty(F.col("rollback_tag"))
     refusals = {
         "bad_transition": next_stage.isNull() | (F.col("target_stage") != next_stage),
         "bad_request": ~is_traceable | ~has_items(F.col("gates")),
@@ -161,12 +171,12 @@ def gate_results(warehouse: Warehouse) -> VersionedTable:
 def decide_promotions(warehouse: Warehouse, health_rounds: DataFrame) -> DataFrame:
     """Decide all requests, keep their gate results, and store a manifest for the approved ones only."""
     facts = {name: F.col(name) for name in ("source_stage", "target_stage", "rollback_tag", "gates")}
-    record = F.when(F.col("verdict") == "approved", _record(facts | {"git_commit": F.lower("git_commit")}))
-    evidence = {"manifest_path": _manifest_path("promotion"), "record_json": record}
+    record = F.when(F.col("verdict") == "approved", deployment_record(facts | {"git_commit": F.lower("git_commit")}))
+    evidence = {"manifest_path": manifest_path("promotion"), "record_json": record}
     judged = materialize(judge_promotions(health_rounds).withColumns(evidence))
     gates = judged.select("round_id", F.posexplode("gates").alias("gate_no", "gate"))
     gate_results(warehouse).append_missing(gates.select("round_id", "gate_no", "gate.*"), ["round_id", "gate_no"])
-    _store_records(warehouse, judged)
+    store_records(warehouse, judged)
     return judged.select("round_id", "source_stage", "target_stage", "failing_gates", "verdict")
 
 

@@ -21,6 +21,8 @@ from ratewake.sources.warehouse import Warehouse
 
 SCHEMA_VERSION = "v1"
 
+LINEAGE, MODEL = "lineage", "model"
+
 LINEAGE_FIELDS = (
     "dataset_id",
     "product_id",
@@ -41,8 +43,18 @@ LINEAGE_FIELDS = (
 _LINEAGE_TEXTS = tuple(name for name in LINEAGE_FIELDS if name != "evidence_timestamp")
 _RECORD_AS_TEXT = columns(**dict.fromkeys(sorted(LINEAGE_FIELDS), TEXT))
 
-_MANIFEST = '{"generated_at":"%s","record":%s,"record_sha256":"%s","schema_version":"%s"}'
-_RECORD_AND_DIGEST = r'(?s)\A\{"generated_at":"[^"]*","record":(.*),"record_sha256":"(\w*)","schema_version":"\w*"\}\z'
+_MANIFEST = '{"generated_at":"%1$s","%2$s":%3$s,"%2$s_sha256":"%4$s","schema_version":"%5$s"}'
+
+
+def kind_of_path() -> Column:
+    """The kind of evidence at a ``manifest_path``: its first folder, except that models lie beside their lineage."""
+    is_model = F.split_part("manifest_path", F.lit("/"), F.lit(5)) == "model-evidence"
+    return F.when(is_model, MODEL).otherwise(F.substring_index("manifest_path", "/", 1))
+
+
+def record_member(kind: Column) -> Column:
+    """The member of a manifest that holds its record. The digest is in the one that adds ``_sha256`` to the name."""
+    return F.when(kind == MODEL, "evidence").otherwise("record")
 
 
 def _day_in_path() -> Column:
@@ -59,9 +71,9 @@ class ManifestStore(VersionedTable):
 
     @staticmethod
     def _wrap(records: DataFrame) -> DataFrame:
-        now = F.current_timestamp()
+        now, member = F.current_timestamp(), record_member(kind_of_path())
         manifest = F.format_string(
-            _MANIFEST, format_instant(now), "record_json", sha256("record_json"), F.lit(SCHEMA_VERSION)
+            _MANIFEST, format_instant(now), member, "record_json", sha256("record_json"), F.lit(SCHEMA_VERSION)
         )
         return records.select("manifest_path", now.alias("written_at"), manifest.alias("manifest"))
 
@@ -77,12 +89,6 @@ class ManifestStore(VersionedTable):
             self.append_missing(self._wrap(records), ["manifest_path"])
 
 
-def is_intact(manifest: Column) -> Column:
-    """Whether a manifest of any kind that the store wrote still holds, byte for byte, the digested record."""
-    record, claimed = (F.regexp_extract(manifest, _RECORD_AND_DIGEST, group) for group in (1, 2))
-    return F.coalesce(sha256(record) == claimed, F.lit(False))
-
-
 def evidence_folder(instant: Column | str) -> Column:
     """Where the evidence on a row's ``dataset_id`` and ``run_id`` is kept."""
     return concat("lineage/", F.col("dataset_id"), "/", utc_day(instant).cast("string"), "/", F.col("run_id"))
@@ -92,6 +98,10 @@ def lineage_path() -> Column:
     return concat(evidence_folder("evidence_timestamp"), "/manifest.json")
 
 
+def model_evidence_path(instant: Column | str) -> Column:
+    return concat(evidence_folder(instant), "/model-evidence/", F.col("tracking_id"), ".json")
+
+
 @built_once
 def lineage_json() -> Column:
     """The canonical JSON of the :data:`LINEAGE_FIELDS` columns."""

@@ -1,8 +1,4 @@
 -- uses: evidence_verify
-SELECT manifest_path,
-       CASE WHEN verdict <> 'ok' THEN verdict
-            WHEN NOT list_bool_and(list_transform(string_split(manifest_path, '/'),
-                     lambda name: regexp_full_match(name, '[A-Za-z0-9][A-Za-z0-9_.-]{0,254}'))) THEN 'unportable_path'
-            ELSE 'exported' END AS status,
-       CASE WHEN status = 'exported' THEN sha256(manifest) END AS file_sha256
+SELECT manifest_path, CASE WHEN verdict = 'ok' THEN 'exported' ELSE verdict END AS status,
+       CASE WHEN verdict = 'ok' THEN sha256(manifest) END AS file_sha256
 FROM audit_manifests JOIN evidence_verify USING (manifest_path)

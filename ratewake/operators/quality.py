@@ -26,6 +26,10 @@ class QualityRules:
     forbid_future_dates: bool = True
 
 
+def _float_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
+
+
 def with_gate(
     series: DataFrame, keys: Sequence[str], rules: QualityRules, today: date, veto: Column | None = None
 ) -> DataFrame:
@@ -34,6 +38,7 @@ def with_gate(
     The windows reuse the partitioning in which a series was just computed, so gating adds no shuffle.
     """
     faults = [F.col(column).isNull() for column in rules.non_null_columns]
+    faults += [F.isnan(column) for column in _float_columns(series) if column in rules.non_null_columns]
     if rules.forbid_future_dates:
         faults.append(F.col(rules.date_column) > F.lit(today))
     if rules.max_gap_days is not None:
@@ -46,8 +51,7 @@ def with_gate(
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
-    floats = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
+    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in _float_columns(rows)})
 
 
 def profile(rows: DataFrame, date_column: str) -> DataFrame:

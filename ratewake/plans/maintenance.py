@@ -89,6 +89,11 @@ def compact(table: VersionedTable) -> DataFrame:
     return days
 
 
+def consolidate(table: VersionedTable) -> None:
+    """Leave one folder per partition, so that versions stay short however often a table is appended to."""
+    table.rewrite([folder for folders in table.version().layers().values() if len(folders) > 1 for folder in folders])
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
     """Append all Bronze batches as several loaders would, compact, and report each day's rows and files."""
     table = Warehouse.scratch(spark).bronze_bars

@@ -2,15 +2,17 @@
 
 import json
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ratewake.datasets import TEXT
+from ratewake.datasets import BOOLEAN, INT, TEXT
 from ratewake.functions.arrays import or_empty
+from ratewake.functions.documents import list_at, members_at, value_at, with_document
+from ratewake.functions.verdicts import any_of, first_match
 from ratewake.session import materialize
-from ratewake.sources.files import Location, read_whole_files
+from ratewake.sources.files import Location, read_every_file
 from ratewake.sources.inputs import INPUT_SCHEMAS
 
 try:
@@ -18,51 +20,63 @@ try:
 except ImportError:
     yaml = None
 
-# Reported among the unknown keys of a file that is malformed or holds a value of the wrong type.
-UNREADABLE = "<unreadable>"
+# The column that says what is wrong with a file as such, and its values.
+FILE_FAULT, UNREADABLE, WRONG_TYPE = "file_fault", "unreadable", "wrong_type"
 
 _CONTENT = StructType([f for f in INPUT_SCHEMAS["dataset_contracts"] if f.name not in ("file_name", "extra_keys")])
+_JSON_TYPES = {TEXT: "STRING", INT: "BIGINT", BOOLEAN: "BOOLEAN"}
 
 
-def _as_json(path: str, content: str) -> str | None:
-    if path.endswith(".json"):
-        return content
+def _yaml_as_json(content: str | None) -> str | None:
+    """What JSON cannot hold, such as a date, becomes an empty object, which is the wrong type for any value."""
+    if content is None:
+        return None
     if yaml is None:
         raise ImportError("reading YAML contracts needs PyYAML on the executors")
     try:
-        return json.dumps(yaml.safe_load(content), default=str)
+        return json.dumps(yaml.safe_load(content), default=lambda value: {})
     except (yaml.YAMLError, TypeError, ValueError):
         return None
 
 
-def _unknown_keys(document: Column, declared: StructType) -> Column:
-    own = F.array_except(or_empty(F.json_object_keys(document)), F.lit(declared.names))
-    nested = (
-        _unknown_keys(F.get_json_object(document, f"$.{field.name}"), field.dataType)
-        for field in declared
-        if isinstance(field.dataType, StructType)
-    )
-    return F.concat(own, *nested)
+def _is_mistyped(value: Column, declared: DataType) -> Column:
+    """Whether a JSON value is there, is not null, and does not have the declared type throughout."""
+    found = F.schema_of_variant(value)
+    if isinstance(declared, StructType):
+        fields = (_is_mistyped(value_at(value, f"$.{field.name}"), field.dataType) for field in declared)
+        differs = ~found.startswith("OBJECT") | any_of(fields)
+    elif isinstance(declared, ArrayType):
+        items = F.exists(list_at(value, "$"), lambda item: _is_mistyped(item, declared.elementType))
+        differs = ~found.startswith("ARRAY") | items
+    else:
+        differs = (found != _JSON_TYPES[declared]) | value.try_cast(declared).isNull()
+    return (found != "VOID") & differs
+
+
+def _unknown_keys(value: Column, declared: StructType) -> Column:
+    own = F.array_except(or_empty(F.map_keys(members_at(value, "$"))), F.lit(declared.names))
+    sections = (field for field in declared if isinstance(field.dataType, StructType))
+    return F.concat(own, *(_unknown_keys(value_at(value, f"$.{field.name}"), field.dataType) for field in sections))
 
 
 def read_contract_files(folder: Location) -> DataFrame:
-    """One registry row per non-empty file, parsed but not validated. A broken file does not stop the others."""
+    """One registry row per YAML or JSON file, parsed but not validated. A broken file does not stop the others.
+
+    ``file_fault`` marks a file that is empty or no well-formed object, or that holds a value of the wrong type.
+    """
 
-    @F.pandas_udf("string")
-    def as_json(paths: pd.Series, contents: pd.Series) -> pd.Series:
-        return pd.Series(map(_as_json, paths, contents), dtype=object)
+    @F.arrow_udf("string")
+    def yaml_as_json(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_yaml_as_json, contents.to_pylist()), contents.type)
 
-    files = read_whole_files(folder.spark, [folder], pathGlobFilter="*.{yaml,yml,json}")
-    document, contract = F.col("document"), F.col("contract")
-    parsed = F.from_json(document, StructType([*_CONTENT]).add("_corrupt_record", TEXT))
-    is_unreadable = contract.isNull() | contract["_corrupt_record"].isNotNull()
+    is_json, content, document = F.col("path").endswith(".json"), F.col("content"), F.col("document")
+    as_json = F.when(is_json, content).otherwise(yaml_as_json(F.when(~is_json, content)))
+    files = read_every_file(folder, (".yaml", ".yml", ".json")).select("path", as_json.alias("json"))
     return materialize(
-        files.coalesce(folder.spark.sparkContext.defaultParallelism)
-        .withColumn("document", as_json("path", "content"))
-        .withColumn("contract", parsed)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            *(contract[name].alias(name) for name in _CONTENT.names),
-            F.when(is_unreadable, F.lit([UNREADABLE])).otherwise(_unknown_keys(document, _CONTENT)).alias("extra_keys"),
+        with_document(files, "json").select(
+            F.col("path").alias("file_name"),
+            *(value_at(document, f"$.{field.name}").try_cast(field.dataType).alias(field.name) for field in _CONTENT),
+            _unknown_keys(document, _CONTENT).alias("extra_keys"),
+            first_match({UNREADABLE: document.isNull(), WRONG_TYPE: _is_mistyped(document, _CONTENT)}).alias(FILE_FAULT),
         )
     )

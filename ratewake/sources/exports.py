@@ -9,18 +9,19 @@ from ratewake.operators.quality import require_schema
 from ratewake.sources.files import Location
 
 
-def replace_export(output: Location, path: str, write: Callable[[str], None]) -> None:
-    """Have ``write`` fill a fresh folder, then put that folder at ``path`` below ``output``.
+def replace_export[T](output: Location, path: str, write: Callable[[str], T]) -> T:
+    """Have ``write`` fill a fresh folder, then put that folder at ``path`` below ``output``; returns its result.
 
     A failed write leaves the earlier export in place. After a successful one the earlier export is kept
     under ``superseded/``; nothing is deleted.
     """
     export_id = uuid4().hex
     draft, target = output / "_drafts" / export_id, output / path
-    write(draft.uri)
+    result = write(draft.uri)
     if target.exists():
         target.move_to(output / "superseded" / export_id / path)
     draft.move_to(target)
+    return result
 
 
 def asset_path(asset_key: str) -> str:

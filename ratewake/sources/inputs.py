@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 from ratewake.datasets import BOOLEAN, BRONZE_BARS, BRONZE_RATES, DOUBLE, INSTANT, INT, LONG, TEXT, columns
 
 _TEXTS = ArrayType(TEXT)
+_SERVICE_CHECKS = ArrayType(columns(service_name=TEXT, status=TEXT, detail=TEXT))
 
 INPUT_SCHEMAS = {
     "instruments": columns(instrument_id=LONG, symbol=TEXT, kind=TEXT, feed_id=LONG),
@@ -72,6 +73,7 @@ INPUT_SCHEMAS = {
         run_id=TEXT, product_id=TEXT, environment=TEXT, runtime_version=TEXT, fetched_at=INSTANT, payload=TEXT
     ),
     "audit_manifests": columns(manifest_path=TEXT, written_at=INSTANT, manifest=TEXT),
+    "evidence_manifests": columns(manifest_path=TEXT, kind=TEXT, written_at=INSTANT, manifest=TEXT),
     "experiment_runs": columns(
         tracking_id=TEXT,
         started_at=INSTANT,
@@ -96,7 +98,7 @@ INPUT_SCHEMAS = {
         environment=TEXT,
         runtime_version=TEXT,
         checked_at=INSTANT,
-        checks=ArrayType(columns(service_name=TEXT, status=TEXT, detail=TEXT)),
+        checks=_SERVICE_CHECKS,
         promotion=columns(
             target_stage=TEXT,
             git_commit=TEXT,
@@ -104,6 +106,19 @@ INPUT_SCHEMAS = {
             gates=ArrayType(columns(gate_id=TEXT, status=TEXT)),
         ),
     ),
+    "rollback_drills": columns(
+        drill_id=LONG,
+        product_id=TEXT,
+        environment=TEXT,
+        runtime_version=TEXT,
+        drilled_at=INSTANT,
+        current_git_commit=TEXT,
+        rollback_target_tag=TEXT,
+        rollback_target_commit=TEXT,
+        allow_unhealthy=BOOLEAN,
+        checks=_SERVICE_CHECKS,
+        gates=ArrayType(columns(gate_id=TEXT, status=TEXT, detail=TEXT)),
+    ),
     # Ticks stored without a zone are read as UTC.
     "events": columns(event_id=LONG, ts=INSTANT, event_type=TEXT, value=DOUBLE),
 }

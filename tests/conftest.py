@@ -1,12 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewake.session import build_session
 from ratewake.sources.files import Location
 from ratewake.sources.warehouse import Warehouse
+from tests.rows import table
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,26 @@ def large_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return path if os.path.isdir(path) else pytest.skip("TEST_DATA_DIR has no folder named odd")
+
+
+@pytest.fixture
+def data_folder(spark, tmp_path_factory) -> Callable[..., str]:
+    """Write tables, each given as a frame or as records, to a new data folder."""
+
+    def write(**tables: DataFrame | list) -> str:
+        path = tmp_path_factory.mktemp("data")
+        for name, rows in tables.items():
+            (rows if isinstance(rows, DataFrame) else table(spark, name, rows)).write.parquet(f"{path}/{name}.parquet")
+        return str(path)
+
+    return write
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewake.datasets import BAR_VALUES, GOLD_FEATURES
+from ratewake.governance.health import SERVICES
 from ratewake.governance.manifests import LINEAGE_FIELDS
 from ratewake.session import small_frame
 from ratewake.sources.inputs import INPUT_SCHEMAS
@@ -16,6 +17,8 @@ type Record = dict[str, Any]
 
 MONDAY = date(2024, 1, 1)
 CSV_HEADER = "date,open,high,low,close,volume"
+ALL_PASS = [{"service_name": name, "status": "PASS"} for name in SERVICES]
+NO_AI = {"ai_use_allowed": False, "risk_tier": "not_applicable", "intended_uses": [], "model_lineage_required": False}
 
 
 def table(spark: SparkSession, name: str, records: list[Record]) -> DataFrame:
@@ -135,3 +138,23 @@ def manifest(run_id, dataset_id="shop.a", folder_day="2024-12-01", edits=None, *
     record |= {"evidence_timestamp": "2024-12-01T23:00:00Z"} | fields
     text = json.dumps({"record_sha256": digest(record), "record": record | (edits or {})}, indent=1, ensure_ascii=False)
     return {"manifest_path": f"lineage/{dataset_id}/{folder_day}/{run_id}/manifest.json", "manifest": text}
+
+
+def health_rounds(spark: SparkSession, *records: Record) -> DataFrame:
+    """Passing health rounds of one product, numbered from 0 and an hour apart."""
+    usual = {"product_id": "shop", "checks": ALL_PASS}
+    complete = [usual | {"round_id": n, "checked_at": at(n)} | one for n, one in enumerate(records)]
+    return table(spark, "health_rounds", complete)
+
+
+def request(environment: str | None = "dev", checks: list[Record] | None = ALL_PASS, **changes: Any) -> Record:
+    """What a health round has if it backs a sound promotion request."""
+    promotion = {"git_commit": f" {'aB' * 20} ", "rollback_tag": "v1"} | changes
+    return {"environment": environment, "checks": checks, "promotion": promotion}
+
+
+def drill(drill_id: int, hours: float = 0, **changes: Any) -> Record:
+    """A rehearsal of the rollback to tag v1 in which nothing fails."""
+    target = {"current_git_commit": f" {'A' * 40} ", "rollback_target_tag": "v1 ", "rollback_target_commit": "b" * 40}
+    deployment = {"product_id": "shop", "environment": "dev", "runtime_version": "1", "checks": ALL_PASS}
+    return {"drill_id": drill_id, "drilled_at": at(hours)} | deployment | target | changes

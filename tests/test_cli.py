@@ -1,6 +1,11 @@
+import json
+
 import pytest
 
 from ratewake import cli
+from ratewake.datasets import DATASETS
+from ratewake.governance.contracts import CONTENT_FIELDS
+from tests import rows
 from tests.rows import contract, price_file, rate_document, table, weekday
 
 
@@ -27,6 +32,23 @@ def test_two_files_become_gold_that_sql_can_read(spark, ratewake, tmp_path, caps
     assert "hikes: 10" in capsys.readouterr().out
     assert ratewake("restore-drill", warehouse=warehouse, backup=tmp_path / "backup", output=tmp_path / "restored") == 0
 
+    def count(view):
+        output = tmp_path / f"answer-{len(list(tmp_path.iterdir()))}"
+        ratewake("sql", warehouse=warehouse, statement=f"SELECT * FROM {view}", output=output)
+        return spark.read.parquet(str(output)).count()
+
+    (tmp_path / "contracts").mkdir()
+    for dataset in DATASETS:
+        content = {name: dataset.contract()[name] for name in CONTENT_FIELDS}
+        content["quality_rules"]["min_row_count"] = 21
+        (tmp_path / "contracts" / f"{dataset.name}.json").write_text(json.dumps(content))
+    ratewake("refresh", landing=landing, warehouse=warehouse, data=tmp_path, files=tmp_path / "contracts")
+    assert (count("silver_bars"), count("gold_features")) == (30, 0)
+
+    ratewake("merge", warehouse=warehouse, data=tmp_path)
+    ratewake("compact", warehouse=warehouse)
+    assert (count("merged_bars UNION ALL SELECT * FROM merged_bars"), count("gold_features")) == (60, 20)
+
 
 @pytest.mark.parametrize(
     ("registry", "status"),
@@ -38,6 +60,39 @@ def test_the_exit_status_shows_an_invalid_or_empty_registry(spark, ratewake, tmp
     assert ratewake("validate-contracts", data=tmp_path) == status
 
 
+@pytest.mark.parametrize("status", [0, 1])
+def test_every_gate_shows_its_outcome_in_the_exit_status(spark, ratewake, data_folder, tmp_path, status):
+    checks = rows.ALL_PASS + [{"service_name": "Dashboards", "status": "FAIL"}] * status
+    record = {"generated_at": "2024-11-01T00:00:00Z"}
+    # The second manifest of each kind is tampered with on purpose.
+    stored = json.dumps({"record": record | dict.fromkeys(["edited"] * status), "record_sha256": rows.digest(record)})
+    data = data_folder(
+        health_rounds=rows.health_rounds(spark, rows.request(checks=checks)),
+        rollback_drills=[rows.drill(1, checks=checks)],
+        run_payloads=[rows.run("r", rows.asset("a", snapshot_id=f"s{status}"), hours=-2)],
+        dataset_contracts=[contract("shop.a")],
+        catalog_entries=[{"table_fqn": "warehouse.lake.shop.a", "owners": [{"owner_name": "ops"}]}],
+        table_snapshots=[rows.snapshot("s0", None, -3)],
+        audit_manifests=[rows.manifest("old", edits={"bucket": "other"} if status else None)],
+        evidence_manifests=[{"manifest_path": "operational/1.json", "kind": "operational", "manifest": stored}],
+    )
+    warehouse = tmp_path / "warehouse"
+    for gate in ("operational-evidence", "promotion-evidence", "rollback-evidence", "release-gate"):
+        assert ratewake(gate, data=data, warehouse=warehouse) == status, gate
+    assert ratewake("request-evidence", data=data, warehouse=warehouse, run_id="r", dataset_id="shop.a") == status
+    assert ratewake("tamper-report", data=data, output=tmp_path / "report") == status
+    assert ratewake("verify-store", warehouse=warehouse) == status
+
+
+def test_all_verdicts_can_be_written_and_an_invalid_registry_replaces_no_export(spark, ratewake, data_folder, tmp_path):
+    invalid, output = data_folder(dataset_contracts=[contract(f"Shop{n}") for n in range(60)]), tmp_path / "policies"
+    assert ratewake("validate-contracts", data=invalid, output=tmp_path / "verdicts") == 1
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 60
+    assert ratewake("export-policies", output=output) == 0
+    exported = set(output.rglob("*"))
+    assert ratewake("export-policies", data=invalid, output=output) == 1 and set(output.rglob("*")) == exported
+
+
 def test_any_job_can_be_written_as_a_report(spark, ratewake, tiny_dir, tmp_path):
     assert ratewake("report", job="plans.audits:bronze_coverage", data=tiny_dir, output=tmp_path / "report") == 0
     assert not spark.read.parquet(f"{tmp_path}/report").isEmpty()

@@ -1,3 +1,4 @@
+import hashlib
 import json
 import math
 from pathlib import Path
@@ -8,11 +9,10 @@ from ratewake.governance import contracts, policy
 from ratewake.governance.conformance import apply_quality_rules, series_facts
 from ratewake.governance.dependencies import build_waves, impact
 from ratewake.sources.contract_files import read_contract_files
-from tests.rows import bar, contract, day, table, tracked
+from ratewake.sources.files import Location
+from tests.rows import NO_AI, bar, contract, day, digest, table, tracked
 from tests.support import lookup, tuples
 
-NO_AI = {"ai_use_allowed": False, "risk_tier": "not_applicable", "intended_uses": [], "model_lineage_required": False}
-
 
 def registry(spark, *records):
     return table(spark, "dataset_contracts", list(records))
@@ -77,13 +77,27 @@ def test_contract_files_are_read_strictly_and_one_by_one(spark, folder):
         "d.yaml": yaml.safe_dump(content("shop.d", quality_rules={"max_gap_days": "five"})),
         # Made-up YAML, corrupted on purpose.
         "e.yaml": "dataset_id: [unclosed",
+        "empty.yml": "",
+        "_hidden.yaml": yaml.safe_dump(content("shop.hidden", layer="tin")),
+        ".object.json": json.dumps(content("shop.f") | {"owner_team": {"x": 1}}),
+        "list.json": json.dumps(content("shop.g", retention=[])),
+        "numbers.yaml": yaml.safe_dump(content("shop.h", consumers=[1, 2])),
+        "date.yaml": yaml.safe_dump(content("shop.i", retention=day(0))),
+        "huge.json": json.dumps(content("shop.j", quality_rules={"max_gap_days": 2**31})),
         "notes.txt": "not a contract",
     }
     for name, text in files.items():
         Path(folder.uri, name).write_text(text)
-    found = lookup(contracts.validate_registry(read_contract_files(folder)), "file_name", "violations")
-    assert found.pop("e.yaml").startswith("bad_id")
-    assert found == {"a.yaml": "", "b.json": "", "c.yaml": "unknown_field", "d.yaml": "unknown_field"}
+    rows = read_contract_files(folder)
+    expected = dict.fromkeys(files.keys() - {"notes.txt"}, "wrong_type") | {"a.yaml": "", "b.json": ""}
+    expected |= {"c.yaml": "unknown_field", "e.yaml": "unreadable", "empty.yml": "unreadable"}
+    assert lookup(contracts.validate_registry(rows), "file_name", "violations") == expected | {"_hidden.yaml": "bad_layer"}
+    assert tuples(contracts.valid_contracts(rows), "dataset_id") == [("shop.a",), ("shop.b",)]
+
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.registry.link./files", Path(folder.uri).as_uri())
+    rows = read_contract_files(Location(spark, "viewfs://registry/files"))
+    hidden = dict.fromkeys(["_hidden.yaml", ".object.json"], "unreadable")
+    assert lookup(contracts.validate_registry(rows), "file_name", "violations") == expected | hidden
 
 
 def test_quality_rules_come_from_the_registry(spark):
@@ -132,6 +146,17 @@ def test_the_hook_catalog_is_ordered_json(spark, folder):
     assert [len(one["hook"]["actions"]) for one in entries] == [3, 2]
 
 
+def test_the_sealed_catalog_recomputes_from_its_file_and_outlives_an_invalid_registry(spark, folder):
+    rows = registry(spark, *(contract(f"shop.{name}", business_purpose="é") for name in "dbca"), contract("Invalid"))
+    hooks = [json.loads(text) for _, text, _ in tuples(policy.export_hooks(contracts.valid_contracts(rows), folder))]
+    expected = digest({"schema_version": "v1", "enforcement_mode": "metadata_only", "hooks": hooks})
+    seal = tuples(policy.seal_catalog(rows, folder))
+    assert policy.seal_catalog(registry(spark, contract("Invalid")), folder).isEmpty()
+    written = Path(folder.uri, policy.SEALED_CATALOG, "catalog.json").read_bytes()
+    assert seal == [(4, 1, len(written), expected)] and hashlib.sha256(written).hexdigest() == expected
+    assert Path(folder.uri, policy.SEALED_CATALOG, "catalog.json.sha256").read_text() == f"{expected}  catalog.json\n"
+
+
 def test_waves_and_impact_with_cycles_and_unknown_inputs(spark):
     rows = registry(
         spark,

@@ -11,9 +11,11 @@ from ratewake.governance import (
     dependencies,
     handover,
     health,
+    incidents,
     lineage,
     manifests,
     policy,
+    releases,
     runs,
     service_levels,
     snapshots,
@@ -71,11 +73,11 @@ JOBS = [
     gold.event_trading_day_match,
     gold.gold_features_by_rate_kind,
     gold.rate_change_events,
-    handover.audit_store_verify,
     handover.evidence_file_export,
     health.operational_evidence,
     health.promotion_evidence,
     health.slo_evaluation,
+    incidents.slo_breach_incidents,
     incremental.gold_merge_upsert,
     incremental.silver_bars_incremental,
     incremental.silver_rates_incremental,
@@ -93,11 +95,14 @@ JOBS = [
     manifests.evidence_verify,
     policy.policy_access_matrix,
     policy.policy_actions,
+    policy.policy_catalog_digest,
     policy.policy_hook_export,
     policy.training_gate_audit,
     rate_events.stream_rate_change_events,
     refresh.medallion_refresh,
     refresh.medallion_resume,
+    releases.release_readiness_gate,
+    releases.rollback_drill_evidence,
     runs.run_materializations,
     runs.run_payload_parse,
     service_levels.run_slo_daily,
@@ -114,6 +119,7 @@ JOBS = [
     study.event_impact_summary,
     study.event_return_path,
     tracking.best_run_per_sweep,
+    tracking.governed_run_tags,
     tracking.ml_lineage_tuples,
     tracking.model_provenance_trace,
     versions.silver_version_diff,
@@ -124,7 +130,7 @@ JOBS = [
 @pytest.fixture(scope="module")
 def results(request, spark, small_dir):
     """The selected jobs, started side by side: on small tables each one alone leaves most cores idle."""
-    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {job: pool.submit(lambda job: job(spark, small_dir).toArrow(), job) for job in selected}
     pool.shutdown(cancel_futures=True)
@@ -135,3 +141,19 @@ def test_job_equals_its_sql(job, results, small_dir):
     expected = stated(small_dir, job.__name__)
     assert expected.num_rows > 0
     assert_same_rows(results[job].result(), expected)
+
+
+READERS = [
+    deliveries.bar_csv_read,
+    deliveries.rate_payload_flatten,
+    contracts.contract_registry_validate,
+    manifests.evidence_verify,
+    releases.rollback_drill_evidence,
+    runs.run_materializations,
+    runs.run_payload_parse,
+]
+
+
+@pytest.mark.parametrize("reader", READERS, ids=lambda reader: reader.__name__)
+def test_a_reader_equals_its_sql_on_odd_tables(spark, odd_dir, reader):
+    assert_same_rows(reader(spark, odd_dir), stated(odd_dir, reader.__name__))

@@ -1,14 +1,17 @@
 """Runs, lineage and manifests. The corrupted answers and tampered manifests here are made up for the tests."""
 
+import json
 from pathlib import Path
+from urllib.parse import unquote
 
 from ratewake.governance import lineage
 from ratewake.governance.audit_pack import audit_packs
-from ratewake.governance.handover import export_verified, store_integrity
+from ratewake.governance.handover import export_verified, verify_store
+from ratewake.governance.lineage_requests import requested_lineage_evidence
 from ratewake.governance.manifests import ManifestStore, verify_manifests
 from ratewake.governance.runs import materializations, parse_runs
 from ratewake.governance.service_levels import daily_service_levels
-from tests.rows import asset, at, contract, manifest, run, snapshot, table
+from tests.rows import asset, at, contract, digest, manifest, run, snapshot, table, tracked
 from tests.support import lookup, tuples
 
 
@@ -97,8 +100,41 @@ def test_only_outputs_on_which_all_sources_agree_get_a_manifest_and_only_one(spa
     assert failures == sorted((f"shop.{name}", name) for name in outcomes[:-1])
 
     text = store.read().first().manifest
-    edited = [{"manifest_path": path, "manifest": one} for one in (text, text.replace("dev", "prod"), None)]
-    assert tuples(store_integrity(table(spark, "audit_manifests", edited))) == [("lineage", 3, 1)]
+    edited = [json.dumps(json.loads(text), indent=3), text.replace("dev", "prod"), None]
+    found = verify_store(table(spark, "audit_manifests", [{"manifest_path": path, "manifest": one} for one in edited]))
+    assert tuples(found) == [(path, "lineage", verdict) for verdict in ("digest_mismatch", "ok", "unreadable")]
+
+    other_day = table(spark, "audit_manifests", [manifest("r", folder_day="2024-12-02")])
+    assert store.read_near(other_day).inputFiles() == [] and store.read_near(store.read()).count() == 1
+
+
+def test_a_request_gets_a_manifest_or_the_first_reason_against_one(spark, data_folder, warehouse):
+    cases = {
+        ("r", "shop.a"): "written",
+        ("r", "shop.twin"): "written",
+        ("old", "shop.a"): "exists",
+        ("gone", "shop.unknown"): "no_contract",
+        ("gone", "shop.a"): "no_run",
+        ("failed", "shop.a"): "bad_run",
+        ("old", "shop.b"): "not_materialized",
+        ("r", "shop.b"): "no_catalog_entry",
+    }
+    agreed, asked = asset("a", snapshot_id="s1"), [*cases, ("r", "shop.a"), (None, "shop.a"), ("r", None)]
+    twin = contract("shop.twin", asset_key="shop/a", physical_location={"table_name": "a"})
+    folder = data_folder(
+        experiment_runs=[tracked(str(n), None, run_id=one, dataset_id=name) for n, (one, name) in enumerate(asked)],
+        run_payloads=[run("r", agreed, asset("b")), run("old", agreed), run("unasked", agreed), run("failed")],
+        dataset_contracts=[contract("shop.a"), contract("shop.b"), twin],
+        catalog_entries=[{"table_fqn": "warehouse.lake.shop.a", "owners": [{"owner_name": "ops"}]}],
+        table_snapshots=[snapshot("s1", None, 0)],
+        audit_manifests=[manifest("old")],
+    )
+    answers = requested_lineage_evidence(spark, folder, warehouse.root.uri)
+    assert {row[:2]: row[2] for row in tuples(answers)} == cases and answers.count() == len(cases)
+    assert lookup(answers, "outcome", "manifest_path")["exists"] == manifest("old")["manifest_path"]
+    written = tuples(ManifestStore(warehouse).read_written(), "manifest_path", "manifest")
+    recomputed = [(path, digest(json.loads(text)["record"])) for path, text in written]
+    assert tuples(answers.dropna(), "manifest_path", "record_sha256") == recomputed
 
 
 def test_manifests_are_verified_whatever_their_spelling(spark):
@@ -140,12 +176,17 @@ def test_an_audit_pack_uses_only_verified_manifests(spark):
     ]
 
 
-def test_the_file_export_stays_in_its_folder_and_replaces_nothing(spark, folder):
-    stored = [manifest(".."), manifest("new"), manifest("taken"), manifest("tampered", edits={"bucket": "other"})]
-    taken = Path(folder.uri, stored[2]["manifest_path"])
+def test_the_file_export_takes_any_run_id_stays_in_its_folder_and_replaces_nothing(spark, folder):
+    exported = [manifest(run_id) for run_id in ("..", "_x", "scheduled__2024-12-01T06:00:00", "a+b *%2F", "é" * 200)]
+    conflicting, tampered = manifest("taken"), manifest("tampered", edits={"bucket": "other"})
+    taken = Path(folder.uri, conflicting["manifest_path"])
     taken.parent.mkdir(parents=True)
     taken.write_text("earlier")
-    statuses = lookup(export_verified(table(spark, "audit_manifests", stored), folder), "manifest_path", "status")
-    assert list(statuses.values()) == ["unportable_path", "exported", "conflict", "digest_mismatch"]
-    assert taken.read_text() == "earlier"
-    assert Path(folder.uri, stored[1]["manifest_path"]).read_text("utf-8") == stored[1]["manifest"]
+    found = export_verified(table(spark, "audit_manifests", [*exported, conflicting, tampered]), folder)
+    assert tuples(found.groupBy("status").count()) == [("conflict", 1), ("digest_mismatch", 1), ("exported", 5)]
+    files = {
+        unquote(str(file.relative_to(folder.uri)).replace("+/", "")): file.read_text("utf-8")
+        for file in Path(folder.uri).rglob("*.json")
+    }
+    assert files.pop(conflicting["manifest_path"]) == "earlier"
+    assert files == {one["manifest_path"]: one["manifest"] for one in exported}

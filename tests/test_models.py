@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewake.datasets import GOLD_FEATURES
 from ratewake.governance.manifests import ManifestStore
+from ratewake.governance.tracking import run_tags
 from ratewake.ml import ensembles, sweep, trees
 from ratewake.ml.baselines import score_baselines
 from ratewake.ml.ensembles import ModelStore, Setting, fit_ensembles
@@ -127,7 +128,10 @@ def test_a_sweep_trains_on_the_pinned_version_and_ties_go_to_the_first_setting(s
     assert tuples(ModelStore(warehouse).read(), "model_id") == tuples(runs, "tracking_id")
     [(path,)] = tuples(ManifestStore(warehouse).read(), "manifest_path")
     assert path.endswith("/r1/model-evidence/r1-001-secondary-9-2.json")
-    assert pinned.snapshot_id in sweep.model_card_file(warehouse, "r1").read_text()
+    tags, card = run_tags(warehouse).read(), sweep.model_card_file(warehouse, "r1").read_text()
+    assert tuples(tags.groupBy("tracking_id").count(), "count") == [(11,), (11,)]
+    policy_digest = lookup(tags, "tag_name", "tag_value")["policy_hook_sha256"]
+    assert all(fact in card for fact in (pinned.snapshot_id, policy_digest, *FEATURES))
 
 
 def test_training_is_refused_without_permission_or_sound_tags(spark, warehouse):
