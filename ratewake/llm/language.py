@@ -30,6 +30,7 @@ MAX_LANGUAGES = 512
 
 # The share of each language's probability that is spread evenly, for pieces that it was never seen with.
 _UNSEEN_SHARE = 0.01
+_DRAWS_PER_DOUBLING = 16
 _LANGUAGES_AT_ONCE = 32
 _WORDS_PER_TASK = 25_000
 
@@ -100,6 +101,17 @@ def _expected_piece_counts(word_counts: DataFrame, model: LanguageModel) -> np.n
     return counts
 
 
+def _sample_bounds(labelled: DataFrame, most_rows: int) -> DataFrame:
+    """Per label, its ``count`` and the ``last`` draw up to which it has at most so many rows, or else its first.
+
+    Draws are coarse, so the bound follows from a few hundred counts instead of from sorting a language's rows.
+    """
+    so_far = F.sum("count").over(Window.partitionBy("label").orderBy("draw"))
+    last = F.coalesce(F.max(F.when(F.col("so_far") <= most_rows, F.col("draw"))), F.min("draw"))
+    draws = labelled.groupBy("label", "draw").count().withColumn("so_far", so_far)
+    return draws.groupBy("label").agg(F.sum("count").alias("count"), last.alias("last"))
+
+
 def fit_languages(
     rows: DataFrame,
     vocabulary: Vocabulary,
@@ -112,17 +124,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit piece probabilities for every label in so many ``rounds`` of expectation maximisation.
 
-    Of each language, the whole texts of the ``rows_per_language`` rows with the smallest hash of ``key`` are used;
-    rows that share a key are taken together. Priors come from all labelled rows. Rows without a label are ignored,
+    Of each language, the whole texts of at most ``rows_per_language`` rows are used, drawn by a hash of ``key``;
+    rows that share a key are drawn together. Priors come from all labelled rows. Rows without a label are ignored,
     and a label without any word is not learned. Without labelled rows the model knows no language.
     """
-    labelled = rows.select(
-        named(label).cast("string").alias("label"), row_hash([key]).alias("draw"), text_or_empty(text).alias("text")
-    ).where(F.col("label").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    drawn = labelled.select("label", "draw", rank.alias("rank")).where(F.col("rank") <= rows_per_language)
-    summary = drawn.groupBy("label").agg(F.max("draw").alias("last")).join(labelled.groupBy("label").count(), "label")
-    labels = summary.orderBy("label").take(MAX_LANGUAGES + 1)
+    uniform = (F.shiftrightunsigned(row_hash([key]), 11) + 1) / float(2**53)
+    draw = F.floor(F.log2(uniform) * _DRAWS_PER_DOUBLING)
+    labelled = rows.select(named(label).cast("string"), draw, text_or_empty(text)).toDF("label", "draw", "text")
+    labelled = labelled.where(F.col("label").isNotNull())
+    labels = _sample_bounds(labelled, rows_per_language).orderBy("label").take(MAX_LANGUAGES + 1)
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"column {label} holds more than {MAX_LANGUAGES} languages")
 
