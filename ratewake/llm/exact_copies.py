@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.llm.corpus import read_corpus
+from ratewake.llm.rows import largest_group, row_hash
 from ratewake.operators.frames import named, narrowed_to, unused_name
 from ratewake.operators.lookup import Lookup
 from ratewake.session import materialize
@@ -26,6 +27,10 @@ def md5_bytes(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
+def _content(text: str) -> Column:
+    return F.coalesce(named(text).cast("string"), F.lit("")).cast("binary")
+
+
 def find_exact_copies(
     rows: DataFrame,
     *,
@@ -45,7 +50,7 @@ def find_exact_copies(
     """
     content, digest, variants = (unused_name(stem, rows) for stem in ("content", "digest", "variants"))
     hashed = (
-        rows.withColumn(content, F.coalesce(named(text).cast("string"), F.lit("")).cast("binary"))
+        rows.withColumn(content, _content(text))
         .withColumn(digest, content_hash(F.col(content)))
         .drop(text, "keep_id", "group_size", "kept")
     )
@@ -77,6 +82,22 @@ def find_exact_copies(
     )
 
 
+def drop_exact_copies(
+    rows: DataFrame, *, key: str = "doc_id", text: str = "text", keep: Literal["smallest", "largest"] = "smallest"
+) -> DataFrame:
+    """Exactly one row, unchanged, of each group of :func:`find_exact_copies`.
+
+    If keys repeat, they cannot name the rows that go. All rows are then grouped, and a hash of them breaks ties.
+    """
+    if largest_group(rows, [key]) <= 1:
+        verdicts = find_exact_copies(rows.select(named(key), named(text)), key=key, text=text, keep=keep)
+        dropped = Lookup.of(verdicts.where(~F.col("kept")).select(named(key)))
+        return dropped.join(rows, key, "left_anti", spread_by=named(key), match_nulls=True)
+    choose, null_rank = (F.min_by, named(key).isNull()) if keep == "smallest" else (F.max_by, named(key).isNotNull())
+    chosen = choose(F.struct("*"), F.struct(null_rank, named(key), row_hash(rows.columns)))
+    return rows.groupBy(md5_bytes(_content(text)), _content(text)).agg(chosen.alias("row")).select("row.*")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the largest id among those with the same text, and the text's SHA-256."""
     text_sha256 = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("text_sha256")

@@ -1,38 +1,50 @@
 """Linking 64-bit fingerprints within a Hamming radius, with one BK-tree per shard.
 
 Two fingerprints that differ in at most ``radius`` bits agree on one of any ``radius + 1`` disjoint sets of bits.
-A shard holds the fingerprints that agree on such a set, so every close pair meets in some shard. A shard that is
-too large for one tree is divided again, in the same way, along the bits that it has not used yet.
+A shard holds the fingerprints that agree on such a set, so every close pair meets in some shard.
 
-A tree is built and searched in the task that receives its shard. Sending all trees to all tasks would move every
-fingerprint through one machine and make the work grow with the square of the corpus.
+A small shard's tree is built and searched by one task. The trees of crowded shards are broadcast, and their
+members search them from all tasks. While the crowded shards are too large for that, they are divided again, in the
+same way, along the bits that they have not used yet. So no machine ever holds more than a bounded share.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewake.functions.numbers import total
+from ratewake.llm.rows import shipped
 from ratewake.operators.frames import union_all
 from ratewake.operators.lookup import Lookup
 from ratewake.session import materialize
 
 BITS = 64
+
+# A shard with more fingerprints than this is crowded.
 TREE_SIZE = 1024
 
+# The most fingerprints that all broadcast trees hold together.
+BROADCAST_SIZE = 8192
+
 _ALL_BITS = 2**BITS - 1
 _SHARD = ["mask", "value"]
+_LINKS = "left long, right long"
 _LINKS_PER_BATCH = 100_000
 
+type Link = tuple[int, int]
+
 
 class BKTree:
     """Distinct fingerprints. Each node is ``(fingerprint, children)``, with children keyed by their distance to it."""
 
-    def __init__(self, root: int):
+    def __init__(self, root: int, *others: int):
         self._root: tuple[int, dict] = (root, {})
+        for fingerprint in others:
+            self.add(fingerprint)
 
     def add(self, fingerprint: int) -> None:
         parent, children = self._root
@@ -51,10 +63,9 @@ class BKTree:
                 pending += [child for edge, child in children.items() if abs(edge - distance) <= radius]
 
 
-def _spanning_links(fingerprints: Iterable[int], radius: int) -> list[tuple[int, int]]:
-    """Fewer links than fingerprints, which connect exactly what all close pairs among them connect."""
-    first, *others = fingerprints
-    tree, leaders = BKTree(first), {}
+def _spanning(pairs: Iterable[Link]) -> list[Link]:
+    """Fewer links than fingerprints, which connect exactly what the pairs connect."""
+    leaders: dict[int, int] = {}
 
     def leader_of(member: int) -> int:
         while member in leaders:
@@ -62,11 +73,51 @@ def _spanning_links(fingerprints: Iterable[int], radius: int) -> list[tuple[int,
             member = leaders[member]
         return member
 
+    for pair in pairs:
+        left, right = map(leader_of, pair)
+        if left != right:
+            leaders[left] = right
+    return [(member, leader_of(member)) for member in leaders]
+
+
+def _close_pairs(first: int, *others: int, radius: int) -> Iterator[Link]:
+    """Each fingerprint searches the tree of those before it, and then joins it."""
+    tree = BKTree(first)
     for fingerprint in others:
-        for leader in {leader_of(neighbour) for neighbour in tree.within(fingerprint, radius)}:
-            leaders[leader] = fingerprint
+        yield from ((fingerprint, neighbour) for neighbour in tree.within(fingerprint, radius))
         tree.add(fingerprint)
-    return [(member, leader_of(member)) for member in leaders]
+
+
+def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], list[int]]]:
+    """The fingerprints of each run of ``(mask, value, fingerprint)`` rows from the same shard."""
+    rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
+    return ((shard, [row[2] for row in members]) for shard, members in groupby(rows, itemgetter(0, 1)))
+
+
+def _as_batches(links: Iterable[Link]) -> Iterator[pa.RecordBatch]:
+    for some in batched(links, _LINKS_PER_BATCH):
+        yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], ["left", "right"])
+
+
+def _search_in_place(shards: DataFrame, radius: int) -> DataFrame:
+    def search_own_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = (members for _, members in _by_shard(batches) if len(members) > 1)
+        return _as_batches(link for members in groups for link in _spanning(_close_pairs(*members, radius=radius)))
+
+    return shards.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "fingerprint").mapInArrow(search_own_trees, _LINKS)
+
+
+def _search_by_broadcast(shards: DataFrame, radius: int) -> DataFrame:
+    spark, ordered = shards.sparkSession, shards.toArrow().sort_by([(name, "ascending") for name in shards.columns])
+    load = shipped(spark, {shard: BKTree(*members) for shard, members in _by_shard(ordered.to_batches())})
+
+    def search_broadcast_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = load()
+        probes = ((trees[shard], member) for shard, members in _by_shard(batches) for member in members)
+        return _as_batches(_spanning((probe, found) for tree, probe in probes for found in tree.within(probe, radius)))
+
+    spread = shards.repartition(spark.sparkContext.defaultParallelism, "fingerprint")
+    return spread.sortWithinPartitions(*shards.columns).mapInArrow(search_broadcast_trees, _LINKS)
 
 
 def _finer_masks(mask: int, radius: int) -> list[int]:
@@ -75,49 +126,34 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
     return [mask + sum(free[part :: radius + 1]) for part in range(radius + 1)]
 
 
-def _shards(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """``(mask, value, fingerprint)``, with at most ``tree_size`` fingerprints for each mask and value."""
-    settled, crowded, masks = [], fingerprints.withColumn("mask", F.lit(0).cast("long")), [0]
-    while True:
-        finer = F.map_from_arrays(F.lit(masks).cast("array<long>"), F.lit([_finer_masks(m, radius) for m in masks]))
-        placed = crowded.withColumn("mask", F.explode(finer[F.col("mask")].cast("array<long>"))).select(
-            "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value"), "fingerprint"
-        )
-        # Two shards may be divided into the same smaller one.
-        placed = placed.distinct() if settled else placed
-        oversized = Lookup.of(
-            placed.groupBy(*_SHARD).count().where(F.col("count") > tree_size).select(*_SHARD),
-            masks=F.collect_set("mask"),
-        )
-        if not oversized.count:
-            return union_all([*settled, placed])
-        settled.append(oversized.join(placed, _SHARD, "left_anti", spread_by="fingerprint"))
-        crowded = materialize(oversized.join(placed, _SHARD, "left_semi", spread_by="fingerprint"))
-        masks = list(oversized.measured["masks"])
-
-
-def close_links(fingerprints: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
+def _divide(shards: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Put every fingerprint into the ``radius + 1`` finer shards of its own, whose mask is among ``masks``."""
+    finer = F.map_from_arrays(F.lit(masks).cast("array<long>"), F.lit([_finer_masks(mask, radius) for mask in masks]))
+    return shards.withColumn("mask", F.explode(finer[F.col("mask")].cast("array<long>"))).select(
+        "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value"), "fingerprint"
+    )
+
+
+def close_links(
+    fingerprints: DataFrame, radius: int, tree_size: int = TREE_SIZE, broadcast_size: int = BROADCAST_SIZE
+) -> DataFrame:
     """``(left, right)`` links among the distinct values of column ``fingerprint``.
 
-    They connect exactly those that a chain of steps of at most ``radius`` bits connects. ``tree_size`` only
-    decides how the work is divided; it must be at least ``2 ** radius``, so that a larger shard can be divided.
+    They connect exactly those that a chain of steps of at most ``radius`` bits connects. The sizes only decide
+    how the work is divided. ``tree_size`` must be at least ``2 ** radius``, so that a larger shard can be divided.
     """
     if radius < 0 or tree_size < 2**radius:
         raise ValueError("the radius cannot be negative, and a tree must hold at least 2 ** radius fingerprints")
-
-    def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(links, pa.struct({"left": pa.int64(), "right": pa.int64()})))
-
-    def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
-        links = []
-        for _, shard in groupby(rows, itemgetter(0, 1)):
-            links += _spanning_links(map(itemgetter(2), shard), radius)
-            if len(links) >= _LINKS_PER_BATCH:
-                yield as_batch(links)
-                links = []
-        yield as_batch(links)
-
-    shards = _shards(materialize(fingerprints.select("fingerprint").distinct()), radius, tree_size)
-    grouped = shards.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "fingerprint")
-    return grouped.mapInArrow(search_trees, "left long, right long")
+    distinct = materialize(fingerprints.select("fingerprint").distinct())
+    small, shards = [], _divide(distinct.withColumn("mask", F.lit(0).cast("long")), [0], radius)
+    while True:
+        sizes = shards.groupBy(*_SHARD).count().where(F.col("count") > tree_size)
+        crowded = Lookup.of(sizes, masks=F.collect_set("mask"), members=total("count"))
+        if not crowded.count:
+            return _search_in_place(union_all([*small, shards]), radius)
+        small.append(crowded.join(shards, _SHARD, "left_anti", spread_by="fingerprint"))
+        shards = materialize(crowded.join(shards, _SHARD, "left_semi", spread_by="fingerprint"))
+        if crowded.measured["members"] <= broadcast_size:
+            return _search_in_place(union_all(small), radius).union(_search_by_broadcast(shards, radius))
+        # Two shards may be divided into the same smaller one.
+        shards = _divide(shards, list(crowded.measured["masks"]), radius).distinct()

@@ -32,6 +32,7 @@ def _is_furniture(lines: Sequence[Line]) -> list[bool]:
     """Whether the page sets each line apart from its article.
 
     A mark does not count on an element that merely wraps the article, such as a form around the whole page.
+    If the headline lies in an element that is declared as the content, all outside of it is furniture.
     """
     chars: Counter[Region | None] = Counter()
     for line in lines:
@@ -41,7 +42,10 @@ def _is_furniture(lines: Sequence[Line]) -> list[bool]:
         return region.has_main or region.has_headline and not region.is_header and chars[region] > 2 * chars[None]
 
     marked = [line.furniture is not None and not wraps_article(line.furniture) for line in lines]
-    if any(line.container.declared and line.block == "h1" for line, mark in zip(lines, marked) if not mark):
+    headed = {line.container for line, mark in zip(lines, marked) if line.block == "h1" and not mark}
+    if articles := {container for container in headed if container.declared == "article"}:
+        return [mark or line.container not in articles for line, mark in zip(lines, marked)]
+    if any(container.declared for container in headed):
         return [mark or not line.container.declared for line, mark in zip(lines, marked)]
     return marked
 
@@ -102,10 +106,14 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
         is_prose = line.block in HEADINGS or line.block == "p" and line.tags <= _TAGS_OF_A_LINKED_PARAGRAPH
         return line.link_chars > _LINK_SHARE * len(line.text) and not is_prose
 
+    def can_head(place: int) -> bool:
+        """A page's own header names the site, but one inside the region belongs to the article."""
+        mark = lines[place].furniture
+        return lines[place].block == "h1" and (not furniture[place] or place in region and mark and mark.is_header)
+
     article = [lines[place] for place in region if not furniture[place] and not is_link_list(lines[place])]
     if article and all(line.block != "h1" for line in article):
-        headlines = [line for line, apart in zip(lines[: region.start], furniture) if line.block == "h1" and not apart]
-        article = headlines[-1:] + article
+        article = [lines[place] for place in range(region.stop) if can_head(place)][-1:] + article
     return "\n".join(line.text for line in article)
 
 

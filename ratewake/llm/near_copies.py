@@ -11,8 +11,8 @@ from xxhash import xxh64_intdigest
 
 from ratewake.llm.components import connected_components
 from ratewake.llm.corpus import read_spread
-from ratewake.llm.hamming import BITS, TREE_SIZE, close_links
-from ratewake.llm.rows import row_hash, text_or_empty
+from ratewake.llm.hamming import BITS, close_links
+from ratewake.llm.rows import largest_group, row_hash, text_or_empty
 from ratewake.llm.words import stretches
 from ratewake.operators.frames import named
 from ratewake.operators.lookup import Lookup
@@ -58,10 +58,10 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprint(text_or_empty(text))
 
 
-def _grouped(rows: DataFrame, key: str, fingerprint: Column, max_distance: int, tree_size: int) -> DataFrame:
+def _grouped(rows: DataFrame, key: str, fingerprint: Column, max_distance: int) -> DataFrame:
     """Per row: ``key``, ``fingerprint``, the ``size`` of its group and the group's ``first`` key and fingerprint."""
     members = materialize(rows.select(named(key).alias("key"), fingerprint.alias("fingerprint")))
-    components = connected_components(close_links(members, max_distance, tree_size)).renamed(node="fingerprint")
+    components = connected_components(close_links(members, max_distance)).renamed(node="fingerprint")
     labelled = components.join(members, "fingerprint", spread_by="key").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
@@ -81,7 +81,6 @@ def find_near_copies(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    tree_size: int = TREE_SIZE,
 ) -> DataFrame:
     """Per row only its key, its ``fingerprint``, and its group's smallest key ``component_id`` and ``group_size``.
 
@@ -89,7 +88,7 @@ def find_near_copies(
     fingerprints are searched as one. Texts without words form a group like any other. Repeated rows all count;
     a null key is a ``component_id`` only if its group has no other.
     """
-    return _grouped(rows, key, simhash(text, shingle_words), max_distance, tree_size).select(
+    return _grouped(rows, key, simhash(text, shingle_words), max_distance).select(
         F.col("key").alias(key),
         "fingerprint",
         F.col("first.key").alias("component_id"),
@@ -104,16 +103,15 @@ def drop_near_copies(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    tree_size: int = TREE_SIZE,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of :func:`find_near_copies`: the one with the smallest key.
 
     If keys repeat, rows are told apart by their fingerprints, and then by a hash of all their columns.
     """
     fingerprint = simhash(text, shingle_words)
-    grouped = _grouped(rows, key, fingerprint, max_distance, tree_size)
+    grouped = _grouped(rows, key, fingerprint, max_distance)
     is_first = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("fingerprint") == F.col("first.fingerprint"))
-    if rows.groupBy(named(key).alias("key")).count().where(F.col("count") > 1).count() == 0:
+    if largest_group(rows, [key]) <= 1:
         dropped = Lookup.of(grouped.where(~is_first).select(F.col("key").alias(key)))
         return dropped.join(rows, key, "left_anti", spread_by=named(key), match_nulls=True)
     identity = ["key", "fingerprint"]

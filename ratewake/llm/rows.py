@@ -73,13 +73,17 @@ def replicate(rows: DataFrame, name: str, most: float) -> DataFrame:
     )
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The most rows that share their ``keys``. Null is a key like any other."""
+    name = unused_name("count", rows)
+    return rows.groupBy(*map(named, keys)).agg(F.count("*").alias(name)).agg(F.max(name)).first()[0] or 0
+
+
 def number_repeats(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """Add column ``name``, which counts from 0 among identical rows, so that a hash can tell them apart.
 
     Identical rows are combined before the shuffle. If no two rows share their ``keys``, only these are shuffled.
     """
-    times = F.count("*").alias(name)
-    most = rows.groupBy(*map(named, keys)).agg(times).agg(F.max(name)).first()[0] or 0
-    if most <= 1:
+    if (most := largest_group(rows, keys)) <= 1:
         return rows.withColumn(name, F.lit(0).cast("long"))
-    return replicate(rows.groupBy(*map(named, rows.columns)).agg(times), name, most)
+    return replicate(rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(name)), name, most)

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratewake.llm.exact_copies import GROUPS_OF_EQUAL_TEXTS_SQL, exact_dedup, find_exact_copies, md5_bytes
+from ratewake.llm.exact_copies import (
+    GROUPS_OF_EQUAL_TEXTS_SQL,
+    drop_exact_copies,
+    exact_dedup,
+    find_exact_copies,
+    md5_bytes,
+)
 from tests.llm.samples import assert_extras_survive, documents, table, with_clashes
 from tests.support import assert_same_rows, duck, tuples
 
@@ -42,6 +48,14 @@ def test_null_keys_and_repeated_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_one_whole_row_of_each_group_stays(spark, repeats):
+    records = [(None, "a"), (5, "a"), (3, "a"), (4, None), (6, "")] * repeats
+    rows = with_clashes(table(spark, "doc_id long, text string", records), "kept")
+    assert tuples(drop_exact_copies(rows), "doc_id", "text", "kept") == [(3, "a", "extra"), (4, None, "extra")]
+    assert tuples(drop_exact_copies(rows, keep="largest"), "doc_id", "text") == [(5, "a"), (6, "")]
+
+
 def test_extra_columns_survive_and_no_rows_give_no_rows(spark):
     assert_extras_survive(find_exact_copies(with_clashes(documents(spark, ["a", "a", "b"]), "keep_id", "kept")))
     assert find_exact_copies(documents(spark, [])).count() == 0

@@ -44,12 +44,12 @@ def test_a_tree_finds_exactly_what_lies_within_the_radius(members, probe, radius
     assert sorted(tree.within(probe, radius)) == sorted({x for x in members if distance(x, probe) <= radius})
 
 
-@pytest.mark.parametrize("radius", [0, 2])
-def test_dividing_crowded_shards_loses_no_link(spark, either_join, radius):
+@pytest.mark.parametrize(("radius", "broadcast_size"), [(0, 0), (2, 0), (2, 300), (3, 5000)])
+def test_dividing_or_broadcasting_crowded_shards_loses_no_link(spark, either_join, radius, broadcast_size):
     chance = random.Random(1)
     crowd = {-(2**62) ^ sum(1 << bit for bit in chance.sample(range(24), chance.randint(2, 5))) for _ in range(400)}
     values = [*crowd, 0, 1, -1, 2**63 - 1, *(chance.randrange(-(2**63), 2**63) for _ in range(50))]
-    links = tuples(close_links(table(spark, "fingerprint long", zip(values * 2)), radius, tree_size=30))
+    links = tuples(close_links(table(spark, "fingerprint long", zip(values * 2)), radius, 30, broadcast_size))
     assert groups_of(links) == groups_of(pair for pair in combinations(values, 2) if distance(*pair) <= radius)
 
 
