@@ -21,7 +21,7 @@ from ratewake.functions.numbers import total
 from ratewake.llm.corpus import read_corpus, read_spread
 from ratewake.llm.rows import shipped, text_or_empty, with_fields
 from ratewake.llm.wand import BlockMaxIndex
-from ratewake.llm.words import LETTERS_AND_DIGITS, Words, split_words
+from ratewake.llm.words import LETTERS_AND_DIGITS, Words, in_slices, split_words
 from ratewake.operators.frames import named
 from ratewake.operators.lookup import Lookup
 from ratewake.session import materialize, materialize_and_measure
@@ -191,7 +191,7 @@ def _leaks_in_shard(spark: SparkSession, shard: _IndexShard, text: str, rules: L
     @F.arrow_udf(kind)
     def search_benchmark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = load()
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pa.array(index.leaks(split_words(texts, LETTERS_AND_DIGITS), rules), arrow_kind)
 
     return search_benchmark(text_or_empty(text))

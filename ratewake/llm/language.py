@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratewake.llm.corpus import read_spread
 from ratewake.llm.rows import row_hash, shipped, text_or_empty, with_fields
 from ratewake.llm.segmentations import Vocabulary, lattices
-from ratewake.llm.words import LETTERS, Words, split_words
+from ratewake.llm.words import LETTERS, Words, in_slices, split_words
 from ratewake.operators.frames import named
 from ratewake.session import materialize_and_measure
 
@@ -74,9 +74,11 @@ def public_vocabulary(folder: str | None = None) -> Vocabulary:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]):
-            words = split_words(batch["text"].filter(pc.equal(batch["language"], language)), LETTERS)
-            times = np.bincount(words.codes, minlength=len(words.distinct))
-            yield pa.record_batch({"language": pa.repeat(language, len(times)), "word": words.distinct, "times": times})
+            for texts in in_slices([batch["text"].filter(pc.equal(batch["language"], language))]):
+                words = split_words(texts, LETTERS)
+                times = np.bincount(words.codes, minlength=len(words.distinct))
+                languages = pa.repeat(language, len(times))
+                yield pa.record_batch({"language": languages, "word": words.distinct, "times": times})
 
 
 def _expected_piece_counts(word_counts: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -166,7 +168,7 @@ def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(load().predict, batches)
+        yield from map(load().predict, in_slices(batches))
 
     return predict_language(text_or_empty(text))
 

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ratewake.llm.words import slices
+
 # One lattice covers about this many bytes of words.
 LATTICE_BYTES = 2**17
 
@@ -125,6 +127,4 @@ class Lattice:
 
 def lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
     """Lattices of moderate size for all the words, none of which may hold a line break."""
-    blocks = np.cumsum(pc.binary_length(words).to_numpy() + 2) // LATTICE_BYTES
-    for start, end in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)).tolist(), len(words)]):
-        yield slice(start, end), Lattice(vocabulary, words[start:end].to_pylist())
+    return ((part, Lattice(vocabulary, words[part].to_pylist())) for part in slices(words, LATTICE_BYTES))

@@ -2,8 +2,8 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,9 @@ LETTERS_AND_DIGITS = "LMN"
 # Working arrays are built for about this many characters at a time, however long a text is.
 STRETCH_CHARS = 2**20
 
+# Splitting takes several times the memory of its input, so a batch is worked off in slices of about this size.
+SLICE_BYTES = 8 * 2**20
+
 _SPACE = re.compile(r"[\x20\x09-\x0d]")
 
 
@@ -34,6 +37,16 @@ class Words(NamedTuple):
         return sums
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive slices of texts that are not null, each of about so many bytes or else of little but one text."""
+    blocks = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // size
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)).tolist(), len(texts)]))
+
+
+def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    return (texts[part] for texts in batches for part in slices(texts, SLICE_BYTES))
+
+
 def stretches(text: str) -> Iterator[str]:
     """The whole text in one or more stretches of moderate length, cut only at ASCII white space."""
     start = 0
