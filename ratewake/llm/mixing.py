@@ -98,8 +98,9 @@ def mix_sources(
 
     table, repeat = unused_name("poisson", rows), unused_name("repeat", rows)
     least, cdf = F.col(table)["least"], F.col(table)["cdf"]
+    packed = F.struct("least", "cdf", "bytes").alias(table)
     tables = Lookup.of(
-        _poisson_tables(rates).select("source", "target_weight", "rate", F.struct("least", "cdf", "bytes").alias(table)),
+        _poisson_tables(rates).select("source", "target_weight", "rate", packed),
         most=F.max(least + F.size(cdf)),
         result_bytes=F.sum(F.col("rate") * F.col(table)["bytes"]),
     ).renamed(source=source)

@@ -41,7 +41,7 @@ def _running_sums(values: Column) -> Column:
     """Of a non-empty array. Appending to an array copies it, so a long one is summed in blocks."""
 
     def sums_from(start: Column, terms: Column) -> Column:
-        return F.aggregate(terms, F.array(start), lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term))
+        return F.aggregate(terms, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
 
     def in_blocks(values: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMS_PER_BLOCK))
@@ -124,7 +124,9 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
     return F.transform(F.sort_array(spans), with_kind)
 
 
-def find_secrets(rows: DataFrame, *, text: str = "text", false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    rows: DataFrame, *, text: str = "text", false_discovery_rate: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
     """Add ``secrets``: the ``(kind, start, end)`` of each, by start. Texts are scanned twice and never shuffled.
 
     Positions count code points from 0, and the end is exclusive. An assignment's span includes the name. Spans

@@ -113,12 +113,13 @@ def judge_captures(
     )
     begun = F.filter("stays", lambda stay: day.isNull() | (stay["valid_from"] <= day))
     precedence = F.struct(-F.col("labels"), -F.col("segments"), F.col("action") != "block").alias("precedence")
+    first = F.min(F.struct(precedence, "list_name", "action", "pattern", "stay"))
     deciding = Lookup.of(
         timelines.join(probes, "pattern", "inner", spread_by=capture)
         .withColumn("stay", F.try_element_at(begun, F.lit(-1)))
         .where(F.col("stay").isNotNull() & (F.col("stay.valid_to").isNull() | (day < F.col("stay.valid_to"))))
         .groupBy(capture)
-        .agg(F.min(F.struct(precedence, "list_name", "action", "pattern", "stay")).dropFields("precedence").alias(entry))
+        .agg(first.dropFields("precedence").alias(entry))
     )
     found = F.col(entry)
     verdict = (

@@ -12,7 +12,8 @@ from tests.llm.samples import table, with_clashes
 from tests.support import tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
-TRICKY = st.lists(st.sampled_from(["<turn>", "</turn>", "<text>", "\\", "<", "\n", "a", "###", chr(0xFDD0)])).map("".join)
+FRAGMENTS = ["<turn>", "</turn>", "<text>", "\\", "<", "\n", "a", "###", chr(0xFDD0)]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 TALK = [Message("user", "assistant"), Message("assistant", " [hm] assistant "), Message("user", "so?")]
 TALK.append(Message("assistant", "[well] yes"))
 

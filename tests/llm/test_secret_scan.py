@@ -47,7 +47,8 @@ def generated(alphabet: str, length: int, count: int) -> list[str]:
 
 
 def test_pattern_spans_equal_those_of_a_plain_search(spark):
-    parts = ["token", "Secret", "API_KEY", "ſecret", " ", "=", ": ", '"', "\n", "😀", "é", "AKIA", "Q7" * 3, "0f" * 8, "x"]
+    parts = ["token", "Secret", "API_KEY", "ſecret", " ", "=", ": ", '"', "\n", "😀", "é", "x"]
+    parts += ["AKIA", "Q7" * 3, "0f" * 8]
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(400)]
     texts += [None, "", "token: secret: abcdefghij", "token=1234567", "AKIA" + "A" * 11, "AKIA" + "1" * 32, "a" * 31]

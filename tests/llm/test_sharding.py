@@ -39,7 +39,8 @@ def test_one_more_shard_takes_its_share_and_moves_nothing_else(spark, small_dir)
     sharded = document_shards(spark, small_dir)
     found = tuples(sharded, "doc_id", "size", "text_crc32", "shard", "grown_shard")
     texts = tuples(read_corpus(spark, small_dir, "documents"), "doc_id", "text")
-    assert [row[:3] for row in found] == [(key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in texts]
+    records = [(key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in texts]
+    assert [row[:3] for row in found] == records
     moved = [grown for *_, shard, grown in found if grown != shard]
     assert set(moved) == {40} and len(moved) == pytest.approx(len(found) / 41, rel=0.6)
     assert {row[3] for row in found} == set(range(40))

@@ -73,16 +73,16 @@ def test_random_histories_equal_replaying_the_log(spark, either_join):
     chance = random.Random(3)
     patterns = ["example", "a.example", "a.example/p", "x.a.example", "b.example"]
     changes = [
-        ("list", chance.choice(["allow", "block"]), chance.choice(patterns), day(chance.randint(1, 28)), number % 3 == 0)
-        for number in range(90)
+        ("list", chance.choice(["allow", "block"]), chance.choice(patterns), day(chance.randint(1, 28)), n % 3 == 0)
+        for n in range(90)
     ]
     hosts = ["x.a.example"] * 7 + ["a.example", "b.example", "c.example"]
     captures = [(f"{chance.choice(hosts)}/{chance.choice('pq')}", midnight(chance.randint(1, 28))) for _ in range(400)]
 
     def replayed(url: str, time: datetime) -> str:
-        so_far = sorted((on, listed, pattern, action) for _, action, pattern, on, listed in changes if on <= time.date())
-        state = {(pattern, action): listed for _, listed, pattern, action in so_far}
-        active = [(p.count("."), p.count("/"), action) for (p, action), on in state.items() if on and f".{p}" in f".{url}"]
+        log = sorted((on, listed, pattern, action) for _, action, pattern, on, listed in changes if on <= time.date())
+        state = {(pattern, action): listed for _, listed, pattern, action in log if f".{pattern}" in f".{url}"}
+        active = [(one.count("."), one.count("/"), action) for (one, action), listed in state.items() if listed]
         return max(active)[2] + "ed" if active else "unlisted"
 
     assert verdicts(spark, captures, changes) == [replayed(*capture) for capture in captures]
