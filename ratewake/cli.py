@@ -290,7 +290,8 @@ def request_evidence(spark, *, data, warehouse, run_id=None, dataset_id=None, re
     if requests:
         asked = spark.read.parquet(requests)
     elif run_id and dataset_id:
-        asked = small_frame(spark, [{"run_id": run_id, "dataset_id": dataset_id}], columns(run_id=TEXT, dataset_id=TEXT))
+        request = {"run_id": run_id, "dataset_id": dataset_id}
+        asked = small_frame(spark, [request], columns(run_id=TEXT, dataset_id=TEXT))
     else:
         raise SystemExit("give --requests, or both --run-id and --dataset-id")
     answers = lineage_requests.requested_lineage_evidence(spark, data, warehouse, asked)

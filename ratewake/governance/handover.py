@@ -54,8 +54,9 @@ def export_verified(manifests: DataFrame, folder: Location) -> DataFrame:
 def verify_store(manifests: DataFrame) -> DataFrame:
     """``(manifest_path, kind, verdict)`` for manifests of every kind. The kind follows from the path."""
     stored, is_lineage = manifests.withColumn("kind", kind_of_path()), F.col("kind") == LINEAGE
-    lineage = verify_manifests(stored.where(is_lineage)).select("manifest_path", F.lit(LINEAGE).alias("kind"), "verdict")
-    return lineage.unionByName(verify_records(stored.where(~is_lineage)).select(*lineage.columns))
+    lineage = verify_manifests(stored.where(is_lineage)).withColumn("kind", F.lit(LINEAGE))
+    others = verify_records(stored.where(~is_lineage)).drop("computed_sha256")
+    return others.unionByName(lineage.select(*others.columns))
 
 
 def evidence_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rehearsed rollbacks, and the last gate before a release."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,9 +101,10 @@ def judge_releases(health_rounds: DataFrame, runs: DataFrame, drills: DataFrame)
         .select(rehearsal("rollback_target_tag"), "drilled_at", "drill_id", F.col("verdict").alias("drill_verdict")),
     ]
     requests, finished, rehearsed = concurrently(health_rounds.sparkSession, materialize, parts)
+    at_request = partial(as_of, asked_at="checked_at")
     run_state, drill_state = ["run_id", "run_verdict", "passes_checks"], ["drill_id", "drill_verdict"]
-    backed = as_of(requests, finished, key="product_id", asked_at="checked_at", valid_from="fetched_at", state=run_state)
-    backed = as_of(backed, rehearsed, key="rehearsal", asked_at="checked_at", valid_from="drilled_at", state=drill_state)
+    backed = at_request(requests, finished, key="product_id", valid_from="fetched_at", state=run_state)
+    backed = at_request(materialize(backed), rehearsed, key="rehearsal", valid_from="drilled_at", state=drill_state)
     blockers = {
         "promotion": F.col("verdict") != "approved",
         "slo": ~F.col("is_available"),

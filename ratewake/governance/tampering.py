@@ -25,13 +25,17 @@ from ratewake.sources.inputs import read_input
 
 TAMPER_REPORT = "tamper_report"
 
-_FACTS = columns(**dict.fromkeys(("head", "tail", "generated_at", "claim", "dataset_id", "run_id", "tracking_id"), TEXT))
+_FACTS = columns(head=TEXT, tail=TEXT, generated_at=TEXT, claim=TEXT, dataset_id=TEXT, run_id=TEXT, tracking_id=TEXT)
 
 
 def _refuse(constant: str) -> NoReturn:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _canonical(record: dict[str, Any]) -> str:
+    return json.dumps(record, sort_keys=True, separators=(",", ":"))
+
+
 def _text(holder: Any, name: str) -> bytes | None:
     value = holder.get(name) if isinstance(holder, dict) else None
     return value.encode(errors="replace") if isinstance(value, str) else None
@@ -45,7 +49,7 @@ def _read_manifest(text: str, member: str) -> tuple | None:
         before = {name: value for name, value in record.items() if name < "generated_at"}
     except (AttributeError, LookupError, RecursionError, TypeError, ValueError):
         return None
-    head, whole = (json.dumps(part | {"generated_at": ""}, sort_keys=True, separators=",:") for part in (before, record))
+    head, whole = (_canonical(part | {"generated_at": ""}) for part in (before, record))
     cut = len(head) - len('"}')
     names = _text(record, "dataset_id"), _text(record.get("ml_lineage"), "run_id"), _text(record, "tracking_id")
     return whole[:cut], whole[cut:], _text(record, "generated_at"), _text(manifest, f"{member}_sha256"), *names
@@ -70,7 +74,8 @@ def verify_records(manifests: DataFrame) -> DataFrame:
         "digest_mismatch": ~F.col("computed_sha256").eqNullSafe(F.col("claim")),
         "misplaced": (F.col("kind") == MODEL) & ~F.col("manifest_path").eqNullSafe(model_evidence_path(instant)),
     }
-    digested = parsed.withColumn("computed_sha256", sha256(concat(F.col("head"), format_instant(instant), F.col("tail"))))
+    record_json = concat(F.col("head"), format_instant(instant), F.col("tail"))
+    digested = parsed.withColumn("computed_sha256", sha256(record_json))
     return digested.select("manifest_path", "kind", "computed_sha256", first_match(faults, "ok").alias("verdict"))
 
 

@@ -72,11 +72,12 @@ def read_contract_files(folder: Location) -> DataFrame:
     is_json, content, document = F.col("path").endswith(".json"), F.col("content"), F.col("document")
     as_json = F.when(is_json, content).otherwise(yaml_as_json(F.when(~is_json, content)))
     files = read_every_file(folder, (".yaml", ".yml", ".json")).select("path", as_json.alias("json"))
+    faults = {UNREADABLE: document.isNull(), WRONG_TYPE: _is_mistyped(document, _CONTENT)}
     return materialize(
         with_document(files, "json").select(
             F.col("path").alias("file_name"),
             *(value_at(document, f"$.{field.name}").try_cast(field.dataType).alias(field.name) for field in _CONTENT),
             _unknown_keys(document, _CONTENT).alias("extra_keys"),
-            first_match({UNREADABLE: document.isNull(), WRONG_TYPE: _is_mistyped(document, _CONTENT)}).alias(FILE_FAULT),
+            first_match(faults).alias(FILE_FAULT),
         )
     )

@@ -91,7 +91,8 @@ def test_contract_files_are_read_strictly_and_one_by_one(spark, folder):
     rows = read_contract_files(folder)
     expected = dict.fromkeys(files.keys() - {"notes.txt"}, "wrong_type") | {"a.yaml": "", "b.json": ""}
     expected |= {"c.yaml": "unknown_field", "e.yaml": "unreadable", "empty.yml": "unreadable"}
-    assert lookup(contracts.validate_registry(rows), "file_name", "violations") == expected | {"_hidden.yaml": "bad_layer"}
+    expected["_hidden.yaml"] = "bad_layer"
+    assert lookup(contracts.validate_registry(rows), "file_name", "violations") == expected
     assert tuples(contracts.valid_contracts(rows), "dataset_id") == [("shop.a",), ("shop.b",)]
 
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.registry.link./files", Path(folder.uri).as_uri())

@@ -1,5 +1,4 @@
 import random
-from itertools import islice
 
 import numpy as np
 import pytest

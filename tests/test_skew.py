@@ -52,7 +52,8 @@ def registry(spark, *more):
 
 
 def models(spark):
-    return table(spark, "experiment_runs", [tracked(str(n), 0.5, dataset_id=f"shop.{NAMES[n % 10]}") for n in range(300)])
+    records = [tracked(str(n), 0.5, dataset_id=f"shop.{NAMES[n % 10]}") for n in range(300)]
+    return table(spark, "experiment_runs", records)
 
 
 def runs(spark):
