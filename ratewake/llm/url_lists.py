@@ -15,8 +15,11 @@ from ratewake.operators.lookup import Lookup
 
 ACTIONS = ("allow", "block")
 
-# Optional scheme and user, host (group 1), optional port, path (group 2).
-_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?)?+(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(/[^?#]*?)?(?:[?#]|\s*$)"
+# Optional scheme and user, a host no longer than DNS allows (group 1), optional port, path (group 2).
+_URL = (
+    r"^(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?)?+"
+    r"(\[[0-9a-f:.]+\]|[^\s/?#:@]{1,254})(?::\d*)?(/[^?#]*)?(?:[?#]|\z)"
+)
 _IP_ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 
@@ -24,7 +27,7 @@ def _address(url: Column) -> Column:
     """``(labels, segments)`` of a host and a path. An IP address is one label, and an unreadable URL has none."""
 
     def part(group: int) -> Column:
-        raw = F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _URL, group)
+        raw = F.regexp_extract(F.lower(F.btrim(F.coalesce(url, F.lit("")), F.lit(" \t\r\n"))), _URL, group)
         return F.coalesce(F.lower(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2b")))), raw)
 
     labels = F.when(part(1).rlike(_IP_ADDRESS), F.array(part(1))).otherwise(F.split(part(1), r"\."))
@@ -36,17 +39,17 @@ def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _covering_patterns(address: Column, most_labels: int, most_segments: int) -> Column:
-    """Every pattern, up to these lengths, that covers an address."""
+def _covering_patterns(address: Column, label_counts: list[int], segment_counts: list[int]) -> Column:
+    """Every pattern that covers an address and has one of these numbers of labels and of segments."""
     labels, segments = address["labels"], address["segments"]
-    suffixes = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
-    prefixes = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
+    suffixes = F.filter(F.lit(label_counts).cast("array<int>"), lambda count: count <= F.size(labels))
+    prefixes = F.filter(F.lit(segment_counts).cast("array<int>"), lambda count: count <= F.size(segments))
 
     def below(suffix: Column) -> Column:
         host = F.slice(labels, -suffix, suffix)
         return F.transform(prefixes, lambda prefix: _pattern(host, F.slice(segments, 1, prefix)))
 
-    return F.when(F.size(labels) > 0, F.flatten(F.transform(suffixes, below)))
+    return F.flatten(F.transform(suffixes, below))
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def judge_captures(
     Each capture is joined with the timelines of the patterns that cover it, and looks up in each the last interval
     that began by the day of its fetch. Of the entries then active, the longest host decides, then the longest
     path, then a block before an allowance, then the first list by name. The verdict is ``blocked``, ``allowed``
-    or ``unlisted``; a URL that is null or has no host is ``invalid``. Blocked and invalid captures are not kept.
+    or ``unlisted``; a URL that is null or has no possible host is ``invalid``. Blocked and invalid ones are not kept.
 
     A capture without a time is judged by the entries that are still listed. Repeated rows get equal verdicts.
     Only the URLs and times of listed captures are shuffled, unless they are too many to broadcast; so pass narrow
@@ -101,15 +104,15 @@ def judge_captures(
         validity_intervals(changes)
         .groupBy("list_name", "action", "pattern", "labels", "segments")
         .agg(F.sort_array(F.collect_list(F.struct("valid_from", "valid_to"))).alias("stays")),
-        labels=F.max("labels"),
-        segments=F.max("segments"),
+        labels=F.collect_set("labels"),
+        segments=F.collect_set("segments"),
     )
     capture, entry = unused_name("capture", captures), unused_name("entry", captures)
     keyed = captures.withColumn(capture, F.struct(named(url).alias("url"), utc_day(named(fetched_at)).alias("day")))
     address, day = _address(F.col(capture)["url"]), F.col(capture)["day"]
-    longest = timelines.measured["labels"] or 1, timelines.measured["segments"] or 0
+    lengths = sorted(timelines.measured["labels"]), sorted(timelines.measured["segments"])
     probes = keyed.select(capture, F.explode(F.array(address)).alias("address")).select(
-        capture, F.explode(_covering_patterns(F.col("address"), *longest)).alias("pattern")
+        capture, F.explode(_covering_patterns(F.col("address"), *lengths)).alias("pattern")
     )
     begun = F.filter("stays", lambda stay: day.isNull() | (stay["valid_from"] <= day))
     precedence = F.struct(-F.col("labels"), -F.col("segments"), F.col("action") != "block").alias("precedence")

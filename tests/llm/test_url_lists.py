@@ -45,7 +45,8 @@ def test_a_capture_is_judged_by_the_list_of_its_time(spark):
 
 def test_hosts_and_paths_match_by_whole_parts_and_the_most_specific_entry_decides(spark):
     blocked = ["bad.example", "mixed.example/ads", "bad.example/ok/not", "tie.example", "192.0.2.7", "[2001:db8::1]"]
-    changes = [("b", "block", pattern, day(1), True) for pattern in [*blocked, "2.8"]]
+    blocked += ["2.8", "long.example/" + "a/" * 40_000]
+    changes = [("b", "block", pattern, day(1), True) for pattern in blocked]
     changes += [("a", "allow", pattern, day(1), True) for pattern in ("bad.example/ok", "tie.example")]
     expected = {
         " HTTPS://user:made-up@WWW.Bad.Example.:8080/x?y#z ": "blocked",
@@ -61,6 +62,8 @@ def test_hosts_and_paths_match_by_whole_parts_and_the_most_specific_entry_decide
         "http://192.0.2.7/": "blocked",
         "http://192.0.2.8/": "unlisted",
         "http://[2001:DB8::1]:80/": "blocked",
+        "http://long.example/" + "a/" * 50_000: "blocked",
+        "http://" + "a." * 200 + "bad.example": "invalid",
         "not a url": "invalid",
         "http://": "invalid",
         "": "invalid",
