@@ -35,7 +35,8 @@ _SHARD = ["mask", "value"]
 _LINKS = "left long, right long"
 _LINKS_PER_BATCH = 100_000
 
-type Link = tuple[int, int]
+# A type statement would be pickled by name, and so need this package on the executors.
+Link = tuple[int, int]
 
 
 class BKTree:

@@ -20,7 +20,11 @@ STRETCH_CHARS = 2**20
 # Splitting takes several times the memory of its input, so a batch is worked off in slices of about this size.
 SLICE_BYTES = 8 * 2**20
 
+# A longer run of letters is read as several words, which bounds the work that is done word by word.
+LONGEST_WORD = 1024
+
 _SPACE = re.compile(r"[\x20\x09-\x0d]")
+_WORD = re.compile(f"[^ ]{{1,{LONGEST_WORD}}}")
 
 
 class Words(NamedTuple):
@@ -70,7 +74,7 @@ def _bundles(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
     yield owners, parts
 
 
-def _fold(parts: list[str], categories: str) -> pa.Array:
+def _fold(parts: list[str], categories: str) -> list[str]:
     """Lower-case the characters of these categories, and turn all others into spaces."""
     points = np.frombuffer("".join(parts).encode("utf-32-le"), "<u4").astype(np.intp)
     seen = np.bincount(points)
@@ -79,15 +83,21 @@ def _fold(parts: list[str], categories: str) -> pa.Array:
         if unicodedata.category(character)[0] in categories:
             table[ord(character)] = ord(character.lower()[0])
     folded = table[points].tobytes().decode("utf-32-le")
-    bounds = pairwise(accumulate(map(len, parts), initial=0))
-    return pa.array([folded[start:end].strip(" ") or None for start, end in bounds], pa.string())
+    return [folded[start:end] for start, end in pairwise(accumulate(map(len, parts), initial=0))]
+
+
+def _split(folded: list[str]) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(pa.array([part.strip(" ") or None for part in folded], pa.string()))
+    if (pc.max(pc.binary_length(words.flatten())).as_py() or 0) <= LONGEST_WORD:
+        return words
+    return pa.array(map(_WORD.findall, folded), words.type)
 
 
 def split_words(texts: pa.Array, categories: str) -> Words:
     """The longest runs of characters of these Unicode categories. A null text has none."""
     counts, encoded = np.zeros(len(texts), np.int64), []
     for owners, parts in _bundles(texts):
-        words = pc.ascii_split_whitespace(_fold(parts, categories))
+        words = _split(_fold(parts, categories))
         np.add.at(counts, owners, np.diff(words.offsets.to_numpy()))
         encoded.append(words.flatten().dictionary_encode())
     unified = pa.chunked_array(encoded).unify_dictionaries().chunks

@@ -55,6 +55,12 @@ def test_words_do_not_depend_on_where_a_long_text_is_cut(monkeypatch):
     assert found.offsets.tolist() == [0, 15, 15, 15, 15, 16]
 
 
+def test_an_endless_run_of_letters_is_read_whole_as_several_words():
+    found = words.split_words(pa.array(["b " + "é" * 3_000_000, ""]), words.LETTERS)
+    assert "".join(found.distinct.take(found.codes).to_pylist()) == "b" + "é" * 3_000_000
+    assert max(map(len, found.distinct.to_pylist())) == words.LONGEST_WORD
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 60, SYLLABLES[name]), name) for name in SYLLABLES for seed in range(5)]
