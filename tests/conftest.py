@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tests.rows import table
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
@@ -24,7 +25,9 @@ def spark() -> Iterator[SparkSession]:
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # Started outside the repository, Python tasks cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
