@@ -34,7 +34,9 @@ _HEADER_MARKS = frozenset("banner header masthead topbar".split())
 
 # Class names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# A word in "side-bar", "cookieNotice" or "ad2", but not the letters inside a generated name such as "c7ad3f".
+_NAME_WORD = re.compile(r"(?:[A-Z][a-z]++|(?<![A-Za-z0-9])(?:[a-z]++|[A-Z]++))(?=[0-9]{0,2}(?![a-z0-9]))")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -46,6 +48,7 @@ class Region:
     """
 
     first: int
+    parent: "Region | None" = None
     family: tuple = ()
     declared: str | None = None
     is_header: bool = False
@@ -147,7 +150,7 @@ class _LineReader(HTMLParser):
     def _scope_of(self, tag: str, attributes: dict[str, str]) -> _Scope:
         _, block, container, furniture, is_unseen, is_link = self._scopes[-1]
         marks, is_block = _furniture_marks(tag, attributes), tag in _BLOCKS
-        if container.declared and marks == {"header"}:
+        if block == "pre" or container.declared and marks == {"header"}:
             marks = frozenset()
         if is_unseen or tag in _UNSEEN or marks and not is_block or attributes and _is_hidden(attributes):
             return _Scope(tag, tag if is_block else "", container, furniture, True, is_link)
@@ -159,7 +162,7 @@ class _LineReader(HTMLParser):
             if furniture and declared == "main":
                 furniture.has_main = True
             if not container.declared or container.declared == "main" and declared == "article":
-                container = Region(len(self.lines), (container, tag, attributes.get("class")), declared)
+                container = Region(len(self.lines), container, (container, tag, attributes.get("class")), declared)
         if tag == "h1":
             container.has_headline = True
             if furniture:

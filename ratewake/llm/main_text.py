@@ -5,8 +5,10 @@ gets zero. The ratios are smoothed with a Gaussian kernel and split into a spars
 with the most dense text is the article, and it is taken whole, so that its short paragraphs are not lost.
 """
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ SMOOTHING = 1.0
 # Dense text counts so many times in a container that is declared as content, and again in one with a headline.
 _FAVOUR = 4
 
+# A region without a headline and with no more dense lines than this is only a paragraph of the article.
+_LINES_OF_A_FRAGMENT = 2
+
 # A line is a list of links if they make up more than this share of it.
 _LINK_SHARE = 0.6
 _TAGS_OF_A_LINKED_PARAGRAPH = 4
@@ -69,24 +74,52 @@ def dense_cluster(values: np.ndarray) -> np.ndarray:
     return dense
 
 
-def _article_range(lines: Sequence[Line], seeds: Sequence[int]) -> range:
-    """The lines of those sibling containers that hold the most dense text. Of equal ones, the first win."""
+def _densest_family(lines: Sequence[Line], seeds: Sequence[int]) -> list[int]:
+    """The dense lines of those sibling containers that hold the most dense text. Of equal ones, the first win."""
     weights: Counter[tuple] = Counter()
     for line in (lines[seed] for seed in seeds):
         favours = bool(line.container.declared) + line.container.has_headline
         weights[line.family] += (len(line.text) - line.link_chars) * _FAVOUR**favours
     family = max(weights, key=weights.get)
-    members = [seed for seed in seeds if lines[seed].family == family]
-    first, last = lines[members[0]].container, lines[members[-1]].container
-    if first.family:
-        return range(first.first, last.end)
-    # The text lies directly in the body: the region reaches as far as no container interrupts it.
-    start, end = members[0], members[-1] + 1
-    while start > 0 and lines[start - 1].container is first:
+    return [seed for seed in seeds if lines[seed].family == family]
+
+
+def _widened(region: range, lines: Sequence[Line], belongs: Callable[[int], bool]) -> range:
+    start, stop = region.start, region.stop
+    while start > 0 and belongs(start - 1):
         start -= 1
-    while end < len(lines) and lines[end].container is first:
-        end += 1
-    return range(start, end)
+    while stop < len(lines) and belongs(stop):
+        stop += 1
+    return range(start, stop)
+
+
+def _article_range(lines: Sequence[Line], dense: np.ndarray) -> range:
+    """The densest containers, widened for as long as they are plainly just a part of the article."""
+    seeds = np.flatnonzero(dense).tolist()
+    headlines = [place for place, line in enumerate(lines) if line.block == "h1" and not line.furniture]
+
+    def count(places: list[int], start: int, stop: int) -> int:
+        return bisect_left(places, stop) - bisect_left(places, start)
+
+    def lies_just_in(wrapper: Region, place: int) -> bool:
+        return wrapper in (lines[place].container, lines[place].container.parent)
+
+    members = _densest_family(lines, seeds)
+    container = lines[members[0]].container
+    if not container.parent:
+        return _widened(range(members[0], members[-1] + 1), lines, lambda place: lines[place].container is container)
+    region = range(container.first, lines[members[-1]].container.end)
+    while not container.declared and not count(headlines, region.start, region.stop):
+        parent = container.parent
+        if count(seeds, region.start, region.stop) > _LINES_OF_A_FRAGMENT:
+            if parent.parent and count(headlines, parent.first, region.start):
+                # What shares a wrapper with the headline belongs to it, unless it is nested deeper, as comments are.
+                return _widened(range(parent.first, region.stop), lines, partial(lies_just_in, parent))
+            break
+        if not parent.parent:
+            return _widened(region, lines, lambda place: dense[place] or lines[place].container is parent)
+        container, region = parent, range(parent.first, parent.end)
+    return region
 
 
 def main_text(html: str, smoothing: float = SMOOTHING) -> str:
@@ -100,7 +133,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     # On a log scale, one very long paragraph does not push all others into the sparse cluster.
     dense = ratios > 0
     dense[dense] = dense_cluster(np.log1p(smooth(ratios, smoothing))[dense])
-    region = _article_range(lines, np.flatnonzero(dense).tolist())
+    region = _article_range(lines, dense)
 
     def is_link_list(line: Line) -> bool:
         is_prose = line.block in HEADINGS or line.block == "p" and line.tags <= _TAGS_OF_A_LINKED_PARAGRAPH
