@@ -1,16 +1,21 @@
-"""From raw documents to shuffled training shards, in five stages.
+"""From raw documents to shuffled training shards, in five stages::
+
+    spark-submit corpus_pipeline.py --data /lake/data --output /lake/corpus/run-1
 
 Each stage is a function ``(spark, docs, sf_dir) -> DataFrame``, where ``sf_dir`` is the data folder. All but the
 last return the columns that they were given, with the values unchanged; the last adds ``shard`` and ``slot``,
 which replace columns of those names. A table without rows passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.llm import decontamination, language, mixing, near_copies, sharding
 from ratewake.llm.corpus import read_corpus, read_spread
 from ratewake.operators.frames import named, unused_name
+from ratewake.session import build_session
 from ratewake.sources.files import Location
 
 
@@ -72,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(folder.uri)
         docs = spark.read.parquet(folder.uri)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result of every stage")
+    options = parser.parse_args()
+    print(run(build_session(), options.data, options.output).count(), "rows were sharded")
+
+
+if __name__ == "__main__":
+    main()

@@ -12,9 +12,9 @@ _LINKS_PER_TASK = 10_000
 def connected_components(links: DataFrame) -> Lookup:
     """``(node, component)`` for both ends of all ``(left, right)`` links between 64-bit numbers.
 
-    A component is named after one of its nodes. In each round every node takes the name of its first neighbour,
+    A component is named after one of its nodes. In each pass every node takes the name of its first neighbour,
     itself included, in a fixed pseudo-random order, and links within one name vanish. Stars collapse at once and
-    chains shrink geometrically, whatever their numbering. Every round is checkpointed, and hubs are handled
+    chains shrink geometrically, whatever their numbering. Every pass is checkpointed, and hubs are handled
     by partial aggregation and by :class:`Lookup`.
     """
     left, right = F.col("left"), F.col("right")

@@ -19,10 +19,10 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ratewake.functions.numbers import total
 from ratewake.llm.corpus import read_corpus, read_spread
-from ratewake.llm.rows import shipped, text_or_empty, with_fields
+from ratewake.llm.rows import row_hash, shipped, text_or_empty, with_fields
 from ratewake.llm.wand import BlockMaxIndex
 from ratewake.llm.words import LETTERS_AND_DIGITS, Words, in_slices, split_words
-from ratewake.operators.frames import named
+from ratewake.operators.frames import named, union_all, unused_name
 from ratewake.operators.lookup import Lookup
 from ratewake.session import materialize, materialize_and_measure
 
@@ -197,12 +197,22 @@ def _leaks_in_shard(spark: SparkSession, shard: _IndexShard, text: str, rules: L
     return search_benchmark(text_or_empty(text))
 
 
-def _leaks(items: DataFrame, text: str, rules: LeakRules, shard_words: int) -> Column:
+def _with_leaks(
+    rows: DataFrame, name: str, items: DataFrame, text: str, rules: LeakRules, shard_words: int
+) -> DataFrame:
+    """Each shard of the index has a scan of its own, so a task holds only one. Their finds meet by the text's hash."""
     leak = StructType().add("item_id", items.schema["item_id"].dataType).add("passage_start", "long")
     kind = ArrayType(leak.add("score", "double").add("question_overlap", "double").add("answer_overlap", "double"))
-    shards = _index_shards(items, rules, shard_words)
-    found = [_leaks_in_shard(items.sparkSession, shard, text, rules, kind) for shard in shards]
-    return F.sort_array(F.concat(F.array().cast(kind), *found))
+    shards, none = _index_shards(items, rules, shard_words), F.array().cast(kind)
+    searches = [_leaks_in_shard(rows.sparkSession, shard, text, rules, kind) for shard in shards] or [none]
+    if len(searches) == 1:
+        return with_fields(rows, F.struct(F.sort_array(searches[0]).alias(name)))
+    digest, found = unused_name("digest", rows), unused_name("found", rows)
+    hashed = rows.withColumn(digest, F.sha2(text_or_empty(text), 256))
+    finds = union_all(hashed.select(digest, F.explode(search).alias(found)) for search in searches).distinct()
+    per_text = Lookup.of(finds.groupBy(digest).agg(F.sort_array(F.collect_list(found)).alias(found)))
+    joined = per_text.join(hashed, digest, spread_by=row_hash(rows.columns))
+    return joined.withColumn(name, F.coalesce(found, none)).drop(digest, found)
 
 
 def find_leaks(
@@ -213,13 +223,15 @@ def find_leaks(
     rules: LeakRules = LeakRules(),
     shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
-    """Add ``contaminated`` and ``leaks``: all :func:`benchmark_items` found in the text. No text is shuffled.
+    """Add ``contaminated`` and ``leaks``: all :func:`benchmark_items` found in the text.
 
     A leak is ``(item_id, passage_start, score, question_overlap, answer_overlap)``; the start counts words.
+    Texts are read once per ``shard_words`` words of items; with a single shard nothing is shuffled.
+
     Null and empty texts are clean, as is everything if there are no items. Repeated rows get equal results.
     An item that is given twice is reported once, and equal items with different ids are all reported.
     """
-    searched = with_fields(rows, F.struct(_leaks(items, text, rules, shard_words).alias("leaks")))
+    searched = _with_leaks(rows, "leaks", items, text, rules, shard_words)
     return searched.withColumn("contaminated", F.size("leaks") > 0)
 
 
@@ -232,7 +244,8 @@ def drop_contaminated(
     shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
-    return rows.where(F.size(_leaks(items, text, rules, shard_words)) == 0)
+    leaks = unused_name("leaks", rows)
+    return _with_leaks(rows, leaks, items, text, rules, shard_words).where(F.size(leaks) == 0).drop(leaks)
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,9 +122,9 @@ def fit_languages(
     label: str = "lang",
     key: str = "doc_id",
     rows_per_language: int = 5_000,
-    rounds: int = 3,
+    iterations: int = 3,
 ) -> LanguageModel:
-    """Fit piece probabilities for every label in so many ``rounds`` of expectation maximisation.
+    """Fit piece probabilities for every label in so many ``iterations`` of expectation maximisation.
 
     Of each language, the whole texts of at most ``rows_per_language`` rows are used, drawn by a hash of ``key``;
     rows that share a key are drawn together. Priors come from all labelled rows. Rows without a label are ignored,
@@ -153,7 +153,7 @@ def fit_languages(
         learned=F.collect_set("language"),
     )
     word_counts = word_counts.coalesce(1 + found["words"] // _WORDS_PER_TASK)
-    for _ in range(rounds):
+    for _ in range(iterations):
         counts = _expected_piece_counts(word_counts, model)
         shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         smoothed = (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / vocabulary.size

@@ -93,7 +93,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_the_fit_reads_no_more_rows_than_its_bound(spark):
     rows = table(spark, LABELLED, [(number, letter * 5, "xx") for number, letter in enumerate("cdefgh")])
-    fitted = fit_languages(rows, VOCABULARY, rows_per_language=2, rounds=1)
+    fitted = fit_languages(rows, VOCABULARY, rows_per_language=2, iterations=1)
     assert (fitted.log_probabilities[0] > math.log(0.2)).sum() == 2
 
 
