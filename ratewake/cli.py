@@ -36,7 +36,7 @@ from ratewake.plans.deliveries import BARS, RATES, SOURCES, Source
 from ratewake.plans.freshness import sense
 from ratewake.plans.gates import contract_gates, write_verdicts
 from ratewake.plans.incremental import BAR_RULES, RATE_RULES, MergedSilver, refresh_by_merging
-from ratewake.plans.ingest import ingest
+from ratewake.plans.ingest import complete_last_load, ingest
 from ratewake.plans.journal import finished_steps, new_run_id
 from ratewake.plans.refresh import Refresh
 from ratewake.session import build_session, materialize_and_measure, small_frame
@@ -236,11 +236,12 @@ def freshness(spark, *, warehouse, data, today=None):
 def compact(spark, *, warehouse):
     """Merge the small files of Bronze, of merged Silver, of the audit store and of the logs that only grow."""
     target = _open(spark, warehouse)
+    logs = [complete_last_load(target, source) for source in SOURCES]
     for table in (target.bronze_bars, target.bronze_rates):
         maintenance.compact(table)
     for silver in _merged_tables(target):
         silver.compact()
-    for table in (target.quarantine, ManifestStore(target), lineage.failure_log(target), write_verdicts(target)):
+    for table in (*logs, target.quarantine, ManifestStore(target), lineage.failure_log(target), write_verdicts(target)):
         if table.latest():
             maintenance.consolidate(table)
 

@@ -210,6 +210,8 @@ class VersionedTable:
         version = self.version(snapshot_id)
         if not self._partitioning or not version.folders:
             return self.read(version.snapshot_id)
+        if version.partition_column != self._partitioning.column:
+            raise SchemaMismatch(f"{self.name} was not written with partitions by {self._partitioning.column}")
         values = self._with_partition(keys).select(F.col(self._partitioning.column).cast("string")).distinct()
         return self._read(version, version.adopted, version.folders_of({value for (value,) in values.collect()}))
 

@@ -5,6 +5,10 @@ import pytest
 from ratewake import cli
 from ratewake.datasets import DATASETS
 from ratewake.governance.contracts import CONTENT_FIELDS
+from ratewake.plans.deliveries import BARS
+from ratewake.plans.ingest import delivery_log
+from ratewake.sources.files import Location
+from ratewake.sources.warehouse import Warehouse
 from tests import rows
 from tests.rows import contract, price_file, rate_document, table, weekday
 
@@ -46,7 +50,12 @@ def test_two_files_become_gold_that_sql_can_read(spark, ratewake, tmp_path, caps
     assert (count("silver_bars"), count("gold_features")) == (30, 0)
 
     ratewake("merge", warehouse=warehouse, data=tmp_path)
+    ratewake("land-bars", landing=landing, file=tmp_path / "prices.csv", delivery_id=2, instrument_id=2)
+    ratewake("load", landing=landing, warehouse=warehouse)
     ratewake("compact", warehouse=warehouse)
+    ratewake("load", landing=landing, warehouse=warehouse)
+    log = delivery_log(Warehouse(Location(spark, str(warehouse))), BARS)
+    assert (len(log.version().folders), log.read().count(), count("bronze_bars")) == (1, 2, 60)
     assert (count("merged_bars UNION ALL SELECT * FROM merged_bars"), count("gold_features")) == (60, 20)
 
 

@@ -22,6 +22,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_local_path_on_a_cluster_is_warned_about(caplog):
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "file:/mnt/shared"})) == "file:/mnt/shared"
+    assert "every executor mounts" in caplog.text
+
+
 def test_intermediate_results_lie_in_the_shared_folder_and_on_no_executor(spark):
     shared = Location(spark, shared_folder(spark))
     before = set(shared.children())

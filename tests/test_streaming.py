@@ -64,6 +64,14 @@ def test_repeats_are_dropped_however_late_and_corrections_pass(folder, feed, sto
     assert found == [(None, None), (day(0), 0.0), (day(0), 2.0)]
 
 
+def test_state_goes_to_rocksdb_in_a_session_that_chose_no_store(spark, folder):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(setting)
+    bronze = session.readStream.schema(INPUT_SCHEMAS["bronze_bars"]).parquet(folder.uri)
+    bars.distinct_bar_stream(VersionedTable(folder / "bars", bars.DISTINCT_BAR_SCHEMA), bronze, folder / "checkpoint")
+    assert "RocksDB" in session.conf.get(setting)
+
+
 def test_revisions_move_correct_and_withdraw_events_exactly_once(folder, feed, stop_after_next_write):
     announcer = RateAnnouncer(folder)
     feed(announcer.stream, "bronze_rates", rate(day(0), 1.0), rate(day(2), 2.0), rate(day(4), 3.0))
