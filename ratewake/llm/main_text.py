@@ -93,10 +93,10 @@ def _widened(region: range, lines: Sequence[Line], belongs: Callable[[int], bool
     return range(start, stop)
 
 
-def _article_range(lines: Sequence[Line], dense: np.ndarray) -> range:
+def _article_range(lines: Sequence[Line], furniture: Sequence[bool], dense: np.ndarray) -> range:
     """The densest containers, widened for as long as they are plainly just a part of the article."""
     seeds = np.flatnonzero(dense).tolist()
-    headlines = [place for place, line in enumerate(lines) if line.block == "h1" and not line.furniture]
+    headlines = [place for place, line in enumerate(lines) if line.block == "h1" and not furniture[place]]
 
     def count(places: list[int], start: int, stop: int) -> int:
         return bisect_left(places, stop) - bisect_left(places, start)
@@ -133,7 +133,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     # On a log scale, one very long paragraph does not push all others into the sparse cluster.
     dense = ratios > 0
     dense[dense] = dense_cluster(np.log1p(smooth(ratios, smoothing))[dense])
-    region = _article_range(lines, dense)
+    region = _article_range(lines, furniture, dense)
 
     def is_link_list(line: Line) -> bool:
         is_prose = line.block in HEADINGS or line.block == "p" and line.tags <= _TAGS_OF_A_LINKED_PARAGRAPH
