@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewake.llm.corpus import read_corpus
 from ratewake.llm.rows import key_range, number_repeats, row_hash, shuffle_key, task_count
-from ratewake.operators.frames import broadcast_if_small, size_in_bytes, unused_name
+from ratewake.operators.frames import size_in_bytes, unused_name
 
 SHARDS = 40
 
@@ -24,7 +24,6 @@ _MULTIPLIER = 2862933555777941757
 
 # A key jumps about ln(shards) times. That any 64-bit key jumps more often than this has a probability below 1e-30.
 _MOST_JUMPS = 128
-_OFFSET_ROW_BYTES = 24
 
 
 def _next_state(state: Column) -> Column:
@@ -88,12 +87,14 @@ def assign_shards(
     shard = F.floor(F.col(block) / per_shard).cast("int")
     before = F.sum("count").over(Window.partitionBy(shard).orderBy(block)) - F.col("count")
     offsets = placed.groupBy(block).count().select(block, before.alias(offset))
-    position = F.row_number().over(Window.partitionBy(block).orderBy(order, row_hash(rows.columns)))
+    # A block's offset travels with its rows and sorts before them, so that it needs no join.
+    in_block = Window.partitionBy(block).orderBy(F.asc_nulls_first(order), row_hash(rows.columns))
+    so_far = F.sum(F.coalesce(offset, F.lit(1))).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        placed.repartitionById(shards * per_shard, block)
-        .withColumn(order, position)
-        .join(broadcast_if_small(offsets, shards * per_shard * _OFFSET_ROW_BYTES), block)
-        .withColumns({"shard": shard, "slot": F.col(offset) + F.col(order) - 1})
+        placed.unionByName(offsets, allowMissingColumns=True)
+        .repartitionById(shards * per_shard, block)
+        .withColumns({"shard": shard, "slot": so_far - 1})
+        .where(F.col(offset).isNull())
         .drop(repeat, order, block, offset)
     )
 
