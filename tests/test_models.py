@@ -64,6 +64,15 @@ def test_a_seventh_feature_trains_and_first_trees_equal_a_shorter_fit(spark):
     assert_same_rows(together[FINAL_FOLD, short].score(rows), alone[FINAL_FOLD, short].score(rows))
 
 
+def test_models_fitted_on_a_single_row_or_cut_from_larger_ones_load_again(spark, warehouse):
+    rows, store = walk_forward(gold(spark, events(6))).rows, ModelStore(warehouse)
+    grid = [Setting(model_type, size, 2) for model_type in ("primary", "secondary") for size in (2, 3)]
+    fitted = {str(key): ensemble for key, ensemble in fit_ensembles(rows, grid, [1, FINAL_FOLD]).items()}
+    store.save(fitted)
+    for model_id, ensemble in list(fitted.items())[::2]:
+        assert_same_rows(store.load(model_id).score(rows), ensemble.score(rows))
+
+
 def test_an_instruments_trees_split_between_any_two_values(spark):
     records = [one | {"return_1d": 1.0 if one["pre_close"] > 200.95 else -1.0} for one in events(3_000)]
     assert evaluate_each_instrument(gold(spark, records)).first().f1 > 0.9
