@@ -10,7 +10,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from ratewake.functions.numbers import total
 
-SALTS = 256
+MIN_SALTS = 256
+
+# Salts fall on tasks by chance, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
 
 # The most that is ever sent to every executor.
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -112,12 +115,20 @@ def cut_evenly(rows: DataFrame, position: Column, count: int) -> list[DataFrame]
     return [rows.where(part) for part in (position.isNull() | (position < cuts[0]), *between, position >= cuts[-1])]
 
 
+def salt_of(rows: DataFrame, spread_by: Column | str) -> Column:
+    """A salt with enough values to spread one key over all shuffle partitions, however many the session has."""
+    setting = rows.sparkSession.conf.get
+    tasks = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    salts = _SALTS_PER_TASK * int(tasks or setting("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(spread_by), F.lit(max(MIN_SALTS, salts)))
+
+
 def fan_out(members: DataFrame, shared: DataFrame, key: str, member_id: str) -> DataFrame:
     """Give every member all ``shared`` rows of its key, without one task producing a whole key.
 
     Members are salted by their id. A shared row is copied only to the salts that its key really
     uses, so there are never more copies than result rows.
     """
-    salted = members.withColumn("_salt", F.pmod(F.xxhash64(member_id), F.lit(SALTS)))
+    salted = members.withColumn("_salt", salt_of(members, member_id))
     copies = salted.select(key, "_salt").distinct().join(shared, key)
     return salted.join(copies, [key, "_salt"]).drop("_salt")

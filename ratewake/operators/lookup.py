@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.operators import frames
-from ratewake.operators.frames import named, size_in_bytes, unused_name
+from ratewake.operators.frames import named, salt_of, size_in_bytes, unused_name
 from ratewake.session import materialize_and_measure
 
 
@@ -64,6 +64,6 @@ class Lookup:
         if self.is_small:
             return joined(facts, F.broadcast(self.rows), keys, how)
         salt = unused_name("salt", facts, self.rows)
-        salted = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(frames.SALTS)))
+        salted = facts.withColumn(salt, salt_of(facts, spread_by))
         copies = joined(salted.select(*map(named, keys), salt).distinct(), self.rows, keys, "inner")
         return joined(salted, copies, [*keys, salt], how).drop(salt)

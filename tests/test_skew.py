@@ -100,6 +100,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how, mat
     assert_same_rows(joined, facts.join(values, equal, how).drop(values.key))
 
 
+def test_salts_grow_with_the_shuffle_partitions(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "2000")
+    salts = spark.range(50_000).select(frames.salt_of(large.range(1), "id"))
+    assert salts.distinct().count() > 3 * 2000
+
+
 def test_impact_counts_equal_a_search_from_every_dataset(spark):
     chance = random.Random(2)
     edges = {*pairwise(range(40)), *((chance.randrange(40, 150), chance.randrange(150)) for _ in range(150))}
