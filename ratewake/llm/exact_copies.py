@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.llm.corpus import read_corpus
-from ratewake.llm.rows import largest_group, row_hash
+from ratewake.llm.rows import largest_group, row_hash, stored_with_serials
 from ratewake.operators.frames import named, narrowed_to, unused_name
 from ratewake.operators.lookup import Lookup
-from ratewake.session import materialize
 
 GROUPS_OF_EQUAL_TEXTS_SQL = """
 SELECT doc_id,
@@ -48,7 +47,8 @@ def find_exact_copies(
     A null text equals the empty text. A null key stays only if its group has no other. Repeated rows all count,
     and all that have the group's ``keep_id`` are marked as kept.
     """
-    content, digest, variants = (unused_name(stem, rows) for stem in ("content", "digest", "variants"))
+    stems = "content", "digest", "serial", "variants"
+    content, digest, serial, variants = (unused_name(stem, rows) for stem in stems)
     hashed = (
         rows.withColumn(content, _content(text))
         .withColumn(digest, content_hash(F.col(content)))
@@ -60,7 +60,7 @@ def find_exact_copies(
         verdict = choose(named(key)).alias("keep_id"), F.count("*").alias("group_size")
         return candidates.groupBy(digest, content).agg(*verdict)
 
-    members = materialize(hashed.drop(content))
+    members = stored_with_serials(hashed.drop(content), serial)
     repeated = Lookup.of(members.groupBy(digest).count().where(F.col("count") > 1).select(digest))
     groups = Lookup.of(
         by_bytes(narrowed_to(hashed, repeated.rows, repeated.size))
@@ -70,7 +70,7 @@ def find_exact_copies(
         collisions=F.count_if(F.col(variants) > 1),
     )
     collides = F.coalesce(F.col(variants) > 1, F.lit(False))
-    judged = groups.join(members, digest, spread_by=named(key)).where(~collides).drop(variants)
+    judged = groups.join(members, digest, spread_by=serial).where(~collides).drop(serial, variants)
     if groups.measured["collisions"]:
         shared_hashes = Lookup.of(groups.rows.where(collides).select(digest))
         colliding = shared_hashes.join(hashed, digest, "left_semi", spread_by=named(key))

@@ -12,11 +12,10 @@ from xxhash import xxh64_intdigest
 from ratewake.llm.components import connected_components
 from ratewake.llm.corpus import read_spread
 from ratewake.llm.hamming import BITS, close_links
-from ratewake.llm.rows import largest_group, row_hash, text_or_empty
+from ratewake.llm.rows import largest_group, row_hash, stored_with_serials, text_or_empty
 from ratewake.llm.words import stretches
 from ratewake.operators.frames import named
 from ratewake.operators.lookup import Lookup
-from ratewake.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -60,16 +59,16 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _grouped(rows: DataFrame, key: str, fingerprint: Column, max_distance: int) -> DataFrame:
     """Per row: ``key``, ``fingerprint``, the ``size`` of its group and the group's ``first`` key and fingerprint."""
-    members = materialize(rows.select(named(key).alias("key"), fingerprint.alias("fingerprint")))
+    members = stored_with_serials(rows.select(named(key).alias("key"), fingerprint.alias("fingerprint")), "serial")
     components = connected_components(close_links(members, max_distance)).renamed(node="fingerprint")
-    labelled = components.join(members, "fingerprint", spread_by="key").withColumn(
+    labelled = components.join(members, "fingerprint", spread_by="serial").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     own = F.struct(F.col("key").isNull().alias("is_missing"), "key", "fingerprint")
     groups = labelled.groupBy("component").agg(F.min(own).alias("first"), F.count("*").alias("size"))
     return (
         Lookup.of(groups.where(F.col("size") > 1))
-        .join(labelled, "component", spread_by="key")
+        .join(labelled, "component", spread_by="serial")
         .withColumns({"first": F.coalesce("first", own), "size": F.coalesce("size", F.lit(1))})
     )
 

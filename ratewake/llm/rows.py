@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.operators.frames import named, unused_name
+from ratewake.session import materialize
 
 TASK_BYTES = 128 * 2**20
 
@@ -24,6 +25,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def stored_with_serials(rows: DataFrame, name: str) -> DataFrame:
+    """Materialize rows with a number each. Once stored it is stable, so even identical rows can be salted by it."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def text_or_empty(name: str) -> Column:
     """A text column as valid UTF-8, with the empty text for null."""
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
@@ -50,7 +56,7 @@ def shuffle_key(identity: Sequence[str], copy: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(f"order {seed}"), row_hash(identity), copy.cast("long"))
 
 
-def key_range(key: Column, ranges: int) -> Column:
+def key_range(key: Column, ranges: Column | int) -> Column:
     """Which of so many equal, ascending ranges a uniform 64-bit key lies in."""
     return F.shiftright((F.shiftright(key, 32) + 2**31) * ranges, 32).cast("int")
 

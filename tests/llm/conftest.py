@@ -1,3 +1,5 @@
+from collections.abc import Iterator
+
 import pytest
 
 from ratewake.operators import frames
@@ -9,3 +11,15 @@ def either_join(request, monkeypatch) -> str:
     if request.param == "salted":
         monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     return request.param
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Plan as for large tables: nothing is broadcast, and no shuffle partitions are merged."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -1,6 +1,7 @@
 """Made-up texts and small tables."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from ratewake.session import small_frame
 CLASHING_NAMES = (
     *"count key value size hash row first label draw name address order weight component mask".split(),
     *"_record _salt _key0 _repeat _order _block _offset _poisson _content _digest _capture _entry _others".split(),
+    *"_serial _shard serial".split(),
     "a.b",
 )
 
@@ -42,6 +44,12 @@ def prose(seed: int, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -8,7 +8,7 @@ from ratewake.llm.exact_copies import (
     find_exact_copies,
     md5_bytes,
 )
-from tests.llm.samples import assert_extras_survive, documents, table, with_clashes
+from tests.llm.samples import assert_extras_survive, documents, largest_task_share, table, with_clashes
 from tests.support import assert_same_rows, duck, tuples
 
 LONG = "word " * 300_000
@@ -63,3 +63,9 @@ def test_extra_columns_survive_and_no_rows_give_no_rows(spark):
 
 def test_the_corpus_is_grouped_as_its_sql_states(spark, small_dir):
     assert_same_rows(exact_dedup(spark, small_dir), duck(small_dir, GROUPS_OF_EQUAL_TEXTS_SQL))
+
+
+def test_one_row_repeated_throughout_is_spread_over_the_tasks(spark, as_if_large):
+    found = find_exact_copies(table(spark, "doc_id long, text string", [(7, "copy")] * 900))
+    assert tuples(found, *VERDICT) == [(7, 7, 900, True)] * 900
+    assert largest_task_share(found) < 0.5

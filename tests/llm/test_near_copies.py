@@ -12,7 +12,7 @@ from ratewake.llm.components import connected_components
 from ratewake.llm.corpus import read_corpus
 from ratewake.llm.hamming import BKTree, close_links
 from ratewake.llm.near_copies import drop_near_copies, find_near_copies, simhash_near_dedup
-from tests.llm.samples import assert_extras_survive, documents, prose, table, with_clashes
+from tests.llm.samples import assert_extras_survive, documents, largest_task_share, prose, table, with_clashes
 from tests.support import tuples
 
 
@@ -94,3 +94,9 @@ def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, small_dir):
     assert groups and tuples(simhash_near_dedup(spark, small_dir), "doc_id", "fingerprint", "component_id") == [
         (doc_id, f"{value:016x}", smallest.get(doc_id, doc_id)) for doc_id, value in prints.items()
     ]
+
+
+def test_one_row_repeated_throughout_is_spread_over_the_tasks(spark, as_if_large):
+    found = find_near_copies(table(spark, "doc_id long, text string", [(7, "copy")] * 900))
+    assert tuples(found, "doc_id", "component_id", "group_size") == [(7, 7, 900)] * 900
+    assert largest_task_share(found) < 0.5
