@@ -6,6 +6,7 @@ all move into it, and they are as few as an even spread allows.
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ratewake.llm.corpus import read_corpus
 from ratewake.llm.rows import key_range, number_repeats, row_hash, shuffle_key, task_count
 from ratewake.operators.frames import size_in_bytes, unused_name
+from ratewake.session import materialize
 
 SHARDS = 40
 
@@ -64,38 +66,49 @@ def shard_of(key: str, shards: int) -> Column:
     return jump_hash(row_hash([key]), shards)
 
 
+def _first_blocks(rows: DataFrame, key: str, shards: int) -> list[int]:
+    """The number of each shard's first block, and then that of all blocks. A shard has as many as its bytes need."""
+    sizes = dict(rows.groupBy(shard_of(key, shards)).agg(size_in_bytes(rows, *rows.columns)).collect())
+    total = max(sum(sizes.values()), 1)
+    tasks = task_count(rows.sparkSession, total)
+    blocks = (max(math.ceil(sizes.get(shard, 0) * tasks / total), 1) for shard in range(shards))
+    return list(accumulate(blocks, initial=0))
+
+
 def assign_shards(
     rows: DataFrame, shards: int = SHARDS, *, key: str = "doc_id", identity: Sequence[str] | None = None, seed: int = 0
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
     Slots follow a reproducible random order, seeded by the ``identity`` columns (default: all) and by the number
-    of a row among identical ones. A shard is cut into blocks along that order, one task each, and only the
-    blocks' row counts are summed in sequence. So neither a shard nor a frequent key has to fit one task.
+    of a row among identical ones. Each shard is measured and cut into blocks along that order, one task each, and
+    only the blocks' row counts are summed in sequence. So neither a shard nor a frequent key has to fit one task,
+    provided that the ``identity`` tells different rows apart.
 
     Every row stays. Rows with the same key share a shard, as do all rows without a key, and get slots of their own.
     """
     identity = identity or rows.columns
-    size = rows.agg(size_in_bytes(rows, *rows.columns)).first()[0]
-    per_shard = math.ceil(task_count(rows.sparkSession, size) / shards)
-    repeat, order, block, offset = (unused_name(stem, rows) for stem in ("repeat", "order", "block", "offset"))
+    stems = "repeat", "order", "shard", "block", "offset"
+    repeat, order, shard, block, offset = (unused_name(stem, rows) for stem in stems)
+    first_blocks = _first_blocks(rows, key, shards)
+    first, end = (F.lit(first_blocks)[F.col(shard) + step] for step in (0, 1))
     placed = (
         number_repeats(rows, repeat, [key])
         .withColumn(order, shuffle_key(identity, F.col(repeat), seed))
-        .withColumn(block, F.explode(F.array(shard_of(key, shards) * per_shard + key_range(F.col(order), per_shard))))
+        .withColumn(shard, F.explode(F.array(shard_of(key, shards))))
+        .withColumn(block, first + key_range(F.col(order), end - first))
     )
-    shard = F.floor(F.col(block) / per_shard).cast("int")
     before = F.sum("count").over(Window.partitionBy(shard).orderBy(block)) - F.col("count")
-    offsets = placed.groupBy(block).count().select(block, before.alias(offset))
+    offsets = placed.groupBy(shard, block).count().select(block, before.alias(offset))
     # A block's offset travels with its rows and sorts before them, so that it needs no join.
     in_block = Window.partitionBy(block).orderBy(F.asc_nulls_first(order), row_hash(rows.columns))
     so_far = F.sum(F.coalesce(offset, F.lit(1))).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     return (
         placed.unionByName(offsets, allowMissingColumns=True)
-        .repartitionById(shards * per_shard, block)
-        .withColumns({"shard": shard, "slot": so_far - 1})
+        .repartitionById(first_blocks[-1], block)
+        .withColumns({"shard": F.col(shard), "slot": so_far - 1})
         .where(F.col(offset).isNull())
-        .drop(repeat, order, block, offset)
+        .drop(repeat, order, shard, block, offset)
     )
 
 
@@ -113,4 +126,4 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(records, SHARDS, identity=["doc_id"]).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    return assign_shards(materialize(records), SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))

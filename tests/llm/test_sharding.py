@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewake.llm import rows as row_helpers
-from ratewake.llm.corpus import read_corpus
+from ratewake.llm.corpus import SCHEMAS, read_corpus
 from ratewake.llm.sharding import assign_shards, document_shards, jump_hash, write_shards
-from tests.llm.samples import assert_built_in, assert_extras_survive, documents, table, with_clashes
+from tests.llm.samples import assert_built_in, assert_extras_survive, documents, largest_task_share, table, with_clashes
 from tests.support import lookup, tuples
 
 
@@ -59,6 +59,14 @@ def test_a_frequent_key_stays_in_one_shard_but_not_in_one_task(spark, either_joi
     assert max(Counter(tuples(sharded.select(F.spark_partition_id().alias("task"), "slot"), "task")).values()) < 500
 
 
+def test_a_shard_with_a_third_of_all_documents_gets_a_third_of_the_tasks(spark, data_folder, monkeypatch):
+    monkeypatch.setattr(row_helpers, "TASK_BYTES", 5_000)
+    rows = [(number if number % 3 else None, f"text {number}") for number in range(3000)]
+    sharded = document_shards(spark, data_folder(documents=table(spark, SCHEMAS["documents"], rows)))
+    assert_gapless(sharded)
+    assert largest_task_share(sharded) < 0.05
+
+
 def test_slots_do_not_depend_on_partitions_or_blocks(spark, monkeypatch):
     rows = documents(spark, [f"text {number % 50}" for number in range(400)])
     first = tuples(assign_shards(rows, 3))
