@@ -30,19 +30,28 @@ MAX_LANGUAGES = 512
 
 # The share of each language's probability that is spread evenly, for pieces that it was never seen with.
 _UNSEEN_SHARE = 0.01
+
+# A letter that is rarer than this in a language's texts is only quoted there, and no part of its alphabet.
+_RAREST_LETTER = 1e-5
+
 _DRAWS_PER_DOUBLING = 16
 _LANGUAGES_AT_ONCE = 32
 _WORDS_PER_TASK = 25_000
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row per language and a column per piece."""
+    """``log_probabilities`` has a row per language and a column per piece; ``letters`` are those of all languages."""
 
     vocabulary: Vocabulary
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    letters: str = ""
 
     def _log_likelihoods(self, words: Words) -> Iterator[np.ndarray]:
         """For each language, the log likelihood of every text. Each distinct word is scored once."""
@@ -53,15 +62,23 @@ class LanguageModel:
                 of_words[:, part] = [lattice.log_likelihoods(table[lattice.pieces]) for table in tables]
             yield from map(words.sum_per_text, of_words)
 
+    def _familiar_shares(self, words: Words) -> np.ndarray:
+        """Per text, the share of its letters that any of the languages is written with."""
+        lengths = pc.utf8_length(words.distinct).to_numpy()
+        is_familiar = np.isin(_code_points("".join(words.distinct.to_pylist())), _code_points(self.letters))
+        familiar = np.add.reduceat(is_familiar, np.cumsum(lengths) - lengths, dtype=np.int32)
+        return words.sum_per_text(familiar) / np.maximum(words.sum_per_text(lengths), 1)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The most probable language of each text, and its posterior probability."""
+        """The most probable language of each text, and its posterior probability times the familiar share."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             words = split_words(texts, LETTERS)
             known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             joint = (np.column_stack(list(self._log_likelihoods(words))) + self.log_priors)[known]
             best[known] = joint.argmax(axis=1)
-            score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            score[known] = posterior * self._familiar_shares(words)[known]
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score.round(6))], ["lang_pred", "score"])
 
@@ -103,6 +120,14 @@ def _expected_piece_counts(word_counts: DataFrame, model: LanguageModel) -> np.n
     return counts
 
 
+def _letters(word_counts: DataFrame) -> str:
+    """The alphabets of all languages together. Unicode bounds each window and the result."""
+    letters = word_counts.withColumn("letter", F.explode(F.split("word", "")))
+    counts = letters.groupBy("language", "letter").agg(F.sum("times").alias("times"))
+    shares = counts.withColumn("share", F.col("times") / F.sum("times").over(Window.partitionBy("language")))
+    return "".join(sorted(shares.where(F.col("share") >= _RAREST_LETTER).agg(F.collect_set("letter")).first()[0]))
+
+
 def _sample_bounds(labelled: DataFrame, most_rows: int) -> DataFrame:
     """Per label, its ``count`` and the ``last`` draw up to which it has at most so many rows, or else its first.
 
@@ -160,7 +185,8 @@ def fit_languages(
         model = replace(model, log_probabilities=np.log(smoothed).astype(np.float32))
     learned = sorted(found["learned"])
     names = [model.languages[language] for language in learned]
-    return LanguageModel(vocabulary, names, model.log_priors[learned], model.log_probabilities[learned])
+    priors, probabilities = model.log_priors[learned], model.log_probabilities[learned]
+    return LanguageModel(vocabulary, names, priors, probabilities, _letters(word_counts))
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
@@ -174,7 +200,10 @@ def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
 
 
 def identify_languages(rows: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score``, from the whole text alone and without a shuffle.
+    """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole text alone and without a shuffle.
+
+    The score is the language's posterior probability, times the share of the text's letters that the learned
+    languages are written with. A text in another script thus gets the nearest language, but a score near 0.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no
     language. Of equally probable languages the first in alphabetical order wins. Repeated rows get equal results.

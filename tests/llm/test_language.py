@@ -86,6 +86,21 @@ def test_the_filter_keeps_confident_rows_of_the_wanted_languages_unchanged(spark
     assert tuples(keep_identified(rows, model, min_score=0.9, languages=["zz"]), "doc_id") == [(3,)]
 
 
+def test_letters_of_an_unlearned_script_lower_the_score(spark, model):
+    known = prose(1, 50, SYLLABLES["aa"])
+    half_known = f"{known} {'𐌰' * len(known.replace(' ', ''))}"
+    rows = documents(spark, ["другое письмо", "没有学过的文字", half_known, f"{known} да"])
+    scores = list(lookup(identify_languages(rows, model), "doc_id", "score").values())
+    assert scores == pytest.approx([0, 0, 0.5, 1], abs=0.02)
+    assert tuples(keep_identified(rows.where("doc_id != 2"), model), "doc_id") == [(3,)]
+    assert tuples(identify_languages(documents(spark, [None, "42"]), model), "score") == [(0,), (0,)]
+
+
+def test_a_letter_that_is_only_quoted_is_no_part_of_an_alphabet(spark):
+    rows = table(spark, LABELLED, [(1, "ab " * 100_000 + "я", "xx"), (2, "𐌰é", "yy")])
+    assert fit_languages(rows, VOCABULARY, iterations=1).letters == "abé𐌰"
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_languages(table(spark, LABELLED, [(1, "same words", "yy"), (2, "same words", "xx")]), VOCABULARY)
     assert tuples(identify_languages(documents(spark, ["same"]), twins), "lang_pred", "score") == [("xx", 0.5)]
