@@ -8,6 +8,7 @@ which replace columns of those names. A table without rows passes through every
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from ratewake.sources.files import Location
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in any of them.
 
-    Texts that are null or have no letter go. A document without a label is judged by its text like any other.
+    Texts that are null, have no letter or are mostly in another script go. A document without a label is judged
+    by its text like any other.
     """
     return language.keep_identified(docs, language.fit_languages(docs, language.public_vocabulary()))
 
@@ -64,17 +66,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _is_finished(folder: Location) -> bool:
+    return (folder / "_SUCCESS").exists()
+
+
+def _finished_or_new(output: Location, name: str) -> Location:
+    """Of ``name``, ``name.2``, ``name.3`` and so on, the first folder that no interrupted attempt has left."""
+    attempts = (output / (f"{name}.{attempt}" if attempt > 1 else name) for attempt in count(1))
+    return next(folder for folder in attempts if _is_finished(folder) or not folder.exists())
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is written as Parquet below ``output_dir``, by default a shared scratch folder, and the next stage
-    reads it from there, so a lost executor never costs more than part of one stage.
+    reads it from there, so a lost executor never costs more than part of one stage. If the whole application is
+    lost, run it again on the same input with ``resume``: finished stages are taken as they are. Without
+    ``resume``, a folder that holds an earlier result is refused.
     """
     output = Location.given_or_scratch(spark, output_dir)
     docs = read_spread(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
-        folder = output / f"{number}_{name}"
-        stage(spark, docs, sf_dir).write.parquet(folder.uri)
+        folder = _finished_or_new(output, f"{number}_{name}") if resume else output / f"{number}_{name}"
+        if not (resume and _is_finished(folder)):
+            stage(spark, docs, sf_dir).write.parquet(folder.uri)
         docs = spark.read.parquet(folder.uri)
     return docs
 
@@ -83,8 +98,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
     parser.add_argument("--data", required=True, help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="continue the interrupted run in the output folder")
     options = parser.parse_args()
-    print(run(build_session(), options.data, options.output).count(), "rows were sharded")
+    print(run(build_session(), options.data, options.output, resume=options.resume).count(), "rows were sharded")
 
 
 if __name__ == "__main__":
