@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from ratewake.llm.corpus import SCHEMAS, read_corpus
@@ -41,6 +42,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     assert [doc_id for *_, doc_id in placed] == sorted(shuffled, key=shard_of.get)
 
 
+def test_a_resumed_run_repeats_only_the_unfinished_stages(spark, data_dir, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id: int):
+        return lambda spark, docs, folder: started.append(doc_id) or docs.where(docs.doc_id != doc_id)
+
+    stages = [(f"drop{doc_id}", dropping(doc_id)) for doc_id in (1, 2, 3)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:1])
+    first = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    (tmp_path / "2_drop2").mkdir()
+    (leftover := tmp_path / "2_drop2" / "part-0.parquet").write_text("made up for the test: a file that was cut off")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    for _ in range(2):
+        resumed = corpus_pipeline.run(spark, data_dir, str(tmp_path), resume=True)
+        assert tuples(resumed, "doc_id") == tuples(first.where("doc_id NOT IN (2, 3)"), "doc_id")
+    assert started == [1, 2, 3] and leftover.exists()
+    with pytest.raises(AnalysisException):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, data_dir, name, stage):
     outputs = "score", "lang_pred", "fingerprint", "leaks", "rate", "copy", "shuffle_key"
