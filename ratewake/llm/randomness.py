@@ -4,7 +4,11 @@ Each test gives a p-value, which is small for words, names and patterns, and spr
 """
 
 import math
+import re
+from collections import Counter
 from collections.abc import Callable
+from functools import cache
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -29,6 +33,20 @@ ENCODINGS = (
 # Classes of symbols whose counts stay large enough to test in a short token.
 _SYMBOL_CLASSES = ("0-9", "A-Z", "aeiou", "b-df-hj-np-tv-z", "+/_-")
 
+# Neighbours that writing favours: those within a run such as "Word", "WORD" or "2024", once more those that go on in
+# small letters, and a vowel beside a consonant.
+_WRITTEN_PAIRS = (
+    r"[A-Za-z](?=[a-z])|[A-Z](?=[A-Z])|[0-9](?=[0-9])",
+    r"[A-Za-z](?=[a-z])",
+    r"(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])",
+)
+
+# Maps all symbols that those patterns treat alike to one of them.
+_LETTER_KINDS = "".join("a" if letter in "aeiou" else "b" for letter in ascii_lowercase)
+_ONE_OF_EACH_KIND = str.maketrans(
+    ascii_lowercase + ascii_uppercase + digits + "+/_-", _LETTER_KINDS + _LETTER_KINDS.upper() + "0" * 10 + "-" * 4
+)
+
 # Abramowitz and Stegun's formula 26.2.17 for the tail of the normal distribution.
 _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
@@ -100,6 +118,43 @@ def runs_p(token: Column, alphabet: Column) -> Column:
     return _neighbour_p(F.transform(_standard_scores(token, alphabet), lambda score: F.signum(score)), correction=1)
 
 
+@cache
+def _written_pair_cumulants(alphabet: str, length: int) -> list[float]:
+    """The first four cumulants of the number of matches of ``_WRITTEN_PAIRS`` in a very short random token."""
+    kinds = Counter(alphabet.translate(_ONE_OF_EACH_KIND))
+    chances: Counter[int] = Counter()
+    for token in map("".join, product(kinds, repeat=length)):
+        matches = sum(len(re.findall(pair, token)) for pair in _WRITTEN_PAIRS)
+        chances[matches] += math.prod(kinds[symbol] / len(alphabet) for symbol in token)
+    mean = sum(matches * chance for matches, chance in chances.items())
+    second, third, fourth = (sum((n - mean) ** power * chance for n, chance in chances.items()) for power in (2, 3, 4))
+    return [mean, second, third, fourth - 3 * second**2]
+
+
+def _count_tail(count: Column, cumulants: Column) -> Column:
+    """The probability of at least this count. Wilson and Hilferty correct for skew, Cornish and Fisher for kurtosis."""
+    skewness, kurtosis = (cumulants[order - 1] / F.pow(cumulants[1], order / 2) for order in (3, 4))
+    standard = (count - 0.5 - cumulants[0]) / F.sqrt(cumulants[1])
+    unskewed = 6 / skewness * (F.cbrt(1 + skewness * standard / 2) - 1) + skewness / 6
+    lightness = F.greatest(1.5 * skewness * skewness - kurtosis, F.lit(0.0)) / 24
+    return let(unskewed, lambda z: normal_tail(z + lightness * z * (z * z - 3)))
+
+
+def class_runs_p(token: Column, alphabet: Column) -> Column:
+    """One-sided runs test on classes of symbols, for the alphabet of one of the ``ENCODINGS``.
+
+    Names such as ``maxRowsPerFile`` use their symbols as evenly as a short key does. But they have too few runs of
+    digits, capitals and small letters, and too many of vowels and consonants.
+    """
+    alphabets = [symbols for *_, symbols in ENCODINGS]
+    place = (F.array_position(F.lit(alphabets), alphabet) - 1).cast("int")
+    of_four, of_five = (F.lit([_written_pair_cumulants(symbols, n) for symbols in alphabets])[place] for n in (4, 5))
+    # Only neighbouring pairs depend on each other, so each further symbol adds the same to these cumulants.
+    cumulants = F.zip_with(of_four, of_five, lambda four, five: four + (F.length(token) - 4) * (five - four))
+    matches = sum(F.regexp_count(token, F.lit(pair)) for pair in _WRITTEN_PAIRS)
+    return let(cumulants, lambda own: _count_tail(matches, own))
+
+
 def serial_correlation_p(token: Column, alphabet: Column) -> Column:
     """Test on the correlation between each symbol's place in the alphabet and that of the next."""
     return _neighbour_p(_standard_scores(token, alphabet))
@@ -110,7 +165,7 @@ def battery(token: Column) -> Column:
 
     The tests depend on each other, so they are combined by Bonferroni's rule.
     """
-    tests = uniformity_p, class_uniformity_p, runs_p, serial_correlation_p
+    tests = uniformity_p, class_uniformity_p, runs_p, class_runs_p, serial_correlation_p
     fitting = (
         F.when(token.rlike(pattern), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet")))
         for name, pattern, alphabet in ENCODINGS

@@ -5,9 +5,9 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import NormalDist
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratewake.llm import randomness
 from ratewake.llm.corpus import read_corpus
 from ratewake.llm.secret_scan import dismissal_levels, find_secrets, secret_scan
-from tests.llm.samples import assert_built_in, assert_extras_survive, documents, prose, with_clashes
+from tests.llm.samples import assert_built_in, assert_extras_survive, documents, prose, table, with_clashes
 from tests.support import lookup, tuples
 
 HEX = digits + "abcdef"
@@ -75,6 +75,39 @@ def test_the_statistics_equal_their_formulas(spark):
         assert p_values == pytest.approx(expected, abs=1e-6)
 
 
+def test_the_class_runs_test_fails_no_more_random_tokens_than_its_level(spark):
+    alphabets = [alphabet for *_, alphabet in randomness.ENCODINGS]
+    tokens = [(alphabet, token) for alphabet in alphabets for token in generated(alphabet, 32, 4000)]
+    p_value = randomness.class_runs_p(F.col("token"), F.col("alphabet"))
+    failed = F.avg((p_value < 0.05).cast("int")).alias("failed")
+    rows = table(spark, "alphabet string, token string", tokens)
+    shares = lookup(rows.groupBy("alphabet").agg(failed), "alphabet", "failed")
+    assert len(shares) == len(alphabets) and all(0.02 < share < 0.055 for share in shares.values())
+
+
+def test_the_far_tail_of_the_class_runs_test_is_close_to_the_exact_one(spark):
+    alphabet, kinds = ascii_uppercase + ascii_lowercase + digits, {"0": 10, "A": 5, "B": 21, "a": 5, "b": 21}
+
+    def points(left: str, right: str) -> int:
+        if not (left + right).isalpha():
+            return (left + right).isdigit()
+        alternates = (left in "aeiouAEIOU") != (right in "aeiouAEIOU")
+        return (2 if right.islower() else left.isupper()) + alternates
+
+    def exact_p(token: str) -> float:
+        ways = Counter({(symbol, 0): count for symbol, count in kinds.items()})
+        for _ in token[1:]:
+            shorter, ways = ways, Counter()
+            for (last, total), symbol in product(shorter, kinds):
+                ways[symbol, total + points(last, symbol)] += shorter[last, total] * kinds[symbol]
+        seen = sum(points(*pair) for pair in pairwise(token))
+        return sum(count for (_, total), count in ways.items() if total >= seen) / ways.total()
+
+    tokens = [*generated(alphabet, 24, 10), "PythonUDFWriterThread", "x11ParseStringSchema", "x11PARSEFORMATJSONB2"]
+    found = documents(spark, tokens).withColumn("p", randomness.class_runs_p(F.col("text"), F.lit(alphabet)))
+    assert lookup(found, "text", "p") == pytest.approx({token: exact_p(token) for token in tokens}, rel=0.3)
+
+
 def test_the_narrowest_encoding_is_inferred(spark):
     expected = {"a1f0": "hex", "A1F0": "hex", "QZ27": "base32", "qz19": "base36", "WORD": "base62", "1234": "base62"}
     expected |= {"aZ+/": "base64", "aZ-_": "base64url", "a/-b": "mixed"}
@@ -87,6 +120,7 @@ def test_generated_keys_are_reported_and_long_words_are_not(spark):
     keys += generated(ascii_letters + digits, 24, 150) + generated(ascii_letters + digits + "+/", 88, 150)
     words = [prose(seed, 14).replace(" ", joint) for seed in range(100) for joint in ("", "_", "/")]
     words += ["Donaudampfschifffahrtsgesellschaft", "INTERNATIONALIZATIONS", "AbstractSingletonProxyFactoryBean"]
+    words += ["ApplyInPandasWithState", "PandasOnSparkHistPlot", "SQLTransformerExample", "PythonUDFWriterThread"]
     words += ["-" * 80, "12345678901234567890123", "A1" * 20, "x" * 100_000]
     found = spans_of(spark, [f"see {token}." for token in keys + words])
     reported = [("random", 4, 4 + len(key)) in spans for key, spans in zip(keys, found)]
