@@ -98,6 +98,15 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def broadcast_or_merge(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Like :func:`broadcast_if_small`, but a larger side gets a sort-merge join, so neither side is broadcast.
+
+    Spark sizes a checkpoint by the compressed files that it came from. Left to choose, it would send many times
+    its broadcast threshold through the driver and into every task.
+    """
+    return rows.hint("broadcast" if measured_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
 def narrowed_to(table: DataFrame, keys: DataFrame, measured_bytes: int) -> DataFrame:
     """Ahead of a join, drop the rows that few ``keys`` cannot match. With many keys the table stays whole."""
     if measured_bytes > MAX_BROADCAST_BYTES:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.operators import frames
-from ratewake.operators.frames import named, salt_of, size_in_bytes, unused_name
+from ratewake.operators.frames import broadcast_or_merge, named, salt_of, size_in_bytes, unused_name
 from ratewake.session import materialize_and_measure
 
 
@@ -59,10 +59,10 @@ class Lookup:
             pairs = [(named(name), F.col(twin)) for name, twin in twins.items()]
             equal = [own.eqNullSafe(twin) if match_nulls else own == twin for own, twin in pairs]
             renamed = right.select(*(named(name).alias(twin) for name, twin in twins.items()), *map(named, added))
-            return left.join(renamed, equal, kind).drop(*twins.values())
+            return left.join(broadcast_or_merge(renamed, self.size), equal, kind).drop(*twins.values())
 
         if self.is_small:
-            return joined(facts, F.broadcast(self.rows), keys, how)
+            return joined(facts, self.rows, keys, how)
         salt = unused_name("salt", facts, self.rows)
         salted = facts.withColumn(salt, salt_of(facts, spread_by))
         copies = joined(salted.select(*map(named, keys), salt).distinct(), self.rows, keys, "inner")

@@ -100,6 +100,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how, mat
     assert_same_rows(joined, facts.join(values, equal, how).drop(values.key))
 
 
+def test_a_salted_lookup_broadcasts_nothing_however_small_spark_estimates_it(spark, monkeypatch, capsys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 100)
+    facts = spark.range(200).withColumn("key", F.col("id") % 50)
+    joined = Lookup.of(spark.range(50).toDF("key")).join(facts, "key", "inner", spread_by="id")
+    assert len(joined.collect()) == 200
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_salts_grow_with_the_shuffle_partitions(spark):
     large = spark.newSession()
     large.conf.set("spark.sql.shuffle.partitions", "2000")
