@@ -7,6 +7,7 @@ import pytest
 from ratewake.governance import lineage, manifests, runs, service_levels, snapshots, tracking
 from ratewake.operators import frames
 from ratewake.plans import audits, deliveries, gold, incremental, study
+from tests.rows import asset, contract, manifest, run, snapshot
 from tests.support import assert_same_rows, stated
 
 
@@ -52,6 +53,21 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, tiny_dir, job):
     assert_same_rows(job(spark, tiny_dir), stated(tiny_dir, job.__name__))
 
 
+def test_manifests_and_catalog_are_broadcast_by_their_measured_size_only(spark, data_folder, monkeypatch, capsys):
+    folder = data_folder(
+        run_payloads=[run(run_id, asset("a", snapshot_id="s1")) for run_id in ("new", "old")],
+        dataset_contracts=[contract("shop.a")],
+        catalog_entries=[{"table_fqn": "warehouse.lake.shop.a", "owners": [{"owner_name": "ops"}]}],
+        table_snapshots=[snapshot("s1", None, 0)],
+        audit_manifests=[manifest("old")],
+    )
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1)
+    reconciled = lineage.lineage_join(spark, folder)
+    assert [(row.run_id, row.outcome) for row in reconciled.collect()] == [("new", "ok")]
+    reconciled.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_gold_reads_only_closes_and_drops_repeats_before_the_shuffle(plan):
     text = plan(gold.gold_features_by_rate_kind)
     assert "close_price" in text and "open_price" not in text
