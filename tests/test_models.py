@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from ratewake.datasets import GOLD_FEATURES
@@ -64,6 +65,27 @@ def test_a_seventh_feature_trains_and_first_trees_equal_a_shorter_fit(spark):
     assert_same_rows(together[FINAL_FOLD, short].score(rows), alone[FINAL_FOLD, short].score(rows))
 
 
+def test_a_shallow_forest_needs_no_fit_of_its_own_and_scores_as_if_it_had_one(spark, warehouse, monkeypatch):
+    depths, fit = [], RandomForestClassifier._fit_java
+
+    def noted_fit(learner, rows):
+        depths.append(learner.getMaxDepth())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit_java", noted_fit)
+    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 200)
+    rows, store = walk_forward(gold(spark, events(500, rises=lambda n: n % 7 < 3))).rows, ModelStore(warehouse)
+    shallow, deep, smaller = Setting("secondary", 12, 3), Setting("secondary", 12, 5), Setting("secondary", 4, 2)
+    together = fit_ensembles(rows, [shallow, deep, smaller], [FINAL_FOLD])
+    assert sorted(depths) == [2, 5]
+    for (fold, setting), ensemble in together.items():
+        assert_same_rows(ensemble.score(rows), fit_ensembles(rows, [setting], [fold])[fold, setting].score(rows))
+    store.save({"shallow": together[FINAL_FOLD, shallow]})
+    loaded = store.load("shallow")
+    assert loaded.model.getMaxDepth() == 3
+    assert_same_rows(loaded.score(rows), together[FINAL_FOLD, shallow].score(rows))
+
+
 def test_models_fitted_on_a_single_row_or_cut_from_larger_ones_load_again(spark, warehouse):
     rows, store = walk_forward(gold(spark, events(6))).rows, ModelStore(warehouse)
     grid = [Setting(model_type, size, 2) for model_type in ("primary", "secondary") for size in (2, 3)]
