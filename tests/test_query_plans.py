@@ -89,6 +89,11 @@ def test_a_document_is_parsed_once(plan, job):
     assert plan(job).count("parseJson") == 1
 
 
+def test_an_observations_date_and_rate_are_each_turned_into_text_once(plan):
+    paths = re.findall(r"variant_get\([^(),]+, (\S+), StringType", plan(deliveries.rate_row_validation))
+    assert sorted(paths) == ["$.id", "$[0]"]
+
+
 def test_runs_are_parsed_once_whether_contracts_are_broadcast_or_salted(plan, monkeypatch):
     assert "parseJson" not in plan(lineage.pending_evidence), "a salted join reads the parsed runs from a checkpoint"
     monkeypatch.undo()
